@@ -1,8 +1,9 @@
 """Builders for small inputs, and comparison of results. All numbers and names are made up."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tollwatch.schemas import LANDED_CALL
+from tollwatch.plans.expected import expected_sql
+from tollwatch.schemas import CALL, LANDED_CALL
 from tollwatch.sources.tables import TABLES, stream_parquet, table_path
 
 T0 = datetime(2025, 3, 27, 10, tzinfo=UTC)
@@ -34,6 +36,7 @@ def call(seconds: float | None, caller: str | None = "100", called: str | None =
     offset = next(_offsets)
     arrival = at((seconds or 0) + 1)
     return {
+        **dict.fromkeys(LANDED_CALL.names),
         "msg_offset": offset,
         "xdrid": f"{offset:08d}",
         "raw_caller_number": caller,
@@ -52,6 +55,44 @@ def burst(start: float, numbers: Iterable[int], caller: str | None = "100", **fi
     return [call(start + i, caller, str(number), **fields) for i, number in enumerate(numbers)]
 
 
+def csv_line(seconds: float, caller: str = "100", called: str = "200", **fields: str) -> str:
+    """A call as a line of a call file; ``fields`` are written as given."""
+    row = {**call(seconds, caller, called), "event_timestamp": at(seconds).isoformat(), **fields}
+    return ",".join("" if row[name] is None else str(row[name]) for name in CALL.names)
+
+
+def call_message(row: Mapping) -> dict:
+    """A landed call as the message that brought it."""
+    payload = {**row, "@timestamp": row["ingest_timestamp"]}
+    return {
+        "msg_offset": row["msg_offset"],
+        "msg_key": row["xdrid"],
+        "msg_value": json.dumps(payload, default=datetime.isoformat),
+        "broker_time": row["kafka_timestamp"],
+    }
+
+
+def alert_message(offset: int, xdrid: str, rule_name: str | None = "rule", **fields) -> dict:
+    """An alert message that reaches the broker ``offset`` seconds after ``T0``."""
+    payload = json.dumps({"xdrid": xdrid, "rule_name": rule_name, **fields})
+    return {"msg_offset": offset, "msg_value": payload, "broker_time": at(offset)}
+
+
+def saved_rule(name: str, **fields) -> dict:
+    """A catalog row; by default for callers of more than one number in a minute."""
+    return {
+        "rule_id": next(_offsets),
+        "rule_name": name,
+        "rule_version": 1,
+        "is_active": True,
+        "group_field": "raw_caller_number",
+        "window_seconds": 60,
+        "metric": "distinct_called",
+        "threshold": 1,
+        **fields,
+    }
+
+
 def as_arrow(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -109,6 +150,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"
 
 
+def assert_matches_sql(plan: Callable, spark: SparkSession, data_dir: str) -> pa.Table:
+    """Compare a plan's result with that of its SQL, and return it."""
+    actual = plan(spark, data_dir).toArrow()
+    with duckdb_over(data_dir) as connection:
+        assert_same_rows(actual, connection.sql(expected_sql(plan.__name__)).to_arrow_table())
+    return actual
+
+
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-11)
@@ -116,12 +165,7 @@ def _same_value(a, b) -> bool:
 
 
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
-    doubles_last = sorted(
-        range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema.types[i])
-    )
-    in_utc = (
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    )
-    rows = zip(*(column.to_pylist() for column in in_utc))
-    return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in doubles_last])
+    doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last]
+    ordered = table.sort_by(order, null_placement="at_start")
+    return list(zip(*(column.to_pylist() for column in ordered.columns)))

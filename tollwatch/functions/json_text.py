@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tollwatch.schemas import INT, TEXT, record
+from tollwatch.schemas import BOOLEAN, TEXT, record
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -14,10 +14,11 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Matches from the end of the previous match, over whole strings, to the next bare number value.
-_NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+# The end of a field name, and a number that the parser would not hand back as written. A quote
+# after a letter or digit always closes a string, so this cannot match inside one.
+_INEXACT_NUMBER = (
+    r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++|(?=[eE]))(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
 )
 
 
@@ -27,24 +28,22 @@ def parse_object(text: Column, shape: DataType) -> Column:
     ``from_json`` stops reading after the first value and ignores what follows. The text is
     therefore put in an envelope whose last field is reached only if nothing follows.
     """
-    size = F.octet_length(text)
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"size":'), size.cast(TEXT), F.lit("}"))
-    parsed = F.from_json(
-        envelope, record(body=ArrayType(shape), size=INT, corrupt=TEXT), _STANDARD_JSON
-    )
 
     def sole_object(read: Column) -> Column:
-        intact = read["corrupt"].isNull() & (read["size"] == size) & (F.size(read["body"]) == 1)
+        intact = read["corrupt"].isNull() & read["envelope_end"] & (F.size(read["body"]) == 1)
         return F.when(intact, F.get(read["body"], 0))
 
-    return F.get(F.transform(F.array(parsed), sole_object), 0)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"envelope_end":true}'))
+    layout = record(body=ArrayType(shape), envelope_end=BOOLEAN, corrupt=TEXT)
+    # The one-element array gives the parsed envelope a name, so that it is parsed once.
+    return F.get(F.transform(F.array(F.from_json(envelope, layout, _STANDARD_JSON)), sole_object), 0)
 
 
 def text_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct of the named top-level fields as text; null if the object is malformed.
 
-    Bare numbers are quoted before parsing, so they read as written and never pass through a
+    Bare fractions are quoted before parsing, so they read as written and never pass through a
     double: ``1.50`` stays ``1.50``, and money can be rounded exactly.
     """
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(text, _INEXACT_NUMBER, '":"$1"')
     return parse_object(quoted, record(**dict.fromkeys(names, TEXT)))

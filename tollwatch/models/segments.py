@@ -44,18 +44,19 @@ class Segmentation:
     @classmethod
     def fit(cls, traits: DataFrame, segments: int = 8, seed: int = 0) -> "Segmentation":
         logs = [F.log1p(name) for name in TRAITS]
-        callers, means, spreads = traits.agg(
-            F.count("*"),
+        means, spreads = traits.agg(
             F.array(*(F.zeroifnull(F.avg(value)) for value in logs)),
             F.array(*(F.zeroifnull(F.stddev_pop(value)) for value in logs)),
         ).first()
         scales = [1 / spread if spread > 1e-12 else 0.0 for spread in spreads]
-        scaling = cls(means, scales, [[0.0] * len(TRAITS)])
-        if not callers:
-            return scaling
-        points = scaling._with_point(traits).select(array_to_vector(F.col("point")).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01).fit(points)
-        return cls(means, scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
+        points = traits.select(_point(means, scales))
+        # With no more distinct points than segments, each point is a centre of its own.
+        centres = [row.point for row in points.distinct().take(segments + 1)]
+        if len(centres) > segments:
+            vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+            fitted = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(vectors)
+            centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        return cls(means, scales, sorted(centres) or [[0.0] * len(TRAITS)])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
@@ -74,10 +75,11 @@ class Segmentation:
             for centre in self.centres
         )
         nearest = F.array_position("distances", F.array_min("distances")) - 1
-        measured = self._with_point(traits).withColumn("distances", F.expr(f"array({distances})"))
+        points = traits.select("*", _point(self.means, self.scales))
+        measured = points.withColumn("distances", F.expr(f"array({distances})"))
         return measured.select(*traits.columns, nearest.cast("int").alias("segment"))
 
-    def _with_point(self, traits: DataFrame) -> DataFrame:
-        scaled = zip(TRAITS, self.means, self.scales)
-        point = F.array(*((F.log1p(name) - mean) * scale for name, mean, scale in scaled))
-        return traits.withColumn("point", point)
+
+def _point(means: list[float], scales: list[float]) -> Column:
+    scaled = zip(TRAITS, means, scales)
+    return F.array(*((F.log1p(name) - mean) * scale for name, mean, scale in scaled)).alias("point")

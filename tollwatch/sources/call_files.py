@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollwatch.formats.call_lines import calls_from_lines, legacy_calls_from_lines, split_lines
@@ -65,7 +65,7 @@ class CsvFolder:
 
     def _lines(self, reader) -> DataFrame:
         return reader.text(self.path, lineSep="\n", pathGlobFilter="*.csv").select(
-            F.col("_metadata.file_name"),
+            _file_name(),
             F.col("_metadata.file_modification_time").alias("file_time"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.date_trunc("millisecond", F.current_timestamp()).alias("read_at"),
@@ -105,5 +105,11 @@ def read_switch_records(spark: SparkSession, path: str, stream: bool = False) ->
     """The name and whole text of each ``*.json`` file in a folder."""
     reader = spark.readStream if stream else spark.read
     return reader.text(path, wholetext=True, pathGlobFilter="*.json").select(
-        F.col("_metadata.file_name"), F.col("value").alias("record_json")
+        _file_name(), F.col("value").alias("record_json")
     )
+
+
+def _file_name() -> Column:
+    """Spark gives the name as it stands in a URI, where a plus sign is not an escaped space."""
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")

@@ -72,6 +72,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
         return self._messages(spark.readStream.option("startingOffsets", start))
@@ -97,7 +98,7 @@ class KafkaTopic:
 
     def _connect(self, endpoint):
         servers = {"kafka.bootstrap.servers": self.servers}
-        return endpoint.format("kafka").options(**self.options, **servers)
+        return endpoint.format(self.connector).options(**self.options, **servers)
 
 
 def open_topic(address: str) -> Topic:

@@ -1,7 +1,7 @@
 """Loader jobs: from a topic into a keyed store, optionally keeping a report current."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,15 +104,20 @@ def refresh_call_summary(store: CallStore, report: SnapshotTable) -> Sink:
     summed up again from the store. The other days are taken over from the last report.
     """
 
+    def per_minute(calls: DataFrame) -> DataFrame:
+        minute = floor_time(store.time_col, MINUTE).alias("bucket_start")
+        return calls.groupBy(minute).agg(*summary_columns())
+
     def refresh(calls: DataFrame, batch: Batch) -> None:
         spark = calls.sparkSession
-        first, last = date.min, date.max
-        if report.versions(spark):
-            first, last = calls.agg(*(utc_day(end(store.time_col)) for end in (F.min, F.max))).first()
+        if not report.versions(spark):
+            report.write(per_minute(store.read(spark)))
+            return
+        day = utc_day(store.time_col)
+        first, last = calls.agg(F.min(day), F.max(day)).first()
         if first is not None:
-            minute = floor_time(store.time_col, MINUTE).alias("bucket_start")
-            touched = store.read(spark, first, last).groupBy(minute).agg(*summary_columns())
             untouched = report.read(spark).where(~utc_day("bucket_start").between(first, last))
+            touched = per_minute(store.read(spark, first, last))
             report.write(touched.unionByName(untouched).hint("rebalance"))
 
     return refresh
