@@ -21,6 +21,14 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # The rest only trims the fixed costs of thousands of tiny jobs.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

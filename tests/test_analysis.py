@@ -1,10 +1,19 @@
-"""Analyses on a small, dense history full of ties, copies and nulls, treated as if it were large."""
+"""Analyses on a small, dense history full of ties, copies and nulls, treated as a large one."""
 
 import random
 
 import pytest
 
-from tests.support import assert_matches_sql, alert_message, at, burst, call, frame, values, write_tables
+from tests.support import (
+    alert_message,
+    assert_matches_sql,
+    at,
+    burst,
+    call,
+    frame,
+    values,
+    write_tables,
+)
 from tollwatch.analysis.alerts import notifications
 from tollwatch.analysis.call_graph import CallGraph
 from tollwatch.analysis.callers import concurrency_peaks, sequential_runs
@@ -41,7 +50,8 @@ def dense_history(tmp_path_factory) -> str:
         )
     calls += burst(9000, range(1000, 1300), "hot") + burst(9595, range(95, 107), "straddler")
     for link in range(6):
-        calls += burst(20_000 + 700 * link, range(2000 + 10 * link, 2011 + 10 * link), f"ring{link}")
+        targets = range(2000 + 10 * link, 2011 + 10 * link)
+        calls += burst(20_000 + 700 * link, targets, f"ring{link}")
     calls += chance.choices(calls, k=60) + [calls[5]] * 300
     chance.shuffle(calls)
 

@@ -6,10 +6,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tests.support import at, csv_line, frame, records, values
-from tollwatch.formats.call_lines import REJECTED_LINE, line_faults, split_lines
+from tollwatch.formats.call_lines import REJECTED_LINE, classify_lines, line_faults
 from tollwatch.formats.call_messages import dead_letters, decode_calls, decode_legacy_calls
 from tollwatch.formats.switch_records import SWITCH_CALL, field_profile
-from tollwatch.schemas import CALL, LINE, MESSAGE, SWITCH_RECORD
+from tollwatch.schemas import CALL, CALLER, LINE, MESSAGE, SWITCH_RECORD
 from tollwatch.sources.call_files import (
     CsvFolder,
     read_calls,
@@ -52,7 +52,7 @@ def test_calls_are_bound_by_position_and_headers_dropped_anywhere(spark, inbox):
     ]
     (inbox / "a.csv").write_text("\n".join(lines))
     (inbox / "ignored.txt").write_text(csv_line(2))
-    shown = ["xdrid", "tenant", "raw_caller_number", "duration", "op35", "event_timestamp", "val_euro"]
+    shown = ["xdrid", "tenant", CALLER, "duration", "op35", "event_timestamp", "val_euro"]
     assert values(read_calls(spark, str(inbox)), *shown) == [
         (None, "Short", None, None, "", None, 2.5),
         ("1", None, "007", 12, "", at(0), None),
@@ -143,7 +143,7 @@ def test_field_profile_counts_every_kind_of_value(spark):
 def test_line_faults_name_every_problem(spark):
     texts = [csv_line(0), HEADER, '"open', "A,x,1e12", csv_line(0, event_timestamp=" now") + ","]
     rows = ({"line_id": i, "line_no": i, "line_text": text} for i, text in enumerate(texts))
-    faults = line_faults(split_lines(frame(spark, rows, LINE)))
+    faults = line_faults(classify_lines(frame(spark, rows, LINE)))
     assert values(faults, "line_id", "fault", "raw_value") == [
         (2, "bad_quoting", None),
         (3, "bad_duration", "1e12"),

@@ -52,7 +52,8 @@ def test_the_classifier_ranks_held_out_callers(spark):
     scored = learning.fraud_caller_classifier(spark, sample_dir("sf0.01"))
     assert all(0 <= score <= 1 for score in values(scored, "fraud_score"))
     held_out = scored.where("split_name = 'test'")
-    fraud, honest = (np.array(values(held_out.where(v), "fraud_score")) for v in ("is_fraud", "NOT is_fraud"))
+    fraud = np.array(values(held_out.where("is_fraud"), "fraud_score"))
+    honest = np.array(values(held_out.where("NOT is_fraud"), "fraud_score"))
     ranked_right = (fraud[:, None] > honest).mean()
     assert ranked_right > 0.9
     assert quality(held_out).area_under_roc == pytest.approx(ranked_right, abs=0.01)
@@ -65,8 +66,9 @@ def test_held_out_verdicts_do_not_leak_into_scores(spark, population, tmp_path_f
         reviews += [review(30, "fraud0", None, learning.HELD_OUT_FROM), review(31, "absent", True)]
         reviews += [review(32, "fraud1", held_out_verdict, learning.HELD_OUT_FROM)]
         calls = [*population, call(None, "timeless", None, val_euro=None), call(0, None)]
-        folder = write_tables(tmp_path_factory.mktemp("t"), call_records=calls, caller_reviews=reviews)
-        scored = learning.fraud_caller_classifier(spark, folder)
+        folder = tmp_path_factory.mktemp("tables")
+        data_dir = write_tables(folder, call_records=calls, caller_reviews=reviews)
+        scored = learning.fraud_caller_classifier(spark, data_dir)
         return values(scored, CALLER, "split_name", "fraud_score")
 
     found = scores(True)
@@ -88,7 +90,8 @@ def test_a_saved_model_scores_later_callers(spark, population, tmp_path):
 
 
 def test_stream_scoring_picks_up_retrained_models_and_alerts_once(spark, population, tmp_path):
-    verdicts, calls = Feed(spark, tmp_path / "verdicts", CALLER_REVIEW), Feed(spark, tmp_path / "calls")
+    verdicts = Feed(spark, tmp_path / "verdicts", CALLER_REVIEW)
+    calls = Feed(spark, tmp_path / "calls")
     models, alerts = f"{tmp_path}/models", AppendTable(f"{tmp_path}/alerts", SCORED_ALERT)
 
     def run(new_verdicts: list, new_calls: list) -> list:
@@ -128,7 +131,11 @@ def test_equal_callers_share_a_segment_and_the_segmentation_can_be_reused(spark,
     segmentation = Segmentation.fit(traits)
     segmentation.save(spark, str(tmp_path))
     assigned = Segmentation.load(spark, str(tmp_path)).assign(traits)
-    assert values(assigned, CALLER, "segment", "spend") == [("a", 1, 1.0), ("b", 1, 1.0), ("c", 0, 0.0)]
+    assert values(assigned, CALLER, "segment", "spend") == [
+        ("a", 1, 1.0),
+        ("b", 1, 1.0),
+        ("c", 0, 0.0),
+    ]
 
 
 def test_the_forecast_beats_last_weeks_mean(spark):
@@ -141,7 +148,8 @@ def test_the_forecast_beats_last_weeks_mean(spark):
                 sum(abs(week / 7 - actual))
             FROM (
                 SELECT f.*, count(*) FILTER (event_timestamp::DATE = hour_start::DATE) AS actual,
-                    count(*) FILTER (hour_start::DATE - event_timestamp::DATE BETWEEN 1 AND 7) AS week
+                    count(*) FILTER (hour_start::DATE - event_timestamp::DATE BETWEEN 1 AND 7)
+                        AS week
                 FROM forecast f LEFT JOIN call_records c
                     ON c.carrier_in = f.carrier_in AND hour(event_timestamp) = hour(hour_start)
                 GROUP BY ALL
@@ -156,8 +164,8 @@ def test_the_forecast_ignores_a_past_flood_and_the_future(spark):
     steady = [call(-DAY * n, carrier_in="A") for n in range(1, 8) for _ in range(4)]
     flood = burst(-DAY, range(500), carrier_in="A")
     future = burst(0, range(9), carrier_in="A") + [call(0, carrier_in="new")]
-    calls = [*steady, *flood, *future, call(-30 * DAY, carrier_in="dormant"), call(-DAY), call(None)]
-    forecast = hourly_forecast(frame(spark, calls), T0.date())
+    odd = [call(-30 * DAY, carrier_in="dormant"), call(-DAY), call(None)]
+    forecast = hourly_forecast(frame(spark, steady + flood + future + odd), T0.date())
     assert values(forecast, "carrier_in") == ["A"] * 24 + ["dormant"] * 24
     busy = forecast.where("actual_count > 0 OR forecast_count != 0")
     assert values(busy, *busy.columns) == [("A", at(0), 9, 4.0)]

@@ -32,7 +32,9 @@ def skewed() -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize(("keys", "include_current"), [(["key"], True), (["key"], False), ([], True)])
+@pytest.mark.parametrize(
+    ("keys", "include_current"), [(["key"], True), (["key"], False), ([], True)]
+)
 def test_running_aggregates_carry_across_slices(spark, as_if_large, skewed, keys, include_current):
     seen, expected = defaultdict(list), []
     for row in skewed:

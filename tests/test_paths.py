@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-import pytest
-
 from tests.support import alert_message, at, csv_line, frame, values
 from tollwatch.cli import main
 from tollwatch.formats.alert_messages import REJECTED_ALERT
@@ -60,7 +58,8 @@ def test_the_live_summary_moves_a_call_that_is_read_again(spark, tmp_path):
             for second, xdrid in readings
         ]
         archive.append(frame(spark, lines, LINE))
-        start_reporting_path(spark, LineArchive(archive.path), store, report, str(tmp_path), every=None)
+        source = LineArchive(archive.path)
+        start_reporting_path(spark, source, store, report, str(tmp_path), every=None)
         return values(report.read(spark), "bucket_start", "call_count")
 
     assert run((-86400, "a"), (0, "a"), (1, "")) == [(at(-86400), 1), (at(0), 1)]
@@ -93,7 +92,8 @@ def test_the_panels_follow_the_alert_table(spark, tmp_path, monkeypatch, capsys)
 
 
 def test_the_jobs_can_be_chained_from_the_command_line(spark, tmp_path):
-    drop_file(tmp_path / "in", "calls.csv", [*(csv_line(i, called=str(i)) for i in range(11)), csv_line(605)])
+    dials = [csv_line(i, called=str(i)) for i in range(11)]
+    drop_file(tmp_path / "in", "calls.csv", [*dials, csv_line(605)])
     for command in (
         "ingest-calls --input @/in --call-topic @/calls",
         "detect --call-topic @/calls --alert-topic @/alerts --rule high-frequency",

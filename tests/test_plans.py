@@ -57,5 +57,6 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, explained):
 def test_plans_can_be_listed_and_run_from_the_command_line(spark, tmp_path, capsys):
     main(["list-plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
-    main(["run-plan", "alert_count", "--data", sample_dir("sf0.001"), "--output", f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out").first().alert_count > 0
+    output = f"{tmp_path}/output"
+    main(["run-plan", "alert_count", "--data", sample_dir("sf0.001"), "--output", output])
+    assert spark.read.parquet(output).first().alert_count > 0

@@ -38,7 +38,8 @@ def test_alert_details_include_both_ends_and_skip_empty_filters(spark):
 
 
 def test_empty_buckets_have_zero_totals_and_null_means(spark):
-    calls = [call(0, val_euro=3.0), call(59.999, val_euro=None), call(120, duration=None), call(121)]
+    calls = [call(0, val_euro=3.0), call(59.999, val_euro=None), call(120, duration=None)]
+    calls.append(call(121))
     series = summary(frame(spark, calls), TimeAxis(at(0), at(120), MINUTE, CALL_TIME))
     assert values(series, *series.columns) == [
         (at(0), 3.0, 3.0, 120, 60.0, 2),

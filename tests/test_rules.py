@@ -142,7 +142,7 @@ def test_a_sql_rule_is_conformed_to_the_alert_types(spark, tmp_path):
         ("rule", "SELECT xdrid FROM calls", "tenant is missing"),
         ("rule", ROW_ALERT_SQL.replace("tenant,", "tenant, op35,"), "op35 is not an alert column"),
         ("rule", ROW_ALERT_SQL.replace("tenant,", "tenant, tenant,"), "tenant is repeated"),
-        ("rule", ROW_ALERT_SQL.replace("val_euro", "op35 AS val_euro"), "val_euro cannot be string"),
+        ("rule", ROW_ALERT_SQL.replace("val_euro", "'1' AS val_euro"), "val_euro cannot be string"),
         ("rule", "SELECT handset FROM calls", "not a valid query"),
         ("rule", "CREATE TEMPORARY VIEW planted AS SELECT 1", "not a valid query"),
     ],

@@ -18,11 +18,15 @@ from tollwatch.schemas import CALL_TIME, CALLED, CALLER, COUNTRY
 def rows() -> list[dict]:
     """More distinct callers and numbers than the sketches can hold exactly, and some odd rows."""
     chance = random.Random(7)
+
+    def called() -> int:
+        return int(chance.paretovariate(0.7)) if chance.random() < 0.3 else chance.randrange(10**9)
+
     calls = [
         call(
             chance.choice([0, 0, 0, 1, 2, 6, 7, 20]) * 86400,
             chance.choice(["hot", str(chance.randrange(50)), *[f"c{chance.randrange(10**6)}"] * 2]),
-            str(int(chance.paretovariate(0.7)) if chance.random() < 0.3 else chance.randrange(10**9)),
+            str(called()),
             paese_destinazione=chance.choice("AAAAAAAB"),
             selling_dest=chance.choice(["A", None]),
             val_euro=chance.choice([None, chance.lognormvariate(0, 2) - 1]),
@@ -73,7 +77,8 @@ def test_callers_per_day_week_and_range_come_from_bounded_sketches(calls, rows):
     repeated = sketches.caller_sketches(calls.union(calls).repartition(5))
     assert values(sketches.trailing_week_callers(repeated), *shown) == estimates
     last_day = T0.date() + timedelta(6)
-    in_range = dict(values(sketches.callers_between(daily, T0.date(), last_day), COUNTRY, "callers"))
+    first_week = sketches.callers_between(daily, T0.date(), last_day)
+    in_range = dict(values(first_week, COUNTRY, "callers"))
     assert [week for *group, _, week in estimates if group == ["A", last_day]] == [in_range["A"]]
 
 

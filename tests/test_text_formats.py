@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, records
-from tollwatch.functions.csv_text import is_blank, split_fields, without_final_return
+from tollwatch.functions.csv_text import (
+    is_badly_quoted,
+    is_blank,
+    split_fields,
+    starts_with_field,
+    without_final_return,
+)
 from tollwatch.functions.json_text import text_fields
 from tollwatch.functions.numbers import parse_decimal, parse_double, parse_whole
 from tollwatch.functions.times import parse_time
@@ -31,8 +37,8 @@ def read(spark):
 
 def test_doubles(read):
     readable = {"1.50": 1.5, " -2 ": -2.0, "+1E3": 1000.0, "007": 7.0, "1e-999": 0.0}
-    unreadable = ["n/d", "1,50", "NaN", "Infinity", "1e999", "1.", ".5", "1d", "0x1", "", "1\n", "١"]
-    cases = readable | dict.fromkeys([*unreadable, None])
+    unreadable = ["n/d", "1,50", "NaN", "Infinity", "1e999", "1.", ".5", "1d", "0x1", "1\n", "١"]
+    cases = readable | dict.fromkeys([*unreadable, "", None])
     assert read(parse_double, cases) == cases
 
 
@@ -102,8 +108,13 @@ def test_csv_fields_and_bad_quoting(read):
         '"a,b","say ""hi""",""\r': ["a,b", 'say "hi"', ""],
         'back\\slash,"\\"': ["back\\slash", "\\"],
         " a , b\r\r": [" a ", " b\r"],
-    } | dict.fromkeys(['x"y,z', '"open', '"a"b', ' "a"', '"a" ,b', '"""'])
+    }
     assert read(lambda line: split_fields(without_final_return(line)), cases) == cases
+    bad = ['x"y,z', '"open', '"a"b', ' "a"', '"a" ,b', '"""', '"a"\r\r']
+    quoting = dict.fromkeys(cases, False) | dict.fromkeys(bad, True)
+    assert read(is_badly_quoted, quoting) == quoting
+    headers = {"id,a": True, '"id"\r': True, "id ,a": False, '"id,a"': False, "a,id": False}
+    assert read(lambda line: starts_with_field(line, "id"), headers) == headers
     blanks = {"": True, "  \r": True, "\t": False, "\r ": False, ",": False}
     assert read(is_blank, blanks) == blanks
 

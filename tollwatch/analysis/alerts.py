@@ -27,7 +27,8 @@ def overwrites(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         running(versions, ["xdrid"], ["msg_offset"], previous, include_current=False)
         .where(F.isnotnull("previous"))
-        .groupBy(F.col("previous.rule_name").alias("old_rule"), F.col("rule_name").alias("new_rule"))
+        .selectExpr("xdrid", "previous.rule_name AS old_rule", "rule_name AS new_rule")
+        .groupBy("old_rule", "new_rule")
         .agg(F.count("*").alias("overwrite_count"), F.count_distinct("xdrid").alias("id_count"))
     )
 

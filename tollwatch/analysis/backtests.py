@@ -10,7 +10,7 @@ from tollwatch.functions.times import MINUTE, floor_time
 from tollwatch.operators.filters import having_values
 from tollwatch.rules.presets import BURST_NUMBERS, BURST_WINDOW
 from tollwatch.rules.rule_set import Rule, run_rules
-from tollwatch.schemas import CALL_TIME, CALLED, CALLER
+from tollwatch.schemas import CALL_TIME, CALLED, CALLER, single_row
 
 
 def each_of(values: Sequence[int]) -> Column:
@@ -24,7 +24,8 @@ def caller_windows(calls: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return (
         having_values(calls, CALLER, CALL_TIME)
         .withColumn("window_minutes", each_of(sizes))
-        .groupBy(CALLER, "window_minutes", (minute - F.pmod(minute, "window_minutes")).alias("start"))
+        .withColumn("start", minute - F.pmod(minute, "window_minutes"))
+        .groupBy(CALLER, "window_minutes", "start")
         .agg(
             F.count_distinct(CALLED).alias("numbers"),
             F.count("*").alias("call_count"),
@@ -52,8 +53,9 @@ def threshold_sweep(
             F.sum("val_euro").alias("val_euro"),
         )
     )
-    grid = calls.sparkSession.range(1).select(each_of(sizes).alias("window_minutes"))
-    return grid.withColumn("threshold", each_of(thresholds)).join(volumes, setting, "left").fillna(0)
+    grid = single_row(calls.sparkSession).withColumn("window_minutes", each_of(sizes))
+    grid = grid.withColumn("threshold", each_of(thresholds))
+    return grid.join(volumes, setting, "left").fillna(0)
 
 
 def straddling_bursts(

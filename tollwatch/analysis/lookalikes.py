@@ -86,7 +86,7 @@ def _buckets(dials: DataFrame, bands: int) -> DataFrame:
 
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """Callers ``a`` < ``b`` that share a bucket. A large bucket is cut into tiles for many tasks."""
+    """Callers ``a`` < ``b`` that share a bucket. Large buckets are tiled over many tasks."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     strips = F.ceil(F.col("members") / CALLERS_PER_TILE)
     tiles = join_groups(buckets, sizes, ["bucket"], size="members").select(
@@ -95,5 +95,6 @@ def _bucket_mates(buckets: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), strips - 1)).alias("other_strip"),
         "caller",
     )
-    left, right = tiles.toDF("bucket", "row", "column", "a"), tiles.toDF("bucket", "column", "row", "b")
+    left = tiles.toDF("bucket", "row", "column", "a")
+    right = tiles.toDF("bucket", "column", "row", "b")
     return left.join(right, ["bucket", "row", "column"]).where("a < b")

@@ -70,8 +70,10 @@ def most_called_numbers(calls: DataFrame, share: float = 0.001) -> DataFrame:
         )
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})"
+    # Sketches cannot be combined from no rows, which a group, unlike a whole table, never has.
     return (
-        branches.agg(F.expr(leaders).alias("leaders"), F.sum("calls").alias("calls"))
+        branches.groupBy(F.lit("all"))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("calls").alias("calls"))
         .select("calls", F.inline("leaders"))
         .where(F.col("count") > 0.75 * share * F.col("calls"))
         .select(F.col("item").alias(CALLED), F.col("count").alias("approx_call_count"))

@@ -119,7 +119,8 @@ def load_alerts(spark: SparkSession, options: Namespace) -> None:
     also = [runner.print_rows] if options.debug else []
     if options.panels:
         also.append(loaders.refresh_alert_panels(table, SnapshotTable(options.panels, PANELS)))
-    loaders.start_alert_loader(spark, topic, table, also=also, **_loader(options)).awaitTermination()
+    query = loaders.start_alert_loader(spark, topic, table, also=also, **_loader(options))
+    query.awaitTermination()
 
 
 def detection_path(spark: SparkSession, options: Namespace) -> None:

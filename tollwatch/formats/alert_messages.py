@@ -23,7 +23,9 @@ REJECTED_ALERT = record(
 )
 
 
-def encode_alerts(alerts: DataFrame, time_format: str = ISO_TIMES, keyed: bool = False) -> DataFrame:
+def encode_alerts(
+    alerts: DataFrame, time_format: str = ISO_TIMES, keyed: bool = False
+) -> DataFrame:
     """One message per alert. Keying by record id keeps its versions in order across partitions."""
     key = F.col("xdrid") if keyed else F.lit(None).cast(TEXT)
     return alerts.select(key.alias("msg_key"), ALERT_PAYLOAD.encode(time_format).alias("msg_value"))

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollwatch.functions.csv_text import field_at, is_blank, split_fields, without_final_return
+from tollwatch.functions.csv_text import (
+    field_at,
+    is_badly_quoted,
+    is_blank,
+    split_fields,
+    starts_with_field,
+    without_final_return,
+)
 from tollwatch.functions.times import HOME_ZONE, utc_day
 from tollwatch.functions.typed import parse_as
 from tollwatch.operators.columns import with_column_once
@@ -28,18 +35,18 @@ READING = record(record(file_name=TEXT, read_at=TIME), **dict.fromkeys(_LINE_COU
 REJECTED_LINE = record(LINE, reason=TEXT)
 
 
-def split_lines(lines: DataFrame, headers: bool = True) -> DataFrame:
-    """Add each line's ``fields`` and its ``line_kind``: blank, bad (quoting), header or call.
+def classify_lines(lines: DataFrame, headers: bool = True) -> DataFrame:
+    """Add each line's ``line_kind``: blank, bad (quoting), header or call.
 
-    Files get concatenated upstream, so a header is known by its first field wherever it stands.
-    The legacy feed has no such rule and is split with ``headers=False``.
+    The functions below take lines classified here. Files get concatenated upstream, so a header
+    is known by its first field wherever it stands. The legacy feed has no such rule and is
+    classified with ``headers=False``.
     """
-    data = lines.withColumn("line_data", without_final_return(F.col("line_text")))
-    split = with_column_once(data, "fields", split_fields(F.col("line_data"))).drop("line_data")
-    kind = F.when(is_blank(F.col("line_text")), "blank").when(F.isnull("fields"), "bad")
+    text = F.col("line_text")
+    kind = F.when(is_blank(text), "blank").when(is_badly_quoted(text), "bad")
     if headers:
-        kind = kind.when(F.get("fields", 0) == CALL.names[0], "header")
-    return split.withColumn("line_kind", kind.otherwise("call"))
+        kind = kind.when(starts_with_field(text, CALL.names[0]), "header")
+    return lines.withColumn("line_kind", kind.otherwise("call"))
 
 
 def fill_defaults(calls: DataFrame) -> DataFrame:
@@ -49,25 +56,26 @@ def fill_defaults(calls: DataFrame) -> DataFrame:
 
 def stamp(calls: DataFrame, now: Column) -> DataFrame:
     """Mark calls as ingested at ``now``."""
-    return calls.withColumns({"event_type": F.lit("call_record"), BROKER_TIME: now, INGEST_TIME: now})
+    marks = {"event_type": F.lit("call_record"), BROKER_TIME: now, INGEST_TIME: now}
+    return calls.withColumns(marks)
 
 
-def calls_from_lines(split: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
+def calls_from_lines(lines: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     """The typed call of every call line, stamped with ``read_at``, beside the line's columns."""
-    return stamp(fill_defaults(_bind(split, CALL, zone)), F.col("read_at"))
+    return stamp(fill_defaults(_bind(lines, CALL, zone)), F.col("read_at"))
 
 
-def legacy_calls_from_lines(split: DataFrame) -> DataFrame:
+def legacy_calls_from_lines(lines: DataFrame) -> DataFrame:
     """The call of every legacy line. It is stored under its own day, or else the day of reading."""
-    calls = _bind(split, LEGACY_CALL, "UTC")
+    calls = _bind(lines, LEGACY_CALL, "UTC")
     return calls.withColumn("store_day", utc_day(F.coalesce(CALL_TIME, "read_at")))
 
 
-def badly_quoted_lines(split: DataFrame) -> DataFrame:
-    return split.where("line_kind = 'bad'").withColumn("reason", F.lit("bad_quoting"))
+def badly_quoted_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("line_kind = 'bad'").withColumn("reason", F.lit("bad_quoting"))
 
 
-def line_faults(split: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
+def line_faults(lines: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     """One row per line and reason why ingest quarantines it or can read it only in part."""
 
     def fault(name: str, applies: Column, raw_value: Column | None = None) -> Column:
@@ -89,12 +97,12 @@ def line_faults(split: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     found = F.when(kind == "call", F.array_compact(F.array(*faults))).when(
         kind == "bad", F.array(fault("bad_quoting", F.lit(True)))
     )
-    return split.select("line_id", "file_name", "line_no", F.inline(found))
+    return _with_fields(lines).select("line_id", "file_name", "line_no", F.inline(found))
 
 
-def file_readings(split: DataFrame) -> DataFrame:
+def file_readings(lines: DataFrame) -> DataFrame:
     """One row per reading of a file, with the number of its lines of each kind."""
-    return split.groupBy("file_name", "read_at").agg(
+    return lines.groupBy("file_name", "read_at").agg(
         F.count("*").alias("line_count"),
         *(F.count_if(F.col("line_kind") == kind).alias(f"{kind}_lines") for kind in LINE_KINDS),
     )
@@ -110,10 +118,15 @@ def file_ledger(readings: DataFrame) -> DataFrame:
     )
 
 
-def _bind(split: DataFrame, schema: StructType, zone: str) -> DataFrame:
+def _with_fields(lines: DataFrame) -> DataFrame:
+    data = lines.withColumn("line_text", without_final_return(F.col("line_text")))
+    return with_column_once(data, "fields", split_fields(F.col("line_text")))
+
+
+def _bind(lines: DataFrame, schema: StructType, zone: str) -> DataFrame:
     values = {
         field.name: parse_as(field_at("fields", position), field.dataType, zone)
         for position, field in enumerate(schema)
     }
-    calls = split.where("line_kind = 'call'").withColumns(values)
+    calls = _with_fields(lines.where("line_kind = 'call'")).withColumns(values)
     return calls.drop("line_text", "fields", "line_kind")

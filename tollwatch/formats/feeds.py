@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.formats.call_lines import calls_from_lines, legacy_calls_from_lines, split_lines
+from tollwatch.formats.call_lines import calls_from_lines, classify_lines, legacy_calls_from_lines
 from tollwatch.formats.switch_records import decode_switch_records, switch_calls
 from tollwatch.schemas import CALL, conform
 
@@ -15,8 +15,8 @@ FEEDS = ("csv", "legacy", "wide")
 def all_feeds(lines: DataFrame, legacy_lines: DataFrame, records: DataFrame) -> DataFrame:
     """The calls of every feed in the call schema, with the feed's name in ``feed``."""
     decoded = (
-        calls_from_lines(split_lines(lines)),
-        legacy_calls_from_lines(split_lines(legacy_lines, headers=False)),
+        calls_from_lines(classify_lines(lines)),
+        legacy_calls_from_lines(classify_lines(legacy_lines, headers=False)),
         switch_calls(decode_switch_records(records)),
     )
     named = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -17,16 +17,25 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A *+\r?\z")
 
 
+def is_badly_quoted(line: Column) -> Column:
+    """Whether a field holds a quote without being wholly enclosed in them, inner ones doubled."""
+    return line.contains('"') & ~line.rlike(_WELL_QUOTED)
+
+
+def starts_with_field(line: Column, word: str) -> Column:
+    """Whether the first field of a well-quoted line is exactly ``word``."""
+    return line.rlike(rf'\A("?)\Q{word}\E\1(?:,|\r?\z)')
+
+
 def without_final_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line as an array, or null if the line is badly quoted."""
+    """The unquoted fields of a well-quoted line, as an array."""
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), F.transform(raw_fields, _unquote)
-    )
+    unquoted = F.transform(raw_fields, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def field_at(fields: Column | str, position: int) -> Column:

@@ -36,7 +36,8 @@ def parse_object(text: Column, shape: DataType) -> Column:
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"envelope_end":true}'))
     layout = record(body=ArrayType(shape), envelope_end=BOOLEAN, corrupt=TEXT)
     # The one-element array gives the parsed envelope a name, so that it is parsed once.
-    return F.get(F.transform(F.array(F.from_json(envelope, layout, _STANDARD_JSON)), sole_object), 0)
+    parsed = F.array(F.from_json(envelope, layout, _STANDARD_JSON))
+    return F.get(F.transform(parsed, sole_object), 0)
 
 
 def text_fields(text: Column, names: Iterable[str]) -> Column:

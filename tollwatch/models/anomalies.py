@@ -29,18 +29,16 @@ def anomaly_scores(profiles: DataFrame, history_days: int = 28) -> DataFrame:
     mean square over the signals, in which only rises count. ``anomaly_score`` blends the two,
     trusting the caller's own history more as it grows, and ``main_signal`` names what drives it.
     """
-    levels = materialize(
-        profiles.select(
-            CALLER, "call_day", *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in SIGNALS)
-        )
-    )
+    logarithms = (F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in SIGNALS)
+    levels = materialize(profiles.select(CALLER, "call_day", *logarithms))
     peers = levels.groupBy("call_day").agg(
         F.count("*").alias("peers"),
         *(F.avg(name).alias(f"{name}_mean") for name in SIGNALS),
         *(F.var_pop(name).alias(f"{name}_variance") for name in SIGNALS),
     )
     # A caller has one row per day here, however many calls it makes.
-    past = Window.partitionBy(CALLER).orderBy(F.unix_date("call_day")).rangeBetween(-history_days, -1)
+    by_day = Window.partitionBy(CALLER).orderBy(F.unix_date("call_day"))
+    past = by_day.rangeBetween(-history_days, -1)
     own = (_rise(name, F.avg(name).over(past), F.var_pop(name).over(past)) for name in SIGNALS)
     peer = (_rise(name, F.col(f"{name}_mean"), F.col(f"{name}_variance")) for name in SIGNALS)
     rises = join_groups(levels, peers, ["call_day"], size="peers").select(

@@ -9,7 +9,7 @@ from tollwatch.analysis.backtests import caller_windows, each_of
 from tollwatch.operators.filters import having_values
 from tollwatch.operators.joins import prefilter
 from tollwatch.operators.latest import latest_per_key
-from tollwatch.schemas import CALLER
+from tollwatch.schemas import CALLER, single_row
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def best_thresholds(
         .groupBy("window_minutes", "peak")
         .agg(F.count_if("is_fraud").alias("fraud"), F.count_if(~F.col("is_fraud")).alias("honest"))
     )
-    all_sizes = calls.sparkSession.range(1).select(each_of(sizes).alias("window_minutes"))
+    all_sizes = single_row(calls.sparkSession).withColumn("window_minutes", each_of(sizes))
     flagged = F.col("peak") > F.col("threshold")
     outcomes = {
         "true_positives": F.when(flagged, F.col("fraud")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.scratch import ScratchTable
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_PART = 500_000
 # A group outside the largest 10,000 holds less than a 10,000th of the rows and needs no split.

@@ -18,7 +18,7 @@ def expected_sql(plan: str) -> str:
 
 
 def _expand(text: str) -> str:
-    """Replace ``{{name(a; b)}}`` by the file ``parts/name.sql``, with ``a`` and ``b`` for @1, @2."""
+    """Replace ``{{name(a; b)}}`` by ``parts/name.sql``, with ``a`` and ``b`` for @1, @2."""
 
     def include(found: re.Match) -> str:
         part = (_FOLDER / "parts" / f"{found[1]}.sql").read_text(encoding="utf-8").rstrip()

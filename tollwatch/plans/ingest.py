@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollwatch.formats.call_lines import file_ledger, file_readings, line_faults, split_lines
+from tollwatch.formats.call_lines import classify_lines, file_ledger, file_readings, line_faults
 from tollwatch.formats.call_messages import (
     CALL_PAYLOAD,
     dead_letters,
@@ -77,13 +77,13 @@ def wide_record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumed_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger of call files: how often each was read, and what became of its lines."""
     lines = read_table(spark, data_dir, "call_csv_lines")
-    return written(file_ledger(file_readings(split_lines(lines))), "ledger")
+    return written(file_ledger(file_readings(classify_lines(lines))), "ledger")
 
 
 def call_csv_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a quarantine table of the call lines that cannot be read in full, with the reasons."""
     lines = read_table(spark, data_dir, "call_csv_lines")
-    return written(line_faults(split_lines(lines)), "line-faults")
+    return written(line_faults(classify_lines(lines)), "line-faults")
 
 
 def call_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollwatch.analysis.callers import daily_profiles
 from tollwatch.models.anomalies import anomaly_scores

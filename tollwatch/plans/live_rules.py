@@ -116,10 +116,13 @@ def stream_hopping_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "duration": total("duration"),
         "xdrid": greatest("xdrid"),
     }
-    rule = presets.distinct_number_rule(slide=2 * MINUTE, where=F.isnotnull(CALLER), details=details)
+    rule = presets.distinct_number_rule(
+        slide=2 * MINUTE, where=F.isnotnull(CALLER), details=details
+    )
     calls, sink = stream_table(spark, data_dir, "call_records"), store_window_alerts(store)
     start_window_rule(calls, rule, sink, f"{work}/checkpoint", every=None).awaitTermination()
-    return store.read(spark).select("caller", "window_start", "window_end", *rule.measures, *details)
+    filled = ["caller", "window_start", "window_end", *rule.measures, *details]
+    return store.read(spark).select(*filled)
 
 
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +176,8 @@ def _published_by(
     spark: SparkSession, data_dir: str, rule: Rule, time_format: str = ISO_TIMES
 ) -> DataFrame:
     work = new_folder(spark, "rule-job")
-    calls, alerts = FolderTopic(table_path(data_dir, "call_messages")), FolderTopic(f"{work}/alerts")
+    calls = FolderTopic(table_path(data_dir, "call_messages"))
+    alerts = FolderTopic(f"{work}/alerts")
     start_alert_job(
         spark, [rule], calls, alerts, f"{work}/checkpoint", time_format=time_format, every=None
     ).awaitTermination()

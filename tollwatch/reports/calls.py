@@ -19,7 +19,7 @@ from tollwatch.functions.times import (
 from tollwatch.operators.filters import having_values, in_range
 from tollwatch.operators.ranking import top_per_group
 from tollwatch.schemas import CALL_TIME, DOUBLE, INGEST_TIME, LONG, TIME, record
-from tollwatch.scratch import materialize
+from tollwatch.scratch import ScratchTable, materialize
 
 # Bucket widths that charts choose from, in minutes: from one minute to thirty days.
 INTERVAL_LADDER = (1, 5, 10, 30, 60, 180, 360, 720, 1440, 10080, 43200)
@@ -100,24 +100,28 @@ def value_by(
     """Per bucket, the ``k`` non-null values of ``column`` with the most calls, and their value.
 
     Rank goes by the number of calls and then by name, never by value. If ``names_from`` is given,
-    quiet buckets are filled up with the names found there, at a count of 0.
+    quiet buckets are filled up with the names found there, at a count of 0; it is not read
+    unless some bucket is short of names.
     """
-    counted = having_values(axis.place(calls), column).select(
-        "bucket_start", column, F.lit(1).alias("calls"), F.zeroifnull("val_euro").alias("value")
-    )
-    if names_from is not None and axis.buckets:
-        # Names without calls rank by name alone, so only the lowest k can ever be shown.
-        names = having_values(names_from, column).select(column).distinct().orderBy(column).limit(k)
-        buckets = F.explode(F.sequence(F.lit(axis.buckets[0]), F.lit(axis.buckets[-1])))
-        idle = names.withColumn("bucket", buckets).select(
-            axis.start_of(F.col("bucket")), column, F.lit(0), F.lit(0.0)
-        )
-        counted = counted.union(idle)
-    totals = counted.groupBy("bucket_start", column).agg(
-        F.sum("calls").alias("call_count"), F.sum("value").alias("total_value")
+
+    def ranked(totals: DataFrame) -> DataFrame:
+        leaders = top_per_group(totals, "bucket_start", column, "call_count", k)
+        return leaders.select("bucket_start", "place", column, "call_count", "total_value")
+
+    named = having_values(axis.place(calls), column)
+    busy = ScratchTable(ranked(named.groupBy("bucket_start", column).agg(*summary_columns())))
+    if names_from is None or busy.count == k * len(axis.buckets):
+        return busy.rows
+
+    # Names without calls rank by name alone, so only the lowest k can ever be shown.
+    names = having_values(names_from, column).select(column).distinct().orderBy(column).limit(k)
+    buckets = F.explode(F.sequence(F.lit(axis.buckets[0]), F.lit(axis.buckets[-1])))
+    idle = names.withColumn("bucket", buckets).select(axis.start_of(F.col("bucket")), column)
+    return ranked(
+        busy.rows.unionByName(idle, allowMissingColumns=True)
+        .groupBy("bucket_start", column)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("call_count", "total_value")))
     )
-    ranked = top_per_group(totals, "bucket_start", column, "call_count", k)
-    return ranked.select("bucket_start", "place", column, "call_count", "total_value")
 
 
 def traffic_by_local_day(calls: DataFrame, zone: str = HOME_ZONE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.operators.joins import broadcast_if_small
 from tollwatch.operators.latest import latest_per_key
-from tollwatch.schemas import CALL_TIME, CALLED, CALLER, INT, LONG, SAVED_RULE, TEXT, TIME, record
+from tollwatch.schemas import CALL_TIME, CALLED, CALLER, INT, LONG, TEXT, TIME, record
 
 GROUP_FIELDS = (CALLER, CALLED, "carrier_in", "carrier_out", "selling_dest")
 FILTER_FIELDS = ("tenant", "carrier_in", "paese_destinazione", "service_type__desc")
@@ -103,10 +103,23 @@ def window_starts() -> Column:
     return F.explode(F.sequence(pane - F.col("window_seconds") + slide, pane, slide))
 
 
+def window_values(inputs: DataFrame, *further_keys: str) -> DataFrame:
+    """One row per rule, group, window ``start`` and ``counted_value`` that can lead to an alert.
+
+    A sum is final at this point, so the many that stay below their threshold go no further.
+    """
+    return (
+        inputs.groupBy("rule_id", "group_value", "start", "counted_value", *further_keys)
+        .agg(F.sum("amount").alias("amount"), F.max("threshold").alias("threshold"))
+        .where("counted_value IS NOT NULL OR amount > threshold")
+        .drop("threshold")
+    )
+
+
 def exceeded_windows(
     values: DataFrame, rules: DataFrame, in_force: Column | str = "true"
 ) -> DataFrame:
-    """The alerts, from one row per rule, group, ``start`` and ``counted_value``.
+    """The alerts, from the result of ``window_values``.
 
     ``in_force`` can restrict a rule to some of its windows.
     """
@@ -131,10 +144,5 @@ def exceeded_windows(
 def run_catalog(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per runnable rule, group and window whose metric exceeds the rule's threshold."""
     rules = broadcast_if_small(runnable_rules(catalog))
-    values = (
-        rule_inputs(calls, rules)
-        .withColumn("start", window_starts())
-        .groupBy("rule_id", "group_value", "start", "counted_value")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    return exceeded_windows(values, rules)
+    inputs = rule_inputs(calls, rules).withColumn("start", window_starts())
+    return exceeded_windows(window_values(inputs), rules)

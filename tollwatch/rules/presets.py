@@ -96,7 +96,9 @@ def top_callers(size: timedelta = 2 * MINUTE, more_than: int = 3) -> WindowRule:
     )
 
 
-def route_spend(size: timedelta = HOUR, calls_above: int = 3, value_above: float = 100) -> WindowRule:
+def route_spend(
+    size: timedelta = HOUR, calls_above: int = 3, value_above: float = 100
+) -> WindowRule:
     """Flags an outbound carrier and destination that carry unusually high value."""
     return WindowRule(
         "route_spend",

@@ -10,7 +10,9 @@ from tollwatch.operators.filters import having_values
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER
 
 
-def sliding_bursts(calls: DataFrame, span: timedelta = 2 * MINUTE, more_than: int = 20) -> DataFrame:
+def sliding_bursts(
+    calls: DataFrame, span: timedelta = 2 * MINUTE, more_than: int = 20
+) -> DataFrame:
     """Each instant at which a caller has dialled over ``more_than`` numbers in the last ``span``.
 
     The span includes its end and excludes its start. No call is compared with another. Time is

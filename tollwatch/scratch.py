@@ -56,12 +56,15 @@ class ScratchTable:
         self._folder = new_folder(self._spark, "table")
         if (scope := _scoped_tables.get()) is not None:
             scope.append(self)
-        written = Observation()
+        self._written = Observation()
         tally = F.count("*") if counting is None else F.count_if(counting)
-        rows.observe(written, tally.alias("count")).write.mode("append").parquet(self._folder)
-        self.count: int = written.get["count"]
+        rows.observe(self._written, tally.alias("count")).write.mode("append").parquet(self._folder)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
+    @property
+    def count(self) -> int:
+        return self._written.get["count"]
+
     @property
     def size_in_bytes(self) -> int:
         return files.size_in_bytes(self._spark, self._folder)

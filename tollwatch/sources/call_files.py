@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollwatch.formats.call_lines import calls_from_lines, legacy_calls_from_lines, split_lines
+from tollwatch.formats.call_lines import calls_from_lines, legacy_calls_from_lines, classify_lines
 from tollwatch.operators.joins import join_groups
 from tollwatch.operators.ordered import running
 from tollwatch.schemas import CALL, INGESTED_CALL, LINE, conform
@@ -91,14 +91,14 @@ def read_calls(spark: SparkSession, path: str, stream: bool = False) -> DataFram
     """The typed calls in a folder of call files, as a batch or a stream."""
     folder = CsvFolder(path)
     lines = folder.stream(spark) if stream else folder.read(spark)
-    return conform(calls_from_lines(split_lines(lines)), INGESTED_CALL)
+    return conform(calls_from_lines(classify_lines(lines)), INGESTED_CALL)
 
 
 def read_legacy_calls(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """The calls in a folder of three-column files, with nulls for all other call fields."""
     folder = CsvFolder(path)
     lines = folder.stream(spark) if stream else folder.read(spark)
-    return conform(legacy_calls_from_lines(split_lines(lines, headers=False)), CALL)
+    return conform(legacy_calls_from_lines(classify_lines(lines, headers=False)), CALL)
 
 
 def read_switch_records(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch import files
-from tollwatch.schemas import MESSAGE, conform
+from tollwatch.schemas import MESSAGE
 from tollwatch.sources.tables import stream_parquet
 from tollwatch.stores.appended import AppendTable, Batch
 
@@ -82,9 +82,8 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         names = {"msg_key": "key", "msg_value": "value", "broker_time": "timestamp"}
-        records = messages.select(
-            *(F.col(ours).alias(theirs) for ours, theirs in names.items() if ours in messages.columns)
-        )
+        given = [name for name in names if name in messages.columns]
+        records = messages.select(*given).withColumnsRenamed(names)
         self._connect(records.write).option("topic", self.name).mode("append").save()
 
     def _messages(self, reader) -> DataFrame:

@@ -72,7 +72,8 @@ class DatabaseAlertTable:
             options.update(
                 ranges.asDict(), partitionColumn="processing_time", numPartitions=self.connections
             )
-        return spark.read.load(format="jdbc", dbtable=self.name, **options).toDF(*STORED_ALERT.names)
+        alerts = spark.read.load(format="jdbc", dbtable=self.name, **options)
+        return alerts.toDF(*STORED_ALERT.names)
 
     def maintain(self, spark: SparkSession) -> None:
         """The database looks after its own storage."""

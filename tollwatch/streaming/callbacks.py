@@ -23,41 +23,31 @@ def one_ring_callbacks(
     """
     timed = with_event_time(calls, delay=delay)
     between_two = F.col(CALLER) != F.col(CALLED)
+    parties = ["suspect_number", "victim_number"]
+    ring_time, callback_time = F.col("ring_time"), F.col("callback_time")
+    ring_bucket = floor_time(ring_time, within)
     rings = (
         timed_rows_where(timed, between_two & F.col("duration").between(0, ring_seconds))
         .select("msg_offset", CALLER, CALLED, CALL_TIME)
-        .toDF("ring_offset", "suspect_number", "victim_number", "ring_time")
+        .toDF("ring_offset", *parties, "ring_time")
         .distinct()
+        .withColumn("bucket", F.explode(F.array(ring_bucket, shift(ring_bucket, within))))
     )
     callbacks = (
         timed_rows_where(timed, between_two)
         .select("msg_offset", CALLED, CALLER, CALL_TIME, "val_euro")
-        .toDF("callback_offset", "suspect_number", "victim_number", "callback_time", "callback_value")
+        .toDF("callback_offset", *parties, "callback_time", "callback_value")
         .distinct()
+        .withColumn("bucket", floor_time(callback_time, within))
     )
-    ring_time, callback_time = F.col("ring_time"), F.col("callback_time")
-    ring_bucket = floor_time(ring_time, within)
-    return (
-        rings.withColumn("bucket", F.explode(F.array(ring_bucket, shift(ring_bucket, within))))
-        .alias("ring")
-        .join(
-            callbacks.withColumn("bucket", floor_time(callback_time, within)).alias("back"),
-            [
-                *(
-                    F.col(f"ring.{key}") == F.col(f"back.{key}")
-                    for key in ("suspect_number", "victim_number", "bucket")
-                ),
-                callback_time > ring_time,
-                callback_time <= ring_time + F.lit(within),
-            ],
-        )
-        .select(
-            "ring_offset",
-            "callback_offset",
-            "ring.suspect_number",
-            "ring.victim_number",
-            "ring_time",
-            "callback_time",
-            "callback_value",
-        )
+    same_key = [F.col(f"ring.{key}") == F.col(f"back.{key}") for key in (*parties, "bucket")]
+    soon_after = [callback_time > ring_time, callback_time <= ring_time + F.lit(within)]
+    pairs = rings.alias("ring").join(callbacks.alias("back"), same_key + soon_after)
+    return pairs.select(
+        "ring_offset",
+        "callback_offset",
+        *(f"ring.{party}" for party in parties),
+        "ring_time",
+        "callback_time",
+        "callback_value",
     )

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollwatch.functions.times import as_utc
 from tollwatch.operators.event_time import with_event_time
-from tollwatch.rules.catalog import exceeded_windows, rule_inputs, runnable_rules, window_starts
+from tollwatch.rules.catalog import (
+    exceeded_windows,
+    rule_inputs,
+    runnable_rules,
+    window_starts,
+    window_values,
+)
 from tollwatch.schemas import CALL_TIME, SAVED_RULE, TIME, record
 from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming.runner import REFRESH, Every, Sink, start, through
@@ -63,16 +69,14 @@ class CatalogJob:
         # window() takes one fixed size. Marking each rule's own window end as the event time has
         # the same effect: a group is emitted and forgotten when the watermark reaches it.
         end = F.timestamp_seconds(F.col("start") + F.col("window_seconds"))
-        values = (
+        inputs = (
             rule_inputs(calls, rules)
             .withColumn("start", window_starts())
             .where(_IN_FORCE)
             .select("*", end.alias("end", metadata=calls.schema[CALL_TIME].metadata))
-            .groupBy("rule_id", "group_value", "start", "end", "counted_value")
-            .agg(F.sum("amount").alias("amount"))
         )
         sink = through(lambda closed: exceeded_windows(closed, rules, _IN_FORCE), self._sink)
-        self.query = start(values, sink, self._checkpoint, self._every)
+        self.query = start(window_values(inputs, "end"), sink, self._checkpoint, self._every)
         return self.query
 
     def stop(self) -> None:

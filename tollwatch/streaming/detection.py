@@ -60,7 +60,7 @@ def start_alert_job(
     start_at: Start = "earliest",
     every: Every = REFRESH,
 ) -> StreamingQuery:
-    """Run ``rules`` over the call topic and publish their alerts. Malformed messages are skipped."""
+    """Run ``rules`` over the call topic and publish their alerts, skipping malformed calls."""
     calls = decode_calls(call_topic.stream(spark, checkpoint, start_at))
     sink = publish_alerts(alert_topic, time_format, keyed)
     return start_rules(calls, rules, sink, checkpoint, every)

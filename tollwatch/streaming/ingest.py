@@ -8,10 +8,10 @@ from tollwatch.formats.call_lines import (
     REJECTED_LINE,
     badly_quoted_lines,
     calls_from_lines,
+    classify_lines,
     file_ledger,
     file_readings,
     legacy_calls_from_lines,
-    split_lines,
 )
 from tollwatch.formats.call_messages import encode_calls, encode_legacy_calls
 from tollwatch.formats.switch_records import (
@@ -87,7 +87,7 @@ def _line_sink(
     source: LineSource, outputs: list[Sink], quarantine: str, ledger: str, headers: bool
 ) -> Sink:
     return through(
-        lambda lines: split_lines(source.number(lines), headers),
+        lambda lines: classify_lines(source.number(lines), headers),
         fan_out(
             through(badly_quoted_lines, AppendTable(quarantine, REJECTED_LINE).append),
             *outputs,

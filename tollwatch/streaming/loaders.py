@@ -63,8 +63,9 @@ def start_call_loader(
     def accepted(rows: DataFrame) -> DataFrame:
         return rows.where(~rejected).select(*LANDED_CALL.names)
 
+    dead_letters = AppendTable(quarantine, REJECTED_MESSAGE)
     sink = fan_out(
-        through(lambda rows: rows.where(rejected), AppendTable(quarantine, REJECTED_MESSAGE).append),
+        through(lambda rows: rows.where(rejected), dead_letters.append),
         *(through(accepted, output) for output in (upsert_into(store), *also)),
     )
     return start(checked, sink, checkpoint, every)

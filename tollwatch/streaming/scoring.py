@@ -70,7 +70,8 @@ def start_scoring(
         known = state.read(spark, as_of=batch.number - 1)
         both = known.unionByName(fresh.rows.withColumn("alerted", F.lit(False)))
         merged = activity.merge(both, F.max("alerted").alias("alerted"))
-        scored = materialize(merged.withColumn("fraud_score", FraudModel.load(spark, models).score()))
+        model = FraudModel.load(spark, models)
+        scored = materialize(merged.withColumn("fraud_score", model.score()))
 
         high = F.col("fraud_score") > cutoff
         labels = {CALLED: F.lit("multiple"), "rule_name": F.lit("fraud_model")}

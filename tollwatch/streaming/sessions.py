@@ -63,15 +63,16 @@ def start_session_alerts(
         dials.write.mode("append").partitionBy("day").parquet(log)
 
     def alert(rows: DataFrame, batch: Batch) -> None:
+        spark = rows.sparkSession
         closed = having_values(rows, "first_call").select(*sessions.columns)
-        first_day, last_day = closed.agg(utc_day(F.min("first_call")), utc_day(F.max("last_call"))).first()
+        first, last = closed.agg(utc_day(F.min("first_call")), utc_day(F.max("last_call"))).first()
         folders = [
             folder
-            for folder in files.matching(rows.sparkSession, f"{log}/day=*")
-            if first_day and str(first_day) <= folder.rsplit("=", 1)[1] <= str(last_day)
+            for folder in files.matching(spark, f"{log}/day=*")
+            if first and str(first) <= folder.rsplit("=", 1)[1] <= str(last)
         ]
         if folders:
-            counted = _count_numbers(closed, rows.sparkSession.read.schema(_DIAL).parquet(*folders), gap)
+            counted = _count_numbers(closed, spark.read.schema(_DIAL).parquet(*folders), gap)
             sink(counted.where(F.col("distinct_called_count") > more_than), batch)
 
     dials = having_values(calls, *_DIAL.names).select(*_DIAL.names)
