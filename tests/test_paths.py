@@ -2,7 +2,18 @@
 
 from decimal import Decimal
 
-from tests.support import alert_message, at, csv_line, frame, values
+from tests.support import (
+    alert_message,
+    at,
+    burst,
+    call,
+    call_message,
+    csv_line,
+    frame,
+    saved_rule,
+    values,
+    write_tables,
+)
 from tollwatch.cli import main
 from tollwatch.formats.alert_messages import REJECTED_ALERT
 from tollwatch.formats.call_messages import REJECTED_MESSAGE
@@ -27,6 +38,13 @@ def drop_file(inbox, name: str, lines: list[str]) -> None:
     (inbox / "incomplete").rename(inbox / name)
 
 
+def run_once(folder, *commands: str) -> None:
+    """Run each command until it has caught up; ``@`` stands for ``folder``."""
+    for number, command in enumerate(commands):
+        words = [*command.split(), "--once", "--work", f"@/work/{number}"]
+        main([word.replace("@", str(folder)) for word in words])
+
+
 def test_the_detection_path_runs_live_and_resumes(spark, tmp_path):
     inbox, table = tmp_path / "inbox", AlertTable(f"{tmp_path}/table")
     dials = [csv_line(i, called=str(i), val_euro="0.095", xdrid=f"id{i}") for i in range(11)]
@@ -94,15 +112,39 @@ def test_the_panels_follow_the_alert_table(spark, tmp_path, monkeypatch, capsys)
 def test_the_jobs_can_be_chained_from_the_command_line(spark, tmp_path):
     dials = [csv_line(i, called=str(i)) for i in range(11)]
     drop_file(tmp_path / "in", "calls.csv", [*dials, csv_line(605)])
-    for command in (
+    run_once(
+        tmp_path,
         "ingest-calls --input @/in --call-topic @/calls",
         "detect --call-topic @/calls --alert-topic @/alerts --rule high-frequency",
         "detect-bursts --call-topic @/calls --store @/bursts --start earliest",
         "load-calls --call-topic @/calls --store @/store --by-call-day",
         "load-alerts --alert-topic @/alerts --table @/table",
-    ):
-        words = [*command.split(), "--once", "--work", f"@/work/{command.split()[0]}"]
-        main([word.replace("@", str(tmp_path)) for word in words])
+    )
     assert CallStore(f"{tmp_path}/store").read(spark).count() == 12
     assert WindowAlertStore(f"{tmp_path}/bursts").read(spark).count() == 1
     assert values(AlertTable(f"{tmp_path}/table").read(spark), "duration") == [660]
+
+
+def test_the_watching_jobs_run_from_the_command_line(spark, tmp_path):
+    calls = [*burst(0, range(11), duration=1), call(20, "3", "100"), call(9999, "quiet")]
+    write_tables(
+        tmp_path,
+        call_records=calls,
+        call_messages=map(call_message, calls),
+        detection_rules=[saved_rule("saved")],
+        caller_reviews=[
+            {"review_id": n, "raw_caller_number": caller, "is_fraud": n == 0, "reviewed_at": at(0)}
+            for n, caller in enumerate(["100", "3", "quiet"])
+        ],
+    )
+    folders = ["--data", str(tmp_path), "--models", f"{tmp_path}/models"]
+    main(["train", *folders, "--held-out-from", "2025-04-01"])
+    topic, catalog = "--call-topic @/call_messages.parquet", "--catalog @/detection_rules.parquet"
+    run_once(
+        tmp_path,
+        f"watch early-alerts {topic} --output @/early",
+        f"deploy-catalog {topic} {catalog} --output @/saved --effective 2025-01-01",
+        f"score {topic} --models @/models --alert-topic @/scored",
+    )
+    for output in ("early", "saved", "scored"):
+        assert spark.read.parquet(f"{tmp_path}/{output}").count() == 1

@@ -12,6 +12,7 @@ from tollwatch.operators.joins import prefilter
 from tollwatch.operators.latest import latest_calls
 from tollwatch.operators.ordered import running
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER
+from tollwatch.scratch import materialize
 
 
 def overwrites(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -19,10 +20,9 @@ def overwrites(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     ``incoming`` holds valid alerts with their ``msg_offset``.
     """
-    versions = incoming.select("xdrid", "msg_offset", "rule_name").unionByName(
-        stored.select("xdrid", "rule_name"), allowMissingColumns=True
-    )
+    messages = materialize(incoming.select("xdrid", "msg_offset", "rule_name"))
     # A stored alert has no offset, and null sorts before every message.
+    versions = messages.unionByName(stored.select("xdrid", "rule_name"), allowMissingColumns=True)
     previous = {"previous": (F.max, F.struct("msg_offset", "rule_name"))}
     return (
         running(versions, ["xdrid"], ["msg_offset"], previous, include_current=False)

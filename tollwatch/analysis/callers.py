@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollwatch.functions.times import MINUTE, floor_time, local_hour, shift, utc_day
 from tollwatch.operators.filters import having_values
 from tollwatch.operators.latest import latest_calls
-from tollwatch.operators.ordered import SLICE, ordered_slices
+from tollwatch.operators.ordered import SLICE, ordered_slices, task_per_slice
 from tollwatch.rules.presets import BURST_WINDOW
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER, DATE, DOUBLE, LONG, TEXT, record
 from tollwatch.scratch import materialize
@@ -94,7 +94,8 @@ def concurrency_peaks(calls: DataFrame, more_than: int = 3) -> DataFrame:
     within_slice = Window.partitionBy(CALLER, SLICE).orderBy("at")
     peak = F.max(F.struct("level", (-F.col("at")).alias("earliness"))).alias("peak")
     slices = (
-        timeline.withColumn("level", F.sum("change").over(within_slice))
+        task_per_slice(timeline)
+        .withColumn("level", F.sum("change").over(within_slice))
         .groupBy(CALLER, SLICE)
         .agg(peak, F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
     )
@@ -127,7 +128,7 @@ def sequential_runs(
         .select(CALLER, F.col(CALL_TIME).alias("first_call"), F.col(CALLED).alias("first_number"))
         .distinct()
     )
-    single_calls = ordered_slices(dials, dials.columns).withColumns(
+    single_calls = task_per_slice(ordered_slices(dials, dials.columns)).withColumns(
         {
             "last_call": F.col("first_call"),
             "last_number": F.col("first_number"),

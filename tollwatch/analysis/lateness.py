@@ -1,18 +1,19 @@
-"""How late calls arrive, and what a watermark makes of that."""
+"""How late calls arrive, what a watermark makes of that, and when they stop arriving."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollwatch.functions.times import SECOND, floor_time, micros, shift, utc_day
+from tollwatch.functions.times import MINUTE, SECOND, floor_time, micros, shift, utc_day
 from tollwatch.operators.event_time import WATERMARK_DELAY
 from tollwatch.operators.filters import having_values
 from tollwatch.operators.ordered import running
 from tollwatch.operators.percentiles import nearest_rank, ranked_values
 from tollwatch.rules.presets import BURST_NUMBERS, BURST_WINDOW
 from tollwatch.schemas import BROKER_TIME, CALL_TIME, CALLED, CALLER
+from tollwatch.scratch import materialize
 
 
 def late_calls(
@@ -94,6 +95,39 @@ def lag_percentiles(calls: DataFrame, tolerated: timedelta = WATERMARK_DELAY) ->
     )
 
 
+def silences(calls: DataFrame, expected_calls: float = 20) -> DataFrame:
+    """Whole minutes in a row without calls from an inbound carrier, while others kept coming.
+
+    A silence is reported if, at its usual share of the traffic, the carrier would have sent at
+    least ``expected_calls`` in that time. Counting in traffic rather than by the clock keeps the
+    nights out of the report. One that lasts to the end of the data has no ``silent_until``.
+    """
+    minutes = materialize(
+        having_values(calls, "carrier_in")
+        .groupBy("carrier_in", floor_time(BROKER_TIME, MINUTE).alias("minute"))
+        .agg(F.count("*").alias("own_calls"))
+    )
+    all_calls = minutes.select(F.sum("own_calls")).scalar()
+    network = minutes.groupBy("minute").agg(F.sum("own_calls").alias("calls"))
+    counted = running(network, [], ["minute"], {"so_far": (F.sum, F.col("calls"))})
+
+    # A carrier has one row per minute here, however many calls it sends.
+    carrier = Window.partitionBy("carrier_in")
+    in_time = carrier.orderBy("minute")
+    before_return = F.lead(F.col("so_far") - F.col("calls")).over(in_time)
+    others = (F.coalesce(before_return, all_calls) - F.col("so_far")).cast("double")
+    return (
+        minutes.join(counted, "minute")
+        .select(
+            "carrier_in",
+            shift("minute", MINUTE).alias("silent_from"),
+            F.lead("minute").over(in_time).alias("silent_until"),
+            (others * F.sum("own_calls").over(carrier) / all_calls).alias("expected_calls"),
+        )
+        .where(F.col("expected_calls") >= expected_calls)
+    )
+
+
 def _as_they_arrived(calls: DataFrame, size: timedelta) -> DataFrame:
     """Add each call's ``window_end``, and ``latest_seen``: the greatest call time so far."""
     latest_seen = {"latest_seen": (F.max, F.col(CALL_TIME))}

@@ -12,6 +12,7 @@ from tollwatch.scratch import materialize
 
 HASHES_PER_BAND = 4
 CALLERS_PER_TILE = 1000
+NUMBERS_PER_PART = 10_000
 
 
 def lookalike_callers(
@@ -76,8 +77,12 @@ def _shared_dials(calls: DataFrame, similarity: float, more_than: int) -> DataFr
 def _buckets(dials: DataFrame, bands: int) -> DataFrame:
     """One row per caller and band. Sharing one popular number does not make a shared bucket."""
     minima = (F.min(F.xxhash64("number", "band", F.lit(i))) for i in range(HASHES_PER_BAND))
-    return (
+    part = F.pmod("number", F.ceil(F.col("numbers") / NUMBERS_PER_PART))
+    return materialize(
         dials.withColumn("number", F.xxhash64(CALLED))
+        # With a caller's numbers together, the copies per band collapse before they are shuffled.
+        .repartition(CALLER, part)
+        .sortWithinPartitions(CALLER)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy(CALLER, "numbers", "shared", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

@@ -10,6 +10,8 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +19,30 @@ from tollwatch import plans
 from tollwatch.formats.call_messages import decode_calls, inspect_calls
 from tollwatch.formats.payloads import ISO_TIMES, SQL_TIMES
 from tollwatch.functions.times import SECOND
+from tollwatch.models.classifier import train_and_score
 from tollwatch.reports.alerts import PANELS
 from tollwatch.reports.calls import SUMMARY
 from tollwatch.rules import presets
+from tollwatch.rules.catalog import CATALOG_ALERT
 from tollwatch.rules.rule_set import Rule
 from tollwatch.rules.sql_rule import SqlRule
-from tollwatch.schemas import BROKER_TIME, CALL_TIME, INGEST_TIME
+from tollwatch.schemas import BROKER_TIME, CALL_TIME, INGEST_TIME, SAVED_RULE
 from tollwatch.session import build_session
 from tollwatch.sources.call_files import CsvFolder, read_switch_records
+from tollwatch.sources.tables import read_table
 from tollwatch.sources.topics import open_topic
 from tollwatch.stores.addresses import open_alert_table, open_call_store, open_window_alert_store
 from tollwatch.stores.alerts import BY_RECORD, BY_RULE_AND_RECORD
+from tollwatch.stores.appended import AppendTable
 from tollwatch.stores.calls import CallStore, legacy_store
 from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming import detection, ingest, loaders, paths, runner
+from tollwatch.streaming.callbacks import one_ring_callbacks
+from tollwatch.streaming.catalog_job import CatalogJob
+from tollwatch.streaming.early_alerts import EARLY_ALERT, start_early_alerts
+from tollwatch.streaming.scoring import start_scoring
+from tollwatch.streaming.sessions import SESSION, start_session_alerts
+from tollwatch.streaming.watchlist import WATCHED_CALL, start_watchlist
 
 RULES: dict[str, Callable[[], Rule]] = {
     "high-frequency": lambda: presets.high_frequency_caller(exact_money=True),
@@ -79,9 +91,8 @@ def ingest_switch(spark: SparkSession, options: Namespace) -> None:
 
 def inspect_topic(spark: SparkSession, options: Namespace) -> None:
     """Show the call topic as rules see it."""
-    job = _job(options)
-    calls = decode_calls(open_topic(options.call_topic).stream(spark, job["checkpoint"]))
-    runner.start(inspect_calls(calls), runner.print_rows, **job).awaitTermination()
+    shown = inspect_calls(_calls(spark, options))
+    runner.start(shown, runner.print_rows, **_job(options)).awaitTermination()
 
 
 def detect(spark: SparkSession, options: Namespace) -> None:
@@ -105,6 +116,47 @@ def detect_bursts(spark: SparkSession, options: Namespace) -> None:
     ).awaitTermination()
 
 
+def watch(spark: SparkSession, options: Namespace) -> None:
+    """Append early alerts, dialling sessions or one-ring callbacks to a table."""
+    calls = _calls(spark, options)
+    if options.pattern == "callbacks":
+        pairs = one_ring_callbacks(calls)
+        job, schema = partial(runner.start, pairs), pairs.schema
+    elif options.pattern == "sessions":
+        job, schema = partial(start_session_alerts, calls), SESSION
+    else:
+        job, schema = partial(start_early_alerts, calls), EARLY_ALERT
+    job(AppendTable(options.output, schema).append, **_job(options)).awaitTermination()
+
+
+def watch_alerted(spark: SparkSession, options: Namespace) -> None:
+    """Append the calls of callers with a recent alert to a table."""
+    alerts = open_alert_table(options.table).read(spark)
+    sink = AppendTable(options.output, WATCHED_CALL).append
+    start_watchlist(_calls(spark, options), alerts, sink, **_job(options)).awaitTermination()
+
+
+def deploy_catalog(spark: SparkSession, options: Namespace) -> None:
+    """Put a table of saved rules in force, and append their alerts to a table."""
+    sink = AppendTable(options.output, CATALOG_ALERT).append
+    catalog = spark.read.schema(SAVED_RULE).parquet(options.catalog)
+    job = CatalogJob(_calls(spark, options), sink, **_job(options))
+    job.deploy(catalog, options.effective).awaitTermination()
+
+
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Train and save the fraud model from landed calls and verdicts."""
+    calls = read_table(spark, options.data, "call_records")
+    reviews = read_table(spark, options.data, "caller_reviews")
+    train_and_score(calls, reviews, options.held_out_from, options.models)
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Score the callers on the call topic with the saved model, and publish high scores."""
+    sink = detection.publish_alerts(open_topic(options.alert_topic), keyed=True)
+    start_scoring(_calls(spark, options), options.models, sink, **_job(options)).awaitTermination()
+
+
 def load_calls(spark: SparkSession, options: Namespace) -> None:
     """Upsert the call topic into the daily call store."""
     topic = open_topic(options.call_topic)
@@ -181,6 +233,10 @@ def _loader(options: Namespace) -> dict:
     return {**_job(options), "quarantine": f"{options.work}/quarantine"}
 
 
+def _calls(spark: SparkSession, options: Namespace) -> DataFrame:
+    return decode_calls(open_topic(options.call_topic).stream(spark, _job(options)["checkpoint"]))
+
+
 def _rules(options: Namespace) -> list[Rule]:
     written = [SqlRule.from_file(name, path) for name, path in options.sql_rule]
     standard = options.rule or ([] if written else ["high-frequency"])
@@ -228,6 +284,17 @@ def _parser() -> ArgumentParser:
     job(detect_bursts, "call-topic", "store").add_argument(
         "--start", choices=("earliest", "latest"), default="latest"
     )
+    job(watch, "call-topic", "output").add_argument(
+        "pattern", choices=("early-alerts", "sessions", "callbacks")
+    )
+    job(watch_alerted, "call-topic", "table", "output")
+    job(deploy_catalog, "call-topic", "catalog", "output").add_argument(
+        "--effective", type=datetime.fromisoformat, help="call time of the change; by default now"
+    )
+    command(train, "data", "models").add_argument(
+        "--held-out-from", type=datetime.fromisoformat, required=True, help="test on later verdicts"
+    )
+    job(score, "call-topic", "models", "alert-topic")
     job(load_calls, "call-topic", "store").add_argument(
         "--by-call-day", action="store_true", help="file calls by their own day, not by ingest"
     )

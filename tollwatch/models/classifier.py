@@ -4,6 +4,7 @@ All signals derive from totals and maxima over a caller's ten-minute windows. Th
 so a stream keeps up exactly the profile on which the model was trained.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import datetime
@@ -30,11 +31,14 @@ from tollwatch.operators.metrics import (
 )
 from tollwatch.rules.presets import BURST_WINDOW
 from tollwatch.rules.window_rule import WindowRule
-from tollwatch.schemas import CALLED, CALLER, DOUBLE, TEXT, record, single_row
+from tollwatch.schemas import CALLED, CALLER, DOUBLE, LONG, TEXT, record, single_row
 from tollwatch.scratch import materialize
 from tollwatch.stores.snapshots import SnapshotTable
 
 MODEL = record(intercept=DOUBLE, weights=MapType(TEXT, DOUBLE))
+QUALITY = record(
+    callers=LONG, fraud_callers=LONG, precision=DOUBLE, recall=DOUBLE, area_under_roc=DOUBLE
+)
 
 # The model's inputs, as expressions over a caller's profile.
 SIGNALS = {
@@ -49,6 +53,8 @@ SIGNALS = {
     "dearest_call": "log1p(dearest_call)",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class CallerActivity:
     """Builds caller profiles from calls. ``extra`` folds are carried along for reporting."""
@@ -178,3 +184,21 @@ def quality(scored: DataFrame, cutoff: float = 0.5) -> Quality:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score")
         area = evaluator.evaluate(scored.withColumn("label", fraud.cast("double")))
     return Quality(callers, fraud_callers, precision, recall, area)
+
+
+def train_and_score(
+    calls: DataFrame, reviews: DataFrame, held_out_from: datetime, models: str
+) -> DataFrame:
+    """Save a new model under ``models``, and return every caller with its ``fraud_score``.
+
+    The model's quality on the held-out callers is logged, and saved under ``models/quality``.
+    """
+    spark = calls.sparkSession
+    callers = materialize(labelled_profiles(calls, reviews, held_out_from))
+    model = FraudModel.fit(callers.where("split_name = 'train'"))
+    model.save(spark, models)
+    scored = callers.select(CALLER, "split_name", "is_fraud", model.score().alias("fraud_score"))
+    held_out = quality(scored.where("split_name = 'test'"))
+    _log.info("on held-out callers: %s", held_out)
+    SnapshotTable(f"{models}/quality", QUALITY).write(single_row(spark, **held_out._asdict()))
+    return scored

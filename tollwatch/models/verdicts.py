@@ -1,4 +1,4 @@
-"""Analysts' verdicts on callers, and the rule thresholds that agree with them best."""
+"""Analysts' verdicts on callers, and how well rules agree with them."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,30 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return latest_per_key(having_values(reviews, "is_fraud"), [CALLER], ["review_id"])
 
 
+def rule_accuracy(alerts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per rule, the callers it has flagged and what the analysts made of them.
+
+    ``precision`` is the confirmed share of those with a verdict, and ``recall`` the rule's share
+    of all confirmed fraud. Both are null without a basis.
+    """
+    verdicts = latest_verdicts(reviews).select(CALLER, "is_fraud")
+    all_fraud = verdicts.select(F.count_if("is_fraud")).scalar()
+    return (
+        having_values(alerts, CALLER)
+        .select("rule_name", CALLER)
+        .distinct()
+        .join(verdicts, CALLER, "left")
+        .groupBy("rule_name")
+        .agg(
+            F.count("*").alias("flagged_callers"),
+            F.count("is_fraud").alias("judged_callers"),
+            F.count_if("is_fraud").alias("confirmed_callers"),
+        )
+        .withColumn("precision", F.try_divide("confirmed_callers", "judged_callers"))
+        .withColumn("recall", F.try_divide("confirmed_callers", all_fraud))
+    )
+
+
 def best_thresholds(
     calls: DataFrame, reviews: DataFrame, sizes: Sequence[int] = (2, 10, 60), highest: int = 100
 ) -> DataFrame:

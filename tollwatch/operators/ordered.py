@@ -15,6 +15,11 @@ from tollwatch.scratch import materialize
 
 SLICE = "slice_no"
 
+_COMBINE = {
+    F.sum: lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local),
+    F.max: F.greatest,
+}
+
 
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``slice_no``, which never decreases along ``order`` and divides the rows evenly.
@@ -27,6 +32,12 @@ def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return marked.repartitionByRange(*order, SLICE).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window within slices. Hashing would send several of them to one task."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, F.col(SLICE))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -63,16 +74,11 @@ def running(
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     # Only a slice's first key can have begun earlier, so there is at most one row per slice.
-    return join_null_safe(sliced, F.broadcast(carried), [SLICE, *keys], "left").select(
+    continued = join_null_safe(task_per_slice(sliced), F.broadcast(carried), [SLICE, *keys], "left")
+    return continued.select(
         *rows.columns,
         *(
             _COMBINE[fold](F.col(f"carried_{name}"), fold(value).over(within_slice)).alias(name)
             for name, (fold, value) in aggregates.items()
         ),
     )
-
-
-_COMBINE = {
-    F.sum: lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local),
-    F.max: F.greatest,
-}

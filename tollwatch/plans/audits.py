@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollwatch.analysis import alerts, backtests, bursts, lateness
 from tollwatch.formats.alert_messages import check_alerts, valid_alerts
 from tollwatch.functions.times import MINUTE
+from tollwatch.models.verdicts import rule_accuracy
 from tollwatch.rules.presets import distinct_number_rule
 from tollwatch.rules.row_rule import RowRule
 from tollwatch.sources.tables import read_table
@@ -31,6 +32,12 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.overlap(read_table(spark, data_dir, "call_records"), rules)
 
 
+def rule_accuracy_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's precision and recall, judged by the analysts' verdicts on the callers."""
+    reviews = read_table(spark, data_dir, "caller_reviews")
+    return rule_accuracy(read_table(spark, data_dir, "call_alerts"), reviews)
+
+
 def late_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that a five-second watermark drops if it advances with every record."""
     return lateness.late_calls(read_table(spark, data_dir, "call_records"))
@@ -46,6 +53,11 @@ def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lag_percentiles(read_table(spark, data_dir, "call_records"))
 
 
+def silent_carrier_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which an inbound carrier sent nothing, so that no rule could see its fraud."""
+    return lateness.silences(read_table(spark, data_dir, "call_records"))
+
+
 def replay_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-frequency alerts whose sums are inflated by calls delivered more than once."""
     return bursts.replay_inflation(read_table(spark, data_dir, "call_records"))

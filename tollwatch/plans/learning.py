@@ -1,6 +1,5 @@
 """Training and applying the models."""
 
-import logging
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -8,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollwatch.analysis.callers import daily_profiles
 from tollwatch.models.anomalies import anomaly_scores
-from tollwatch.models.classifier import FraudModel, labelled_profiles, quality
+from tollwatch.models.classifier import train_and_score
 from tollwatch.models.forecast import hourly_forecast
 from tollwatch.models.segments import Segmentation, caller_traits
 from tollwatch.models.tariffs import fit_tariffs
 from tollwatch.models.verdicts import best_thresholds
-from tollwatch.schemas import CALLER
 from tollwatch.scratch import materialize, new_folder
 from tollwatch.sources.tables import read_table, stream_table
 from tollwatch.sources.topics import FolderTopic
@@ -25,8 +23,6 @@ from tollwatch.streaming.scoring import SCORED_ALERT, start_retraining, start_sc
 HELD_OUT_FROM = datetime(2025, 4, 8, tzinfo=UTC)
 FORECAST_DAY = date(2025, 3, 31)
 
-_log = logging.getLogger(__name__)
-
 
 def learn_rule_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """For three window sizes, the threshold that agrees best with the analysts' verdicts."""
@@ -35,15 +31,10 @@ def learn_rule_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_caller_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the fraud model, log its quality on later verdicts, and score all callers."""
+    """Train and save the fraud model, test it on later verdicts, and score all callers."""
     calls = read_table(spark, data_dir, "call_records")
     reviews = read_table(spark, data_dir, "caller_reviews")
-    callers = materialize(labelled_profiles(calls, reviews, HELD_OUT_FROM))
-    model = FraudModel.fit(callers.where("split_name = 'train'"))
-    model.save(spark, new_folder(spark, "fraud-model"))
-    scored = callers.select(CALLER, "split_name", "is_fraud", model.score().alias("fraud_score"))
-    _log.info("on held-out callers: %s", quality(scored.where("split_name = 'test'")))
-    return scored
+    return train_and_score(calls, reviews, HELD_OUT_FROM, new_folder(spark, "fraud-model"))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

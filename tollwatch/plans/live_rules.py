@@ -52,6 +52,11 @@ def copy_rule_broker_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_by(spark, data_dir, presets.copy_rule(BROKER_TIME), SQL_TIMES)
 
 
+def user_sql_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rule written in SQL, from call topic to alert topic: numbers called by many callers."""
+    return _published_by(spark, data_dir, presets.shared_target())
+
+
 def top_callers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-burst rule from the call topic into a copy of the window alert store."""
     work = new_folder(spark, "top-callers")

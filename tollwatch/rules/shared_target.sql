@@ -16,7 +16,8 @@ WITH per_caller AS (
         max(carrier_out) AS carrier_out,
         max(selling_dest) AS selling_dest
     FROM calls
-    WHERE raw_called_number IS NOT NULL
+    -- A filter that mentions the event time lets the other calls still advance the watermark.
+    WHERE if(event_timestamp IS NULL, false, raw_called_number IS NOT NULL)
     GROUP BY window(event_timestamp, '1 hour'), raw_called_number, raw_caller_number
 )
 SELECT

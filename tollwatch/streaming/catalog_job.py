@@ -10,6 +10,7 @@ from tollwatch.functions.times import as_utc
 from tollwatch.operators.event_time import with_event_time
 from tollwatch.rules.catalog import (
     exceeded_windows,
+    log_invalid_rules,
     rule_inputs,
     runnable_rules,
     window_starts,
@@ -48,6 +49,7 @@ class CatalogJob:
         Rules that are no longer among them finish their open windows and then fall silent. The
         query pauses while the change is recorded and resumes where it was.
         """
+        log_invalid_rules(catalog)
         self.stop()
         moment = F.lit(as_utc(effective) if effective else datetime.now(UTC))
         recorded = self.deployments.read(self._calls.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tollwatch.functions.times import SECOND, duration_text
-from tollwatch.scratch import temporary_tables
+from tollwatch.scratch import is_local, temporary_tables
 from tollwatch.session import default_settings
 from tollwatch.stores.appended import Batch
 
@@ -54,7 +54,11 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH
 
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(deliver).trigger(**trigger)
-    with default_settings(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 
