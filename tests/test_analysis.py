@@ -17,6 +17,7 @@ from tests.support import (
 from tollwatch.analysis.alerts import notifications
 from tollwatch.analysis.call_graph import CallGraph
 from tollwatch.analysis.callers import concurrency_peaks, sequential_runs
+from tollwatch.analysis.lateness import silences
 from tollwatch.plans import audits, backfills, investigations, learning, live_rules
 from tollwatch.schemas import STORED_ALERT
 
@@ -137,3 +138,17 @@ def test_hops_follow_a_chain_to_its_end(spark):
     hops = CallGraph(frame(spark, chain), alerts).hops()
     expected = [("0", 0, "0"), ("1", 1, "0"), *((str(n), n - 2, "2") for n in range(2, 9))]
     assert values(hops, *hops.columns) == expected
+
+
+def test_an_outage_is_suspect_and_a_quiet_night_is_not(spark):
+    minutes = {
+        "steady": [*range(200), 800],
+        "outage": [*range(50), *range(150, 200), 800],
+        "gone": [0],
+    }
+    calls = [call(60 * m, carrier_in=carrier) for carrier in minutes for m in minutes[carrier]]
+    found = silences(frame(spark, [*calls, call(30_000)]))
+    assert values(found, "carrier_in", "silent_from", "silent_until", "is_suspect") == [
+        ("gone", at(60), None, False),
+        ("outage", at(3000), at(9000), True),
+    ]

@@ -176,14 +176,16 @@ def test_a_window_alert_replaces_the_stored_one_whole(spark, tmp_path):
     assert values(store.read(spark), "distinct_called_count", "tenant") == [(4, None), (9, "stale")]
 
 
-def test_appends_are_exactly_once_and_failed_ones_leave_no_trace(spark, tmp_path):
+def test_appends_are_exactly_once_and_failed_or_empty_ones_leave_no_trace(spark, tmp_path):
     table = AppendTable(f"{tmp_path}/table", IDS)
     assert table.read(spark).count() == 0
     with pytest.raises(Exception, match="broken"):
         table.append(spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS id"))
     for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0)):
         table.append(spark.range(2), batch)
+    table.append(spark.range(0), Batch("a", 1))
     assert values(table.read(spark), "id") == [0, 0, 1, 1]
+    assert len(list((tmp_path / "table").iterdir())) == 2
 
 
 def test_snapshots_remove_only_their_own_old_versions(spark, tmp_path):

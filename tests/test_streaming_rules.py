@@ -54,8 +54,9 @@ def feed(spark, tmp_path) -> Feed:
 
 
 @pytest.fixture
-def restarted(spark, feed, tmp_path):
+def restarted(spark, feed, tmp_path, configure):
     """Turn ``job(sink, checkpoint)`` into a function that delivers calls and runs it once."""
+    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
 
     class Restarted:
         def __init__(self, job, schema):

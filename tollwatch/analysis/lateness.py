@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tollwatch.functions.times import MINUTE, SECOND, floor_time, micros, shift, utc_day
 from tollwatch.operators.event_time import WATERMARK_DELAY
 from tollwatch.operators.filters import having_values
+from tollwatch.operators.latest import latest_per_key
 from tollwatch.operators.ordered import running
 from tollwatch.operators.percentiles import nearest_rank, ranked_values
 from tollwatch.rules.presets import BURST_NUMBERS, BURST_WINDOW
@@ -95,12 +96,12 @@ def lag_percentiles(calls: DataFrame, tolerated: timedelta = WATERMARK_DELAY) ->
     )
 
 
-def silences(calls: DataFrame, expected_calls: float = 20) -> DataFrame:
-    """Whole minutes in a row without calls from an inbound carrier, while others kept coming.
+def silences(calls: DataFrame, suspect_from: float = 20) -> DataFrame:
+    """Per inbound carrier and UTC day, its weightiest run of whole minutes without a call.
 
-    A silence is reported if, at its usual share of the traffic, the carrier would have sent at
-    least ``expected_calls`` in that time. Counting in traffic rather than by the clock keeps the
-    nights out of the report. One that lasts to the end of the data has no ``silent_until``.
+    The weight is ``expected_calls``: what the carrier would have sent meanwhile at its usual share
+    of all traffic, so a quiet night weighs little. From ``suspect_from`` calls on, chance is no
+    explanation. A silence that lasts to the end of the data has no ``silent_until``.
     """
     minutes = materialize(
         having_values(calls, "carrier_in")
@@ -116,16 +117,19 @@ def silences(calls: DataFrame, expected_calls: float = 20) -> DataFrame:
     in_time = carrier.orderBy("minute")
     before_return = F.lead(F.col("so_far") - F.col("calls")).over(in_time)
     others = (F.coalesce(before_return, all_calls) - F.col("so_far")).cast("double")
-    return (
+    gaps = (
         minutes.join(counted, "minute")
         .select(
             "carrier_in",
+            utc_day("minute").alias("arrival_day"),
             shift("minute", MINUTE).alias("silent_from"),
             F.lead("minute").over(in_time).alias("silent_until"),
             (others * F.sum("own_calls").over(carrier) / all_calls).alias("expected_calls"),
         )
-        .where(F.col("expected_calls") >= expected_calls)
+        .where("expected_calls > 0")
     )
+    worst = latest_per_key(gaps, ["carrier_in", "arrival_day"], ["expected_calls", "silent_from"])
+    return worst.withColumn("is_suspect", F.col("expected_calls") >= suspect_from)
 
 
 def _as_they_arrived(calls: DataFrame, size: timedelta) -> DataFrame:

@@ -13,25 +13,25 @@ from tollwatch.schemas import CALL_TIME, CALLED, CALLER, COUNTRY
 _SKETCH_BITS = 13
 
 
-def daily_called_numbers(calls: DataFrame, relative_error: float = 0.035) -> DataFrame:
-    """An estimate of each caller's distinct numbers per day, to catch slow dialling."""
+def daily_called_numbers(calls: DataFrame, sketch_bits: int = 11) -> DataFrame:
+    """An estimate of each caller's distinct numbers per day, to catch slow dialling.
+
+    It is exact up to ``2**sketch_bits`` numbers; beyond that, the default errs by about 2%.
+    """
+    estimate = F.theta_sketch_estimate(_sketch_of(CALLED, sketch_bits))
     return (
         having_values(calls, CALLER, CALLED, CALL_TIME)
         .groupBy(CALLER, utc_day(CALL_TIME).alias("call_day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.approx_count_distinct(CALLED, relative_error).alias("approx_distinct_called"),
-        )
+        .agg(F.count("*").alias("row_count"), estimate.alias("approx_distinct_called"))
     )
 
 
 def caller_sketches(calls: DataFrame) -> DataFrame:
-    """One theta sketch of the callers per destination country and UTC day."""
+    """One sketch of the callers per destination country and UTC day."""
     return (
         having_values(calls, COUNTRY, CALLER, CALL_TIME)
         .groupBy(COUNTRY, utc_day(CALL_TIME).alias("call_day"))
-        # Hashed first, because the sketch would skip an empty string.
-        .agg(F.theta_sketch_agg(F.xxhash64(CALLER), _SKETCH_BITS).alias("callers"))
+        .agg(_sketch_of(CALLER, _SKETCH_BITS).alias("callers"))
     )
 
 
@@ -95,5 +95,10 @@ def value_quantiles(calls: DataFrame, rank_error: float = 0.001) -> DataFrame:
     )
 
 
+def _sketch_of(column: str, bits: int) -> Column:
+    """A theta sketch. The text is hashed first, because the sketch would skip an empty one."""
+    return F.theta_sketch_agg(F.xxhash64(column), bits)
+
+
 def _distinct_callers() -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg("callers", _SKETCH_BITS))

@@ -1,7 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,12 +44,20 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not create {new_path}: is another job writing to it?")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``, hidden from Spark's readers, that lasts as long as the block."""
+    path = f"{parent}/_incoming-{uuid.uuid4().hex}"
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def create_whole(spark: SparkSession, path: str, fill: Callable[[str], None]) -> None:
-    """Make a new folder appear complete or not at all.
-
-    ``fill`` writes under a hidden name that Spark's readers skip, and one rename reveals it.
-    """
-    parent = path.rsplit("/", 1)[0]
-    hidden = f"{parent}/_incoming-{uuid.uuid4().hex}"
-    fill(hidden)
-    rename(spark, hidden, path)
+    """Make a new folder appear complete or not at all: ``fill`` writes it, a rename reveals it."""
+    with staging_folder(spark, path.rsplit("/", 1)[0]) as staging:
+        fill(f"{staging}/content")
+        rename(spark, f"{staging}/content", path)

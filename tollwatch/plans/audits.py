@@ -54,7 +54,7 @@ def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_carrier_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which an inbound carrier sent nothing, so that no rule could see its fraud."""
+    """Each inbound carrier's worst silence per day: while a feed is down, no rule sees fraud."""
     return lateness.silences(read_table(spark, data_dir, "call_records"))
 
 

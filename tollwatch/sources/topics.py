@@ -67,7 +67,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker, through Spark's Kafka connector. Publishing is at least once."""
+    """A topic on a broker, through Spark's Kafka connector. Publishing is at least once.
+
+    Offsets count per partition, so they order the versions of a record only if it is keyed.
+    """
 
     servers: str
     name: str
@@ -81,6 +84,10 @@ class KafkaTopic:
         return self._messages(spark.read)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
+        if "msg_offset" in messages.columns:
+            # The broker assigns new offsets, so the versions of a key have to reach it in order.
+            lane = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
+            messages = messages.repartition(lane).sortWithinPartitions("msg_offset")
         names = {"msg_key": "key", "msg_value": "value", "broker_time": "timestamp"}
         given = [name for name in names if name in messages.columns]
         records = messages.select(*given).withColumnsRenamed(names)

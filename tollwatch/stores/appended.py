@@ -25,21 +25,25 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class AppendTable:
-    """One folder per batch, which appears complete or not at all."""
+    """One folder per batch that has rows, which appears complete or not at all."""
 
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        spark = rows.sparkSession
         job, number = batch or Batch.single()
         folder = f"{self.path}/batch={job}-{number:010d}"
-        if files.exists(rows.sparkSession, folder):
+        if files.exists(spark, folder):
             # A stateful query saves its state only if the repeated batch is computed in full.
             rows.write.format("noop").mode("append").save()
-        else:
-            writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
-            files.create_whole(rows.sparkSession, folder, writer.parquet)
+            return
+        with files.staging_folder(spark, self.path) as staging:
+            staged = f"{staging}/content"
+            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(staged)
+            if not spark.read.schema(self.schema).parquet(staged).isEmpty():
+                files.rename(spark, staged, folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not files.exists(spark, self.path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollwatch import files
-from tollwatch.operators.latest import latest_per_key
+from tollwatch.operators.latest import latest_per_key, latest_wide_rows
 from tollwatch.schemas import conform, no_rows
 
 
@@ -78,10 +78,11 @@ class KeyedTable:
         ]
 
     def _resolve(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        versions = spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return latest_per_key(
-            versions.select(*self.schema.names), self.key, self.version, self.keep_least
-        )
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        versions = reader.parquet(*folders).select(*self.schema.names)
+        if self.keep_least:
+            return latest_per_key(versions, self.key, self.version, self.keep_least)
+        return latest_wide_rows(versions, self.key, self.version)
 
     def _folder(self, day: date | str | None, generation: int | str) -> str:
         parent = f"{self.path}/{self.day_col}={day}" if self.day_col else self.path

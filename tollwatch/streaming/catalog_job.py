@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollwatch.functions.times import as_utc
 from tollwatch.operators.event_time import with_event_time
+from tollwatch.operators.joins import broadcast_if_small
 from tollwatch.rules.catalog import (
     exceeded_windows,
     log_invalid_rules,
@@ -66,7 +67,7 @@ class CatalogJob:
 
     def resume(self) -> StreamingQuery:
         """Run the rules as last deployed."""
-        rules = self.deployments.read(self._calls.sparkSession)
+        rules = broadcast_if_small(self.deployments.read(self._calls.sparkSession))
         calls = with_event_time(self._calls)
         # window() takes one fixed size. Marking each rule's own window end as the event time has
         # the same effect: a group is emitted and forgotten when the watermark reaches it.

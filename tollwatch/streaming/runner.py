@@ -1,6 +1,7 @@
 """Starting streaming queries, and the building blocks of their sinks."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from datetime import timedelta
 from typing import Protocol
 
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy caller's calls are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -46,11 +49,12 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH
     take it without effect.
     """
     spark = stream.sparkSession
+    # The id is saved in the checkpoint, and is known here only once the query has started.
+    query_id: Future[str] = Future()
 
     def deliver(rows: DataFrame, number: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_tables():
-            sink(rows, Batch(query_id, number))
+            sink(rows, Batch(query_id.result(), number))
 
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(deliver).trigger(**trigger)
@@ -59,7 +63,9 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH
         # State partitions are never coalesced, and the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
-        return writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=checkpoint)
+    query_id.set_result(query.id)
+    return query
 
 
 def fan_out(*sinks: Sink) -> Sink:
