@@ -48,10 +48,11 @@ def test_rules_stay_in_the_jvm_and_collect_no_sets(spark, explained):
             assert unwanted not in physical
 
 
-def test_a_message_is_parsed_once_however_it_is_filtered(spark, explained):
+def test_a_message_is_parsed_in_one_place_however_it_is_filtered(spark, explained):
     calls = decode_calls(read_table(spark, sample_dir("sf0.001"), "call_messages"))
     physical = explained(distinct_number_rule(where="duration > 0").windows(calls))
-    assert physical.count("from_json") == 1
+    [parsing] = [line for line in physical.splitlines() if "from_json" in line]
+    assert parsing.startswith("Arguments: explode(")
 
 
 def test_plans_can_be_listed_and_run_from_the_command_line(spark, tmp_path, capsys):

@@ -5,6 +5,7 @@ import json
 import random
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tollwatch.functions.csv_text import (
     starts_with_field,
     without_final_return,
 )
-from tollwatch.functions.json_text import text_fields
+from tollwatch.functions.json_text import fields_as_written, text_fields
 from tollwatch.functions.numbers import parse_decimal, parse_double, parse_whole
 from tollwatch.functions.times import parse_time
 from tollwatch.schemas import CENTS, INT, LONG, TEXT, record
@@ -136,20 +137,30 @@ def test_csv_round_trip_of_random_fields(read):
     assert read(split_fields, cases) == cases
 
 
-def test_json_fields_read_as_written(read):
+JSON_READERS = [
+    partial(fields_as_written, names=["a", "b"]),
+    partial(text_fields, names=["a", "b"], verbatim=["a", "b"]),
+]
+
+
+@pytest.mark.parametrize("reader", JSON_READERS)
+def test_json_fields_read_as_written(read, reader):
     cases = {
         '{"a":1.50,"b":123456789012345678901}': {"a": "1.50", "b": "123456789012345678901"},
         ' {"a" : -0, "b":1E+3}\n': {"a": "-0", "b": "1E+3"},
         '{"a":": 1.50,","b":"x\\": 2.50}"}': {"a": ": 1.50,", "b": 'x": 2.50}'},
         '{"A":"x","n":{"a":1.0},"b":""}': {"a": None, "b": ""},
+        '{"a":-0}': {"a": "-0", "b": None},
+        '{"a":-1e999}': {"a": "-1e999", "b": None},
         '{"corrupt":"x"}': {"a": None, "b": None},
     }
     malformed = ["", "null", "[]", '[{"a":1}]', "{}{}", "{},{}", "{} x", "{}]", "{'a':1}", None]
     cases |= dict.fromkeys([*malformed, '{"a":NaN}', '{"a":01.5}', '{"a":1e}', '{"z":"\\q"}'])
-    assert read(lambda text: text_fields(text, "ab"), cases) == cases
+    assert read(reader, cases) == cases
 
 
-def test_json_agrees_with_a_standard_parser_on_damaged_objects(read):
+@pytest.mark.parametrize("reader", JSON_READERS)
+def test_json_agrees_with_a_standard_parser_on_damaged_objects(read, reader):
     def refuse(constant: str):
         raise ValueError(constant)
 
@@ -167,4 +178,4 @@ def test_json_agrees_with_a_standard_parser_on_damaged_objects(read):
         position = chance.randrange(len(intact) + 1)
         noise = chance.choice(["", *'{}[]",:\\ \t\f01.e-'])
         texts.add(intact[:position] + noise + intact[position + chance.randrange(3) :])
-    assert read(lambda text: text_fields(text, "ab"), texts) == {t: standard(t) for t in texts}
+    assert read(reader, texts) == {t: standard(t) for t in texts}

@@ -1,5 +1,8 @@
 """Messages of the alert topic, and their validation against the alert table's limits."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -40,6 +43,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
 def check_alerts(messages: DataFrame) -> DataFrame:
     """Every message beside its alert in the table's types, and its ``violations`` of the limits.
 
+    A valid message has null for both ``violations`` and its text, which is no longer needed.
     Unreadable numbers and times become null, which is no violation. ``processing_time`` is the
     broker's time, so that replaying a topic rebuilds the same table.
     """
@@ -48,29 +52,31 @@ def check_alerts(messages: DataFrame) -> DataFrame:
         return F.struct(F.lit(field_name).alias("field_name"), F.lit(reason).alias("reason"))
 
     cents = parse_decimal(F.col("payload.val_euro"), CENTS)
-    checks = F.array(
-        *(F.when(F.isnull(name), violation(name, "missing")) for name in ALERT_REQUIRED),
-        *(
-            F.when(F.length(name) > limit, violation(name, "too_long"))
-            for name, limit in ALERT_TEXT_LIMITS.items()
-        ),
-        F.when(F.isnotnull("val_euro") & cents.isNull(), violation("val_euro", "out_of_range")),
+    broken = {(name, "missing"): F.isnull(name) for name in ALERT_REQUIRED}
+    for name, limit in ALERT_TEXT_LIMITS.items():
+        broken[name, "too_long"] = F.length(name) > limit
+    broken["val_euro", "out_of_range"] = F.isnotnull("val_euro") & cents.isNull()
+    found = F.array(*(F.when(applies, violation(*check)) for check, applies in broken.items()))
+    violations = F.when(F.isnull("payload"), F.array(violation("msg_value", "malformed"))).when(
+        reduce(or_, broken.values()), F.array_compact(found)
     )
-    malformed = F.array(violation("msg_value", "malformed"))
-    violations = F.when(F.isnull("payload"), malformed).otherwise(F.array_compact(checks))
-    stored_form = {"val_euro": cents, "processing_time": F.col("broker_time")}
-    decoded = ALERT_PAYLOAD.decode(messages, "msg_value")
+    stored_form = {
+        "val_euro": cents,
+        "processing_time": F.col("broker_time"),
+        "msg_value": F.when(F.isnotnull("violations"), F.col("msg_value")),
+    }
+    decoded = ALERT_PAYLOAD.decode(messages, "msg_value", exact_numbers=True)
     return decoded.withColumn("violations", violations).withColumns(stored_form).drop("payload")
 
 
 def valid_alerts(checked: DataFrame) -> DataFrame:
     """The alerts that the table accepts, each with the offset of its message."""
-    return checked.where(F.size("violations") == 0).select("msg_offset", *STORED_ALERT.names)
+    return checked.where(F.isnull("violations")).select("msg_offset", *STORED_ALERT.names)
 
 
 def rejected_alerts(checked: DataFrame) -> DataFrame:
     """The other messages, unchanged, each with all its violations."""
-    return checked.where(F.size("violations") > 0).select(*REJECTED_ALERT.names)
+    return checked.where(F.isnotnull("violations")).select(*REJECTED_ALERT.names)
 
 
 def list_violations(rejected: DataFrame) -> DataFrame:

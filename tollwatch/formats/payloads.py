@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollwatch.functions.json_text import text_fields
+from tollwatch.functions.json_text import fields_as_written, text_fields
 from tollwatch.functions.times import HOME_ZONE
 from tollwatch.functions.typed import parse_as
 from tollwatch.operators.columns import with_column_once
+from tollwatch.schemas import TEXT
 
 ISO_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 SQL_TIMES = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -28,10 +29,18 @@ class Payload:
     spelling: Mapping[str, str] = field(default_factory=dict)
     zone: str = HOME_ZONE
 
-    def decode(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """Add the typed columns, and ``payload``: the fields as text, or null if malformed."""
+    def decode(self, rows: DataFrame, text_col: str, exact_numbers: bool = False) -> DataFrame:
+        """Add the typed columns, and ``payload``: the fields as text, or null if malformed.
+
+        With ``exact_numbers``, ``payload`` keeps every digit of number fields, not just a double's.
+        """
         names = {name: self.spelling.get(name, name) for name in self.schema.names}
-        parsed = with_column_once(rows, "payload", text_fields(F.col(text_col), names.values()))
+        if exact_numbers:
+            fields = fields_as_written(F.col(text_col), names.values())
+        else:
+            texts = [names[column.name] for column in self.schema if column.dataType == TEXT]
+            fields = text_fields(F.col(text_col), names.values(), verbatim=texts)
+        parsed = with_column_once(rows, "payload", fields)
         payload = F.col("payload")
         return parsed.withColumns(
             {

@@ -1,6 +1,6 @@
 """Strict reading of JSON objects on top of ``from_json``."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,16 +35,38 @@ def parse_object(text: Column, shape: DataType) -> Column:
 
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"envelope_end":true}'))
     layout = record(body=ArrayType(shape), envelope_end=BOOLEAN, corrupt=TEXT)
-    # The one-element array gives the parsed envelope a name, so that it is parsed once.
-    parsed = F.array(F.from_json(envelope, layout, _STANDARD_JSON))
-    return F.get(F.transform(parsed, sole_object), 0)
+    return _using(F.from_json(envelope, layout, _STANDARD_JSON), sole_object)
 
 
-def text_fields(text: Column, names: Iterable[str]) -> Column:
+def fields_as_written(text: Column, names: Collection[str]) -> Column:
     """A struct of the named top-level fields as text; null if the object is malformed.
 
-    Bare fractions are quoted before parsing, so they read as written and never pass through a
-    double: ``1.50`` stays ``1.50``, and money can be rounded exactly.
+    Bare fractions are quoted before parsing, so they never pass through a double: ``1.50`` stays
+    ``1.50``, and money can be rounded exactly.
     """
-    quoted = F.regexp_replace(text, _INEXACT_NUMBER, '":"$1"')
-    return parse_object(quoted, record(**dict.fromkeys(names, TEXT)))
+    return _fields(F.regexp_replace(text, _INEXACT_NUMBER, '":"$1"'), names)
+
+
+def text_fields(text: Column, names: Collection[str], verbatim: Collection[str]) -> Column:
+    """Like ``fields_as_written`` for the ``verbatim`` fields; others may pass through a double.
+
+    Quoting costs as much as parsing. It is done only for the rare object in which one of these
+    fields looks as if the parser had rewritten a number.
+    """
+
+    def checked(fields: Column) -> Column:
+        values = F.array(*(fields[name] for name in verbatim))
+        joined = F.array_join(values, "")
+        suspect = joined.contains(".") | joined.contains("Infinity") | F.array_contains(values, "0")
+        return F.when(suspect, fields_as_written(text, names)).otherwise(fields)
+
+    return _using(_fields(text, names), checked)
+
+
+def _fields(text: Column, names: Collection[str]) -> Column:
+    return parse_object(text, record(**dict.fromkeys(names, TEXT)))
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with ``value`` evaluated once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), expression), 0)
