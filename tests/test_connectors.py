@@ -15,6 +15,7 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
@@ -31,11 +32,13 @@ from tests.support import (
 )
 from tollwatch.formats.alert_messages import check_alerts, valid_alerts
 from tollwatch.plans.services import live_service_connectors
+from tollwatch.rules.presets import copy_rule
 from tollwatch.schemas import MESSAGE, WINDOW_ALERT
 from tollwatch.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tollwatch.stores.addresses import open_alert_table, open_call_store, open_window_alert_store
 from tollwatch.stores.alerts import AlertTable
 from tollwatch.stores.appended import Batch
+from tollwatch.streaming.detection import start_alert_job
 
 
 @pytest.fixture
@@ -70,6 +73,20 @@ def stand_in(spark, tmp_path):
             for offset, row in enumerate(rows):
                 yield row["key"].encode(), row["value"].encode(), offset, row["timestamp"]
 
+    class TopicStream(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.topic, self.start = TopicReader(options["subscribe"]), options["startingOffsets"]
+
+        def initialOffset(self):
+            return {"next": 0 if self.start == "earliest" else len(list(self.topic.read(None)))}
+
+        def read(self, start):
+            rows = list(self.topic.read(None))
+            return iter(rows[start["next"] :]), {"next": len(rows)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.topic.read(None))[start["next"] : end["next"]])
+
     def register(format_name: str):
         class Service(DataSource):
             @classmethod
@@ -82,6 +99,9 @@ def stand_in(spark, tmp_path):
             def reader(self, schema):
                 return TopicReader(self.options["subscribe"])
 
+            def simpleStreamReader(self, schema):
+                return TopicStream(self.options)
+
             def writer(self, schema, overwrite):
                 return Writer(self.options)
 
@@ -121,7 +141,7 @@ def test_rules_and_loaders_run_into_the_database(spark, database, configure, tmp
     ]
 
 
-def test_messages_round_trip_through_the_broker_format(spark, stand_in):
+def test_messages_round_trip_through_the_broker_format(spark, stand_in, tmp_path):
     written = stand_in("broker")
     topic = KafkaTopic("broker.invalid:9092", "calls", connector="broker")
     message = {**call_message(call(0, tenant="é")), "msg_offset": 0}
@@ -131,6 +151,13 @@ def test_messages_round_trip_through_the_broker_format(spark, stand_in):
     assert json.loads(row["value"])["xdrid"] == row["key"]
     assert values(topic.read(spark), *message) == [tuple(message.values())]
 
+    for start_at, expected in (("earliest", 1), ("latest", 0)):
+        alerts, checkpoint = FolderTopic(f"{tmp_path}/{start_at}"), f"{tmp_path}/from-{start_at}"
+        start_alert_job(
+            spark, [copy_rule()], topic, alerts, checkpoint, start_at=start_at, every=None
+        ).awaitTermination()
+        assert alerts.read(spark).count() == expected
+
 
 def test_documents_are_addressed_by_day_and_id(spark, stand_in):
     written = stand_in("opensearch")

@@ -54,6 +54,7 @@ RULES: dict[str, Callable[[], Rule]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, on the active session if there is one."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tollwatch").setLevel(logging.INFO)

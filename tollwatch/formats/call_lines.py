@@ -72,6 +72,7 @@ def legacy_calls_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def badly_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The lines to quarantine: their fields cannot be told apart with certainty."""
     return lines.where("line_kind = 'bad'").withColumn("reason", F.lit("bad_quoting"))
 
 

@@ -86,11 +86,13 @@ def decode_calls(messages: DataFrame, long_durations: bool = False) -> DataFrame
 
 
 def decode_legacy_calls(messages: DataFrame) -> DataFrame:
+    """The calls of legacy messages, each with the time under which it is stored."""
     decoded = LEGACY_PAYLOAD.decode(messages, "msg_value")
     return decoded.where(F.isnotnull("payload")).select(*LEGACY_PAYLOAD.schema.names)
 
 
 def inspect_calls(calls: DataFrame) -> DataFrame:
+    """The columns that a rule author looks at to check a source."""
     return calls.select(*INSPECTED_COLUMNS)
 
 

@@ -31,10 +31,12 @@ def decode_switch_records(records: DataFrame) -> DataFrame:
 
 
 def switch_calls(decoded: DataFrame) -> DataFrame:
+    """The call of each well-formed record, with the name of its file."""
     return decoded.where("NOT malformed").select(*SWITCH_CALL.names)
 
 
 def malformed_records(decoded: DataFrame) -> DataFrame:
+    """The records to quarantine, unchanged."""
     return decoded.where("malformed").select(*SWITCH_RECORD.names)
 
 

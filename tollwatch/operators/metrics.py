@@ -37,14 +37,17 @@ def as_column(value: Column | str) -> Column:
 
 
 def distinct_count(value: Column | str) -> Metric:
+    """The exact number of distinct non-null values; an estimate could flip a threshold."""
     return DistinctCount(as_column(value))
 
 
 def row_count() -> Metric:
+    """The number of rows, repeats included."""
     return Fold(F.lit(1), F.count, F.sum)
 
 
 def count_where(condition: Column | str) -> Metric:
+    """The number of rows for which ``condition`` is true."""
     return Fold(as_column(condition), F.count_if, F.sum)
 
 
@@ -91,6 +94,7 @@ def greatest(value: Column | str) -> Metric:
 
 
 def least(value: Column | str) -> Metric:
+    """The minimum, ignoring nulls."""
     return Fold(as_column(value), F.min, F.min)
 
 

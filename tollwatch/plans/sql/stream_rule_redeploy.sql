@@ -12,7 +12,7 @@ rules AS (
     FROM (SELECT * FROM old_rules UNION SELECT * FROM new_rules)
 ), windows AS (
     SELECT * FROM ({{rule_windows(rules)}})
-    WHERE if(window_start < moment, is_old, is_new)
+    WHERE epoch(window_start) >= 0 AND if(window_start < moment, is_old, is_new)
         -- Calls delivered before the redeployment meet the old rules; later ones may come too late.
         AND if(kafka_timestamp < moment, is_old, coalesce(window_end + INTERVAL 5 SECOND > (
             SELECT max(event_timestamp) FROM call_records

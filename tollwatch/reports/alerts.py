@@ -14,6 +14,7 @@ PANELS = record(panel=TEXT, place=INT, group_value=TEXT, alert_count=LONG)
 
 
 def count_alerts(alerts: DataFrame) -> DataFrame:
+    """One row with the number of alerts."""
     return alerts.agg(F.count("*").alias("alert_count"))
 
 

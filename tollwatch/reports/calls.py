@@ -91,6 +91,7 @@ def summary(calls: DataFrame, axis: TimeAxis) -> DataFrame:
 
 
 def value_and_duration(calls: DataFrame, axis: TimeAxis) -> DataFrame:
+    """Total value and total duration per bucket."""
     return summary(calls, axis).select("bucket_start", "total_value", "total_duration")
 
 

@@ -51,6 +51,7 @@ def active_rules(catalog: DataFrame) -> DataFrame:
 
 
 def invalid_rules(catalog: DataFrame) -> DataFrame:
+    """The active rules that cannot run, each with its ``reason``."""
     return active_rules(catalog).where(F.isnotnull("reason"))
 
 
@@ -61,6 +62,7 @@ def log_invalid_rules(catalog: DataFrame, at_most: int = 100) -> None:
 
 
 def runnable_rules(catalog: DataFrame) -> DataFrame:
+    """The active and valid rules. One without a slide gets its window's length as such."""
     valid = active_rules(catalog).where(F.isnull("reason")).drop("reason")
     return valid.withColumn("slide_seconds", F.coalesce("slide_seconds", "window_seconds"))
 
@@ -76,8 +78,8 @@ def rule_inputs(calls: DataFrame, rules: DataFrame) -> DataFrame:
         chosen = (F.when(F.col(selector) == name, F.expr(value)) for name, value in choices.items())
         return F.coalesce(*chosen)
 
-    # A call offers every filter that it passes, the absence of one included. It takes a time to
-    # do so, which also keeps the optimizer from moving any of this below a stream's watermark.
+    # Each call lists the filters it passes, starting with the empty one, so an equi-join finds
+    # its rules. Calls without a time list none.
     passed = F.array(F.lit(""), *(F.concat(F.lit(f"{name}="), name) for name in FILTER_FIELDS))
     offers = calls.withColumn("filter", F.explode(F.when(F.isnotnull(CALL_TIME), passed)))
     wanted = F.when(F.isnull("filter_field"), "").otherwise(

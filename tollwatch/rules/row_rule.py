@@ -1,4 +1,4 @@
-"""Rules that judge each call on its own."""
+"""Rules that look at each call on its own."""
 
 from dataclasses import dataclass
 

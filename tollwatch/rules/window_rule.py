@@ -66,7 +66,8 @@ class WindowRule:
     def windows(self, calls: DataFrame) -> DataFrame:
         """One row per flagged group: its keys, window bounds, measures, details and labels.
 
-        A stream yields each row once, when the watermark reaches the end of its window.
+        A stream yields each row once, when the watermark reaches the end of its window. On a
+        batch, a rule with ``details`` makes its first pass over the calls right away.
         """
         if calls.isStreaming:
             return self.conclude(self.accumulate(calls))

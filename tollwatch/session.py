@@ -1,4 +1,4 @@
-"""A Spark session suited to the library's jobs. Any other session works too."""
+"""A Spark session suited to the library's jobs. Any other classic session works too."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has min/max statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Sinks build their plans anew for each micro-batch; recording every call site slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -25,10 +25,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES`` as a batch, in its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES`` as a stream whose first micro-batch holds all that is there."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 

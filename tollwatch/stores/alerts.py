@@ -33,6 +33,7 @@ def with_alert_versions(alerts: DataFrame) -> DataFrame:
 
 
 def as_stored_alerts(resolved: DataFrame) -> DataFrame:
+    """The table's columns, once the versions of each alert have been merged into one row."""
     first_time = F.col("first_insert.processing_time")
     return resolved.withColumn("processing_time", first_time).select(*STORED_ALERT.names)
 
