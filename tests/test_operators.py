@@ -62,13 +62,14 @@ def test_group_join_matches_every_row_once(spark, request, skewed, large, how):
     sizes = Counter(row["key"] for row in skewed if row["key"] != "a")
     groups = rows.groupBy("key").count().where("NOT key <=> 'a'")
     expected = [(row["position"], sizes.get(row["key"])) for row in skewed]
-    joined = join_groups(rows, groups, ["key"], "count", how)
+    joined = join_groups(rows, groups, ["key"], how)
     assert values(joined, "position", "count") == [e for e in expected if e[1] or how == "left"]
 
 
-def test_group_join_spreads_a_hot_key_over_tasks(spark, as_if_large):
+@pytest.mark.parametrize("having", ["true", "key >= 0"])
+def test_group_join_spreads_a_hot_key_with_or_without_a_group(spark, as_if_large, having):
     rows = spark.range(3200, numPartitions=32).selectExpr("if(id % 2 = 0, -1, id) AS key")
-    joined = join_groups(rows, rows.groupBy("key").count(), ["key"], "count")
+    joined = join_groups(rows, rows.groupBy("key").count().where(having), ["key"], "left")
     placed = values(joined.withColumn("task", F.spark_partition_id()), "key", "task")
     assert max(Counter(task for key, task in placed if key == -1).values()) <= 1600 / 3
 

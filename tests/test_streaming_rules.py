@@ -146,8 +146,11 @@ def test_a_session_lasts_until_a_pause_longer_than_the_gap(feed, restarted):
 def test_rings_and_callbacks_pair_up_in_either_order_and_are_then_forgotten(feed, restarted):
     pairs = one_ring_callbacks(feed.stream)
     run = restarted(partial(start, pairs), pairs.schema)
-    run(call(0, "suspect", "a", duration=2), call(0, "a", "suspect"), call(4, "b", "suspect"))
+    ring, early_callback = call(0, "suspect", "a", duration=2), call(4, "b", "suspect")
+    feed.add([ring, early_callback])
+    run(ring, call(0, "a", "suspect"), early_callback)
     found = run(
+        early_callback,
         call(1, "suspect", "b", duration=0),
         call(2, "suspect", "b", duration=3),
         call(1800, "a", "suspect"),

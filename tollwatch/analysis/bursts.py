@@ -10,7 +10,7 @@ from tollwatch.operators.components import connected_components
 from tollwatch.operators.filters import having_values
 from tollwatch.operators.joins import join_groups, join_null_safe
 from tollwatch.operators.latest import latest_calls
-from tollwatch.operators.metrics import Metric, greatest, row_count
+from tollwatch.operators.metrics import Metric, greatest
 from tollwatch.operators.ordered import running
 from tollwatch.rules.presets import BURST_NUMBERS, BURST_WINDOW, distinct_number_rule
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER
@@ -21,20 +21,16 @@ ROUTE = ["tenant", "carrier_out", "selling_dest"]
 
 
 def find_bursts(calls: DataFrame, more_than: int = BURST_NUMBERS, **measures: Metric) -> DataFrame:
-    """The windows in which the high-frequency rule flags a known caller, with ``burst_rows``."""
-    rule = distinct_number_rule(
-        more_than=more_than,
-        measures={"burst_rows": row_count(), **measures},
-        where=F.isnotnull(CALLER),
-    )
-    return rule.windows(calls).select(*BURST, "window_end", "burst_rows", *measures)
+    """The windows in which the high-frequency rule flags a known caller, with ``measures``."""
+    rule = distinct_number_rule(more_than=more_than, measures=measures, where=F.isnotnull(CALLER))
+    return rule.windows(calls).select(*BURST, "window_end", *measures)
 
 
 def calls_in(bursts: DataFrame, calls: DataFrame) -> DataFrame:
     """The calls that make up ``bursts``, each with the columns of its burst."""
     timed = having_values(calls, CALLER, CALL_TIME)
     windowed = timed.withColumn("window_start", floor_time(CALL_TIME, BURST_WINDOW))
-    return join_groups(windowed, bursts, BURST, size="burst_rows")
+    return join_groups(windowed, bursts, BURST)
 
 
 def evidence_calls(calls: DataFrame) -> DataFrame:
@@ -140,7 +136,7 @@ def rings(calls: DataFrame) -> DataFrame:
     targets = materialize(
         dials.groupBy(CALLED).agg(F.min(CALLER).alias("owner"), F.count("*").alias("callers"))
     )
-    links = join_groups(dials, targets.where("callers > 1"), [CALLED], size="callers")
+    links = join_groups(dials, targets.where("callers > 1"), [CALLED])
     linked = connected_components(links.select(CALLER, "owner")).toDF(CALLER, "ring_id")
 
     # Counting each target for its lowest caller alone makes a ring's distinct targets a sum.
@@ -155,7 +151,7 @@ def rings(calls: DataFrame) -> DataFrame:
     sizes = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.sum("owned").alias("target_count")
     )
-    return join_groups(members, sizes, ["ring_id"], size="ring_size").drop("owned")
+    return join_groups(members, sizes, ["ring_id"]).drop("owned")
 
 
 def _sum(column: str) -> Column:

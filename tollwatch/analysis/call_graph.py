@@ -42,7 +42,7 @@ class CallGraph:
         hubs = self.numbers.where(F.col("neighbour_count") > NEIGHBOURS_PER_SHARD)
         shard = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), _shard_count()))
         self._shards = materialize(
-            join_groups(edges.rows, hubs, [NUMBER], "neighbour_count", "left")
+            join_groups(edges.rows, hubs, [NUMBER], "left")
             .groupBy(NUMBER, shard.alias("shard"))
             .agg(F.collect_list("neighbour").alias("neighbours"))
         )

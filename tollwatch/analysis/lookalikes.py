@@ -33,14 +33,13 @@ def lookalike_callers(
     pairs = candidates.select(
         F.col(f"a.{CALLER}"),
         F.col(f"b.{CALLER}").alias("caller_b"),
-        F.col("a.shared").alias("dials_a"),
         (F.col("a.numbers") + F.col("b.numbers")).alias("both_sizes"),
     ).distinct()
 
     numbers = dials.select(CALLER, CALLED)
     shared_count = F.count("*")
     return (
-        join_groups(numbers, pairs, [CALLER], size="dials_a")
+        join_groups(numbers, pairs, [CALLER])
         .join(numbers.withColumnRenamed(CALLER, "caller_b"), ["caller_b", CALLED], "semi")
         .groupBy(F.col(CALLER).alias("caller_a"), "caller_b")
         .agg(
@@ -71,7 +70,7 @@ def _shared_dials(calls: DataFrame, similarity: float, more_than: int) -> DataFr
         .agg(F.sum("numbers").alias("numbers"), F.sum("shared").alias("shared"))
         .where((F.col("numbers") > more_than) & (F.col("shared") >= similarity * F.col("numbers")))
     )
-    return materialize(join_groups(dials, callers, [CALLER], size="numbers"))
+    return materialize(join_groups(dials, callers, [CALLER]))
 
 
 def _buckets(dials: DataFrame, bands: int) -> DataFrame:
@@ -94,7 +93,7 @@ def _bucket_mates(buckets: DataFrame) -> DataFrame:
     """Callers ``a`` < ``b`` that share a bucket. Large buckets are tiled over many tasks."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     strips = F.ceil(F.col("members") / CALLERS_PER_TILE)
-    tiles = join_groups(buckets, sizes, ["bucket"], size="members").select(
+    tiles = join_groups(buckets, sizes, ["bucket"]).select(
         "bucket",
         F.pmod(F.xxhash64("caller"), strips).alias("own_strip"),
         F.explode(F.sequence(F.lit(0), strips - 1)).alias("other_strip"),

@@ -32,7 +32,6 @@ def anomaly_scores(profiles: DataFrame, history_days: int = 28) -> DataFrame:
     logarithms = (F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in SIGNALS)
     levels = materialize(profiles.select(CALLER, "call_day", *logarithms))
     peers = levels.groupBy("call_day").agg(
-        F.count("*").alias("peers"),
         *(F.avg(name).alias(f"{name}_mean") for name in SIGNALS),
         *(F.var_pop(name).alias(f"{name}_variance") for name in SIGNALS),
     )
@@ -41,7 +40,7 @@ def anomaly_scores(profiles: DataFrame, history_days: int = 28) -> DataFrame:
     past = by_day.rangeBetween(-history_days, -1)
     own = (_rise(name, F.avg(name).over(past), F.var_pop(name).over(past)) for name in SIGNALS)
     peer = (_rise(name, F.col(f"{name}_mean"), F.col(f"{name}_variance")) for name in SIGNALS)
-    rises = join_groups(levels, peers, ["call_day"], size="peers").select(
+    rises = join_groups(levels, peers, ["call_day"]).select(
         CALLER,
         "call_day",
         F.count("*").over(past).alias("history_days"),

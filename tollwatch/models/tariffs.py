@@ -38,7 +38,7 @@ def fit_tariffs(
     tolerance = F.greatest(F.lit(euros_off), share_off * F.abs(expected))
     misrated = F.abs(F.col("val_euro") - expected) > tolerance
     return (
-        join_groups(charged, tariffs, ["selling_dest"], size="call_count")
+        join_groups(charged, tariffs, ["selling_dest"])
         .groupBy(*tariffs.columns)
         .agg(F.count_if(misrated).alias("misrated_count"))
     )

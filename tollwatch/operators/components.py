@@ -35,11 +35,11 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
     """The nodes that are neither the centre nor a leaf of a star, with their lowest neighbour."""
     ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     nodes = ends.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where("lowest < node AND degree > 1")
+    return nodes.where("lowest < node AND degree > 1").drop("degree")
 
 
 def _around(links: DataFrame, end: str, unsettled: ScratchTable) -> DataFrame:
-    return join_groups(links.withColumn("node", F.col(end)), unsettled, ["node"], "degree", "left")
+    return join_groups(links.withColumn("node", F.col(end)), unsettled, ["node"], "left")
 
 
 def _large_star(links: DataFrame, unsettled: ScratchTable) -> DataFrame:

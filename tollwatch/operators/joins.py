@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.scratch import ScratchTable
+from tollwatch.scratch import ScratchTable, materialize
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_PART = 500_000
-# A group outside the largest 10,000 holds less than a 10,000th of the rows and needs no split.
-SPLIT_GROUPS = 10_000
+# A key outside the largest 10,000 holds less than a 10,000th of the rows and needs no split.
+SPLIT_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -37,33 +37,29 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def join_groups(
-    rows: DataFrame,
-    groups: DataFrame | ScratchTable,
-    keys: Sequence[str],
-    size: str,
-    how: str = "inner",
+    rows: DataFrame, groups: DataFrame | ScratchTable, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach to each row the columns of its group, without sending a hot group to one task.
+    """Attach to each row the columns of its group, without sending a hot key to one task.
 
-    The column ``size`` of ``groups`` says how many ``rows`` have the group's key. ``groups`` is
-    written out and measured. If it is small it is broadcast. Otherwise both sides are shuffled,
-    with each large group split into parts in proportion to its size. Null matches null.
+    ``groups`` is written out and measured. If it is small it is broadcast. Otherwise both sides
+    are shuffled, and each key with many rows, whether it has a group or not, is split into parts
+    in proportion to their number. Null matches null.
     """
     table = groups if isinstance(groups, ScratchTable) else ScratchTable(groups)
     if _is_small(table):
         return join_null_safe(rows, F.broadcast(table.rows), keys, how)
 
-    large = F.broadcast(
-        table.rows.where(F.col(size) > ROWS_PER_PART)
-        .groupBy(*keys)
-        .agg(F.ceil(F.max(size) / ROWS_PER_PART).cast("int").alias("part_count"))
-        .orderBy(F.desc("part_count"), *keys)
-        .limit(SPLIT_GROUPS)
+    hot_keys = materialize(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_PART).cast("int").alias("part_count"))
+        .where("part_count > 1")
+        .orderBy(F.desc("part_count"))
+        .limit(SPLIT_KEYS)
     )
     parts = F.coalesce("part_count", F.lit(1))
 
     def split(side: DataFrame, part: Column) -> DataFrame:
-        marked = join_null_safe(side, large, keys, "left")
+        marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("group_part", part).drop("part_count")
 
     # The input partition spreads even identical rows, and is the same when a task is retried.

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tollwatch.operators.event_time import with_event_time
 from tollwatch.schemas import ALERT, CALL_TIME, conform
 
-_FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n']*)*\Z")
+_FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*\Z")
 _KINDS = (T.StringType, T.NumericType, (T.TimestampType, T.TimestampNTZType))
 
 

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from tollwatch.functions.times import duration_text
 from tollwatch.operators.event_time import WATERMARK_DELAY, timed_rows_where, with_event_time
 from tollwatch.operators.joins import join_groups
-from tollwatch.operators.metrics import (
-    Metric,
-    aggregate,
-    as_column,
-    merge_metrics,
-    partial_metrics,
-    row_count,
-)
+from tollwatch.operators.metrics import Metric, aggregate, as_column, merge_metrics, partial_metrics
 from tollwatch.schemas import ALERT, CALL_TIME, conform
 
 
@@ -75,12 +68,10 @@ class WindowRule:
         # need, and takes the wide details for those groups alone.
         windowed = _with_bounds(self._windowed(calls))
         group = [*self.keys, "window_start", "window_end"]
-        sized = {**self.measures, "group_rows": row_count()}
-        flagged = aggregate(windowed, group, sized).where(self.having)
+        flagged = aggregate(windowed, group, self.measures).where(self.having)
         if self.details:
             measures = F.struct(*self.measures).alias("measures")
-            packed = flagged.select(*group, "group_rows", measures)
-            members = join_groups(windowed, packed, group, size="group_rows")
+            members = join_groups(windowed, flagged.select(*group, measures), group)
             described = aggregate(members, [*group, "measures"], self.details)
             flagged = described.select("*", "measures.*")
         return self._report(flagged)

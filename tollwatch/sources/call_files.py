@@ -55,7 +55,7 @@ class CsvFolder:
             "before_file", F.min("before_block").over(Window.partitionBy("file_time", "file_name"))
         )
         position = F.col("before_block") + F.col("scan_id") - F.col("first_scan_id")
-        return join_groups(scanned, blocks, block, size="block_lines").select(
+        return join_groups(scanned, blocks, block).select(
             (F.unix_micros("read_at") * 1000 + position).alias("line_id"),
             "file_name",
             "read_at",

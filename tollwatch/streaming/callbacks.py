@@ -9,6 +9,8 @@ from tollwatch.functions.times import MINUTE, floor_time, shift
 from tollwatch.operators.event_time import WATERMARK_DELAY, timed_rows_where, with_event_time
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER
 
+COPY_LANES = 256
+
 
 def one_ring_callbacks(
     calls: DataFrame,
@@ -30,14 +32,14 @@ def one_ring_callbacks(
         timed_rows_where(timed, between_two & F.col("duration").between(0, ring_seconds))
         .select("msg_offset", CALLER, CALLED, CALL_TIME)
         .toDF("ring_offset", *parties, "ring_time")
-        .distinct()
+        .transform(_thin_copies)
         .withColumn("bucket", F.explode(F.array(ring_bucket, shift(ring_bucket, within))))
     )
     callbacks = (
         timed_rows_where(timed, between_two)
         .select("msg_offset", CALLED, CALLER, CALL_TIME, "val_euro")
         .toDF("callback_offset", *parties, "callback_time", "callback_value")
-        .distinct()
+        .transform(_thin_copies)
         .withColumn("bucket", floor_time(callback_time, within))
     )
     same_key = [F.col(f"ring.{key}") == F.col(f"back.{key}") for key in (*parties, "bucket")]
@@ -47,7 +49,14 @@ def one_ring_callbacks(
         "ring_offset",
         "callback_offset",
         *(f"ring.{party}" for party in parties),
-        "ring_time",
+        # Only one column may go on as the event time by which the pairs are forgotten.
+        shift(ring_time, timedelta(0)).alias("ring_time"),
         "callback_time",
         "callback_value",
-    )
+    ).distinct()
+
+
+def _thin_copies(calls: DataFrame) -> DataFrame:
+    """Keep a few copies of a call at most. A stream's ``distinct`` would send all to one task."""
+    lane = F.pmod(F.spark_partition_id(), F.lit(COPY_LANES))
+    return calls.withColumn("lane", lane).distinct().drop("lane")

@@ -85,13 +85,9 @@ def _count_numbers(sessions: DataFrame, dials: DataFrame, gap: timedelta) -> Dat
     first, last, own = (
         F.unix_micros(floor_time(time, gap)) for time in ("first_call", "last_call", CALL_TIME)
     )
-    spans = sessions.select(
-        "*",
-        F.explode(F.sequence(first, last, F.lit(micros(gap)))).alias("bucket"),
-        (F.col("call_count") / ((last - first) / micros(gap) + 1)).alias("mean_calls"),
-    )
+    spans = sessions.withColumn("bucket", F.explode(F.sequence(first, last, F.lit(micros(gap)))))
     return (
-        join_groups(dials.withColumn("bucket", own), spans, [CALLER, "bucket"], size="mean_calls")
+        join_groups(dials.withColumn("bucket", own), spans, [CALLER, "bucket"])
         .where(F.col(CALL_TIME).between(F.col("first_call"), F.col("last_call")))
         .groupBy(*sessions.columns)
         .agg(F.count_distinct(CALLED).alias("distinct_called_count"))
