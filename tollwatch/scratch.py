@@ -82,12 +82,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Drop the scratch tables made inside the block when it ends, as each micro-batch does."""
+def temporary_tables() -> Iterator[list[ScratchTable]]:
+    """Drop the scratch tables made inside the block when it ends, as each micro-batch does.
+
+    The block gets the list of these tables, and can keep one by taking it off.
+    """
     tables: list[ScratchTable] = []
     token = _scoped_tables.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scoped_tables.reset(token)
         for table in tables:
