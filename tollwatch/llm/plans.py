@@ -4,14 +4,23 @@ Every public function takes ``(spark, data_dir)`` and returns a report with the
 for each row. Models are learned afresh, and a fold of the documents is held out to judge them by.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch.llm.columns import held_out
+from tollwatch.llm.decontamination import find_contamination
 from tollwatch.llm.language_id import identify_languages, learn_languages
+from tollwatch.llm.language_model import learn_language_model, score_texts
+from tollwatch.llm.line_runs import delete_repeated_runs
 from tollwatch.llm.near_duplicates import Similarity, find_near_duplicates
+from tollwatch.llm.packing import cut_pieces, pack_pieces
 from tollwatch.llm.quality import learn_quality, score_quality
-from tollwatch.llm.tables import read_corpus_table
+from tollwatch.llm.secret_scan import bootstrap_samples, learn_log_ratios, scan_secrets
+from tollwatch.llm.sharding import write_shards
+from tollwatch.llm.tables import default_tokenizer_file, read_corpus_table
+from tollwatch.llm.unigram import score_unigrams
+from tollwatch.llm.vector_duplicates import find_duplicate_vectors
+from tollwatch.scratch import new_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +29,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(documents, Similarity(threshold=0.85))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by single words and by context mixing, learned from nine in ten."""
+    documents = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", held_out(10).alias("held_out"), "text"
+    )
+    training = ~F.col("held_out")
+    scored = score_texts(documents, learn_language_model(documents.where(training)))
+    return score_unigrams(scored, training).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the labels of four documents in five."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -39,3 +67,67 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the runs of lines that came earlier in the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return delete_repeated_runs(documents.select("doc_id", "text"), count_as="n_deleted_lines")
+
+
+def duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.9, with the audited recall."""
+    return find_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as 24 shuffled shards, and list what the files hold.
+
+    ``law`` says that the shards are balanced by rows. Such shards are dealt anew when one is added,
+    so no ``grown_shard`` can be foretold.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    written = write_shards(documents, f"{new_folder(spark, 'shards')}/documents", shards=24)
+    content = F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's possible credentials, with counts and a checksum of the patterns' share."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scanned = scan_secrets(documents, learn_log_ratios(bootstrap_samples(documents)))
+    patterns = ("assign", "access", "hex")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterns),
+        F.sha2(listed(of_kind(*patterns)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document holds."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), default_tokenizer_file())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -1,4 +1,6 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and the tokenizer that goes with them."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,3 +16,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``embeddings``: ``vec_id`` and ``embedding``
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def default_tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
