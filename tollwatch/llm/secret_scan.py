@@ -87,8 +87,13 @@ def bootstrap_samples(documents: DataFrame, sample_texts: int = 2000, size: int
 
 def randomness(token: Column, log_ratios: np.ndarray) -> Column:
     """How many bits likelier ``token`` is as a random string than as an identifier."""
-    table = F.from_json(F.lit(json.dumps(log_ratios.round(3).ravel().tolist())), "array<double>")
-    return F.aggregate(_transitions(token), F.lit(0.0), lambda bits, pair: bits + table[pair])
+    listed = F.lit(json.dumps(log_ratios.round(3).ravel().tolist()))
+    return let(
+        F.from_json(listed, "array<double>"),
+        lambda ratios: F.aggregate(
+            _transitions(token), F.lit(0.0), lambda bits, pair: bits + ratios[pair]
+        ),
+    )
 
 
 def scan_secrets(

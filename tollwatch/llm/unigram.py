@@ -36,14 +36,10 @@ def score_unigrams(documents: DataFrame, training: Column, common_words: int = 2
     is_common = F.col("everywhere") >= everywhere / common_words
     look_up_common = _common_word_scorer(words.where(is_common))
 
-    carried = [documents[name] for name in range(len(documents.columns))]
-    carried = [column for column, name in zip(carried, documents.columns) if name != "text"]
-    scored = materialize(
-        documents.select(
-            F.struct(F.lit(0).alias("text"), *carried).alias("row"),
-            look_up_common("text").alias("common"),
-        ).withColumn("row_key", F.monotonically_increasing_id())
-    )
+    # A struct needs a field, so the text is blanked here and dropped at the end.
+    row = F.struct("*").withField("text", F.lit(""))
+    keyed = documents.select(row.alias("row"), look_up_common("text").alias("common"))
+    scored = materialize(keyed.withColumn("row_key", F.monotonically_increasing_id()))
     rare = (
         scored.select("row_key", F.explode("common.others").alias("word"))
         .join(words.where(~is_common & (F.col("count") > 0)), "word")
