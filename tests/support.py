@@ -24,6 +24,8 @@ _offsets = count(1)
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -113,13 +115,13 @@ class Feed:
 
     def __init__(self, spark: SparkSession, folder: Path, schema: StructType = LANDED_CALL):
         folder.mkdir(parents=True, exist_ok=True)
-        self._folder, self._schema, self._files = folder, schema, count()
+        self.folder, self._schema, self._files = folder, schema, count()
         self.stream = stream_parquet(spark, str(folder), schema)
 
     def add(self, rows: Iterable[Mapping]) -> None:
-        hidden = self._folder / "_incomplete"
+        hidden = self.folder / "_incomplete"
         pq.write_table(as_arrow(rows, self._schema), hidden)
-        hidden.rename(self._folder / f"{next(self._files)}.parquet")
+        hidden.rename(self.folder / f"{next(self._files)}.parquet")
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -133,6 +135,25 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, f"measured-{next(_offsets)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET timezone = 'UTC'")

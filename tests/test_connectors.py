@@ -8,6 +8,8 @@ import json
 import pickle
 import uuid
 from decimal import Decimal
+from fnmatch import fnmatch
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -31,14 +33,16 @@ from tests.support import (
     write_tables,
 )
 from tollwatch.formats.alert_messages import check_alerts, valid_alerts
+from tollwatch.formats.call_messages import decode_calls
 from tollwatch.plans.services import live_service_connectors
-from tollwatch.rules.presets import copy_rule
+from tollwatch.rules.presets import copy_rule, distinct_number_rule, volume
 from tollwatch.schemas import MESSAGE, WINDOW_ALERT
 from tollwatch.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tollwatch.stores.addresses import open_alert_table, open_call_store, open_window_alert_store
 from tollwatch.stores.alerts import AlertTable
 from tollwatch.stores.appended import Batch
 from tollwatch.streaming.detection import start_alert_job
+from tollwatch.streaming.loaders import start_alert_loader
 
 
 @pytest.fixture
@@ -70,8 +74,20 @@ def stand_in(spark, tmp_path):
 
         def read(self, partition):
             rows = (row for options, row in written() if options["topic"] == self.topic)
-            for offset, row in enumerate(rows):
-                yield row["key"].encode(), row["value"].encode(), offset, row["timestamp"]
+            # Keyed messages go to partition 0, and the others to partition 1.
+            offsets = [count(), count()]
+            for row in sorted(rows, key=lambda row: row["timestamp"]):
+                key, number = row["key"] and row["key"].encode(), int(row["key"] is None)
+                yield key, row["value"].encode(), number, next(offsets[number]), row["timestamp"]
+
+    class IndexReader(DataSourceReader):
+        def __init__(self, pattern, schema):
+            self.pattern, self.names = pattern, schema.names
+
+        def read(self, partition):
+            for options, row in written():
+                if fnmatch(options["path"].format(**row), self.pattern):
+                    yield tuple(row[name] for name in self.names)
 
     class TopicStream(SimpleDataSourceStreamReader):
         def __init__(self, options):
@@ -94,16 +110,21 @@ def stand_in(spark, tmp_path):
                 return format_name
 
             def schema(self):
-                return "key BINARY, value BINARY, offset BIGINT, timestamp TIMESTAMP"
+                for options, _ in written():
+                    if fnmatch(options.get("path", ""), self.options.get("path", "none")):
+                        return options["schema"]
+                return "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
             def reader(self, schema):
+                if "path" in self.options:
+                    return IndexReader(self.options["path"], schema)
                 return TopicReader(self.options["subscribe"])
 
             def simpleStreamReader(self, schema):
                 return TopicStream(self.options)
 
             def writer(self, schema, overwrite):
-                return Writer(self.options)
+                return Writer({**self.options, "schema": schema})
 
         spark.dataSource.register(Service)
         return written
@@ -134,7 +155,9 @@ def test_rules_and_loaders_run_into_the_database(spark, database, configure, tmp
         alert_messages=[alert_message(1, "waiting", val_euro=2)],
         call_alerts=[{"xdrid": "stored", "rule_name": "manual", "processing_time": at(0)}],
     )
-    assert values(live_service_connectors(spark, data_dir), "xdrid", "val_euro") == [
+    table = live_service_connectors(spark, data_dir)
+    assert set(values(table, "topic_backend", "table_backend")) == {("folder", "jdbc")}
+    assert values(table, "xdrid", "val_euro") == [
         ("raised", Decimal(11)),
         ("stored", None),
         ("waiting", Decimal(2)),
@@ -162,7 +185,9 @@ def test_messages_round_trip_through_the_broker_format(spark, stand_in, tmp_path
 def test_documents_are_addressed_by_day_and_id(spark, stand_in):
     written = stand_in("opensearch")
     calls = [call(0, xdrid="a"), call(1, xdrid="a", tenant="latest"), call(2, xdrid=None)]
-    open_call_store("opensearch://search.invalid/calls").upsert(frame(spark, calls))
+    store = open_call_store("opensearch://search.invalid/calls")
+    store.upsert(frame(spark, calls))
+    assert values(store.search(spark, at(0), at(9)), "tenant", "ingest_timestamp") == [("latest", at(2))]
     [(options, document)] = written()
     assert options["path"].format(**document) == "calls-2025.03.27"
     assert (document[options["opensearch.mapping.id"]], document["tenant"]) == ("a", "latest")
@@ -173,10 +198,32 @@ def test_documents_are_addressed_by_day_and_id(spark, stand_in):
     index.upsert(frame(spark, [alert], WINDOW_ALERT))
     [document] = [row for options, row in written() if options["path"] == "bursts"]
     assert (document["alert_id"], document["rule"]) == ("100_1743069600000", "burst")
+    assert values(index.read(spark), *alert) == [tuple(alert.values())]
+
+
+def test_a_later_alert_wins_from_a_partition_with_lower_offsets(spark, stand_in, tmp_path):
+    stand_in("broker")
+    topic, table = KafkaTopic("b:1", "alerts", connector="broker"), AlertTable(f"{tmp_path}/table")
+    stale = [{**alert_message(second, "a", "stale"), "msg_key": "a"} for second in (1, 2, 3)]
+    topic.publish(frame(spark, [*stale, alert_message(4, "a", "fresh")], MESSAGE), Batch.single())
+    assert values(topic.read(spark), "msg_partition", "msg_offset")[2:] == [(0, 2), (1, 0)]
+    start_alert_loader(
+        spark, topic, table, f"{tmp_path}/work", quarantine=f"{tmp_path}/rejects", every=None
+    ).awaitTermination()
+    assert values(table.read(spark), "rule_name", "processing_time") == [("fresh", at(1))]
+
+
+def test_equal_offsets_of_two_partitions_are_different_calls(spark):
+    messages = frame(spark, [call_message(call(0, xdrid=None))] * 2, MESSAGE)
+    calls = decode_calls(messages.selectExpr("*", "explode(array(0, 1)) AS msg_partition"))
+    rule = distinct_number_rule(more_than=0, details=volume(), skip_replays=True)
+    assert values(rule.windows(calls), "call_count") == [2]
 
 
 def test_topic_addresses():
     assert open_topic("kafka://a:1,b:2/alerts") == KafkaTopic("a:1,b:2", "alerts")
+    paced = open_topic("kafka://a:1/calls", {"kafka.fetch.min.bytes": "9"}, per_batch=5)
+    assert paced.options == {"kafka.fetch.min.bytes": "9", "maxOffsetsPerTrigger": "5"}
     assert open_topic("hdfs://cluster/topics/alerts") == FolderTopic("hdfs://cluster/topics/alerts")
     with pytest.raises(ValueError):
         open_topic("kafka://a:1")

@@ -25,10 +25,18 @@ from tollwatch.models.anomalies import anomaly_scores
 from tollwatch.models.classifier import CallerActivity, FraudModel, quality
 from tollwatch.models.forecast import hourly_forecast
 from tollwatch.models.segments import TRAITS, Segmentation, caller_traits
+from tollwatch.models.verdicts import latest_verdicts
 from tollwatch.plans import learning
 from tollwatch.schemas import CALLER, CALLER_REVIEW
+from tollwatch.sources.tables import read_table
 from tollwatch.stores.appended import AppendTable
-from tollwatch.streaming.scoring import SCORED_ALERT, start_retraining, start_scoring
+from tollwatch.streaming import scoring
+from tollwatch.streaming.scoring import (
+    SCORED_ALERT,
+    start_retraining,
+    start_scoring,
+    stored_profiles,
+)
 
 DAY = 86400
 
@@ -93,12 +101,13 @@ def test_stream_scoring_picks_up_retrained_models_and_alerts_once(spark, populat
     verdicts = Feed(spark, tmp_path / "verdicts", CALLER_REVIEW)
     calls = Feed(spark, tmp_path / "calls")
     models, alerts = f"{tmp_path}/models", AppendTable(f"{tmp_path}/alerts", SCORED_ALERT)
+    profiles = CallerActivity().profiles(frame(spark, population))
 
     def run(new_verdicts: list, new_calls: list) -> list:
         if new_verdicts:
             verdicts.add(new_verdicts)
         start_retraining(
-            verdicts.stream, lambda: frame(spark, population), models, f"{tmp_path}/a", every=None
+            verdicts.stream, lambda callers: profiles, models, f"{tmp_path}/a", every=None
         ).awaitTermination()
         calls.add(new_calls)
         start_scoring(
@@ -114,6 +123,46 @@ def test_stream_scoring_picks_up_retrained_models_and_alerts_once(spark, populat
     assert run([], [*burst(1500, range(15), "new"), call(9000, "quiet")]) == alerted
 
 
+def test_scoring_writes_only_touched_profiles_and_merges_a_repeated_batch_once(spark, tmp_path):
+    calls, work = Feed(spark, tmp_path / "calls"), tmp_path / "scoring"
+
+    def run(*arriving: dict) -> None:
+        calls.add(arriving)
+        start_scoring(calls.stream, f"{tmp_path}/none", print, str(work), every=None).awaitTermination()
+
+    def upsert_and_crash(table):
+        def sink(rows, batch):
+            table.upsert(rows)
+            raise OSError("lost before the commit")
+
+        return sink
+
+    run(call(0, "once"), call(0, "twice"), call(700, "twice"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost before"):
+        patch.setattr(scoring, "upsert_into", upsert_and_crash)
+        run(call(1400, None))
+    profiles = stored_profiles(spark, str(work))
+    assert values(profiles.versions(spark), CALLER) == ["once", "twice", "twice"]
+    run()
+    assert values(profiles.read(spark), CALLER, "calls") == [("once", 1), ("twice", 2)]
+
+
+def test_the_scoring_plan_changes_model_midway_and_flags_fraud(spark):
+    data_dir = sample_dir("sf0.01")
+    alerts = learning.stream_model_scoring(spark, data_dir)
+    assert len(set(values(alerts, "model_version"))) > 1
+    assert len(set(values(alerts, CALLER))) == alerts.count()
+    judged = alerts.join(latest_verdicts(read_table(spark, data_dir, "caller_reviews")), CALLER)
+    assert np.mean(values(judged, "is_fraud")) > 0.8
+
+
+def test_the_anomaly_plan_ranks_fraud_above_honest_callers(spark):
+    data_dir = sample_dir("sf0.01")
+    peaks = learning.caller_anomaly_scores(spark, data_dir).groupBy(CALLER).max("anomaly_score")
+    verdicts = latest_verdicts(read_table(spark, data_dir, "caller_reviews"))
+    assert quality(peaks.toDF(CALLER, "fraud_score").join(verdicts, CALLER)).area_under_roc > 0.9
+
+
 def test_segments_explain_most_of_the_spread(spark):
     callers = records(learning.caller_segments(spark, sample_dir("sf0.01")))
     points = np.log1p([[caller[name] for name in TRAITS] for caller in callers])

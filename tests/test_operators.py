@@ -14,7 +14,7 @@ from tollwatch import scratch
 from tollwatch.operators import metrics
 from tollwatch.operators.chains import follow_chains
 from tollwatch.operators.components import connected_components
-from tollwatch.operators.joins import join_groups, prefilter
+from tollwatch.operators.joins import KeyFilter, join_groups, semi_join
 from tollwatch.operators.ordered import SLICE, ordered_slices, running
 from tollwatch.operators.percentiles import nearest_rank, ranked_values
 from tollwatch.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
@@ -74,11 +74,20 @@ def test_group_join_spreads_a_hot_key_with_or_without_a_group(spark, as_if_large
     assert max(Counter(task for key, task in placed if key == -1).values()) <= 1600 / 3
 
 
-def test_prefilter_steps_aside_when_the_keys_are_many(spark, request):
-    rows, keys = spark.range(10), spark.range(3)
-    assert prefilter(rows, keys).count() == 3
+def test_a_semi_join_gives_the_same_rows_at_any_size(spark, request, skewed):
+    rows = frame(spark, skewed, ROW)
+    keys = rows.where("key IS NULL OR key IN ('hot', 'a')").select("key")
+    expected = [row["position"] for row in skewed if row["key"] in ("hot", "a")]
+    assert values(semi_join(rows, keys), "position") == expected
     request.getfixturevalue("as_if_large")
-    assert prefilter(rows, keys).count() == 10
+    assert values(semi_join(rows, keys), "position") == expected
+
+
+def test_a_key_filter_passes_every_key_and_few_others(spark):
+    keys, rows = KeyFilter(spark.range(5000), expected=5000), spark.range(105_000)
+    possible = values(keys.possible(rows), "id")
+    assert possible[:5000] == list(range(5000)) and len(possible) < 5000 + 2000
+    assert len(possible) + keys.excluded(rows).count() == 105_000
 
 
 def test_metrics_with_several_distinct_counts(spark, skewed):

@@ -1,6 +1,7 @@
 """Loaders, live reports, and whole paths. The broken input is made up for the tests."""
 
 from decimal import Decimal
+from pathlib import Path
 
 from tests.support import (
     alert_message,
@@ -20,6 +21,8 @@ from tollwatch.formats.call_messages import REJECTED_MESSAGE
 from tollwatch.functions.times import SECOND
 from tollwatch.reports.alerts import PANELS
 from tollwatch.reports.calls import SUMMARY
+from tollwatch.reports.dashboards import ALERTS_DASHBOARD, CALLS_DASHBOARD
+from tollwatch.rules import presets
 from tollwatch.schemas import LINE, MESSAGE
 from tollwatch.sources.call_files import CsvFolder, LineArchive
 from tollwatch.sources.topics import FolderTopic
@@ -28,7 +31,8 @@ from tollwatch.stores.appended import AppendTable, Batch
 from tollwatch.stores.calls import CallStore
 from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming import runner
-from tollwatch.streaming.loaders import refresh_alert_panels, start_alert_loader
+from tollwatch.streaming.live_reports import refresh_alert_panels
+from tollwatch.streaming.loaders import start_alert_loader
 from tollwatch.streaming.paths import start_detection_path, start_reporting_path
 
 
@@ -148,3 +152,52 @@ def test_the_watching_jobs_run_from_the_command_line(spark, tmp_path):
     )
     for output in ("early", "saved", "scored"):
         assert spark.read.parquet(f"{tmp_path}/{output}").count() == 1
+
+
+def test_sql_rules_dashboards_and_retention_run_from_the_command_line(spark, tmp_path):
+    calls = [*burst(0, range(11), carrier_in="A"), call(605)]
+    write_tables(tmp_path, call_messages=map(call_message, calls))
+    drop_file(tmp_path / "legacy", "old.csv", ["1,2,2025-03-27 10:00:00"] * 2 + ['"1,2'])
+    rule = Path(presets.__file__).with_name("high_frequency_caller.sql")
+    topic, span = "--call-topic @/call_messages.parquet", "--since 2025-03-27 --until 2025-03-28"
+    run_once(
+        tmp_path,
+        f"detect {topic} --alert-topic @/alerts --window-rule mine {rule} 600 --per-batch 1",
+        f"load-alerts --alert-topic @/alerts --table @/table --panels @/live/alerts {span}",
+        f"load-calls {topic} --store @/store --legacy-input @/legacy --panels @/live/calls {span}",
+    )
+    for command in (
+        f"serve-dashboards --table @/table --store @/store --output @/served {span} --carrier-in A",
+        "expire --store @/store --summary @/summary --today 2025-03-29 --keep-days 1",
+    ):
+        main(command.replace("@", str(tmp_path)).split())
+
+    for folder in ("live", "served"):
+        alerts = SnapshotTable(f"{tmp_path}/{folder}/alerts", ALERTS_DASHBOARD).read(spark)
+        assert values(alerts.where("panel = 'details'"), "rule_name", "duration") == [("mine", 660)]
+        panels = SnapshotTable(f"{tmp_path}/{folder}/calls", CALLS_DASHBOARD).read(spark)
+        busy = values(panels.where("call_count > 0"), "bucket_start", "call_count")
+        assert busy == [(at(0), 13), (at(600), 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/summary"), "call_count") == [14]
+    assert spark.read.parquet(f"{tmp_path}/work/2/quarantine_lines").count() == 1
+
+
+def test_default_dates_pass_through_the_topic_and_leave_the_store_working(spark, tmp_path):
+    edges = {"first": "0001-01-01T00:00:00", "last": "9999-12-31T23:59:59-05:00"}
+    lines = [csv_line(0, xdrid=name, event_timestamp=time) for name, time in edges.items()]
+    store = CallStore(f"{tmp_path}/store", time_col="event_timestamp")
+    for number, content in enumerate([lines, [*lines, csv_line(0, xdrid="usual")]]):
+        drop_file(tmp_path / "in", f"{number}.csv", content)
+        run_once(
+            tmp_path,
+            "ingest-calls --input @/in --call-topic @/calls",
+            "load-calls --call-topic @/calls --store @/store --by-call-day",
+        )
+        store.maintain(spark)
+    days = store.read(spark).selectExpr("xdrid", "string(store_day) AS day")
+    assert values(days, "xdrid", "day") == [
+        ("first", "0000-12-31"),
+        ("last", "+10000-01-01"),
+        ("usual", "2025-03-27"),
+    ]
+    assert values(store.search(spark, at(0), at(1)), "xdrid") == ["usual"]

@@ -24,7 +24,9 @@ def explained(capsys):
 
 @pytest.mark.parametrize("name", stated_plans())
 def test_plan_matches_its_sql(spark, name):
-    assert_matches_sql(PLANS[name], spark, sample_dir("sf0.001"))
+    """A result without rows proves little, so the larger sample is then compared too."""
+    scales = ("sf0.001", "sf0.01")
+    assert any(assert_matches_sql(PLANS[name], spark, sample_dir(s)).num_rows for s in scales)
 
 
 def test_dashboard_filters_and_columns_reach_the_scan(spark, explained):

@@ -2,17 +2,36 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import at, burst, call, frame, records, saved_rule, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    burst,
+    call,
+    frame,
+    physical_plan,
+    records,
+    sample_dir,
+    saved_rule,
+    shuffled_rows,
+    values,
+)
 from tollwatch.functions.times import MINUTE
 from tollwatch.operators.metrics import distinct_count, mean
 from tollwatch.rules import presets
-from tollwatch.rules.catalog import invalid_rules, log_invalid_rules, run_catalog
+from tollwatch.rules.catalog import (
+    INVALID_RULE,
+    invalid_rules,
+    report_invalid_rules,
+    run_catalog,
+)
 from tollwatch.rules.row_rule import RowRule
 from tollwatch.rules.rule_set import run_rules
 from tollwatch.rules.sliding import sliding_bursts
 from tollwatch.rules.sql_rule import SqlRule
 from tollwatch.rules.window_rule import WindowRule
 from tollwatch.schemas import ALERT, BROKER_TIME, CALLED, CALLER, SAVED_RULE
+from tollwatch.sources.tables import read_table
+from tollwatch.stores.snapshots import SnapshotTable
 
 ROW_ALERT_SQL = """
     SELECT xdrid, tenant, val_euro, duration * 1000000000L AS duration, raw_caller_number,
@@ -159,7 +178,7 @@ def test_unfit_definitions_are_refused(spark):
         run_rules(frame(spark, []), [presets.copy_rule(), presets.copy_rule()])
 
 
-def test_the_catalog_runs_its_valid_rules_and_reports_the_others(spark, caplog):
+def test_the_catalog_runs_its_valid_rules_and_reports_the_others(spark, caplog, tmp_path):
     rules = [
         saved_rule("raised", threshold=0),
         saved_rule("raised", rule_version=2, threshold=2),
@@ -186,5 +205,46 @@ def test_the_catalog_runs_its_valid_rules_and_reports_the_others(spark, caplog):
     reasons = values(invalid_rules(catalog), "rule_name", "reason")
     assert len(reasons) == 6
     assert all(name == reason for name, reason in reasons)
-    log_invalid_rules(catalog)
+    report_invalid_rules(invalid_rules(catalog), str(tmp_path))
     assert "rule bad_slide is not run" in caplog.text
+
+
+def test_every_invalid_rule_is_reported(spark, tmp_path):
+    catalog = frame(spark, (saved_rule(str(n), threshold=None) for n in range(150)), SAVED_RULE)
+    report_invalid_rules(invalid_rules(catalog), str(tmp_path))
+    report = SnapshotTable(str(tmp_path), INVALID_RULE).read(spark)
+    assert values(report, "reason") == ["missing_threshold"] * 150
+
+
+def test_calls_are_not_copied_to_the_windows_that_hold_them(spark):
+    daily = saved_rule("daily", window_seconds=86400, slide_seconds=60, threshold=49)
+    calls = frame(spark, [call(1500 * n, called=str(n % 50)) for n in range(100)])
+    found = []
+
+    def run():
+        found.extend(values(run_catalog(calls, frame(spark, [daily], SAVED_RULE)), "window_start"))
+
+    assert shuffled_rows(spark, run) < 1000
+    assert found == [
+        at(start)
+        for start in range(-86400, 150_000, 60)
+        if len({n % 50 for n in range(100) if start <= 1500 * n < start + 86400}) > 49
+    ]
+
+
+def test_route_spend_is_reported_as_rounded(spark):
+    calls = frame(spark, burst(0, range(4), val_euro=30.00001))
+    assert values(presets.route_spend().windows(calls), "val_euro") == [120.0]
+
+
+@pytest.mark.parametrize("slide", [None, MINUTE])
+def test_many_flagged_groups_take_one_more_scan_and_no_join_of_calls(spark, request, slide):
+    rule = replace(presets.top_callers(), slide=slide)
+    calls = read_table(spark, sample_dir("sf0.001"), "call_records")
+    few = rule.windows(calls).toArrow()
+    request.getfixturevalue("as_if_large")
+    many = rule.windows(calls)
+    plan = physical_plan(many)
+    assert plan.count("call_records.parquet") == 1
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert_same_rows(many.toArrow(), few)

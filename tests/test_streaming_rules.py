@@ -1,6 +1,7 @@
 """Rule jobs fed one delivery at a time, with a stop and a restart around each."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -19,24 +20,32 @@ from tests.support import (
     values,
 )
 from tollwatch.formats.payloads import SQL_TIMES
-from tollwatch.functions.times import EPOCH, MINUTE
+from tollwatch.functions.times import EPOCH, MINUTE, SECOND
 from tollwatch.rules import presets
-from tollwatch.rules.catalog import CATALOG_ALERT
+from tollwatch.rules.catalog import CATALOG_ALERT, INVALID_RULE
 from tollwatch.rules.rule_set import run_rules
-from tollwatch.schemas import ALERT, BROKER_TIME, CALLED, CALLER, MESSAGE, SAVED_RULE, STORED_ALERT
+from tollwatch.rules.sql_rule import SqlRule
+from tollwatch.schemas import (
+    ALERT,
+    BROKER_TIME,
+    CALLED,
+    CALLER,
+    LANDED_CALL,
+    MESSAGE,
+    RULE_DEPLOYMENT,
+    SAVED_RULE,
+    STORED_ALERT,
+)
 from tollwatch.sources.replay import DailyDeliveries
+from tollwatch.sources.tables import stream_parquet
 from tollwatch.sources.topics import FolderTopic
-from tollwatch.stores.alerts import WindowAlertStore
+from tollwatch.stores.alerts import AlertTable, WindowAlertStore
 from tollwatch.stores.appended import AppendTable, Batch
+from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming.callbacks import one_ring_callbacks
 from tollwatch.streaming.catalog_job import CatalogJob
 from tollwatch.streaming.deliveries import DeliveryJob
-from tollwatch.streaming.detection import (
-    late_groups,
-    start_alert_job,
-    start_rules,
-    start_window_alert_job,
-)
+from tollwatch.streaming.detection import start_alert_job, start_rules, start_window_alert_job
 from tollwatch.streaming.early_alerts import EARLY_ALERT, start_early_alerts
 from tollwatch.streaming.runner import start
 from tollwatch.streaming.sessions import SESSION, start_session_alerts
@@ -87,7 +96,19 @@ def test_a_window_stays_open_across_restarts_and_closes_for_good(feed, restarted
     assert run(call(110, called="1"), tick(124.999)).count() == 0
     assert values(run(call(30, called="2"), tick(125)), "val_euro") == [2.0]
     assert values(run(*burst(60, range(5))), "val_euro") == [2.0]
-    assert late_groups(run.query) == 5
+    assert run.query.late_groups() == 5
+
+
+def test_late_calls_are_counted_over_all_batches_and_runs(spark, feed, restarted, configure):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "2")
+    one_by_one = stream_parquet(spark, str(feed.folder), LANDED_CALL, max_files=1)
+    run = restarted(partial(start_rules, one_by_one, [presets.top_callers()]), ALERT)
+    run(tick(9999))
+    for number in range(3):
+        feed.add([call(0, called=str(number))])
+    run()
+    run(call(0))
+    assert run.query.late_groups() == 4
 
 
 def test_a_crash_after_the_write_repeats_no_alert_and_loses_no_state(feed, restarted):
@@ -130,8 +151,27 @@ def test_an_early_alert_comes_with_its_trigger_and_only_once(spark, feed, restar
     assert values(run(), "msg_offset") == [trigger["msg_offset"]]
     run(*burst(200, range(5, 9)), call(605, "other"))
     assert run(*burst(0, range(3), "too late")).count() == 1
-    remembered = max((tmp_path / "checkpoint" / "open_windows").glob("version-*"))
-    assert values(spark.read.parquet(str(remembered)), CALLER) == ["other"]
+    still_open = max((tmp_path / "checkpoint" / "open_windows").glob("slot=*"))
+    assert values(spark.read.parquet(str(still_open)), CALLER) == ["other"]
+
+
+def test_early_alerts_write_a_number_once_and_forget_closed_windows(spark, feed, tmp_path):
+    alerts, log = AppendTable(f"{tmp_path}/alerts", EARLY_ALERT), f"{tmp_path}/work/open_windows"
+    query = start_early_alerts(feed.stream, alerts.append, f"{tmp_path}/work", every=SECOND / 10)
+
+    def logged_after(*calls: dict) -> list:
+        feed.add(calls)
+        query.processAllAvailable()
+        return values(spark.read.parquet(log), CALLER, CALLED, "batch_no")
+
+    try:
+        logged_after(call(0, "a", "1"), call(0, "b", "1"))
+        logged = logged_after(call(1, "a", "1"), call(2, "a", "2"))
+        assert logged == [("a", "1", 0), ("a", "2", 1), ("b", "1", 0)]
+        logged_after(call(700, "c", "1"))
+        assert logged_after(call(701, "c", "1")) == [("c", "1", 2)]
+    finally:
+        query.stop()
 
 
 def test_a_session_lasts_until_a_pause_longer_than_the_gap(feed, restarted):
@@ -143,6 +183,73 @@ def test_a_session_lasts_until_a_pause_longer_than_the_gap(feed, restarted):
     assert run(tick(9999)).count() == 1
 
 
+def test_late_calls_count_in_all_figures_of_an_open_session(feed, restarted):
+    run = restarted(partial(start_session_alerts, feed.stream), SESSION)
+    run(*(call(100 * n) for n in range(11)))
+    with pytest.raises(Exception, match="lost before the commit"):
+        run(*burst(1, range(20)), tick(9999), crash=True)
+    assert values(run(), "call_count", "distinct_called_count", "val_euro") == [(31, 21, 31.0)]
+
+
+@pytest.mark.parametrize("pattern", ["rule", "sql", "sessions", "callbacks"])
+def test_calls_from_a_reset_clock_are_not_late(feed, restarted, pattern):
+    pairs = one_ring_callbacks(feed.stream)
+    job, schema = {
+        "rule": (partial(start_rules, feed.stream, [presets.high_frequency_caller()]), ALERT),
+        "sql": (partial(start_rules, feed.stream, presets.sql_burst_rules()[:1]), ALERT),
+        "sessions": (partial(start_session_alerts, feed.stream), SESSION),
+        "callbacks": (partial(start, pairs), pairs.schema),
+    }[pattern]
+    midnight_in_rome = (EPOCH - at(0)).total_seconds() - 3600
+    calls = [*burst(midnight_in_rome, range(12), duration=1), call(midnight_in_rome + 30, "3", "100")]
+    assert restarted(job, schema)(*calls, tick(midnight_in_rome + 700)).count() == 1
+
+
+def test_plain_sql_with_a_distinct_count_equals_the_built_in_rule(spark, feed, restarted):
+    run = restarted(partial(start_rules, feed.stream, presets.sql_burst_rules()[:1]), ALERT)
+    early = [*burst(0, range(6)), *burst(0, range(11), None), *burst(0, [1] * 12, "same")]
+    later = [*burst(100, range(5, 11)), *early[:2], *early[:2], call(None)]
+    assert run(*early).count() == 0
+    with pytest.raises(Exception, match="lost before the commit"):
+        run(*later, tick(605), crash=True)
+    streamed = run(*burst(0, range(11), "too late")).toArrow()
+    assert_same_rows(streamed, presets.high_frequency_caller().alerts(frame(spark, early + later)).toArrow())
+    assert streamed.num_rows == 2
+
+
+def test_a_faulty_window_rule_is_refused_before_the_job_starts(spark, feed, tmp_path):
+    rule = SqlRule("faulty", "SELECT max(xdrid) AS xdrid FROM calls", window=MINUTE)
+    with pytest.raises(ValueError, match="tenant is missing"):
+        start_rules(feed.stream, [rule], print, str(tmp_path))
+    assert not spark.streams.active
+
+
+def test_durations_beyond_64_bits_do_not_stop_the_job(spark, tmp_path):
+    topic, store = FolderTopic(f"{tmp_path}/topic"), WindowAlertStore(f"{tmp_path}/store")
+    calls = [
+        *burst(0, [1, 1], "unflagged", duration=2**63 - 1),
+        *burst(0, [1, 1, 2, 3, 4], "overflows", duration=2**63 - 1),
+        *burst(0, [1, 1], "cancels", duration=2**63 - 1),
+        *burst(0, [2, 3, 4], "cancels", duration=-(2**62)),
+    ]
+    topic.publish(frame(spark, map(call_message, [*calls, tick(125)]), MESSAGE), Batch.single())
+    job = partial(start_window_alert_job, spark, presets.top_callers(), topic, store)
+    job(f"{tmp_path}/checkpoint", start_at="earliest", every=None).awaitTermination()
+    found = values(store.read(spark), "caller", "duration")
+    assert found == [("cancels", 2**62 - 2), ("overflows", None)]
+
+
+def test_the_calls_of_one_busy_pair_of_numbers_are_spread_over_tasks(spark, feed, restarted, tmp_path):
+    pairs = one_ring_callbacks(feed.stream)
+    calls = [call(0, "suspect", "victim", duration=1), *burst(1, ["suspect"] * 200, "victim")]
+    assert restarted(partial(start, pairs), pairs.schema)(*calls).count() == 200
+    operators = spark.read.format("state-metadata").load(f"{tmp_path}/checkpoint")
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    reader = spark.read.format("statestore").options(operatorId=join, joinSide="right")
+    tasks = Counter(values(reader.load(f"{tmp_path}/checkpoint"), "partition_id"))
+    assert len(tasks) >= 4 and max(tasks.values()) < 100
+
+
 def test_rings_and_callbacks_pair_up_in_either_order_and_are_then_forgotten(feed, restarted):
     pairs = one_ring_callbacks(feed.stream)
     run = restarted(partial(start, pairs), pairs.schema)
@@ -167,7 +274,7 @@ def test_the_watchlist_attaches_the_latest_earlier_alert(spark, feed, restarted)
         for xdrid, time in [("1", at(0)), ("2", at(60)), ("3", at(60)), ("4", None)]
     ]
     alerts = frame(spark, rows, STORED_ALERT)
-    run = restarted(partial(start_watchlist, feed.stream, alerts), WATCHED_CALL)
+    run = restarted(partial(start_watchlist, feed.stream, lambda _: alerts), WATCHED_CALL)
     run(call(86460), call(86460.001), call(70, "unwatched"))
     late = call(60)
     assert values(run(call(0), late, late, call(None)), "event_timestamp", "alert_xdrid") == [
@@ -177,6 +284,50 @@ def test_the_watchlist_attaches_the_latest_earlier_alert(spark, feed, restarted)
     ]
 
 
+def test_a_new_alert_reaches_a_running_watchlist(spark, feed, tmp_path):
+    table, watched = AlertTable(f"{tmp_path}/table"), AppendTable(f"{tmp_path}/out", WATCHED_CALL)
+    query = start_watchlist(
+        feed.stream, table.read, watched.append, f"{tmp_path}/checkpoint", every=SECOND / 10
+    )
+    try:
+        for caller in ("first", "second"):
+            table.seed(frame(spark, [{"xdrid": caller, CALLER: caller, "event_time": at(0)}], STORED_ALERT))
+            feed.add([call(60, "first"), call(60, "second")])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(watched.read(spark), CALLER) == ["first", "first", "second"]
+
+
+def test_scheduled_versions_judge_overlapping_windows_across_a_crash(spark, feed, restarted, tmp_path):
+    first = saved_rule("rule", slide_seconds=20)
+    second = saved_rule("rule", rule_version=2, metric="calls", slide_seconds=20)
+    invalid = [saved_rule(str(n), metric=None) for n in range(150)]
+    turns = [(first, at(-20)), (second, at(1)), (first, None), *((rule, at(0)) for rule in invalid)]
+    schedule = [
+        {"deployment_id": number, "rule_id": rule["rule_id"], "deployed_at": time}
+        for number, (rule, time) in enumerate(turns)
+    ]
+
+    def job(sink, checkpoint, every):
+        catalog = frame(spark, [first, second, *invalid], SAVED_RULE)
+        running = CatalogJob(feed.stream, sink, checkpoint, every)
+        return running.follow(catalog, frame(spark, schedule, RULE_DEPLOYMENT))
+
+    run = restarted(job, CATALOG_ALERT)
+    with pytest.raises(Exception, match="lost before the commit"):
+        run(*burst(30, [1, 2, 2]), tick(45), crash=True)
+    # The last call is too late for the first window, and in time for the others.
+    alerts = run(call(35, called="3"), tick(999))
+    assert values(alerts, "window_start", "rule_version", "metric_value") == [
+        (at(-20), 1, 2),
+        (at(0), 1, 3),
+        (at(20), 2, 4),
+    ]
+    report = SnapshotTable(f"{tmp_path}/checkpoint/invalid_rules", INVALID_RULE)
+    assert values(report.read(spark), "reason") == ["unknown_metric"] * 150
+
+
 def test_redeploying_leaves_the_other_rules_undisturbed(spark, feed, tmp_path):
     steady, retired, changed = saved_rule("steady"), saved_rule("retired"), saved_rule("changed")
     later = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollwatch.functions.times import HOUR, shift
 from tollwatch.operators.chains import follow_chains
 from tollwatch.operators.filters import having_values
-from tollwatch.operators.joins import prefilter
+from tollwatch.operators.joins import semi_join
 from tollwatch.operators.latest import latest_calls
 from tollwatch.operators.ordered import running
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER
@@ -37,7 +37,7 @@ def reconcile(alerts: DataFrame, calls: DataFrame) -> DataFrame:
     """Per rule, how many alerts match the latest version of their call, differ, or have none."""
     compared = [CALLER, CALLED, "duration"]
     call = F.struct(*compared, F.col(CALL_TIME).alias("event_time")).alias("call")
-    latest = latest_calls(prefilter(calls, alerts.select("xdrid"))).select("xdrid", call)
+    latest = latest_calls(semi_join(calls, alerts.select("xdrid"))).select("xdrid", call)
     matches = F.col("call") == F.struct(*compared, "event_time")
     return (
         alerts.join(latest, "xdrid", "left")

@@ -1,16 +1,20 @@
 """Link analysis on the graph of who calls whom."""
 
+from collections import deque
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tollwatch.operators.joins import join_groups
-from tollwatch.schemas import CALLED, CALLER
-from tollwatch.scratch import ScratchTable, materialize
+from tollwatch.schemas import CALLED, CALLER, INT, record
+from tollwatch.scratch import ScratchTable, materialize, new_folder
 
 NUMBER = "phone_number"
 NEIGHBOURS_PER_SHARD = 1000
+EDGES_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -18,7 +22,8 @@ class CallGraph:
     """Numbers linked by a call in either direction. Its sources are the callers with an alert.
 
     The neighbours of a number are stored in shards of bounded size, so the work for a hub, such
-    as a robot caller or a service number, is spread over many tasks.
+    as a robot caller or a service number, is spread over many tasks. The shards are stored in
+    buckets by number, so a step that concerns few numbers reads few files.
     """
 
     def __init__(self, calls: DataFrame, alerts: DataFrame):
@@ -41,35 +46,52 @@ class CallGraph:
 
         hubs = self.numbers.where(F.col("neighbour_count") > NEIGHBOURS_PER_SHARD)
         shard = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), _shard_count()))
-        self._shards = materialize(
+        shards = (
             join_groups(edges.rows, hubs, [NUMBER], "left")
             .groupBy(NUMBER, shard.alias("shard"))
             .agg(F.collect_list("neighbour").alias("neighbours"))
         )
+        buckets = min(edges.count // EDGES_PER_BUCKET + 1, MAX_BUCKETS)
+        self._bucket = F.pmod(F.hash(NUMBER), F.lit(buckets))
+        shards = shards.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        folder = new_folder(calls.sparkSession, "graph")
+        shards.write.mode("append").partitionBy("bucket").parquet(folder)
+        self._shards = calls.sparkSession.read.schema(shards.schema).parquet(folder)
         edges.drop()
 
     def hops(self) -> DataFrame:
         """Each number connected to a source, with its distance and the lowest nearest source.
 
-        A breadth-first search from all sources at once, which takes one step per hop.
+        A breadth-first search from all sources at once. A step reads the buckets of its frontier
+        and writes the next one. Links run both ways, so a neighbour that was reached before lies
+        in one of the last two frontiers, and no list of all numbers is needed.
         """
-        reached = F.isnotnull("nearest_source")
-        sources = F.when(F.col("is_source"), F.col(NUMBER)).alias("nearest_source")
-        level = ScratchTable(self.numbers.select(NUMBER, "neighbour_count", sources), reached)
-        frontiers = [level.rows.where(reached)]
-        while level.count:
-            offers = self._send(frontiers[-1], F.col("nearest_source"))
-            nearest = offers.groupBy(NUMBER).agg(F.min("message").alias("nearest_source"))
-            unreached = level.rows.where(~reached).drop("nearest_source")
-            level = ScratchTable(unreached.join(nearest, NUMBER, "left"), reached)
-            frontiers.append(level.rows.where(reached))
-        return reduce(
-            DataFrame.union,
-            (
-                frontier.select(NUMBER, F.lit(hops).alias("hops"), "nearest_source")
-                for hops, frontier in enumerate(frontiers)
-            ),
-        )
+        spark = self.numbers.sparkSession
+        folder = new_folder(spark, "hops")
+        found = self.numbers.where("is_source").select(NUMBER, F.col(NUMBER).alias("nearest_source"))
+        schema, recent = found.schema, deque(maxlen=2)
+        for hops in count():
+            written = Observation()
+            noted = found.observe(written, F.collect_set(self._bucket).alias("buckets"))
+            noted.write.parquet(f"{folder}/hops={hops}")
+            if not (buckets := written.get["buckets"]):
+                break
+            recent.append(spark.read.schema(schema).parquet(f"{folder}/hops={hops}"))
+            offers = (
+                self._shards.where(F.col("bucket").isin(buckets))
+                .join(recent[-1], NUMBER)
+                .select(F.explode("neighbours").alias(NUMBER), "nearest_source")
+            )
+            # A number that was reached before is marked by an offer of null.
+            marks = (frontier.select(NUMBER, F.lit(None)) for frontier in recent)
+            found = (
+                reduce(DataFrame.union, marks, offers)
+                .groupBy(NUMBER)
+                .agg(F.min(F.struct("nearest_source"))["nearest_source"].alias("nearest_source"))
+                .where("nearest_source IS NOT NULL")
+            )
+        levels = spark.read.schema(record(schema, hops=INT)).parquet(folder)
+        return levels.select(NUMBER, "hops", "nearest_source")
 
     def risk(self, steps: int = 10, restart: float = 0.15) -> DataFrame:
         """Each number's ``risk_score``: its PageRank when the walk restarts at the sources."""

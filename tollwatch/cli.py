@@ -10,7 +10,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tollwatch import plans
 from tollwatch.formats.call_messages import decode_calls, inspect_calls
 from tollwatch.formats.payloads import ISO_TIMES, SQL_TIMES
-from tollwatch.functions.times import SECOND
+from tollwatch.functions.times import DAY, MINUTE, SECOND, as_utc
 from tollwatch.models.classifier import train_and_score
-from tollwatch.reports.alerts import PANELS
-from tollwatch.reports.calls import SUMMARY
+from tollwatch.reports import dashboards
+from tollwatch.reports.alerts import PANEL_COLUMNS
+from tollwatch.reports.calls import SUMMARY, TimeAxis
 from tollwatch.rules import presets
 from tollwatch.rules.catalog import CATALOG_ALERT
 from tollwatch.rules.rule_set import Rule
@@ -30,13 +31,14 @@ from tollwatch.schemas import BROKER_TIME, CALL_TIME, INGEST_TIME, SAVED_RULE
 from tollwatch.session import build_session
 from tollwatch.sources.call_files import CsvFolder, read_switch_records
 from tollwatch.sources.tables import read_table
-from tollwatch.sources.topics import open_topic
+from tollwatch.sources.topics import Topic, open_topic
 from tollwatch.stores.addresses import open_alert_table, open_call_store, open_window_alert_store
 from tollwatch.stores.alerts import BY_RECORD, BY_RULE_AND_RECORD
 from tollwatch.stores.appended import AppendTable
 from tollwatch.stores.calls import CallStore, legacy_store
+from tollwatch.stores.retention import expire_calls
 from tollwatch.stores.snapshots import SnapshotTable
-from tollwatch.streaming import detection, ingest, loaders, paths, runner
+from tollwatch.streaming import detection, ingest, live_reports, loaders, paths, runner
 from tollwatch.streaming.callbacks import one_ring_callbacks
 from tollwatch.streaming.catalog_job import CatalogJob
 from tollwatch.streaming.early_alerts import EARLY_ALERT, start_early_alerts
@@ -66,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def ingest_calls(spark: SparkSession, options: Namespace) -> None:
     """Publish the calls of arriving CSV files to the call topic."""
-    source, topic = CsvFolder(options.input), open_topic(options.call_topic)
+    source, topic = _files(options), _target(options.call_topic, options)
     ledger = f"{options.work}/ledger"
     ingest.start_ingest(spark, source, topic, ledger=ledger, **_loader(options)).awaitTermination()
 
@@ -75,8 +77,8 @@ def ingest_legacy(spark: SparkSession, options: Namespace) -> None:
     """Deliver the calls of three-column files to the call topic and a daily store."""
     ingest.start_legacy_ingest(
         spark,
-        CsvFolder(options.input),
-        open_topic(options.call_topic),
+        _files(options),
+        _target(options.call_topic, options),
         legacy_store(options.store),
         ledger=f"{options.work}/ledger",
         **_loader(options),
@@ -101,8 +103,9 @@ def detect(spark: SparkSession, options: Namespace) -> None:
     detection.start_alert_job(
         spark,
         _rules(options),
-        open_topic(options.call_topic),
-        open_topic(options.alert_topic),
+        _source(options.call_topic, options),
+        _target(options.alert_topic, options),
+        start_at=options.start,
         time_format=SQL_TIMES if options.sql_times else ISO_TIMES,
         keyed=True,
         **_job(options),
@@ -111,7 +114,7 @@ def detect(spark: SparkSession, options: Namespace) -> None:
 
 def detect_bursts(spark: SparkSession, options: Namespace) -> None:
     """Run the short-burst rule over the call topic into the window alert store."""
-    topic, store = open_topic(options.call_topic), open_window_alert_store(options.store)
+    topic, store = _source(options.call_topic, options), open_window_alert_store(options.store)
     detection.start_window_alert_job(
         spark, presets.top_callers(), topic, store, start_at=options.start, **_job(options)
     ).awaitTermination()
@@ -132,7 +135,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
 
 def watch_alerted(spark: SparkSession, options: Namespace) -> None:
     """Append the calls of callers with a recent alert to a table."""
-    alerts = open_alert_table(options.table).read(spark)
+    alerts = open_alert_table(options.table).read
     sink = AppendTable(options.output, WATCHED_CALL).append
     start_watchlist(_calls(spark, options), alerts, sink, **_job(options)).awaitTermination()
 
@@ -154,31 +157,63 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def score(spark: SparkSession, options: Namespace) -> None:
     """Score the callers on the call topic with the saved model, and publish high scores."""
-    sink = detection.publish_alerts(open_topic(options.alert_topic), keyed=True)
+    sink = detection.publish_alerts(_target(options.alert_topic, options), keyed=True)
     start_scoring(_calls(spark, options), options.models, sink, **_job(options)).awaitTermination()
 
 
 def load_calls(spark: SparkSession, options: Namespace) -> None:
-    """Upsert the call topic into the daily call store."""
-    topic = open_topic(options.call_topic)
-    store = open_call_store(options.store, CALL_TIME if options.by_call_day else INGEST_TIME)
-    loaders.start_call_loader(spark, topic, store, **_loader(options)).awaitTermination()
+    """Upsert the call topic, and any legacy files, into the daily call store."""
+    topic = _source(options.call_topic, options)
+    store, also = open_call_store(options.store, _store_time(options)), []
+    if options.panels:
+        if not (isinstance(store, CallStore) and options.since and options.until):
+            raise SystemExit("--panels needs --since, --until and a store in a folder")
+        panels = SnapshotTable(options.panels, dashboards.CALLS_DASHBOARD)
+        also.append(live_reports.refresh_calls_dashboard(store, panels, _axis(options)))
+    legacy = options.legacy_input and CsvFolder(options.legacy_input, options.per_batch)
+    query = loaders.start_call_loader(
+        spark, topic, store, legacy=legacy, also=also, **_loader(options)
+    )
+    query.awaitTermination()
 
 
 def load_alerts(spark: SparkSession, options: Namespace) -> None:
     """Upsert the alert topic into the alert table."""
-    topic = open_topic(options.alert_topic)
-    table = open_alert_table(options.table, BY_RULE_AND_RECORD if options.per_rule else BY_RECORD)
+    topic = _source(options.alert_topic, options)
+    table = open_alert_table(options.table, _alert_key(options))
     also = [runner.print_rows] if options.debug else []
     if options.panels:
-        also.append(loaders.refresh_alert_panels(table, SnapshotTable(options.panels, PANELS)))
+        panels = SnapshotTable(options.panels, dashboards.ALERTS_DASHBOARD)
+        start, end = _range(options)
+        view = {"span": end - start, "until": options.until, **_alert_filters(options)}
+        also.append(live_reports.refresh_alerts_dashboard(table, panels, **view))
     query = loaders.start_alert_loader(spark, topic, table, also=also, **_loader(options))
     query.awaitTermination()
 
 
+def serve_dashboards(spark: SparkSession, options: Namespace) -> None:
+    """Write the panels of the alert table, the call store or both, for a range and filters."""
+    if not options.table and not options.store:
+        raise SystemExit("give --table, --store or both")
+    if options.table:
+        alerts = open_alert_table(options.table, _alert_key(options)).read(spark)
+        panels = dashboards.serve_alerts(alerts, *_range(options), **_alert_filters(options))
+        SnapshotTable(f"{options.output}/alerts", dashboards.ALERTS_DASHBOARD).write(panels)
+    if options.store:
+        store = open_call_store(options.store, _store_time(options))
+        panels = dashboards.serve_calls(spark, store, _axis(options))
+        SnapshotTable(f"{options.output}/calls", dashboards.CALLS_DASHBOARD).write(panels)
+
+
+def expire(spark: SparkSession, options: Namespace) -> None:
+    """Replace the call store's old days by daily totals."""
+    today = options.today or datetime.now(UTC).date()
+    expire_calls(spark, CallStore(options.store), options.summary, today, options.keep_days)
+
+
 def detection_path(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, rules and the alert loader together."""
-    source, table = CsvFolder(options.input), open_alert_table(options.table)
+    source, table = _files(options), open_alert_table(options.table)
     paths.start_detection_path(
         spark, source, table, options.work, rules=_rules(options), every=_every(options)
     ).wait()
@@ -186,7 +221,7 @@ def detection_path(spark: SparkSession, options: Namespace) -> None:
 
 def reporting_path(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, the call loader and the live summary together."""
-    source, store = CsvFolder(options.input), CallStore(options.store)
+    source, store = _files(options), CallStore(options.store)
     report = SnapshotTable(options.report, SUMMARY)
     paths.start_reporting_path(
         spark, source, store, report, options.work, every=_every(options)
@@ -235,11 +270,51 @@ def _loader(options: Namespace) -> dict:
 
 
 def _calls(spark: SparkSession, options: Namespace) -> DataFrame:
-    return decode_calls(open_topic(options.call_topic).stream(spark, _job(options)["checkpoint"]))
+    topic = _source(options.call_topic, options)
+    return decode_calls(topic.stream(spark, _job(options)["checkpoint"]))
+
+
+def _source(address: str, options: Namespace) -> Topic:
+    return open_topic(address, dict(options.broker_option), options.per_batch)
+
+
+def _target(address: str, options: Namespace) -> Topic:
+    return open_topic(address, dict(options.broker_option))
+
+
+def _files(options: Namespace) -> CsvFolder:
+    return CsvFolder(options.input, options.per_batch)
+
+
+def _range(options: Namespace) -> tuple[datetime, datetime]:
+    end = as_utc(options.until) if options.until else datetime.now(UTC)
+    return as_utc(options.since) if options.since else end - 365 * DAY, end
+
+
+def _axis(options: Namespace) -> TimeAxis:
+    if options.bucket_minutes:
+        return TimeAxis(*_range(options), options.bucket_minutes * MINUTE, _store_time(options))
+    return TimeAxis.fitting(*_range(options), time_col=_store_time(options))
+
+
+def _store_time(options: Namespace) -> str:
+    return CALL_TIME if options.by_call_day else INGEST_TIME
+
+
+def _alert_key(options: Namespace) -> tuple[str, ...]:
+    return BY_RULE_AND_RECORD if options.per_rule else BY_RECORD
+
+
+def _alert_filters(options: Namespace) -> dict[str, str]:
+    return {column: getattr(options, column) for column in PANEL_COLUMNS}
 
 
 def _rules(options: Namespace) -> list[Rule]:
     written = [SqlRule.from_file(name, path) for name, path in options.sql_rule]
+    written += [
+        SqlRule.from_file(name, path, float(seconds) * SECOND)
+        for name, path, seconds in options.window_rule
+    ]
     standard = options.rule or ([] if written else ["high-frequency"])
     return [RULES[name]() for name in standard] + written
 
@@ -265,6 +340,28 @@ def _parser() -> ArgumentParser:
         added.add_argument("--work", required=True, help="folder for checkpoint and quarantine")
         added.add_argument("--every", type=float, default=5, help="seconds between batches")
         added.add_argument("--once", action="store_true", help="catch up, then stop")
+        added.add_argument("--per-batch", type=int, help="most messages, or files, in one batch")
+        added.add_argument(
+            "--broker-option", action="append", nargs=2, metavar=("NAME", "VALUE"), default=[]
+        )
+        return added
+
+    def with_range(added: ArgumentParser) -> ArgumentParser:
+        added.add_argument("--since", type=datetime.fromisoformat, help="by default a year back")
+        added.add_argument("--until", type=datetime.fromisoformat, help="included; by default now")
+        return added
+
+    def on_calls(added: ArgumentParser) -> ArgumentParser:
+        added.add_argument("--bucket-minutes", type=float, help="by default fitted to the range")
+        added.add_argument(
+            "--by-call-day", action="store_true", help="file calls by their own day, not by ingest"
+        )
+        return added
+
+    def on_alerts(added: ArgumentParser) -> ArgumentParser:
+        added.add_argument("--per-rule", action="store_true", help="key by rule and record id")
+        for column in PANEL_COLUMNS:
+            added.add_argument(f"--{column.replace('_', '-')}", default="", help="filters details")
         return added
 
     def rule_job(function: Callable, *locations: str) -> ArgumentParser:
@@ -273,13 +370,23 @@ def _parser() -> ArgumentParser:
         added.add_argument(
             "--sql-rule", action="append", nargs=2, metavar=("NAME", "FILE"), default=[]
         )
+        added.add_argument(
+            "--window-rule",
+            action="append",
+            nargs=3,
+            metavar=("NAME", "FILE", "SECONDS"),
+            default=[],
+            help="a SQL rule that groups by a tumbling window of that length",
+        )
         return added
 
     job(ingest_calls, "input", "call-topic")
     job(ingest_legacy, "input", "call-topic", "store")
     job(ingest_switch, "input", "store")
     job(inspect_topic, "call-topic")
-    rule_job(detect, "call-topic", "alert-topic").add_argument(
+    detector = rule_job(detect, "call-topic", "alert-topic")
+    detector.add_argument("--start", choices=("earliest", "latest"), default="earliest")
+    detector.add_argument(
         "--sql-times", action="store_true", help="publish times with a space and no offset"
     )
     job(detect_bursts, "call-topic", "store").add_argument(
@@ -296,12 +403,17 @@ def _parser() -> ArgumentParser:
         "--held-out-from", type=datetime.fromisoformat, required=True, help="test on later verdicts"
     )
     job(score, "call-topic", "models", "alert-topic")
-    job(load_calls, "call-topic", "store").add_argument(
-        "--by-call-day", action="store_true", help="file calls by their own day, not by ingest"
-    )
-    alerts = job(load_alerts, "alert-topic", "table")
-    alerts.add_argument("--per-rule", action="store_true", help="key by rule and record id")
-    alerts.add_argument("--panels", help="folder in which to keep the top-five panels current")
+    calls = on_calls(with_range(job(load_calls, "call-topic", "store")))
+    calls.add_argument("--legacy-input", help="folder of three-column files to store as well")
+    calls.add_argument("--panels", help="folder in which to keep the calls dashboard current")
+    served = on_alerts(on_calls(with_range(command(serve_dashboards, "output"))))
+    served.add_argument("--table", help="the alert table")
+    served.add_argument("--store", help="the call store")
+    retention = command(expire, "store", "summary")
+    retention.add_argument("--keep-days", type=int, default=30)
+    retention.add_argument("--today", type=date.fromisoformat, help="by default the date in UTC")
+    alerts = on_alerts(with_range(job(load_alerts, "alert-topic", "table")))
+    alerts.add_argument("--panels", help="folder in which to keep the alerts dashboard current")
     alerts.add_argument("--debug", action="store_true", help="also print the alerts")
     rule_job(detection_path, "input", "table")
     job(reporting_path, "input", "store", "report")

@@ -9,20 +9,26 @@ from pyspark.sql.types import ArrayType
 
 from tollwatch.formats.payloads import ISO_TIMES, Payload
 from tollwatch.functions.numbers import parse_decimal
+from tollwatch.operators.latest import position_columns
 from tollwatch.schemas import (
     ALERT,
     ALERT_REQUIRED,
     ALERT_TEXT_LIMITS,
     CENTS,
+    INT,
     MESSAGE,
     STORED_ALERT,
     TEXT,
+    conform,
     record,
 )
 
 ALERT_PAYLOAD = Payload(ALERT, {"alert_timestamp": "timestamp"}, zone="UTC")
 REJECTED_ALERT = record(
-    MESSAGE, xdrid=TEXT, violations=ArrayType(record(field_name=TEXT, reason=TEXT))
+    MESSAGE,
+    msg_partition=INT,
+    xdrid=TEXT,
+    violations=ArrayType(record(field_name=TEXT, reason=TEXT)),
 )
 
 
@@ -70,13 +76,14 @@ def check_alerts(messages: DataFrame) -> DataFrame:
 
 
 def valid_alerts(checked: DataFrame) -> DataFrame:
-    """The alerts that the table accepts, each with the offset of its message."""
-    return checked.where(F.isnull("violations")).select("msg_offset", *STORED_ALERT.names)
+    """The alerts that the table accepts, each with the position of its message."""
+    columns = [*position_columns(checked), *STORED_ALERT.names]
+    return checked.where(F.isnull("violations")).select(*columns)
 
 
 def rejected_alerts(checked: DataFrame) -> DataFrame:
     """The other messages, unchanged, each with all its violations."""
-    return checked.where(F.isnotnull("violations")).select(*REJECTED_ALERT.names)
+    return conform(checked.where(F.isnotnull("violations")), REJECTED_ALERT)
 
 
 def list_violations(rejected: DataFrame) -> DataFrame:

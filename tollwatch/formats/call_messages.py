@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.formats.payloads import Payload
+from tollwatch.operators.latest import position_columns
 from tollwatch.schemas import (
     BROKER_TIME,
     CALL_TIME,
@@ -14,7 +15,7 @@ from tollwatch.schemas import (
     CALLER,
     INGEST_TIME,
     INGESTED_CALL,
-    LANDED_CALL,
+    INT,
     LEGACY_CALL,
     LONG,
     MESSAGE,
@@ -31,7 +32,7 @@ LEGACY_PAYLOAD = Payload(
     {CALLER: "caller", CALLED: "called", CALL_TIME: "timestamp", "store_time": "@timestamp"},
     zone="UTC",
 )
-REJECTED_MESSAGE = record(MESSAGE, reason=TEXT)
+REJECTED_MESSAGE = record(MESSAGE, msg_partition=INT, reason=TEXT)
 
 # The columns shown by a source check, in the order in which rule authors know them.
 INSPECTED_COLUMNS = (
@@ -82,7 +83,8 @@ def decode_call_messages(messages: DataFrame, long_durations: bool = False) -> D
 def decode_calls(messages: DataFrame, long_durations: bool = False) -> DataFrame:
     """The calls of the well-formed messages, as rules see them."""
     decoded = decode_call_messages(messages, long_durations)
-    return decoded.where(F.isnotnull("payload")).select(*LANDED_CALL.names)
+    columns = [*position_columns(messages), *INGESTED_CALL.names]
+    return decoded.where(F.isnotnull("payload")).select(*columns)
 
 
 def decode_legacy_calls(messages: DataFrame) -> DataFrame:

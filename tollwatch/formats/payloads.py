@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from tollwatch.functions.json_text import fields_as_written, text_fields
 from tollwatch.functions.times import HOME_ZONE
 from tollwatch.functions.typed import parse_as
 from tollwatch.operators.columns import with_column_once
-from tollwatch.schemas import TEXT
+from tollwatch.schemas import TEXT, TIME
 
 ISO_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 SQL_TIMES = "yyyy-MM-dd HH:mm:ss.SSS"
+# The epoch seconds at which these years begin in UTC.
+_YEAR_1 = -62_135_596_800
+_YEAR_10000 = 253_402_300_800
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,30 @@ class Payload:
         )
 
     def encode(self, time_format: str = ISO_TIMES) -> Column:
-        """The JSON text of a row, with nulls written out and times in UTC."""
-        fields = (F.col(name).alias(self.spelling.get(name, name)) for name in self.schema.names)
+        """The JSON text of a row, with nulls written out and times in UTC.
+
+        A default date such as the first of January of year 1 can fall outside the four-digit years
+        in UTC. Such a time is written with an offset that keeps it readable.
+        """
         options = {"timestampFormat": time_format, "timeZone": "UTC", "ignoreNullFields": "false"}
-        return F.to_json(F.struct(*fields), options)
+
+        def as_json(texts: Mapping[str, Column]) -> Column:
+            names = {name: self.spelling.get(name, name) for name in self.schema.names}
+            fields = (texts.get(name, F.col(name)).alias(key) for name, key in names.items())
+            return F.to_json(F.struct(*fields), options)
+
+        def readable(name: str) -> Column:
+            def written(**changes: str) -> Column:
+                return F.to_csv(F.struct(name), {**options, **changes})
+
+            second = F.unix_seconds(name)
+            return (
+                F.when(second < _YEAR_1, written(timestampFormat=ISO_TIMES, timeZone="+18:00"))
+                .when(second < _YEAR_10000, written())
+                .when(second.isNotNull(), written(timestampFormat=ISO_TIMES, timeZone="-18:00"))
+            )
+
+        times = [column.name for column in self.schema if column.dataType == TIME]
+        extreme = (~F.unix_seconds(name).between(_YEAR_1, _YEAR_10000 - 1) for name in times)
+        careful = as_json({name: readable(name) for name in times})
+        return F.when(reduce(or_, extreme, F.lit(False)), careful).otherwise(as_json({}))

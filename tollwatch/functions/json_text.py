@@ -1,13 +1,15 @@
 """Strict reading of JSON objects on top of ``from_json``."""
 
+import secrets
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tollwatch.schemas import BOOLEAN, TEXT, record
+from tollwatch.schemas import TEXT, record
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,19 +24,22 @@ _INEXACT_NUMBER = (
 )
 
 
-def parse_object(text: Column, shape: DataType) -> Column:
-    """``text`` as a struct or map; null unless it is exactly one standard JSON object.
+def parse_object(text: Column, shape: StructType | MapType) -> Column:
+    """``text`` as a struct of strings or a map; null unless it is exactly one standard JSON object.
 
     ``from_json`` stops reading after the first value and ignores what follows. The text is
-    therefore put in an envelope whose last field is reached only if nothing follows.
+    therefore put in an array before a closing object, which is reached only if nothing follows.
+    The array's name and the closing value are drawn at random, so no text can supply its own.
     """
+    field = shape.names[0] if isinstance(shape, StructType) else "end"
 
     def sole_object(read: Column) -> Column:
-        intact = read["corrupt"].isNull() & read["envelope_end"] & (F.size(read["body"]) == 1)
-        return F.when(intact, F.get(read["body"], 0))
+        body = read[_SEAL]
+        sealed = (F.size(body) == 2) & (F.get(body, 1)[field].cast(TEXT) == _SEAL)
+        return F.when(read["corrupt"].isNull() & sealed, F.get(body, 0))
 
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"envelope_end":true}'))
-    layout = record(body=ArrayType(shape), envelope_end=BOOLEAN, corrupt=TEXT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{field}":"{_SEAL}"}}]}}'))
+    layout = record(**{_SEAL: ArrayType(shape)}, corrupt=TEXT)
     return _using(F.from_json(envelope, layout, _STANDARD_JSON), sole_object)
 
 

@@ -119,9 +119,9 @@ class FraudModel:
         return cls(round(fitted.intercept, 6), dict(zip(SIGNALS, weights)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FraudModel":
-        """The model saved last under ``path``."""
-        saved = SnapshotTable(path, MODEL).read(spark).first()
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "FraudModel":
+        """The model saved last under ``path``, or the given version."""
+        saved = SnapshotTable(path, MODEL).read(spark, as_of=version).first()
         if saved is None:
             raise FileNotFoundError(f"no fraud model has been saved under {path}")
         return cls(saved.intercept, saved.weights)
@@ -138,6 +138,11 @@ class FraudModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
+def latest_model_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the model saved last under ``path``, if there is one."""
+    return max(SnapshotTable(path, MODEL).versions(spark), default=None)
+
+
 def labelled_profiles(calls: DataFrame, reviews: DataFrame, held_out_from: datetime) -> DataFrame:
     """Every caller with its profile, its verdict and its ``split_name``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.analysis.backtests import caller_windows, each_of
 from tollwatch.operators.filters import having_values
-from tollwatch.operators.joins import prefilter
+from tollwatch.operators.joins import semi_join
 from tollwatch.operators.latest import latest_per_key
 from tollwatch.schemas import CALLER, single_row
 
@@ -50,7 +50,7 @@ def best_thresholds(
     """
     verdicts = latest_verdicts(reviews)
     peaks = (
-        caller_windows(prefilter(calls, verdicts.select(CALLER)), sizes)
+        caller_windows(semi_join(calls, verdicts.select(CALLER)), sizes)
         .groupBy(CALLER, "window_minutes")
         .agg(F.max("numbers").alias("peak"))
     )

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.functions.times import SECOND, duration_text
+from tollwatch.functions.times import DAY, SECOND, duration_text, shift
 from tollwatch.schemas import CALL_TIME
 
 WATERMARK_DELAY = 5 * SECOND
+CLOCK = "clock"
 
 
 def with_event_time(
@@ -18,12 +19,31 @@ def with_event_time(
     return calls.withWatermark(time_col, duration_text(delay)) if calls.isStreaming else calls
 
 
+def clock_lead(step: timedelta = DAY) -> timedelta:
+    """How far ``CLOCK`` runs ahead: about 2,000 years, in whole steps so that windows stay put."""
+    return (2000 * 365 * DAY // step + 1) * step
+
+
+def with_clock(
+    calls: DataFrame,
+    time_col: str = CALL_TIME,
+    delay: timedelta = WATERMARK_DELAY,
+    step: timedelta = DAY,
+) -> DataFrame:
+    """Add ``CLOCK``, which is ``time_col`` plus ``clock_lead(step)`` and carries the watermark.
+
+    Spark's watermark starts in 1970, and would drop the calls of a switch with a reset clock.
+    """
+    return with_event_time(calls.withColumn(CLOCK, shift(time_col, clock_lead(step))), CLOCK, delay)
+
+
 def timed_rows_where(rows: DataFrame, condition: Column, time_col: str = CALL_TIME) -> DataFrame:
-    """The rows that have a time and satisfy ``condition``; the others still move the watermark.
+    """The rows of ``with_clock`` that have a time and satisfy ``condition``.
 
-    Spark pushes a filter below the watermark unless it mentions the event time. A rule for rare
-    calls would then keep its windows open until the next such call.
+    The others still move the watermark. Spark pushes a filter below the watermark unless it
+    mentions the event time, and a rule for rare calls would then keep its windows open until the
+    next such call.
     """
     if not rows.isStreaming:
         return rows.where(condition & F.col(time_col).isNotNull())
-    return rows.where(F.when(F.col(time_col).isNull(), False).otherwise(condition))
+    return rows.where(F.when(F.isnull(CLOCK), False).otherwise(condition))

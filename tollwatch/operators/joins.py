@@ -1,6 +1,7 @@
 """Joins that measure their small side, and split hot keys when it cannot be broadcast."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_PART = 500_000
 # A key outside the largest 10,000 holds less than a 10,000th of the rows and needs no split.
 SPLIT_KEYS = 10_000
+FILTER_WORDS = 2**21
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null matches null; the keys appear once."""
+    """An equi-join in which null matches null; the keys appear once."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -24,16 +26,39 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Write ``rows`` out, and mark them for broadcasting if they turn out to be small."""
     table = ScratchTable(rows)
-    return F.broadcast(table.rows) if _is_small(table) else table.rows
+    return F.broadcast(table.rows) if is_small(table) else table.rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later step the rows whose key is not in ``keys``, if that takes no shuffle.
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, however many those are. A null matches nothing."""
+    return join_groups(rows, keys.dropna().distinct(), keys.columns, "semi")
 
-    When the keys are too many to broadcast, all rows are returned.
+
+class KeyFilter:
+    """A Bloom filter of the rows of ``keys``, of which there are about ``expected``.
+
+    A key sets three bits of one 64-bit word. There are at most ``FILTER_WORDS`` words, so the
+    filter can always be broadcast and needs no shuffle; past 100 million keys it stops few rows.
+    The key columns must have the same names and types in the rows that are tested.
     """
-    table = ScratchTable(keys.distinct())
-    return rows.join(F.broadcast(table.rows), keys.columns, "semi") if _is_small(table) else rows
+
+    def __init__(self, keys: DataFrame, expected: int):
+        hashed = F.xxhash64(*keys.columns)
+        word = F.pmod(hashed, F.lit(min(expected // 4 + 1, FILTER_WORDS)))
+        places = (F.shiftrightunsigned(hashed, shift).cast("int") for shift in (40, 48, 56))
+        masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = reduce(lambda mask, other: mask.bitwiseOR(other), masks)
+        words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        self._words = F.broadcast(words)
+        self._match = [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits]
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and about 1% of the others."""
+        return rows.join(self._words, self._match, "semi")
+
+    def excluded(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``possible`` leaves out."""
+        return rows.join(self._words, self._match, "anti")
 
 
 def join_groups(
@@ -43,12 +68,16 @@ def join_groups(
 
     ``groups`` is written out and measured. If it is small it is broadcast. Otherwise both sides
     are shuffled, and each key with many rows, whether it has a group or not, is split into parts
-    in proportion to their number. Null matches null.
+    in proportion to their number. Unless the join keeps them, most rows without a group are
+    dropped before the shuffle. Null matches null.
     """
     table = groups if isinstance(groups, ScratchTable) else ScratchTable(groups)
-    if _is_small(table):
+    if is_small(table):
         return join_null_safe(rows, F.broadcast(table.rows), keys, how)
 
+    wanted = table.rows.select(*keys)
+    if how in ("inner", "semi") and rows.select(*keys).dtypes == wanted.dtypes:
+        rows = KeyFilter(wanted, table.count).possible(rows)
     hot_keys = materialize(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / ROWS_PER_PART).cast("int").alias("part_count"))
@@ -68,5 +97,6 @@ def join_groups(
     return join_null_safe(row_parts, group_parts, [*keys, "group_part"], how).drop("group_part")
 
 
-def _is_small(table: ScratchTable) -> bool:
+def is_small(table: ScratchTable) -> bool:
+    """Whether every executor can be given a copy."""
     return table.count <= BROADCAST_ROWS and table.size_in_bytes <= BROADCAST_BYTES

@@ -2,9 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollwatch.schemas import BROKER_TIME, INT, LONG, PARTITION, TIME, record
+
+ARRIVAL = record(broker_time=TIME, msg_partition=INT, msg_offset=LONG)
+
+
+def arrival(rows: DataFrame, broker_time: str = BROKER_TIME) -> Column:
+    """A struct that identifies each row's message and sorts in the order of arrival.
+
+    Offsets decide, unless the rows say which partition they come from. Offsets of different
+    partitions cannot be compared, so the broker's time then comes first.
+    """
+    partition = F.col(PARTITION) if PARTITION in rows.columns else F.lit(None)
+    time = F.when(partition.isNotNull(), F.col(broker_time))
+    return F.struct(time, partition, "msg_offset").cast(ARRIVAL)
+
+
+def position_columns(rows: DataFrame) -> list[str]:
+    """The columns that say where in its topic a row's message lies."""
+    return ["msg_offset", PARTITION] if PARTITION in rows.columns else ["msg_offset"]
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], version: Sequence[str], keep_least: Sequence[str] = ()

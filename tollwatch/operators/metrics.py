@@ -61,6 +61,20 @@ def total_or_zero(value: Column | str) -> Metric:
     return total(F.zeroifnull(as_column(value)))
 
 
+def whole_total(value: Column | str) -> Metric:
+    """The sum of 64-bit integers. One that does not fit is null, where ``total`` would fail."""
+    return Fold(
+        as_column(value),
+        lambda amount: F.sum(amount.cast("decimal(28,0)")),
+        lambda sums: F.sum(sums).try_cast("long"),
+    )
+
+
+def rounded(fold: Fold, decimals: int) -> Metric:
+    """The same aggregate with its final value rounded, halves away from zero."""
+    return Fold(fold.value, fold.partial, lambda parts: F.round(fold.merge(parts), decimals))
+
+
 def exact_total(value: Column | str) -> Metric:
     """The sum of doubles taken in decimal, so that a later rounding to cents cannot be tipped.
 

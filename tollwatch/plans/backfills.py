@@ -10,9 +10,10 @@ from tollwatch.functions.times import MINUTE
 from tollwatch.operators.metrics import count_where, greatest, total
 from tollwatch.reports.alerts import top_alerts
 from tollwatch.rules import presets
-from tollwatch.rules.catalog import log_invalid_rules, run_catalog
+from tollwatch.rules.catalog import invalid_rules, report_invalid_rules, run_catalog
 from tollwatch.rules.sliding import sliding_bursts
 from tollwatch.schemas import CALLER, WINDOW_ALERT
+from tollwatch.scratch import new_folder
 from tollwatch.sources.tables import read_table
 
 HOME_COUNTRY = "XA"
@@ -72,9 +73,9 @@ def user_sql_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate all active saved rules. Invalid ones are logged and do not stop the others."""
+    """Evaluate all active saved rules. Invalid ones are reported and do not stop the others."""
     catalog = read_table(spark, data_dir, "detection_rules")
-    log_invalid_rules(catalog)
+    report_invalid_rules(invalid_rules(catalog), new_folder(spark, "invalid-rules"))
     return run_catalog(read_table(spark, data_dir, "call_records"), catalog)
 
 

@@ -12,16 +12,24 @@ from tollwatch.models.forecast import hourly_forecast
 from tollwatch.models.segments import Segmentation, caller_traits
 from tollwatch.models.tariffs import fit_tariffs
 from tollwatch.models.verdicts import best_thresholds
+from tollwatch.schemas import BROKER_TIME
 from tollwatch.scratch import materialize, new_folder
-from tollwatch.sources.tables import read_table, stream_table
+from tollwatch.sources.replay import DailyDeliveries, deliver_together
+from tollwatch.sources.tables import read_table
 from tollwatch.sources.topics import FolderTopic
 from tollwatch.stores.appended import AppendTable
 from tollwatch.streaming.detection import publish_alerts
-from tollwatch.streaming.runner import fan_out
-from tollwatch.streaming.scoring import SCORED_ALERT, start_retraining, start_scoring
+from tollwatch.streaming.runner import Stages, fan_out
+from tollwatch.streaming.scoring import (
+    SCORED_ALERT,
+    start_retraining,
+    start_scoring,
+    stored_profiles,
+)
 
 HELD_OUT_FROM = datetime(2025, 4, 8, tzinfo=UTC)
 FORECAST_DAY = date(2025, 3, 31)
+REPLAY_PARTS = 3
 
 
 def learn_rule_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +46,23 @@ def fraud_caller_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on the stream of verdicts, then score the call stream and publish high scores."""
-    work = new_folder(spark, "scoring")
-    models = f"{work}/models"
-    reviews = stream_table(spark, data_dir, "caller_reviews")
-    history = partial(read_table, spark, data_dir, "call_records")
-    start_retraining(reviews, history, models, f"{work}/retraining", every=None).awaitTermination()
+    """Score the call stream and publish high scores, with a model retrained as verdicts arrive.
 
+    Calls and verdicts are replayed side by side, so a model knows only what came before it.
+    """
+    work = new_folder(spark, "scoring")
+    models, scoring = f"{work}/models", f"{work}/scoring"
+    calls = DailyDeliveries(read_table(spark, data_dir, "call_records"), BROKER_TIME)
+    reviews = DailyDeliveries(read_table(spark, data_dir, "early_reviews"), "reviewed_at")
     scored = AppendTable(f"{work}/scored_alerts", SCORED_ALERT)
     sink = fan_out(publish_alerts(FolderTopic(f"{work}/alert_topic")), scored.append)
-    calls = stream_table(spark, data_dir, "call_records")
-    start_scoring(calls, models, sink, f"{work}/scoring", every=None).awaitTermination()
+    profiles_of = stored_profiles(spark, scoring).lookup
+    for _ in deliver_together([calls, reviews], REPLAY_PARTS):
+        Stages(
+            partial(start_scoring, calls.stream(), models, sink, scoring),
+            partial(start_retraining, reviews.stream(), profiles_of, models, f"{work}/retraining"),
+            every=None,
+        )
     return scored.read(spark)
 
 

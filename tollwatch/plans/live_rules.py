@@ -98,6 +98,18 @@ def stream_rule_with_late_calls(spark: SparkSession, data_dir: str) -> DataFrame
     return job.alerts.read(spark).drop("window_end", "rule_name")
 
 
+def stream_sql_window_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both burst rules as plain SQL, restarted for each day's delivery; returns their alerts."""
+    work = new_folder(spark, "sql-rules")
+    topic, rules = FolderTopic(f"{work}/alert_topic"), presets.sql_burst_rules()
+    deliveries = DailyDeliveries(read_table(spark, data_dir, "call_records"), BROKER_TIME)
+    job = partial(start_rules, deliveries.stream(), rules, publish_alerts(topic))
+    for day in deliveries.days:
+        deliveries.deliver(day)
+        job(f"{work}/checkpoint", every=None).awaitTermination()
+    return decode_alerts(topic.read(spark))
+
+
 def stream_rule_on_broker_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-burst rule on broker time, for feeds whose own clocks cannot be trusted."""
     rule = presets.distinct_number_rule(
@@ -145,7 +157,8 @@ def stream_caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_calls_of_alerted_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls made within a day of an alert on their caller, each with that alert."""
     calls = stream_table(spark, data_dir, "call_records")
-    job = partial(start_watchlist, calls, read_table(spark, data_dir, "call_alerts"))
+    alerts = partial(read_table, data_dir=data_dir, name="call_alerts")
+    job = partial(start_watchlist, calls, alerts)
     return output_of(spark, job, WATCHED_CALL, "watchlist")
 
 
@@ -177,6 +190,18 @@ def stream_rule_redeploy(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read(spark)
 
 
+def stream_scheduled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of the saved rules, with each version in force just as it was deployed."""
+    work = new_folder(spark, "scheduled-rules")
+    alerts = AppendTable(f"{work}/alerts", CATALOG_ALERT)
+    calls = stream_table(spark, data_dir, "call_records")
+    CatalogJob(calls, alerts.append, f"{work}/checkpoint", every=None).follow(
+        read_table(spark, data_dir, "detection_rules"),
+        read_table(spark, data_dir, "rule_deployments"),
+    ).awaitTermination()
+    return alerts.read(spark)
+
+
 def _published_by(
     spark: SparkSession, data_dir: str, rule: Rule, time_format: str = ISO_TIMES
 ) -> DataFrame:

@@ -1,31 +1,43 @@
 """Filling the call store and the alert table, and the whole paths that end there."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwatch.formats.alert_messages import REJECTED_ALERT, list_violations
+from tollwatch.functions.times import MINUTE
 from tollwatch.plans.dashboards import ALERT_RANGE, CALL_RANGE
 from tollwatch.reports.alerts import PANELS
-from tollwatch.reports.calls import SUMMARY
-from tollwatch.schemas import CALL, CALL_TIME, INGEST_TIME, LONG, STORED_ALERT, record
+from tollwatch.reports.calls import SUMMARY, TimeAxis
+from tollwatch.reports.dashboards import (
+    ALERTS_DASHBOARD,
+    CALLS_DASHBOARD,
+    serve_alerts,
+    serve_calls,
+)
+from tollwatch.schemas import BROKER_TIME, CALL, CALL_TIME, INGEST_TIME, LONG, STORED_ALERT, record
 from tollwatch.scratch import new_folder
 from tollwatch.sources.call_files import LineArchive
-from tollwatch.sources.replay import offset_batches
+from tollwatch.sources.replay import DailyDeliveries, deliver_together, offset_batches
 from tollwatch.sources.tables import read_table, table_path
 from tollwatch.sources.topics import FolderTopic
 from tollwatch.stores.alerts import BY_RULE_AND_RECORD, AlertTable
 from tollwatch.stores.appended import AppendTable, Batch
 from tollwatch.stores.calls import CallStore
+from tollwatch.stores.retention import expire_calls, traffic_by_tier
 from tollwatch.stores.snapshots import SnapshotTable
-from tollwatch.streaming.loaders import (
-    alert_message_sink,
+from tollwatch.streaming.live_reports import (
     refresh_alert_panels,
-    start_alert_loader,
-    start_call_loader,
+    refresh_alerts_dashboard,
+    refresh_calls_dashboard,
 )
+from tollwatch.streaming.loaders import alert_message_sink, start_alert_loader, start_call_loader
 from tollwatch.streaming.paths import start_detection_path, start_reporting_path
 from tollwatch.streaming.runner import Sink, upsert_into
 
 BACKFILL_BATCHES = 3
+RETENTION_DAY = date(2025, 4, 27)
 
 
 def call_topic_to_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +69,53 @@ def call_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("store_day", INGEST_TIME, *CALL.names)
 
 
+def call_store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the calls by day and replace those over 30 days old by totals; returns the history."""
+    work = new_folder(spark, "retention")
+    store, summary = CallStore(f"{work}/store"), f"{work}/summary"
+    store.upsert(read_table(spark, data_dir, "call_records"))
+    expire_calls(spark, store, summary, RETENTION_DAY, keep_days=30)
+    return traffic_by_tier(spark, store, summary)
+
+
+def serve_calls_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all five call panels current while current and legacy calls fill one store."""
+    work = new_folder(spark, "calls-dashboard")
+    store, panels = CallStore(f"{work}/store"), SnapshotTable(f"{work}/panels", CALLS_DASHBOARD)
+    axis = TimeAxis(*CALL_RANGE, 10 * MINUTE)
+    calls = DailyDeliveries(read_table(spark, data_dir, "call_records"), BROKER_TIME)
+    lines = DailyDeliveries(read_table(spark, data_dir, "legacy_csv_lines"), "read_at")
+    panels.write(serve_calls(spark, store, axis))
+    for _ in deliver_together([calls, lines], BACKFILL_BATCHES):
+        start_call_loader(
+            spark,
+            calls.stream(),
+            store,
+            f"{work}/checkpoint",
+            quarantine=f"{work}/quarantine",
+            legacy=LineArchive(lines.folder),
+            also=[refresh_calls_dashboard(store, panels, axis)],
+            every=None,
+        ).awaitTermination()
+    return panels.read(spark)
+
+
+def serve_alerts_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all four alert panels current, with details for one route, while alerts are loaded."""
+    work = new_folder(spark, "alerts-dashboard")
+    table, panels = AlertTable(f"{work}/table"), SnapshotTable(f"{work}/panels", ALERTS_DASHBOARD)
+    topic, (start, end) = FolderTopic(f"{work}/alert_topic"), ALERT_RANGE
+    route = {"carrier_out": "Brivolink", "selling_dest": "Velmoria Cell"}
+    refresh = refresh_alerts_dashboard(table, panels, span=end - start, until=end, **route)
+    load = partial(start_alert_loader, spark, topic, table, f"{work}/checkpoint", also=[refresh])
+    table.seed(read_table(spark, data_dir, "call_alerts"))
+    panels.write(serve_alerts(table.read(spark), start, end, **route))
+    for messages in offset_batches(read_table(spark, data_dir, "alert_messages"), BACKFILL_BATCHES):
+        topic.publish(messages, Batch.single())
+        load(quarantine=f"{work}/quarantine", every=None).awaitTermination()
+    return panels.read(spark)
+
+
 def alert_topic_to_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the alert topic into a copy of the alert table; returns the table."""
     work = new_folder(spark, "alert-loader")

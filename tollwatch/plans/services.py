@@ -10,6 +10,7 @@ Three session settings name the services. Parquet folders stand in for any that
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollwatch.scratch import new_folder
 from tollwatch.sources.tables import read_table
@@ -25,7 +26,8 @@ from tollwatch.streaming.paths import start_consumers
 def live_service_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both topics, run rules and loaders on the services, and scan the alert table back.
 
-    Topics, indexes and the table get fresh names, so nothing that is in use is touched.
+    Topics, indexes and the table get fresh names, so nothing that is in use is touched. Three
+    columns beside the alerts say which backends ran; ``folder`` means that a service was not tried.
     """
     servers, nodes, url = (
         spark.conf.get(f"spark.tollwatch.{setting}", None)
@@ -53,4 +55,9 @@ def live_service_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts.seed(read_table(spark, data_dir, "call_alerts"))
 
     start_consumers(spark, *topics, calls, window_alerts, alerts, work, every=None)
-    return alerts.read(spark)
+    backends = {
+        "topic_backend": "kafka" if servers else "folder",
+        "index_backend": "opensearch" if nodes else "folder",
+        "table_backend": "jdbc" if url else "folder",
+    }
+    return alerts.read(spark).withColumns({name: F.lit(kind) for name, kind in backends.items()})

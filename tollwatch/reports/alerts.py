@@ -10,6 +10,7 @@ from tollwatch.operators.ranking import top_groups, top_per_group
 from tollwatch.schemas import INT, LONG, TEXT, record
 
 PANEL_COLUMNS = ("carrier_in", "carrier_out", "selling_dest")
+DETAIL_ROWS = 100
 PANELS = record(panel=TEXT, place=INT, group_value=TEXT, alert_count=LONG)
 
 
@@ -27,6 +28,11 @@ def top_alert_panels(alerts: DataFrame, k: int = 5) -> DataFrame:
     """``top_alerts`` for both carriers and the selling destination, from one pass."""
     values = alerts.unpivot([], list(PANEL_COLUMNS), "panel", "group_value")
     counts = values.groupBy("panel", "group_value").agg(F.count("*").alias("alert_count"))
+    return rank_panels(counts, k)
+
+
+def rank_panels(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The same from the ``alert_count`` of each ``panel`` and ``group_value``."""
     return top_per_group(counts, "panel", "group_value", "alert_count", k).select(*PANELS.names)
 
 
@@ -34,7 +40,7 @@ def latest_alerts(
     alerts: DataFrame,
     start: datetime,
     end: datetime,
-    limit: int = 100,
+    limit: int = DETAIL_ROWS,
     carrier_in: str = "",
     carrier_out: str = "",
     selling_dest: str = "",

@@ -1,16 +1,19 @@
 """Window rules that users save as rows of a table.
 
-The rules stay data: they are joined to the calls, so any number of them share one scan.
+The rules stay data: they are joined to the calls, so any number of them share one scan. Calls are
+summed per pane, one slide of a rule's windows, and are never copied to the windows that hold them.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwatch.operators.joins import broadcast_if_small
 from tollwatch.operators.latest import latest_per_key
-from tollwatch.schemas import CALL_TIME, CALLED, CALLER, INT, LONG, TEXT, TIME, record
+from tollwatch.schemas import CALL_TIME, CALLED, CALLER, INT, LONG, SAVED_RULE, TEXT, TIME, record
+from tollwatch.scratch import materialize
+from tollwatch.stores.snapshots import SnapshotTable
 
 GROUP_FIELDS = (CALLER, CALLED, "carrier_in", "carrier_out", "selling_dest")
 FILTER_FIELDS = ("tenant", "carrier_in", "paese_destinazione", "service_type__desc")
@@ -25,12 +28,30 @@ CATALOG_ALERT = record(
     window_end=TIME,
     metric_value=LONG,
 )
+INVALID_RULE = record(SAVED_RULE, reason=TEXT)
+# What the calls of one slide add to the windows that start from second ``first`` to ``last``.
+PANE = record(
+    rule_id=LONG,
+    window_seconds=INT,
+    slide_seconds=INT,
+    group_value=TEXT,
+    counted_value=TEXT,
+    last=LONG,
+    amount=LONG,
+    first=LONG,
+)
 
 _log = logging.getLogger(__name__)
 
 
 def active_rules(catalog: DataFrame) -> DataFrame:
     """The last saved version of each rule, if active, with the ``reason`` it cannot run, if any."""
+    latest = latest_per_key(catalog, ["rule_name"], ["rule_version", "rule_id"])
+    return with_reason(latest.where("is_active"))
+
+
+def with_reason(versions: DataFrame) -> DataFrame:
+    """Add the ``reason`` for which a saved version cannot run; it is null if there is none."""
 
     def unless(requirement: Column, reason: str) -> Column:
         return F.when(requirement, None).otherwise(reason)
@@ -46,8 +67,7 @@ def active_rules(catalog: DataFrame) -> DataFrame:
         unless(size > 0, "bad_window"),
         unless((slide > 0) & (F.try_mod(size, slide) == 0), "bad_slide"),
     )
-    latest = latest_per_key(catalog, ["rule_name"], ["rule_version", "rule_id"])
-    return latest.where("is_active").withColumn("reason", reason)
+    return versions.withColumn("reason", reason)
 
 
 def invalid_rules(catalog: DataFrame) -> DataFrame:
@@ -55,24 +75,27 @@ def invalid_rules(catalog: DataFrame) -> DataFrame:
     return active_rules(catalog).where(F.isnotnull("reason"))
 
 
-def log_invalid_rules(catalog: DataFrame, at_most: int = 100) -> None:
-    """Warn of the first active rules that cannot run; ``invalid_rules`` has them all."""
-    for rule in invalid_rules(catalog).orderBy("rule_name").take(at_most):
+def report_invalid_rules(invalid: DataFrame, path: str) -> None:
+    """Save all of ``invalid_rules`` as the next version of the table at ``path``, and log them."""
+    report = SnapshotTable(path, INVALID_RULE)
+    report.write(invalid)
+    for rule in report.read(invalid.sparkSession).toLocalIterator():
         _log.warning("rule %s is not run: %s", rule.rule_name, rule.reason)
 
 
 def runnable_rules(catalog: DataFrame) -> DataFrame:
-    """The active and valid rules. One without a slide gets its window's length as such."""
-    valid = active_rules(catalog).where(F.isnull("reason")).drop("reason")
-    return valid.withColumn("slide_seconds", F.coalesce("slide_seconds", "window_seconds"))
+    """The active and valid rules."""
+    return valid_versions(active_rules(catalog))
 
 
-def rule_inputs(calls: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per call and runnable rule that reads it, with what the call contributes.
+def valid_versions(checked: DataFrame) -> DataFrame:
+    """The versions that ``with_reason`` has passed. One without a slide gets its window's length."""
+    valid = checked.where(F.isnull("reason")).drop("reason")
+    return valid.withColumn("slide_seconds", F.coalesce("slide_seconds", "window_seconds"))
 
-    Beside the rule's columns come ``group_value``; ``pane``, the second at which the call's slide
-    begins; and ``counted_value`` for distinct counts or ``amount`` for sums.
-    """
+
+def rule_panes(calls: DataFrame, rules: DataFrame) -> DataFrame:
+    """One ``PANE`` per runnable rule, group and slide, and per value if the rule counts those."""
 
     def pick(selector: str, choices: dict[str, str]) -> Column:
         chosen = (F.when(F.col(selector) == name, F.expr(value)) for name, value in choices.items())
@@ -85,53 +108,41 @@ def rule_inputs(calls: DataFrame, rules: DataFrame) -> DataFrame:
     wanted = F.when(F.isnull("filter_field"), "").otherwise(
         F.concat("filter_field", F.lit("="), "filter_value")
     )
-    second = F.unix_seconds(CALL_TIME)
     return (
         offers.join(rules.withColumn("filter", wanted), "filter")
-        .select(
-            *rules.columns,
+        .groupBy(
+            "rule_id",
+            "window_seconds",
+            "slide_seconds",
             pick("group_field", {name: name for name in GROUP_FIELDS}).alias("group_value"),
-            (second - F.pmod(second, "slide_seconds")).alias("pane"),
             pick("metric", DISTINCT_METRICS).alias("counted_value"),
-            F.zeroifnull(pick("metric", SUMMED_METRICS)).alias("amount"),
+            last_start_until(F.unix_seconds(CALL_TIME)).alias("last"),
         )
+        .agg(F.zeroifnull(F.sum(pick("metric", SUMMED_METRICS))).alias("amount"))
         .where(F.isnotnull("group_value"))
+        .withColumn("first", F.expr("last - window_seconds + slide_seconds"))
     )
 
 
-def window_starts() -> Column:
-    """A generator of the seconds at which the windows that hold ``pane`` start."""
-    pane, slide = F.col("pane"), F.col("slide_seconds").cast("long")
-    return F.explode(F.sequence(pane - F.col("window_seconds") + slide, pane, slide))
-
+def last_start_until(second: Column) -> Column:
+    """The latest second, up to the given one, at which a window of the row's rule starts."""
+    return second - F.pmod(second, "slide_seconds")
 
-def window_values(inputs: DataFrame, *further_keys: str) -> DataFrame:
-    """One row per rule, group, window ``start`` and ``counted_value`` that can lead to an alert.
 
-    A sum is final at this point, so the many that stay below their threshold go no further.
-    """
-    return (
-        inputs.groupBy("rule_id", "group_value", "start", "counted_value", *further_keys)
-        .agg(F.sum("amount").alias("amount"), F.max("threshold").alias("threshold"))
-        .where("counted_value IS NOT NULL OR amount > threshold")
-        .drop("threshold")
+def exceeded_windows(panes: DataFrame, rules: DataFrame) -> DataFrame:
+    """One alert per rule, group and window in which the panes add up to more than the threshold."""
+    weight = F.col("amount") + F.isnotnull("counted_value").cast("int")
+    weighted = materialize(panes.where("first <= last").withColumn("weight", weight))
+    tumbling = (
+        weighted.where("slide_seconds = window_seconds")
+        .groupBy("rule_id", "group_value", "first", "last")
+        .agg(F.sum("weight").alias("metric_value"))
     )
-
-
-def exceeded_windows(
-    values: DataFrame, rules: DataFrame, in_force: Column | str = "true"
-) -> DataFrame:
-    """The alerts, from the result of ``window_values``.
-
-    ``in_force`` can restrict a rule to some of its windows.
-    """
-    metric_value = (F.count("counted_value") + F.sum("amount")).alias("metric_value")
     return (
-        values.groupBy("rule_id", "group_value", "start")
-        .agg(metric_value)
+        tumbling.unionByName(_level_spans(weighted.where("slide_seconds < window_seconds")))
         .join(rules, "rule_id")
         .where("metric_value > threshold")
-        .where(in_force)
+        .withColumn("start", F.explode(F.sequence("first", "last", "slide_seconds")))
         .select(
             "rule_name",
             "rule_version",
@@ -146,5 +157,34 @@ def exceeded_windows(
 def run_catalog(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per runnable rule, group and window whose metric exceeds the rule's threshold."""
     rules = broadcast_if_small(runnable_rules(catalog))
-    inputs = rule_inputs(calls, rules).withColumn("start", window_starts())
-    return exceeded_windows(window_values(inputs), rules)
+    return exceeded_windows(rule_panes(calls, rules), rules)
+
+
+def _level_spans(panes: DataFrame) -> DataFrame:
+    """The spans of non-empty overlapping windows over which a group's metric stays level.
+
+    A pane raises the metric at its first window and lowers it after its last, so the work does not
+    depend on how many windows overlap. Each sort sees one row per slide, not one per call.
+    """
+    group = ["rule_id", "slide_seconds", "group_value"]
+    same_value = Window.partitionBy(*group, "counted_value").orderBy("first")
+    counted_until = F.max("last").over(same_value.rowsBetween(Window.unboundedPreceding, -1))
+    not_yet_counted = F.when(F.isnotnull("counted_value"), counted_until + F.col("slide_seconds"))
+    steps = "stack(2, first, weight, 1, last + slide_seconds, -weight, -1) AS (first, rise, panes)"
+    in_time = Window.partitionBy(*group).orderBy("first")
+    return (
+        panes.withColumn("first", F.greatest("first", not_yet_counted))
+        .where("first <= last")
+        .selectExpr(*group, steps)
+        .groupBy(*group, "first")
+        .agg(F.sum("rise").alias("rise"), F.sum("panes").alias("panes"))
+        .withColumns(
+            {
+                "last": F.lead("first").over(in_time) - F.col("slide_seconds"),
+                "metric_value": F.sum("rise").over(in_time),
+                "panes": F.sum("panes").over(in_time),
+            }
+        )
+        .where("panes > 0")
+        .drop("slide_seconds", "rise", "panes")
+    )

@@ -11,9 +11,11 @@ from tollwatch.operators.metrics import (
     distinct_count,
     exact_total,
     greatest,
+    rounded,
     row_count,
     total,
     total_or_zero,
+    whole_total,
 )
 from tollwatch.rules.row_rule import RowRule
 from tollwatch.rules.sql_rule import SqlRule
@@ -90,7 +92,7 @@ def top_callers(size: timedelta = 2 * MINUTE, more_than: int = 3) -> WindowRule:
         details={
             "val_euro": total_or_zero("val_euro"),
             "economic_unit_value": total_or_zero("economic_unit_value"),
-            "duration": total("duration"),
+            "duration": whole_total("duration"),
             **{name: greatest(name) for name in texts},
         },
     )
@@ -105,8 +107,8 @@ def route_spend(
         keys=("carrier_out", "selling_dest"),
         size=size,
         where="duration > 0",
-        measures={"call_count": row_count(), "val_euro": total_or_zero("val_euro")},
-        having=(F.col("call_count") > calls_above) & (F.round("val_euro", 4) > value_above),
+        measures={"call_count": row_count(), "val_euro": rounded(total_or_zero("val_euro"), 4)},
+        having=(F.col("call_count") > calls_above) & (F.col("val_euro") > value_above),
         details={"caller_count": distinct_count(CALLER), "xdrid": greatest("xdrid")},
     )
 
@@ -125,4 +127,16 @@ def costly_call(home_country: str, value_above: float = 10, long_seconds: int =
 
 def shared_target() -> SqlRule:
     """Flags numbers called by many callers. It doubles as a template for rules in SQL."""
-    return SqlRule.from_file("shared_target", Path(__file__).with_name("shared_target.sql"))
+    return _stored_sql_rule("shared_target", HOUR)
+
+
+def sql_burst_rules() -> list[SqlRule]:
+    """The main fraud rule and the short-burst rule, as their users write them."""
+    return [
+        _stored_sql_rule("high_frequency_caller", BURST_WINDOW),
+        _stored_sql_rule("top_callers", 2 * MINUTE),
+    ]
+
+
+def _stored_sql_rule(name: str, window: timedelta) -> SqlRule:
+    return SqlRule.from_file(name, Path(__file__).with_name(f"{name}.sql"), window)

@@ -1,25 +1,5 @@
 -- Numbers called by more than three callers within an hour, such as a premium-rate number
--- dialled from several hijacked lines. Grouping by caller first keeps the count exact on
--- streams, where COUNT(DISTINCT) is not available.
-WITH per_caller AS (
-    SELECT
-        window(event_timestamp, '1 hour'),
-        raw_called_number,
-        raw_caller_number,
-        max(xdrid) AS xdrid,
-        max(tenant) AS tenant,
-        sum(val_euro) AS val_euro,
-        sum(duration) AS duration,
-        max(kafka_timestamp) AS alert_timestamp,
-        max(event_timestamp) AS event_time,
-        max(carrier_in) AS carrier_in,
-        max(carrier_out) AS carrier_out,
-        max(selling_dest) AS selling_dest
-    FROM calls
-    -- A filter that mentions the event time lets the other calls still advance the watermark.
-    WHERE if(event_timestamp IS NULL, false, raw_called_number IS NOT NULL)
-    GROUP BY window(event_timestamp, '1 hour'), raw_called_number, raw_caller_number
-)
+-- dialled from several hijacked lines.
 SELECT
     max(xdrid) AS xdrid,
     max(tenant) AS tenant,
@@ -27,11 +7,12 @@ SELECT
     sum(duration) AS duration,
     'multiple' AS raw_caller_number,
     raw_called_number,
-    max(alert_timestamp) AS alert_timestamp,
-    max(event_time) AS event_time,
+    max(kafka_timestamp) AS alert_timestamp,
+    max(event_timestamp) AS event_time,
     max(carrier_in) AS carrier_in,
     max(carrier_out) AS carrier_out,
     max(selling_dest) AS selling_dest
-FROM per_caller
-GROUP BY window, raw_called_number
-HAVING count(per_caller.raw_caller_number) > 3
+FROM calls
+WHERE raw_called_number IS NOT NULL
+GROUP BY window(event_timestamp, '1 hour'), raw_called_number
+HAVING count(DISTINCT calls.raw_caller_number) > 3

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollwatch.operators.event_time import with_event_time
+from tollwatch.functions.times import duration_text
+from tollwatch.operators.event_time import CLOCK, with_clock, with_event_time
 from tollwatch.schemas import ALERT, CALL_TIME, conform
 
+_COPIES_PER_BLOCK = 10_000
 _FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*\Z")
 _KINDS = (T.StringType, T.NumericType, (T.TimestampType, T.TimestampNTZType))
 
@@ -21,24 +24,31 @@ class SqlRule:
     """A query over the table ``calls`` whose columns are those of an alert.
 
     ``rule_name`` is always the rule's name and may be left out, and ``alert_timestamp`` may be
-    spelled ``timestamp``. On a stream, ``calls`` has a watermark on ``time_col``. The text runs as
-    a subquery, so it cannot be a statement that changes tables. That is no sandbox: run only
-    rules from people who may read what the session can read.
+    spelled ``timestamp``. The text runs as a subquery, so it cannot be a statement that changes
+    tables. That is no sandbox: run only rules from people who may read what the session can read.
+
+    A rule that groups by a tumbling window of ``time_col`` should declare it as ``window``. A job
+    then holds each window's calls back until it closes, and runs the text on them as a batch, where
+    all of SQL works, ``COUNT(DISTINCT ...)`` included. Without it the text runs on the stream
+    itself, with a watermark on ``time_col``, and is limited to what Spark can do there.
     """
 
     name: str
     text: str
     time_col: str = CALL_TIME
+    window: timedelta | None = None
 
     def __post_init__(self):
         if not self.name.strip():
             raise ValueError("a rule needs a name")
         if not self.text.strip():
             raise ValueError(f"rule {self.name} has no text")
+        if self.window is not None and self.window <= timedelta(0):
+            raise ValueError(f"the window of rule {self.name} must be positive")
 
     @classmethod
-    def from_file(cls, name: str, path: str | Path) -> "SqlRule":
-        return cls(name, Path(path).read_text(encoding="utf-8"))
+    def from_file(cls, name: str, path: str | Path, window: timedelta | None = None) -> "SqlRule":
+        return cls(name, Path(path).read_text(encoding="utf-8"), window=window)
 
     def alerts(self, calls: DataFrame) -> DataFrame:
         """The query's result in the alert types. Raises ``ValueError`` if it does not fit them."""
@@ -56,6 +66,26 @@ class SqlRule:
             raise ValueError(f"rule {self.name} does not yield alerts: {'; '.join(misfits)}")
         return conform(alerts, ALERT)
 
+    def accumulate(self, calls: DataFrame) -> DataFrame:
+        """Each distinct ``call`` with its number of ``copies``, once its window has closed.
+
+        The state is keyed by the whole call, so a flooding caller is spread over all tasks.
+        """
+        window = F.window(CLOCK, duration_text(self.window))
+        return (
+            with_clock(calls, self.time_col, step=self.window)
+            .groupBy(window, F.struct(*calls.columns).alias("call"))
+            .agg(F.count("*").alias("copies"))
+            .drop("window")
+        )
+
+    def conclude(self, accumulated: DataFrame) -> DataFrame:
+        """The alerts for one micro-batch of ``accumulate``."""
+        firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_BLOCK))
+        block = F.sequence("first", F.least("copies", F.col("first") + _COPIES_PER_BLOCK - 1))
+        calls = accumulated.withColumn("first", F.explode(firsts)).select("call", F.explode(block))
+        return self.alerts(calls.select("call.*"))
+
 
 def _misfits(schema: T.StructType) -> list[str]:
     found = [f"{name} is missing" for name in ALERT.names if name not in schema.names]

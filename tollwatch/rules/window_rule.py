@@ -7,11 +7,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.functions.times import duration_text
-from tollwatch.operators.event_time import WATERMARK_DELAY, timed_rows_where, with_event_time
-from tollwatch.operators.joins import join_groups
+from tollwatch.functions.times import duration_text, shift
+from tollwatch.operators.event_time import (
+    CLOCK,
+    WATERMARK_DELAY,
+    clock_lead,
+    timed_rows_where,
+    with_clock,
+)
+from tollwatch.operators.joins import KeyFilter, is_small, join_groups
+from tollwatch.operators.latest import arrival
 from tollwatch.operators.metrics import Metric, aggregate, as_column, merge_metrics, partial_metrics
 from tollwatch.schemas import ALERT, CALL_TIME, conform
+from tollwatch.scratch import ScratchTable
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,7 +57,7 @@ class WindowRule:
     def __post_init__(self):
         if not self.name.strip():
             raise ValueError("a rule needs a name")
-        if not timedelta(0) < self._step <= self.size:
+        if not timedelta(0) < self.step <= self.size:
             raise ValueError("the window must be positive, and at least as long as its slide")
 
     def alerts(self, calls: DataFrame) -> DataFrame:
@@ -66,43 +74,57 @@ class WindowRule:
             return self.conclude(self.accumulate(calls))
         # Few groups are flagged, so a batch first finds them from the columns that the measures
         # need, and takes the wide details for those groups alone.
-        windowed = _with_bounds(self._windowed(calls))
-        group = [*self.keys, "window_start", "window_end"]
-        flagged = aggregate(windowed, group, self.measures).where(self.having)
-        if self.details:
-            measures = F.struct(*self.measures).alias("measures")
-            members = join_groups(windowed, flagged.select(*group, measures), group)
+        windowed, group = self._windowed(calls), self._group
+        measured = aggregate(windowed, group, self.measures)
+        if not self.details:
+            return self._report(measured)
+        measures = F.struct(*self.measures).alias("measures")
+        flagged = ScratchTable(self._flagged(measured).select(*group, measures))
+        if is_small(flagged):
+            members = join_groups(windowed, flagged, group)
             described = aggregate(members, [*group, "measures"], self.details)
-            flagged = described.select("*", "measures.*")
-        return self._report(flagged)
+            return self._report(described.select("*", "measures.*"))
+        # Too many to broadcast. Instead of a join, a Bloom filter keeps most other calls out of a
+        # second aggregation, and the condition removes the groups that slipped through.
+        suspects = KeyFilter(flagged.rows.select(*group), flagged.count).possible(windowed)
+        return self._report(aggregate(suspects, group, self._metrics))
 
     def accumulate(self, calls: DataFrame) -> DataFrame:
         """The stateful half of ``windows``. All rows of a window come out in the same batch."""
-        return partial_metrics(self._windowed(calls), ["window", *self.keys], self._metrics)
+        return partial_metrics(self._windowed(calls), self._group, self._metrics)
 
     def conclude(self, accumulated: DataFrame) -> DataFrame:
         """The other half. Applied to a micro-batch rather than the stream, it needs no state."""
-        groups = merge_metrics(accumulated, ["window", *self.keys], self._metrics)
-        return self._report(_with_bounds(groups).where(self.having))
+        return self._report(merge_metrics(accumulated, self._group, self._metrics))
 
     @property
-    def _step(self) -> timedelta:
+    def step(self) -> timedelta:
+        """The distance between the starts of two windows."""
         return self.size if self.slide is None else self.slide
 
+    @property
+    def _group(self) -> list[str]:
+        return ["window", *self.keys]
+
     @property
     def _metrics(self) -> dict[str, Metric]:
         return {**self.measures, **self.details}
 
     def _windowed(self, calls: DataFrame) -> DataFrame:
-        window = F.window(self.time_col, duration_text(self.size), duration_text(self._step))
-        windowed = with_event_time(calls, self.time_col, self.delay).select("*", window)
+        window = F.window(CLOCK, duration_text(self.size), duration_text(self.step))
+        windowed = with_clock(calls, self.time_col, self.delay, self.step).select("*", window)
         if self.skip_replays:
             windowed = _first_deliveries(windowed)
         return timed_rows_where(windowed, as_column(self.where), self.time_col)
 
-    def _report(self, flagged: DataFrame) -> DataFrame:
+    def _flagged(self, groups: DataFrame) -> DataFrame:
+        lead = clock_lead(self.step)
+        bounds = {f"window_{edge}": shift(f"window.{edge}", -lead) for edge in ("start", "end")}
+        return groups.withColumns(bounds).where(self.having)
+
+    def _report(self, groups: DataFrame) -> DataFrame:
         labels = {**self.labels, "rule_name": self.name}
-        return flagged.select(
+        return self._flagged(groups).select(
             *self.keys,
             "window_start",
             "window_end",
@@ -111,18 +133,15 @@ class WindowRule:
         )
 
 
-def _with_bounds(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-
-
 def _first_deliveries(windowed: DataFrame) -> DataFrame:
-    """Of the rows with one id and call time, or without id and with one offset, keep the first.
+    """Of the rows with one id and call time, or without id and of one message, keep the first.
 
     ``dropDuplicates`` would keep an arbitrary row of a micro-batch. Grouping by the window keeps
-    the lowest offset, and forgets an id exactly when its window closes.
+    the first to arrive, and forgets an id exactly when its window closes.
     """
-    occurrence = F.when(F.isnull("xdrid"), F.col("msg_offset")).otherwise(F.unix_micros(CALL_TIME))
+    message = arrival(windowed)
+    occurrence = F.struct(F.unix_micros(CALL_TIME), F.when(F.isnull("xdrid"), message))
     others = [name for name in windowed.columns if name not in ("window", "xdrid")]
     return windowed.groupBy("window", "xdrid", occurrence.alias("occurrence")).agg(
-        *(F.min_by(name, "msg_offset").alias(name) for name in others)
+        *(F.min_by(name, message).alias(name) for name in others)
     )

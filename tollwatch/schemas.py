@@ -19,6 +19,8 @@ COUNTRY = "paese_destinazione"
 CALL_TIME = "event_timestamp"
 INGEST_TIME = "ingest_timestamp"
 BROKER_TIME = "kafka_timestamp"
+# Only messages from a broker have this column. Their offsets count within each partition.
+PARTITION = "msg_partition"
 
 
 def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -102,6 +104,7 @@ WINDOW_ALERT = record(
 )
 
 CALLER_REVIEW = record(review_id=LONG, raw_caller_number=TEXT, reviewed_at=TIME, is_fraud=BOOLEAN)
+RULE_DEPLOYMENT = record(deployment_id=LONG, rule_id=LONG, deployed_at=TIME)
 SAVED_RULE = record(
     rule_id=LONG,
     rule_name=TEXT,

@@ -1,6 +1,7 @@
 """Replaying a landed history in the order of its arrival, for backfills and what-if runs."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,26 +24,38 @@ def offset_batches(rows: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 class DailyDeliveries:
-    """A stream that receives a history one UTC day of ``arrival_col`` at a time."""
+    """A ``folder`` that receives a history one UTC day of ``arrival_col`` at a time."""
 
     def __init__(self, history: DataFrame, arrival_col: str):
         self._spark = history.sparkSession
         self._schema = history.schema
         folder = new_folder(self._spark, "deliveries")
-        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
+        self._waiting, self.folder = f"{folder}/waiting", f"{folder}/delivered"
         dated = history.withColumn("delivery", utc_day(arrival_col))
         dated.write.partitionBy("delivery").parquet(self._waiting)
-        files.ensure_exists(self._spark, self._delivered)
+        files.ensure_exists(self._spark, self.folder)
         self.days = [
             date.fromisoformat(path.rsplit("=", 1)[1])
             for path in files.matching(self._spark, f"{self._waiting}/delivery=*")
         ]
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._spark, self._delivered, self._schema)
+        return stream_parquet(self._spark, self.folder, self._schema)
 
     def deliver(self, day: date) -> DataFrame:
         """Hand one of ``days`` to the stream, and return its rows."""
-        target = f"{self._delivered}/{day}"
+        target = f"{self.folder}/{day}"
         files.rename(self._spark, f"{self._waiting}/delivery={day}", target)
         return self._spark.read.schema(self._schema).parquet(target)
+
+
+def deliver_together(feeds: Sequence[DailyDeliveries], parts: int) -> Iterator[date]:
+    """Deliver the feeds side by side, in up to ``parts`` runs of days; yields after each run."""
+    days = sorted({day for feed in feeds for day in feed.days})
+    length = math.ceil(len(days) / parts)
+    for number, day in enumerate(days, start=1):
+        for feed in feeds:
+            if day in feed.days:
+                feed.deliver(day)
+        if number % length == 0 or number == len(days):
+            yield day

@@ -16,7 +16,9 @@ TABLES = {
     "call_alerts": schemas.STORED_ALERT,
     "window_alerts": schemas.WINDOW_ALERT,
     "caller_reviews": schemas.CALLER_REVIEW,
+    "early_reviews": schemas.CALLER_REVIEW,
     "detection_rules": schemas.SAVED_RULE,
+    "rule_deployments": schemas.RULE_DEPLOYMENT,
 }
 
 

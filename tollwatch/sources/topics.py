@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch import files
-from tollwatch.schemas import MESSAGE
+from tollwatch.schemas import MESSAGE, PARTITION
 from tollwatch.sources.tables import stream_parquet
 from tollwatch.stores.appended import AppendTable, Batch
 
@@ -69,7 +69,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a broker, through Spark's Kafka connector. Publishing is at least once.
 
-    Offsets count per partition, so they order the versions of a record only if it is keyed.
+    Messages are read with their ``msg_partition``, and jobs order them across partitions by the
+    broker's time. The topic should therefore stamp them itself (``LogAppendTime``).
     """
 
     servers: str
@@ -100,6 +101,7 @@ class KafkaTopic:
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
             F.col("timestamp").alias("broker_time"),
+            F.col("partition").alias(PARTITION),
         )
 
     def _connect(self, endpoint):
@@ -107,11 +109,18 @@ class KafkaTopic:
         return endpoint.format(self.connector).options(**self.options, **servers)
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else the folder at that path."""
+def open_topic(
+    address: str, options: Mapping[str, str] | None = None, per_batch: int | None = None
+) -> Topic:
+    """The topic at ``kafka://host:port/name``, or else the folder at that path.
+
+    ``options`` go to the broker's connector. A micro-batch takes at most ``per_batch`` messages
+    from a broker, or as many files from a folder.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address, per_batch)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, not {address}")
-    return KafkaTopic(servers, name)
+    pace = {"maxOffsetsPerTrigger": str(per_batch)} if per_batch else {}
+    return KafkaTopic(servers, name, {**(options or {}), **pace})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollwatch.operators.latest import ARRIVAL, arrival, latest_per_key
 from tollwatch.schemas import CALLER, LONG, STORED_ALERT, TEXT, TIME, WINDOW_ALERT, record
 from tollwatch.stores.keyed import KeyedTable
 
@@ -12,8 +13,8 @@ BY_RULE_AND_RECORD = ("rule_name", "xdrid")
 _BEFORE_ANY_OFFSET = -(2**63)
 _VERSIONED_ALERT = record(
     STORED_ALERT,
-    version=record(msg_offset=LONG, event_time=TIME, raw_caller_number=TEXT, content=LONG),
-    first_insert=record(msg_offset=LONG, processing_time=TIME),
+    version=record(arrival=ARRIVAL, event_time=TIME, raw_caller_number=TEXT, content=LONG),
+    first_insert=record(arrival=ARRIVAL, processing_time=TIME),
 )
 
 
@@ -24,14 +25,24 @@ def with_alert_versions(alerts: DataFrame) -> DataFrame:
     caller, and a hash of the content makes the choice repeatable in any case.
     """
     content = F.xxhash64(*STORED_ALERT.names).alias("content")
-    return alerts.withColumns(
-        {
-            "version": F.struct("msg_offset", "event_time", CALLER, content),
-            "first_insert": F.struct("msg_offset", "processing_time"),
-        }
+    message = arrival(alerts, broker_time="processing_time").alias("arrival")
+    return alerts.select(
+        *STORED_ALERT.names,
+        F.struct(message, "event_time", CALLER, content).alias("version"),
+        F.struct(message, "processing_time").alias("first_insert"),
     )
 
 
+def as_first_versions(alerts: DataFrame) -> DataFrame:
+    """The rows of an existing table, with versions that rank before every message."""
+    return with_alert_versions(alerts.withColumn("msg_offset", F.lit(_BEFORE_ANY_OFFSET)))
+
+
+def merge_alert_versions(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The latest version for each key, with the ``first_insert`` of the earliest."""
+    return latest_per_key(versions, key, ["version"], ["first_insert"])
+
+
 def as_stored_alerts(resolved: DataFrame) -> DataFrame:
     """The table's columns, once the versions of each alert have been merged into one row."""
     first_time = F.col("first_insert.processing_time")
@@ -46,11 +57,14 @@ class AlertTable:
     """
 
     def __init__(self, path: str, key: tuple[str, ...] = BY_RECORD):
-        self.table = KeyedTable(path, _VERSIONED_ALERT, key, ("version",), ("first_insert",))
+        self.key = key
+        self.table = KeyedTable(
+            path, _VERSIONED_ALERT, key, ("version",), ("first_insert",), sort_by=("event_time",)
+        )
 
     def seed(self, alerts: DataFrame) -> None:
         """Take over the rows of an existing table. They rank before every message."""
-        self.upsert(alerts.withColumn("msg_offset", F.lit(_BEFORE_ANY_OFFSET)))
+        self.table.upsert(as_first_versions(alerts))
 
     def upsert(self, alerts: DataFrame) -> None:
         """Apply valid alerts, each with the ``msg_offset`` of its message."""
@@ -59,9 +73,13 @@ class AlertTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return as_stored_alerts(self.table.read(spark))
 
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """All stored versions, for ``merge_alert_versions``. Filters reach their scan."""
+        return self.table.versions(spark)
+
     def maintain(self, spark: SparkSession) -> None:
-        """Compact the table if it has doubled since its last compaction."""
-        self.table.compact(spark, growth=1)
+        """Compact the table once a tenth of it is new, as reads pay for that part."""
+        self.table.compact(spark, growth=0.1)
 
 
 class WindowAlertStore:
@@ -82,4 +100,4 @@ class WindowAlertStore:
 
     def maintain(self, spark: SparkSession) -> None:
         """Compact the store if it has doubled since its last compaction."""
-        self.table.compact(spark, growth=1)
+        self.table.maintain(spark)

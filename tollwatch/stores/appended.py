@@ -33,9 +33,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         spark = rows.sparkSession
-        job, number = batch or Batch.single()
-        folder = f"{self.path}/batch={job}-{number:010d}"
-        if files.exists(spark, folder):
+        batch = batch or Batch.single()
+        if self.holds(spark, batch):
             # A stateful query saves its state only if the repeated batch is computed in full.
             rows.write.format("noop").mode("append").save()
             return
@@ -43,9 +42,15 @@ class AppendTable:
             staged = f"{staging}/content"
             conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(staged)
             if not spark.read.schema(self.schema).parquet(staged).isEmpty():
-                files.rename(spark, staged, folder)
+                files.rename(spark, staged, self._folder(batch))
+
+    def holds(self, spark: SparkSession, batch: Batch) -> bool:
+        return files.exists(spark, self._folder(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not files.exists(spark, self.path):
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def _folder(self, batch: Batch) -> str:
+        return f"{self.path}/batch={batch.job}-{batch.number:010d}"

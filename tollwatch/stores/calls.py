@@ -2,13 +2,24 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch.functions.times import as_utc, utc_day
 from tollwatch.operators.filters import in_range, matching
 from tollwatch.operators.latest import latest_per_key
-from tollwatch.schemas import DATE, INGEST_TIME, LANDED_CALL, LEGACY_CALL, TEXT, record
+from tollwatch.schemas import (
+    CALL_TIME,
+    DATE,
+    INGEST_TIME,
+    LANDED_CALL,
+    LEGACY_CALL,
+    LONG,
+    TEXT,
+    conform,
+    record,
+)
+from tollwatch.scratch import materialize
 from tollwatch.stores.appended import AppendTable, Batch
 from tollwatch.stores.keyed import KeyedTable
 
@@ -22,30 +33,40 @@ class CallStore:
     """Calls filed under the UTC day of ``time_col``: the ingest time, or the call's own.
 
     Within a day, the call with the greatest offset replaces earlier ones with its id. The same
-    id on two days is kept twice.
+    id on two days is kept twice. Legacy calls have no id and are told apart by their line.
     """
 
     def __init__(self, path: str, time_col: str = INGEST_TIME):
         self.time_col = time_col
-        self.table = KeyedTable(path, STORED_CALL, _KEY, _VERSION, day_col="store_day")
+        schema, key = record(STORED_CALL, legacy_line=LONG), (*_KEY, "legacy_line")
+        self.table = KeyedTable(path, schema, key, _VERSION, day_col="store_day", sort_by=(time_col,))
 
     def upsert(self, calls: DataFrame) -> None:
-        """Store those of ``calls`` that have an id and a time."""
-        self.table.upsert(with_store_day(calls, self.time_col))
+        """Store those of ``calls`` that have a time, and an id or a ``legacy_line``."""
+        self.table.upsert(self._versions_of(calls))
+
+    def from_legacy(self, calls: DataFrame) -> DataFrame:
+        """Calls read from legacy lines, ready to be stored under their time or that of reading."""
+        time = F.coalesce(CALL_TIME, "read_at")
+        return calls.withColumns({self.time_col: time, "legacy_line": F.col("line_id")})
+
+    def changes(self, calls: DataFrame) -> DataFrame:
+        """What ``upsert`` would do: the rows that go, with a ``sign`` of -1, and those that come."""
+        pending = self._versions_of(calls)
+        old = materialize(self.table.lookup(pending))
+        new = self.table.resolve(old.union(pending))
+        return old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
 
     def load(self, calls: DataFrame, quarantine: str, batch: Batch) -> None:
         """Upsert a batch, and keep what cannot be stored in ``quarantine`` with the reason."""
-        reason = F.when(F.isnull("xdrid"), "missing_id").when(
-            F.isnull(self.time_col), "missing_time"
-        )
-        rejected = calls.withColumn("reason", reason).dropna(subset="reason")
-        AppendTable(quarantine, REJECTED_CALL).append(rejected, batch)
+        checked = calls.withColumn("reason", reject_reason_of_call(self.time_col))
+        AppendTable(quarantine, REJECTED_CALL).append(checked.dropna(subset="reason"), batch)
         self.upsert(calls)
 
     def read(
-        self, spark: SparkSession, first_day: date = date.min, last_day: date = date.max
+        self, spark: SparkSession, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
-        return self.table.read(spark, first_day, last_day)
+        return self.table.read(spark, first_day, last_day).drop("legacy_line")
 
     def search(
         self, spark: SparkSession, start: datetime, end: datetime, **filters: str | None
@@ -56,7 +77,17 @@ class CallStore:
 
     def maintain(self, spark: SparkSession) -> None:
         """Compact the days that have doubled since their last compaction."""
-        self.table.compact(spark, growth=1)
+        self.table.maintain(spark)
+
+    def _versions_of(self, calls: DataFrame) -> DataFrame:
+        dated = conform(calls.withColumn("store_day", utc_day(self.time_col)), self.table.schema)
+        identified = F.isnotnull("xdrid") | F.isnotnull("legacy_line")
+        return dated.where(identified & F.isnotnull(self.time_col))
+
+
+def reject_reason_of_call(time_col: str) -> Column:
+    """Why a typed call cannot be stored under ``time_col``, or null."""
+    return F.when(F.isnull("xdrid"), "missing_id").when(F.isnull(time_col), "missing_time")
 
 
 def legacy_store(path: str) -> AppendTable:

@@ -4,13 +4,19 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollwatch.operators.latest import latest_per_key
 from tollwatch.schemas import ALERT_REQUIRED, ALERT_TEXT_LIMITS, STORED_ALERT, TIME
-from tollwatch.stores.alerts import BY_RECORD, as_stored_alerts, with_alert_versions
+from tollwatch.stores.alerts import (
+    BY_RECORD,
+    as_first_versions,
+    as_stored_alerts,
+    merge_alert_versions,
+    with_alert_versions,
+)
 
 # The database calls one column differently.
 _DATABASE_NAMES = [
@@ -30,6 +36,7 @@ class DatabaseAlertTable:
     name: str = "call_alerts"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    key: ClassVar[tuple[str, ...]] = BY_RECORD
 
     def create(self, spark: SparkSession) -> None:
         """Create the empty table with its key and limits."""
@@ -54,10 +61,7 @@ class DatabaseAlertTable:
 
     def upsert(self, alerts: DataFrame) -> None:
         """Apply valid alerts with their ``msg_offset``. Batches must come in the topic's order."""
-        versions = with_alert_versions(alerts)
-        self._merge(
-            as_stored_alerts(latest_per_key(versions, BY_RECORD, ["version"], ["first_insert"]))
-        )
+        self._merge(as_stored_alerts(merge_alert_versions(with_alert_versions(alerts), self.key)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the table in parallel, one range of ``processing_time`` per connection."""
@@ -75,6 +79,10 @@ class DatabaseAlertTable:
         alerts = spark.read.load(format="jdbc", dbtable=self.name, **options)
         return alerts.toDF(*STORED_ALERT.names)
 
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """The rows as versions that any later message replaces."""
+        return as_first_versions(self.read(spark))
+
     def maintain(self, spark: SparkSession) -> None:
         """The database looks after its own storage."""
 

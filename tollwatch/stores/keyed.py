@@ -5,6 +5,7 @@ therefore costs its own size, not that of the days it touches, and batches can b
 reordered or interrupted without harm. Compaction keeps the cost of reading in check.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,8 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollwatch import files
+from tollwatch.operators.joins import KeyFilter, join_groups
 from tollwatch.operators.latest import latest_per_key, latest_wide_rows
 from tollwatch.schemas import conform, no_rows
+from tollwatch.scratch import ScratchTable
+
+# No stored row takes fewer bytes, which bounds the number of keys in files of a known size.
+_LEAST_ROW_BYTES = 8
+_SEAL = "_follows_sealed"
 
 
 @dataclass(frozen=True)
@@ -22,9 +29,9 @@ class KeyedTable:
     """A table with one row per ``key``: the one that is greatest in the ``version`` columns.
 
     Columns in ``keep_least`` keep their least value over all versions. If ``day_col`` is given,
-    it must be part of the key, and each day has a folder of its own. The layout is
-    ``[<day_col>=<day>/]generation=<n>/origin=<compacted or upserted>/``. One job writes to a
-    table at a time; any number may read it.
+    it must be part of the key, and each day has a folder of its own. Compacted files are sorted by
+    ``sort_by``. The layout is ``[<day_col>=<day>/]generation=<n>/origin=<compacted or upserted>/``.
+    One job writes to a table at a time; any number may read it.
     """
 
     path: str
@@ -33,6 +40,7 @@ class KeyedTable:
     version: tuple[str, ...]
     keep_least: tuple[str, ...] = ()
     day_col: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     def upsert(self, rows: DataFrame) -> None:
         folders = {
@@ -44,31 +52,87 @@ class KeyedTable:
         versions.write.mode("append").partitionBy(*days, *folders).parquet(self.path)
 
     def read(
-        self, spark: SparkSession, first_day: date = date.min, last_day: date = date.max
+        self, spark: SparkSession, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
-        """The current rows. Days outside the given range are not even listed."""
-        folders = [
-            self._folder(day, generation)
-            for day, generation in self._generations(spark).items()
-            if day is None or first_day <= day <= last_day
-        ]
-        return self._resolve(spark, folders) if folders else no_rows(spark, self.schema)
+        """The current rows. Days outside the given range are not even listed.
+
+        Only keys that were upserted since the last compaction are resolved. All other compacted
+        rows are a plain scan, which filters reach and which is not shuffled.
+        """
+        folders = self._current_folders(spark, lambda day: _within(day, first_day, last_day))
+        compacted, upserted = (
+            [part for folder in folders if files.exists(spark, part := f"{folder}/origin={origin}")]
+            for origin in ("compacted", "upserted")
+        )
+        old, new = self._scan(spark, compacted), self._scan(spark, upserted)
+        if not upserted or not compacted:
+            return self.resolve(new) if upserted else old
+        size = sum(files.size_in_bytes(spark, folder) for folder in upserted)
+        changed = KeyFilter(new.select(*self.key), size // _LEAST_ROW_BYTES)
+        return changed.excluded(old).union(self.resolve(changed.possible(old).union(new)))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Only their days are read, and only they are shuffled."""
+        spark, wanted = keys.sparkSession, ScratchTable(keys.select(*self.key).distinct())
+        days = {None}
+        if self.day_col:
+            days = set(wanted.rows.agg(F.collect_set(F.col(self.day_col).cast("string"))).first()[0])
+        versions = self._scan(spark, self._current_folders(spark, days.__contains__))
+        return self.resolve(join_groups(versions, wanted, self.key, "semi"))
+
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """All stored rows, replaced ones included."""
+        return self._scan(spark, self._current_folders(spark, lambda day: True))
+
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        """One row per key out of rows in the table's schema."""
+        if self.keep_least:
+            return latest_per_key(versions, self.key, self.version, self.keep_least)
+        return latest_wide_rows(versions, self.key, self.version)
+
+    def maintain(self, spark: SparkSession) -> None:
+        """Compact the days that have doubled since their last compaction."""
+        self.compact(spark, growth=1)
 
     def compact(self, spark: SparkSession, growth: float = 0.0) -> None:
         """Write each day's current rows as its next generation, without the replaced versions.
 
         A day is skipped until what was upserted outweighs ``growth`` times what was compacted
-        before, so with ``growth=1`` the total rewriting stays in proportion to the data.
+        before, so with any fixed ``growth`` the total rewriting stays in proportion to the data.
         """
         for day, generation in self._generations(spark).items():
             folder = self._folder(day, generation)
             upserted = files.size_in_bytes(spark, f"{folder}/origin=upserted")
             if upserted > growth * files.size_in_bytes(spark, f"{folder}/origin=compacted"):
                 stored = [name for name in self.schema.names if name != self.day_col]
-                origin = F.lit("compacted").alias("origin")
-                current = self._resolve(spark, [folder]).select(*stored, origin)
-                writer = current.write.partitionBy("origin")
-                files.create_whole(spark, self._folder(day, generation + 1), writer.parquet)
+                current = self.resolve(self._scan(spark, [folder])).select(*stored)
+                if self.sort_by:
+                    current = current.sortWithinPartitions(*self.sort_by)
+                files.create_whole(
+                    spark,
+                    self._folder(day, generation + 1),
+                    lambda new: current.write.parquet(f"{new}/origin=compacted"),
+                )
+
+    def seal_days(self, spark: SparkSession, last_day: date) -> None:
+        """Take the rows of all days up to ``last_day`` out of the table, but leave their files.
+
+        Each such day gets an empty next generation, in one step. ``sealed`` reads what it held.
+        """
+        for day, generation in self._generations(spark).items():
+            has_rows = files.matching(spark, f"{self._folder(day, generation)}/origin=*")
+            if has_rows and _within(day, None, last_day):
+                files.create_whole(
+                    spark,
+                    self._folder(day, generation + 1),
+                    lambda new: files.ensure_exists(spark, f"{new}/{_SEAL}"),
+                )
+
+    def sealed(self, spark: SparkSession) -> Iterator[tuple[str, int, DataFrame]]:
+        """The day, number and rows of each sealed generation whose files are still there."""
+        for folder, day, generation in self._listing(spark):
+            if files.exists(spark, f"{self._folder(day, generation + 1)}/{_SEAL}"):
+                yield day, generation, self.resolve(self._scan(spark, [folder]))
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """The generations that new readers no longer use, for a retention job to remove."""
@@ -77,29 +141,29 @@ class KeyedTable:
             folder for folder, day, generation in self._listing(spark) if generation < current[day]
         ]
 
-    def _resolve(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.path)
-        versions = reader.parquet(*folders).select(*self.schema.names)
-        if self.keep_least:
-            return latest_per_key(versions, self.key, self.version, self.keep_least)
-        return latest_wide_rows(versions, self.key, self.version)
+        return reader.parquet(*folders).select(*self.schema.names)
 
-    def _folder(self, day: date | str | None, generation: int | str) -> str:
+    def _folder(self, day: str | None, generation: int | str) -> str:
         parent = f"{self.path}/{self.day_col}={day}" if self.day_col else self.path
         return f"{parent}/generation={generation}"
 
-    def _listing(self, spark: SparkSession) -> list[tuple[str, date | None, int]]:
-        listing = []
+    def _current_folders(self, spark: SparkSession, wanted: Callable[[str], bool]) -> list[str]:
+        current = self._generations(spark).items()
+        return [self._folder(day, generation) for day, generation in current if wanted(day)]
+
+    def _listing(self, spark: SparkSession) -> Iterator[tuple[str, str | None, int]]:
+        """Days stay text, because Python's dates lack the years 0 and 10000 that Spark's have."""
         for folder in files.matching(spark, self._folder("*", "*")):
             day, generation = (name.rpartition("=")[2] for name in folder.split("/")[-2:])
-            listing.append(
-                (folder, date.fromisoformat(day) if self.day_col else None, int(generation))
-            )
-        return listing
+            yield folder, day if self.day_col else None, int(generation)
 
-    def _generations(self, spark: SparkSession) -> dict[date | None, int]:
+    def _generations(self, spark: SparkSession) -> dict[str | None, int]:
         """The current generation of each day."""
-        current: dict[date | None, int] = {}
+        current: dict[str | None, int] = {}
         for _, day, generation in self._listing(spark):
             current[day] = max(generation, current.get(day, 0))
         return current
@@ -111,3 +175,11 @@ class KeyedTable:
         pairs = ",".join(f"{day}:{number}" for day, number in compacted.items())
         by_day = F.str_to_map(F.lit(pairs))
         return F.zeroifnull(by_day[F.col(self.day_col).cast("string")].cast("int"))
+
+
+def _within(day: str | None, first: date | None, last: date | None) -> bool:
+    if day is None:
+        return True
+    parts = tuple(map(int, day.rsplit("-", 2)))
+    after_first = first is None or parts >= (first.year, first.month, first.day)
+    return after_first and (last is None or parts <= (last.year, last.month, last.day))

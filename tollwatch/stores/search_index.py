@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwatch.formats.call_messages import CALL_PAYLOAD
+from tollwatch.operators.filters import in_range, matching
 from tollwatch.schemas import INGEST_TIME, WINDOW_ALERT, conform
 from tollwatch.stores.calls import STORED_CALL, as_stored
 
@@ -56,6 +58,12 @@ class CallIndex:
         documents = self.cluster.scan(spark, f"{self.prefix}-*")
         return conform(_respell(documents, CALL_PAYLOAD.spelling), STORED_CALL)
 
+    def search(
+        self, spark: SparkSession, start: datetime, end: datetime, **filters: str | None
+    ) -> DataFrame:
+        """The calls from ``start`` to ``end`` that match ``filters``; see ``matching``."""
+        return matching(in_range(self.read(spark), self.time_col, start, end), **filters)
+
     def maintain(self, spark: SparkSession) -> None:
         """The index looks after its own storage."""
 

@@ -21,6 +21,11 @@ class SnapshotTable:
         self.schema = schema
         self._keep = keep
         self._written: deque[str] = deque()
+        self._companions: dict[str, SnapshotTable] = {}
+
+    def companion(self, name: str, schema: StructType) -> "SnapshotTable":
+        """A table inside this one's folder, hidden from its readers, for the writer's own state."""
+        return self._companions.setdefault(name, SnapshotTable(f"{self.path}/_{name}", schema))
 
     def versions(self, spark: SparkSession) -> list[int]:
         folders = files.matching(spark, f"{self.path}/version-*")

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.functions.times import MINUTE, floor_time, shift
-from tollwatch.operators.event_time import WATERMARK_DELAY, timed_rows_where, with_event_time
-from tollwatch.schemas import CALL_TIME, CALLED, CALLER
+from tollwatch.operators.event_time import (
+    CLOCK,
+    WATERMARK_DELAY,
+    clock_lead,
+    timed_rows_where,
+    with_clock,
+)
+from tollwatch.schemas import CALLED, CALLER, PARTITION
 
 COPY_LANES = 256
 
@@ -17,43 +23,57 @@ def one_ring_callbacks(
     within: timedelta = 30 * MINUTE,
     ring_seconds: int = 2,
     delay: timedelta = WATERMARK_DELAY,
+    splits: int = 16,
 ) -> DataFrame:
     """Each ring paired with each call back to it, on a batch or a stream.
 
     A stream forgets a call as soon as the watermark rules out further partners. Time buckets are
-    part of the join key, so two numbers that talk all day do not compare all their calls.
+    part of the join key, so two numbers that talk all day do not compare all their calls. Their
+    calls back are also dealt into ``splits`` keys, and the rings, which are rare, go to each.
     """
-    timed = with_event_time(calls, delay=delay)
+    timed = with_clock(calls, delay=delay)
     between_two = F.col(CALLER) != F.col(CALLED)
     parties = ["suspect_number", "victim_number"]
+    partition = F.col(PARTITION) if PARTITION in calls.columns else F.lit(0)
     ring_time, callback_time = F.col("ring_time"), F.col("callback_time")
     ring_bucket = floor_time(ring_time, within)
     rings = (
         timed_rows_where(timed, between_two & F.col("duration").between(0, ring_seconds))
-        .select("msg_offset", CALLER, CALLED, CALL_TIME)
-        .toDF("ring_offset", *parties, "ring_time")
+        .select(partition, "msg_offset", CALLER, CALLED, CLOCK)
+        .toDF("ring_partition", "ring_offset", *parties, "ring_time")
         .transform(_thin_copies)
         .withColumn("bucket", F.explode(F.array(ring_bucket, shift(ring_bucket, within))))
+        .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
     )
     callbacks = (
         timed_rows_where(timed, between_two)
-        .select("msg_offset", CALLED, CALLER, CALL_TIME, "val_euro")
-        .toDF("callback_offset", *parties, "callback_time", "callback_value")
+        .select(partition, "msg_offset", CALLED, CALLER, CLOCK, "val_euro")
+        .toDF("callback_partition", "callback_offset", *parties, "callback_time", "callback_value")
         .transform(_thin_copies)
         .withColumn("bucket", floor_time(callback_time, within))
+        .withColumn("split", F.pmod(F.hash("callback_offset"), F.lit(splits)))
     )
-    same_key = [F.col(f"ring.{key}") == F.col(f"back.{key}") for key in (*parties, "bucket")]
+    keys = (*parties, "bucket", "split")
+    same_key = [F.col(f"ring.{key}") == F.col(f"back.{key}") for key in keys]
     soon_after = [callback_time > ring_time, callback_time <= ring_time + F.lit(within)]
-    pairs = rings.alias("ring").join(callbacks.alias("back"), same_key + soon_after)
-    return pairs.select(
-        "ring_offset",
-        "callback_offset",
-        *(f"ring.{party}" for party in parties),
-        # Only one column may go on as the event time by which the pairs are forgotten.
-        shift(ring_time, timedelta(0)).alias("ring_time"),
-        "callback_time",
-        "callback_value",
-    ).distinct()
+    return (
+        rings.alias("ring")
+        .join(callbacks.alias("back"), same_key + soon_after)
+        .select(
+            "ring_offset",
+            "callback_offset",
+            *(f"ring.{party}" for party in parties),
+            # Only one column may go on as the event time by which the pairs are forgotten.
+            shift(ring_time, -clock_lead()).alias("ring_time"),
+            "callback_time",
+            "callback_value",
+            "ring_partition",
+            "callback_partition",
+        )
+        .distinct()
+        .drop("ring_partition", "callback_partition")
+        .withColumn("callback_time", shift(callback_time, -clock_lead()))
+    )
 
 
 def _thin_copies(calls: DataFrame) -> DataFrame:

@@ -2,38 +2,44 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollwatch.functions.times import as_utc
-from tollwatch.operators.event_time import with_event_time
+from tollwatch.functions.times import SECOND, as_utc, micros
+from tollwatch.operators.event_time import WATERMARK_DELAY
+from tollwatch.operators.filters import having_values
 from tollwatch.operators.joins import broadcast_if_small
 from tollwatch.rules.catalog import (
+    PANE,
     exceeded_windows,
-    log_invalid_rules,
-    rule_inputs,
+    invalid_rules,
+    last_start_until,
+    report_invalid_rules,
+    rule_panes,
     runnable_rules,
-    window_starts,
-    window_values,
+    valid_versions,
+    with_reason,
 )
-from tollwatch.schemas import CALL_TIME, SAVED_RULE, TIME, record
+from tollwatch.schemas import SAVED_RULE, TIME, record
+from tollwatch.scratch import materialize
+from tollwatch.stores.appended import Batch
 from tollwatch.stores.snapshots import SnapshotTable
-from tollwatch.streaming.runner import REFRESH, Every, Sink, start, through
+from tollwatch.streaming.runner import REFRESH, Every, Sink, fan_out, start
+from tollwatch.streaming.state import SlotLog, Watermark
 
 DEPLOYMENT = record(SAVED_RULE, in_force_from=TIME, in_force_until=TIME)
-_IN_FORCE = """
-    timestamp_seconds(start) >= in_force_from
-    AND (in_force_until IS NULL OR timestamp_seconds(start) < in_force_until)
-"""
+SLOT_SECONDS = 600
 
 
 class CatalogJob:
     """Evaluates all deployed rules in one query, which reads each call once.
 
-    State is keyed by rule, so its shape does not depend on which rules there are, and a
-    deployment leaves the open windows of the other rules as they were. A version of a rule judges
-    the windows that start while it is in force: none is skipped, and none is judged twice.
+    The state is a log of the panes that open windows still need, filed by when they are spent. Its
+    shape does not depend on which rules there are, so a deployment leaves the open windows of the
+    other rules as they were. A version of a rule judges the windows that start while it is in
+    force: none is skipped, and none is judged twice. The table ``invalid_rules`` beside the
+    checkpoint lists the rules of the last deployment that cannot run.
     """
 
     def __init__(self, calls: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH):
@@ -41,6 +47,8 @@ class CatalogJob:
         self._sink = sink
         self._checkpoint = checkpoint
         self._every = every
+        self._watermark = Watermark(f"{checkpoint}/watermark", WATERMARK_DELAY)
+        self._open_panes = SlotLog(f"{checkpoint}/panes", PANE)
         self.deployments = SnapshotTable(f"{checkpoint}/deployments", DEPLOYMENT)
         self.query: StreamingQuery | None = None
 
@@ -50,8 +58,6 @@ class CatalogJob:
         Rules that are no longer among them finish their open windows and then fall silent. The
         query pauses while the change is recorded and resumes where it was.
         """
-        log_invalid_rules(catalog)
-        self.stop()
         moment = F.lit(as_utc(effective) if effective else datetime.now(UTC))
         recorded = self.deployments.read(self._calls.sparkSession)
         current = recorded.where(F.isnull("in_force_until"))
@@ -60,28 +66,84 @@ class CatalogJob:
         kept = current.join(wanted, "rule_id", "semi")
         ending = current.join(wanted, "rule_id", "anti").withColumn("in_force_until", moment)
         added = wanted.join(current, "rule_id", "anti").withColumn("in_force_from", moment)
-        self.deployments.write(
-            ended.unionByName(kept).unionByName(ending).unionByName(added, allowMissingColumns=True)
-        )
-        return self.resume()
+        earlier = ended.unionByName(kept).unionByName(ending)
+        terms = earlier.unionByName(added, allowMissingColumns=True)
+        return self._change(terms, invalid_rules(catalog))
+
+    def follow(self, catalog: DataFrame, schedule: DataFrame) -> StreamingQuery:
+        """Put saved versions in force at the call times of ``schedule``, past and future.
+
+        It has ``deployment_id``, ``rule_id`` and ``deployed_at``, and replaces what was deployed
+        before. A version lasts until the next deployment of its rule; at equal times the greater
+        id wins. An inactive or invalid version switches its rule off. Rows without a time or with
+        an unknown ``rule_id`` are ignored.
+        """
+        in_turn = Window.partitionBy("rule_name").orderBy("deployed_at", "deployment_id")
+        term = {
+            "in_force_from": F.col("deployed_at"),
+            "in_force_until": F.lead("deployed_at").over(in_turn),
+        }
+        deployed = having_values(schedule, "deployed_at").join(catalog, "rule_id").withColumns(term)
+        checked = with_reason(deployed.where("is_active"))
+        invalid = having_values(checked, "reason").dropDuplicates(["rule_id"])
+        return self._change(valid_versions(checked), invalid)
 
     def resume(self) -> StreamingQuery:
         """Run the rules as last deployed."""
-        rules = broadcast_if_small(self.deployments.read(self._calls.sparkSession))
-        calls = with_event_time(self._calls)
-        # window() takes one fixed size. Marking each rule's own window end as the event time has
-        # the same effect: a group is emitted and forgotten when the watermark reaches it.
-        end = F.timestamp_seconds(F.col("start") + F.col("window_seconds"))
-        inputs = (
-            rule_inputs(calls, rules)
-            .withColumn("start", window_starts())
-            .where(_IN_FORCE)
-            .select("*", end.alias("end", metadata=calls.schema[CALL_TIME].metadata))
-        )
-        sink = through(lambda closed: exceeded_windows(closed, rules, _IN_FORCE), self._sink)
-        self.query = start(window_values(inputs, "end"), sink, self._checkpoint, self._every)
+        self.query = start(self._calls, fan_out(self._evaluate), self._checkpoint, self._every)
         return self.query
 
     def stop(self) -> None:
         if self.query:
             self.query.stop()
+
+    def _change(self, terms: DataFrame, invalid: DataFrame) -> StreamingQuery:
+        report_invalid_rules(invalid, f"{self._checkpoint}/invalid_rules")
+        self.stop()
+        self.deployments.write(terms)
+        return self.resume()
+
+    def _evaluate(self, calls: DataFrame, batch: Batch) -> None:
+        spark = calls.sparkSession
+        before, after = (mark // micros(SECOND) for mark in self._watermark.advance(calls, batch))
+        first_open = _last_closed(before) + F.col("slide_seconds")
+        terms = broadcast_if_small(
+            self.deployments.read(spark)
+            .withColumn("earliest", _last_start_before("in_force_from") + F.col("slide_seconds"))
+            .withColumn("latest", _last_start_before("in_force_until"))
+            .where(F.isnull("latest") | (F.col("latest") >= F.greatest("earliest", first_open)))
+        )
+        rules = broadcast_if_small(terms.select(*SAVED_RULE.names).distinct())
+        fresh = materialize(
+            rule_panes(calls, rules)
+            .join(terms.select("rule_id", "earliest", "latest"), "rule_id")
+            .withColumn("first", F.greatest("first", "earliest", first_open))
+            .withColumn("last", F.least("last", "latest"))
+            .where("first <= last")
+            .select(*PANE.names)
+        )
+
+        def is_spent(slot: int) -> bool:
+            return slot * SLOT_SECONDS <= before
+
+        closing = {
+            "first": F.greatest("first", first_open),
+            "last": F.least("last", _last_closed(after)),
+        }
+        waiting = self._open_panes.read(spark, lambda slot: not is_spent(slot))
+        due = waiting.where((F.col("batch_no") < batch.number) & (closing["first"] <= closing["last"]))
+        panes = due.distinct().drop("batch_no").unionByName(fresh).withColumns(closing)
+        self._sink(exceeded_windows(panes, rules), batch)
+
+        slot = F.ceil((F.col("last") + F.col("window_seconds")) / SLOT_SECONDS)
+        self._open_panes.append(fresh.where(F.col("last") > _last_closed(after)), slot, batch)
+        self._open_panes.forget(spark, is_spent)
+
+
+def _last_closed(watermark_second: int) -> Column:
+    """The start of the latest window of the row's rule that has ended by then."""
+    return last_start_until(F.lit(watermark_second).cast("long") - F.col("window_seconds"))
+
+
+def _last_start_before(moment: str) -> Column:
+    return last_start_until(F.unix_seconds(F.timestamp_micros(F.unix_micros(moment) - 1)))

@@ -37,8 +37,8 @@ class DeliveryJob:
         query = start_window_rule(self._calls, rule, dated, self._checkpoint, every=None)
         query.awaitTermination()
 
-        watermark = F.lit(starting_watermark(query)).cast(TIME)
-        last_window_end = shift(floor_time(rule.time_col, rule.slide or rule.size), rule.size)
+        watermark = starting_watermark(query, rule)
+        last_window_end = shift(floor_time(rule.time_col, rule.step), rule.size)
         counts = delivered.agg(
             F.lit(day).alias("delivery"),
             watermark.alias("watermark"),

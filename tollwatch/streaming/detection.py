@@ -1,20 +1,33 @@
 """Rule jobs: from a stream of calls to alerts."""
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollwatch.formats.alert_messages import encode_alerts
 from tollwatch.formats.call_messages import decode_calls
 from tollwatch.formats.payloads import ISO_TIMES
+from tollwatch.functions.times import EPOCH, shift
+from tollwatch.operators.event_time import clock_lead
 from tollwatch.rules.rule_set import Rule, run_rules
+from tollwatch.rules.sql_rule import SqlRule
 from tollwatch.rules.window_rule import WindowRule
-from tollwatch.schemas import ALERT, CALLER, conform
+from tollwatch.schemas import ALERT, CALLER, TIME, conform, no_rows
 from tollwatch.sources.topics import Start, Topic
-from tollwatch.streaming.runner import REFRESH, Every, Sink, Store, start, through, upsert_into
+from tollwatch.streaming.runner import (
+    REFRESH,
+    Every,
+    Job,
+    Sink,
+    Store,
+    compute_fully,
+    fan_out,
+    start,
+    through,
+    upsert_into,
+)
 
 
 def publish_alerts(topic: Topic, time_format: str = ISO_TIMES, keyed: bool = False) -> Sink:
@@ -29,14 +42,14 @@ def store_window_alerts(store: Store) -> Sink:
 
 def start_window_rule(
     calls: DataFrame, rule: WindowRule, sink: Sink, checkpoint: str, every: Every = REFRESH
-) -> StreamingQuery:
+) -> Job:
     """Give ``sink`` each flagged window once, when it closes; see ``WindowRule.windows``."""
     return start(rule.accumulate(calls), through(rule.conclude, sink), checkpoint, every)
 
 
 def start_rules(
     calls: DataFrame, rules: Sequence[Rule], sink: Sink, checkpoint: str, every: Every = REFRESH
-) -> StreamingQuery:
+) -> Job:
     """Give ``sink`` the alerts of all ``rules``.
 
     The rules share the checkpoint, so the list has to stay the same across restarts. Rules that
@@ -45,6 +58,8 @@ def start_rules(
     if len(rules) == 1 and isinstance(rules[0], WindowRule):
         as_alerts = through(partial(conform, schema=ALERT), sink)
         return start_window_rule(calls, rules[0], as_alerts, checkpoint, every)
+    if holding := [rule for rule in rules if isinstance(rule, SqlRule) and rule.window]:
+        return _start_with_held_calls(calls, rules, holding, sink, checkpoint, every)
     return start(run_rules(calls, rules), sink, checkpoint, every)
 
 
@@ -59,7 +74,7 @@ def start_alert_job(
     keyed: bool = False,
     start_at: Start = "earliest",
     every: Every = REFRESH,
-) -> StreamingQuery:
+) -> Job:
     """Run ``rules`` over the call topic and publish their alerts, skipping malformed calls."""
     calls = decode_calls(call_topic.stream(spark, checkpoint, start_at))
     sink = publish_alerts(alert_topic, time_format, keyed)
@@ -75,19 +90,40 @@ def start_window_alert_job(
     *,
     start_at: Start = "latest",
     every: Every = REFRESH,
-) -> StreamingQuery:
+) -> Job:
     """Run a caller rule over the call topic and upsert its windows into the window alert store."""
     calls = decode_calls(call_topic.stream(spark, checkpoint, start_at), long_durations=True)
     return start_window_rule(calls, rule, store_window_alerts(store), checkpoint, every)
 
 
-def starting_watermark(query: StreamingQuery) -> datetime | None:
-    """The watermark with which the earliest of the query's recent batches began."""
-    marks = (progress.eventTime.get("watermark") for progress in query.recentProgress)
-    return next((datetime.fromisoformat(mark) for mark in marks if mark), None)
+def starting_watermark(job: Job, rule: WindowRule) -> Column:
+    """The watermark with which the earliest of the job's recent batches began; null if none."""
+    marks = (progress.eventTime.get("watermark") for progress in job.recentProgress)
+    on_the_clock = F.lit(next(filter(None, marks), None)).cast(TIME)
+    return shift(F.nullif(on_the_clock, F.lit(EPOCH)), -clock_lead(rule.step))
 
 
-def late_groups(query: StreamingQuery) -> int:
-    """How many partial aggregates the recent batches dropped as late; each is one call or more."""
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
+def _start_with_held_calls(
+    calls: DataFrame,
+    rules: Sequence[Rule],
+    holding: Sequence[SqlRule],
+    sink: Sink,
+    checkpoint: str,
+    every: Every,
+) -> Job:
+    """One query yields the alerts of the other rules and the calls of windows that have closed."""
+    # The texts first run when a window closes, so they are tried here to refuse a faulty one now.
+    run_rules(no_rows(calls.sparkSession, calls.schema), rules)
+    branches = (
+        rule.accumulate(calls).withColumn("held_for", F.lit(rule.name))
+        if rule in holding
+        else rule.alerts(calls)
+        for rule in rules
+    )
+    stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches)
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        concluded = (rule.conclude(rows.where(F.col("held_for") == rule.name)) for rule in holding)
+        return reduce(DataFrame.union, concluded, conform(rows.where("held_for IS NULL"), ALERT))
+
+    return start(stream, fan_out(compute_fully, through(alerts, sink)), checkpoint, every)

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tollwatch.functions.times import floor_time, micros
 from tollwatch.operators.event_time import WATERMARK_DELAY
 from tollwatch.operators.filters import having_values
+from tollwatch.operators.joins import semi_join
+from tollwatch.operators.latest import arrival
 from tollwatch.rules.presets import BURST_NUMBERS, BURST_WINDOW
 from tollwatch.schemas import BROKER_TIME, CALL_TIME, CALLED, CALLER, LONG, TEXT, TIME, record
 from tollwatch.scratch import materialize
 from tollwatch.stores.appended import Batch
-from tollwatch.stores.snapshots import SnapshotTable
-from tollwatch.streaming.runner import REFRESH, Every, Sink, start
+from tollwatch.streaming.runner import REFRESH, Every, Sink, fan_out, start
+from tollwatch.streaming.state import SlotLog, Watermark
 
 EARLY_ALERT = record(
     raw_caller_number=TEXT,
@@ -24,7 +26,7 @@ EARLY_ALERT = record(
     raw_called_number=TEXT,
     detected_at=TIME,
 )
-_OPEN_DIAL = record(EARLY_ALERT, latest_call=LONG)
+_FIRST_DIAL = record(raw_caller_number=TEXT, window_start=TIME, raw_called_number=TEXT)
 
 
 def start_early_alerts(
@@ -39,48 +41,44 @@ def start_early_alerts(
 ) -> StreamingQuery:
     """Give ``sink`` one alert per caller and window, in the batch that brings its trigger.
 
-    The state is a table beside the checkpoint with the first ``more_than + 1`` numbers of each
-    open window. A function with per-key state would receive all of a flooding caller's calls in
-    one task; here every task cuts them down to those few before they meet.
+    The state is a log beside the checkpoint with the first ``more_than + 1`` numbers of each caller
+    and open window. A batch ranks only the callers that it touches, and appends their new numbers.
+    A function with per-key state would receive all of a flooding caller's calls in one task; here
+    every task cuts them down to those few before they meet.
     """
-    state = SnapshotTable(f"{checkpoint}/open_windows", _OPEN_DIAL)
+    watermark = Watermark(f"{checkpoint}/watermark", delay)
+    log = SlotLog(f"{checkpoint}/open_windows", _FIRST_DIAL)
     burst = [CALLER, "window_start"]
-
-    def still_open(dials: DataFrame, latest_call: int | None) -> DataFrame:
-        if latest_call is None:
-            return dials
-        return dials.where(F.unix_micros("window_start") > latest_call - micros(delay + size))
+    window_end = F.unix_micros("window_start") + micros(size)
 
     def detect(arrived: DataFrame, batch: Batch) -> None:
-        known = state.read(arrived.sparkSession, as_of=batch.number - 1)
-        dials = known.withColumn("is_new", F.lit(False)).unionByName(arrived)
-        latest_before, latest_now = dials.agg(
-            F.max(F.when(~F.col("is_new"), F.col("latest_call"))), F.max("latest_call")
-        ).first()
+        spark = arrived.sparkSession
+        mark = watermark.advance(arrived, batch)
+        fresh = materialize(
+            arrived.where(window_end > mark.before)
+            .groupBy(*burst, CALLED)
+            .agg(F.min("dial").alias("dial"))
+        )
+        logged = log.read(spark, lambda end: end > mark.before)
+        known = semi_join(logged.where(F.col("batch_no") < batch.number), fresh.select(*burst))
 
-        arrival = F.struct("is_new", "msg_offset", "xdrid", "detected_at")
-        in_arrival_order = Window.partitionBy(*burst).orderBy("is_new", "msg_offset")
+        in_arrival_order = Window.partitionBy(*burst).orderBy("is_new", "dial")
         leading = materialize(
-            still_open(dials, latest_before)
+            fresh.unionByName(known, allowMissingColumns=True)
             .groupBy(*burst, CALLED)
-            .agg(F.min(arrival).alias("first"))
-            .select(*burst, CALLED, "first.*")
+            .agg((F.count("batch_no") == 0).alias("is_new"), F.min("dial").alias("dial"))
             .withColumn("number_no", F.row_number().over(in_arrival_order))
-            .where(F.col("number_no") <= more_than + 1)
+            .where(F.col("is_new") & (F.col("number_no") <= more_than + 1))
+        )
+        triggers = leading.where(F.col("number_no") == more_than + 1).select(
+            *burst, "dial.arrival.msg_offset", "dial.xdrid", CALLED, "dial.detected_at"
         )
-        triggers = leading.where(F.col("is_new") & (F.col("number_no") == more_than + 1))
-        sink(triggers.select(*EARLY_ALERT.names), batch)
-        remembered = still_open(leading, latest_now).withColumn("latest_call", F.lit(latest_now))
-        state.write(remembered, batch.number)
+        sink(triggers, batch)
+        log.append(leading.where(window_end > mark.after), window_end, batch)
+        log.forget(spark, lambda end: end <= mark.before)
 
-    new_dials = having_values(calls, CALLER, CALLED, CALL_TIME).select(
-        CALLER,
-        floor_time(CALL_TIME, size).alias("window_start"),
-        "msg_offset",
-        "xdrid",
-        CALLED,
-        F.col(BROKER_TIME).alias("detected_at"),
-        F.unix_micros(CALL_TIME).alias("latest_call"),
-        F.lit(True).alias("is_new"),
+    dial = F.struct(arrival(calls).alias("arrival"), "xdrid", F.col(BROKER_TIME).alias("detected_at"))
+    dials = having_values(calls, CALLER, CALLED, CALL_TIME).select(
+        CALLER, floor_time(CALL_TIME, size).alias("window_start"), CALLED, CALL_TIME, dial.alias("dial")
     )
-    return start(new_dials, detect, checkpoint, every)
+    return start(dials, fan_out(detect), checkpoint, every)

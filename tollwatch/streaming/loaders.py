@@ -1,7 +1,10 @@
-"""Loader jobs: from a topic into a keyed store, optionally keeping a report current."""
+"""Loader jobs: from a topic into a keyed store.
+
+The sinks in a loader's ``also`` receive each batch's valid rows just before they are stored, so
+that a live report can still see the versions that they replace.
+"""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +16,19 @@ from tollwatch.formats.alert_messages import (
     rejected_alerts,
     valid_alerts,
 )
+from tollwatch.formats.call_lines import (
+    REJECTED_LINE,
+    badly_quoted_lines,
+    classify_lines,
+    legacy_calls_from_lines,
+)
 from tollwatch.formats.call_messages import REJECTED_MESSAGE, decode_call_messages, reject_reason
-from tollwatch.functions.times import DAY, MINUTE, floor_time, utc_day
-from tollwatch.operators.filters import in_range
-from tollwatch.reports.alerts import top_alert_panels
-from tollwatch.reports.calls import summary_columns
 from tollwatch.schemas import LANDED_CALL
+from tollwatch.sources.call_files import LineSource
 from tollwatch.sources.topics import Topic
 from tollwatch.stores.appended import AppendTable, Batch
-from tollwatch.stores.calls import CallStore
+from tollwatch.stores.calls import REJECTED_CALL, CallStore, reject_reason_of_call
 from tollwatch.stores.search_index import CallIndex
-from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming.runner import (
     REFRESH,
     Every,
@@ -38,37 +43,55 @@ from tollwatch.streaming.runner import (
 
 def start_call_loader(
     spark: SparkSession,
-    topic: Topic,
+    source: Topic | DataFrame,
     store: CallStore | CallIndex,
     checkpoint: str,
     *,
     quarantine: str,
+    legacy: LineSource | None = None,
     also: Sequence[Sink] = (),
     every: Every = REFRESH,
 ) -> StreamingQuery:
-    """Upsert the call topic into ``store``, from its earliest offset.
+    """Upsert the call topic, from its earliest offset, or a stream of landed calls into ``store``.
 
-    Messages that cannot be stored go to ``quarantine`` with the reason. The sinks in ``also``
-    receive each batch's calls after they are stored.
+    What cannot be stored goes to ``quarantine`` with the reason. The calls in the three-column
+    files of ``legacy`` go into the same store, which must then be a ``CallStore``, and their badly
+    quoted lines to ``<quarantine>_lines``.
     """
-    reason = reject_reason({"xdrid": "id", store.time_col: "time"})
+    if legacy and not isinstance(store, CallStore):
+        raise ValueError("a search index needs record ids, which legacy calls lack")
     rejected = F.isnotnull("reason")
-    checked = (
-        decode_call_messages(topic.stream(spark, checkpoint))
-        .withColumn("reason", reason)
-        .withColumn("msg_value", F.when(rejected, F.col("msg_value")))
-        .drop("payload")
-    )
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        return rows.where(~rejected).select(*LANDED_CALL.names)
-
-    dead_letters = AppendTable(quarantine, REJECTED_MESSAGE)
-    sink = fan_out(
-        through(lambda rows: rows.where(rejected), dead_letters.append),
-        *(through(accepted, output) for output in (upsert_into(store), *also)),
-    )
-    return start(checked, sink, checkpoint, every)
+    if isinstance(source, DataFrame):
+        dead_letters = AppendTable(quarantine, REJECTED_CALL)
+        checked = source.withColumn("reason", reject_reason_of_call(store.time_col))
+    else:
+        dead_letters = AppendTable(quarantine, REJECTED_MESSAGE)
+        checked = (
+            decode_call_messages(source.stream(spark, checkpoint))
+            .withColumn("reason", reject_reason({"xdrid": "id", store.time_col: "time"}))
+            .withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+            .drop("payload")
+        )
+    if legacy:
+        # One query reads both feeds, as the store takes one writer at a time.
+        lines = legacy.stream(spark).select(F.struct("*").alias("line"))
+        checked = checked.unionByName(lines, allowMissingColumns=True)
+
+    def legacy_calls(rows: DataFrame, batch: Batch) -> DataFrame:
+        numbered = legacy.number(rows.where("line IS NOT NULL").select("line.*"))
+        lines = classify_lines(numbered, headers=False)
+        AppendTable(f"{quarantine}_lines", REJECTED_LINE).append(badly_quoted_lines(lines), batch)
+        return store.from_legacy(legacy_calls_from_lines(lines))
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        dead_letters.append(rows.where(rejected), batch)
+        calls = rows.where(~rejected & F.isnotnull("xdrid")).select(*LANDED_CALL.names)
+        if legacy:
+            calls = calls.unionByName(legacy_calls(rows, batch), allowMissingColumns=True)
+        for output in (*also, upsert_into(store)):
+            output(calls, batch)
+
+    return start(checked, fan_out(load), checkpoint, every)
 
 
 def alert_message_sink(quarantine: str, *outputs: Sink) -> Sink:
@@ -90,51 +113,6 @@ def start_alert_loader(
     also: Sequence[Sink] = (),
     every: Every = REFRESH,
 ) -> StreamingQuery:
-    """Upsert the valid alerts of the alert topic into ``table``.
-
-    The sinks in ``also``, such as ``print_rows``, receive each batch's alerts after the table.
-    """
-    sink = alert_message_sink(quarantine, upsert_into(table), *also)
+    """Upsert the valid alerts of the alert topic into ``table``, and quarantine the others."""
+    sink = alert_message_sink(quarantine, *also, upsert_into(table))
     return start(topic.stream(spark, checkpoint), sink, checkpoint, every)
-
-
-def refresh_call_summary(store: CallStore, report: SnapshotTable) -> Sink:
-    """A sink for the call loader that keeps a summary per minute of the stored calls.
-
-    A new version of a call can leave any minute of its day, so the days that a batch touches are
-    summed up again from the store. The other days are taken over from the last report.
-    """
-
-    def per_minute(calls: DataFrame) -> DataFrame:
-        minute = floor_time(store.time_col, MINUTE).alias("bucket_start")
-        return calls.groupBy(minute).agg(*summary_columns())
-
-    def refresh(calls: DataFrame, batch: Batch) -> None:
-        spark = calls.sparkSession
-        if not report.versions(spark):
-            report.write(per_minute(store.read(spark)))
-            return
-        day = utc_day(store.time_col)
-        first, last = calls.agg(F.min(day), F.max(day)).first()
-        if first is not None:
-            untouched = report.read(spark).where(~utc_day("bucket_start").between(first, last))
-            touched = per_minute(store.read(spark, first, last))
-            report.write(touched.unionByName(untouched).hint("rebalance"))
-
-    return refresh
-
-
-def refresh_alert_panels(
-    table: Store, report: SnapshotTable, span: timedelta = 365 * DAY, until: datetime | None = None
-) -> Sink:
-    """A sink for the alert loader that keeps the top-five panels of the last ``span``.
-
-    The range ends at ``until``, or moves with the clock.
-    """
-
-    def refresh(alerts: DataFrame, batch: Batch) -> None:
-        end = until or datetime.now(UTC)
-        recent = in_range(table.read(alerts.sparkSession), "event_time", end - span, end)
-        report.write(top_alert_panels(recent))
-
-    return refresh

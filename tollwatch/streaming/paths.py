@@ -18,7 +18,8 @@ from tollwatch.stores.search_index import CallIndex
 from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming.detection import start_alert_job, start_window_alert_job
 from tollwatch.streaming.ingest import start_ingest
-from tollwatch.streaming.loaders import refresh_call_summary, start_alert_loader, start_call_loader
+from tollwatch.streaming.live_reports import refresh_call_summary
+from tollwatch.streaming.loaders import start_alert_loader, start_call_loader
 from tollwatch.streaming.runner import REFRESH, Every, Stages, Store
 
 

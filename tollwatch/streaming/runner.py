@@ -1,5 +1,6 @@
 """Starting streaming queries, and the building blocks of their sinks."""
 
+import json
 from collections.abc import Callable
 from concurrent.futures import Future
 from datetime import timedelta
@@ -8,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tollwatch import files
 from tollwatch.functions.times import SECOND, duration_text
 from tollwatch.scratch import is_local, temporary_tables
 from tollwatch.session import default_settings
@@ -42,19 +44,59 @@ class Store(Protocol):
     def maintain(self, spark: SparkSession) -> None: ...
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH) -> StreamingQuery:
+class Job(StreamingQuery):
+    """A running query that keeps count of what its state drops as too late.
+
+    Spark remembers only its last few batches. The count of each batch that dropped anything is
+    therefore noted beside the checkpoint, when the next batch begins and when the job ends.
+    """
+
+    def __init__(self, query: StreamingQuery, spark: SparkSession, checkpoint: str):
+        super().__init__(query._jsq)
+        self._spark, self._ledger = spark, f"{checkpoint}/late"
+
+    def late_groups(self) -> int:
+        """The partial aggregates dropped in all batches of all runs; each is one call or more."""
+        self.note_late_groups()
+        notes = files.matching(self._spark, f"{self._ledger}/*")
+        return sum(int(note.rsplit("=", 1)[1]) for note in notes)
+
+    def note_late_groups(self) -> None:
+        """Record the batch that finished last. Doing so again changes nothing."""
+        for progress in reversed(self._jsq.recentProgress()):
+            batch = json.loads(progress.json())
+            # An idle query reports progress too.
+            if "addBatch" in batch["durationMs"]:
+                if count := sum(s["numRowsDroppedByWatermark"] for s in batch["stateOperators"]):
+                    note = f"{self._ledger}/batch={batch['batchId']},groups={count}"
+                    files.ensure_exists(self._spark, note)
+                return
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        ended = super().awaitTermination(timeout)
+        self.note_late_groups()
+        return ended
+
+    def stop(self) -> None:
+        super().stop()
+        self.note_late_groups()
+
+
+def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH) -> Job:
     """Hand each micro-batch of ``stream`` to ``sink``.
 
     After a failure the last batch comes again with the same identity, and the library's sinks
     take it without effect.
     """
     spark = stream.sparkSession
-    # The id is saved in the checkpoint, and is known here only once the query has started.
-    query_id: Future[str] = Future()
+    # The job's id is saved in the checkpoint, and is known here only once it has started.
+    started: Future[Job] = Future()
 
     def deliver(rows: DataFrame, number: int) -> None:
+        job = started.result()
+        job.note_late_groups()
         with temporary_tables():
-            sink(rows, Batch(query_id.result(), number))
+            sink(rows, Batch(job.id, number))
 
     trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(deliver).trigger(**trigger)
@@ -64,8 +106,8 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
         query = writer.start(checkpointLocation=checkpoint)
-    query_id.set_result(query.id)
-    return query
+    started.set_result(Job(query, spark, checkpoint))
+    return started.result()
 
 
 def fan_out(*sinks: Sink) -> Sink:
@@ -82,6 +124,11 @@ def fan_out(*sinks: Sink) -> Sink:
     return deliver
 
 
+def compute_fully(rows: DataFrame, batch: Batch) -> None:
+    """A sink to put before one that may not read all rows, as state is saved only if all are."""
+    rows.write.format("noop").mode("append").save()
+
+
 def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     """A sink that transforms each batch on its way to another."""
     return lambda rows, batch: sink(transform(rows), batch)

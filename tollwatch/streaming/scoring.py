@@ -2,43 +2,59 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollwatch.models.classifier import CallerActivity, FraudModel
+from tollwatch.models.classifier import CallerActivity, FraudModel, latest_model_version
 from tollwatch.operators.filters import having_values
-from tollwatch.operators.joins import prefilter
 from tollwatch.rules.presets import alert_summary
-from tollwatch.schemas import ALERT, BOOLEAN, CALLED, CALLER, CALLER_REVIEW, DOUBLE, conform, record
+from tollwatch.schemas import (
+    ALERT,
+    CALLED,
+    CALLER,
+    CALLER_REVIEW,
+    DOUBLE,
+    LANDED_CALL,
+    LONG,
+    conform,
+    no_rows,
+    record,
+)
 from tollwatch.scratch import ScratchTable, materialize
 from tollwatch.stores.appended import Batch
 from tollwatch.stores.keyed import KeyedTable
-from tollwatch.stores.snapshots import SnapshotTable
-from tollwatch.streaming.runner import REFRESH, Every, Sink, start
+from tollwatch.streaming.runner import REFRESH, Every, Sink, start, upsert_into
 
-SCORED_ALERT = record(ALERT, fraud_score=DOUBLE)
+SCORED_ALERT = record(ALERT, fraud_score=DOUBLE, model_version=LONG)
+
+
+def stored_profiles(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """The callers' profiles that the scoring job with this checkpoint keeps."""
+    profile = CallerActivity(**alert_summary()).profiles(no_rows(spark, LANDED_CALL)).schema
+    schema = record(profile, alerted_in=LONG, batch_no=LONG)
+    return KeyedTable(f"{checkpoint}/profiles", schema, (CALLER,), ("batch_no",))
 
 
 def start_retraining(
     reviews: DataFrame,
-    history: Callable[[], DataFrame],
+    profiles_of: Callable[[DataFrame], DataFrame],
     models: str,
     checkpoint: str,
     every: Every = REFRESH,
 ) -> StreamingQuery:
     """Save a new model under ``models`` whenever verdicts arrive, trained on all so far.
 
-    ``history`` returns the calls to learn from, and is asked anew for each training.
+    ``profiles_of`` returns the present profiles of some callers. With the ``lookup`` of
+    ``stored_profiles``, no call has to be read again.
     """
     verdicts = KeyedTable(f"{checkpoint}/verdicts", CALLER_REVIEW, (CALLER,), ("review_id",))
 
     def retrain(arrived: DataFrame, batch: Batch) -> None:
         spark = arrived.sparkSession
-        verdicts.upsert(arrived)
+        upsert_into(verdicts)(arrived, batch)
         known = verdicts.read(spark).select(CALLER, "is_fraud")
-        profiles = CallerActivity().profiles(prefilter(history(), known.select(CALLER)))
-        FraudModel.fit(profiles.join(known, CALLER)).save(spark, models)
+        FraudModel.fit(profiles_of(known.select(CALLER)).join(known, CALLER)).save(spark, models)
 
     return start(having_values(reviews, "is_fraud"), retrain, checkpoint, every)
 
@@ -54,29 +70,35 @@ def start_scoring(
 ) -> StreamingQuery:
     """Give ``sink`` an alert named ``fraud_model`` when a caller first scores above ``cutoff``.
 
-    As windows close they are added to the callers' profiles, which are kept beside the
-    checkpoint, and the profiles are scored with the model saved last. The alert sums up the
-    caller's calls so far, and has the score in the extra column ``fraud_score``.
+    As a caller's windows close they are added to its stored profile, which is then scored with the
+    model saved last; other callers' profiles are not touched. Until there is a model, profiles are
+    only kept up. The alert sums up the caller's calls so far, and has the extra columns
+    ``fraud_score`` and ``model_version``.
     """
     activity = CallerActivity(**alert_summary())
-    profile = activity.of_windows(activity.rule.windows(calls)).schema
-    state = SnapshotTable(f"{checkpoint}/profiles", record(profile, alerted=BOOLEAN))
+    profiles = stored_profiles(calls.sparkSession, checkpoint)
 
     def score(closed: DataFrame, batch: Batch) -> None:
         spark = closed.sparkSession
         fresh = ScratchTable(activity.merge(activity.of_windows(activity.rule.conclude(closed))))
         if not fresh.count:
             return
-        known = state.read(spark, as_of=batch.number - 1)
-        both = known.unionByName(fresh.rows.withColumn("alerted", F.lit(False)))
-        merged = activity.merge(both, F.max("alerted").alias("alerted"))
-        model = FraudModel.load(spark, models)
-        scored = materialize(merged.withColumn("fraud_score", model.score()))
-
-        high = F.col("fraud_score") > cutoff
-        labels = {CALLED: F.lit("multiple"), "rule_name": F.lit("fraud_model")}
-        alerts = scored.where(high & ~F.col("alerted")).withColumns(labels)
-        sink(conform(alerts, SCORED_ALERT), batch)
-        state.write(scored.withColumn("alerted", high | F.col("alerted")), batch.number)
+        known = materialize(profiles.lookup(fresh.rows))
+        # If the batch is being repeated, some profiles hold its windows already.
+        unmerged = fresh.rows.join(known.where(F.col("batch_no") == batch.number), CALLER, "anti")
+        both = known.unionByName(unmerged, allowMissingColumns=True)
+        merged = activity.merge(both, F.min("alerted_in").alias("alerted_in"))
+
+        if (version := latest_model_version(spark, models)) is not None:
+            high = F.when(F.col("fraud_score") > cutoff, batch.number)
+            merged = materialize(
+                merged.withColumn("fraud_score", FraudModel.load(spark, models, version).score())
+                .withColumn("model_version", F.lit(version))
+                .withColumn("alerted_in", F.coalesce("alerted_in", high))
+            )
+            labels = {CALLED: F.lit("multiple"), "rule_name": F.lit("fraud_model")}
+            alerts = merged.where(F.col("alerted_in") == batch.number).withColumns(labels)
+            sink(conform(alerts, SCORED_ALERT), batch)
+        upsert_into(profiles)(merged.withColumn("batch_no", F.lit(batch.number)), batch)
 
     return start(activity.rule.accumulate(calls), score, checkpoint, every)

@@ -2,19 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollwatch import files
-from tollwatch.functions.times import MINUTE, duration_text, floor_time, micros, utc_day
-from tollwatch.operators.event_time import WATERMARK_DELAY, timed_rows_where, with_event_time
+from tollwatch.functions.times import HOUR, MINUTE, duration_text, micros, shift
+from tollwatch.operators.event_time import (
+    CLOCK,
+    WATERMARK_DELAY,
+    clock_lead,
+    timed_rows_where,
+    with_clock,
+)
 from tollwatch.operators.filters import having_values
 from tollwatch.operators.joins import join_groups
 from tollwatch.rules.presets import BURST_NUMBERS
-from tollwatch.schemas import CALL_TIME, CALLED, CALLER, DOUBLE, LONG, TEXT, TIME, record
+from tollwatch.schemas import CALL_TIME, CALLED, CALLER, DOUBLE, INT, LONG, TEXT, TIME, record
 from tollwatch.stores.appended import Batch
 from tollwatch.streaming.runner import REFRESH, Every, Sink, fan_out, start
+from tollwatch.streaming.state import SlotLog
+
+LOG_SLOT = HOUR
+LANES = 4096
 
 SESSION = record(
     raw_caller_number=TEXT,
@@ -24,7 +33,9 @@ SESSION = record(
     distinct_called_count=LONG,
     val_euro=DOUBLE,
 )
-_DIAL = record(raw_caller_number=TEXT, raw_called_number=TEXT, event_timestamp=TIME)
+_DIALS = record(
+    lane=INT, raw_caller_number=TEXT, raw_called_number=TEXT, time=LONG, calls=LONG, val_euro=DOUBLE
+)
 
 
 def start_session_alerts(
@@ -39,57 +50,66 @@ def start_session_alerts(
 ) -> StreamingQuery:
     """Give ``sink`` each session with over ``more_than`` numbers, once a pause has ended it.
 
-    A robot's session may last for days, so its numbers are not kept in the session's state, which
-    stays a few totals. They are appended to a log beside the checkpoint, one folder per day, and
-    counted from there when a session with enough calls closes.
+    A robot's session may last for days, so Spark's state holds only its bounds. The calls go to a
+    log beside the checkpoint, filed by hour and sorted by a hash of the caller. When a session
+    closes that had over ``more_than`` calls on time, all its figures are taken from the part of the
+    log that it spans. A late call thus counts if it falls inside a session that is still open.
     """
-    log = f"{checkpoint}/dials"
+    log = SlotLog(f"{checkpoint}/dials", _DIALS)
+    lane = F.pmod(F.hash(CALLER), F.lit(LANES))
+    call_time = F.unix_micros(shift(CLOCK, -clock_lead()))
     sessions = (
-        timed_rows_where(with_event_time(calls, delay=delay), F.isnotnull(CALLER))
-        .groupBy(CALLER, F.session_window(CALL_TIME, duration_text(gap)))
-        .agg(
-            F.min(CALL_TIME).alias("first_call"),
-            F.max(CALL_TIME).alias("last_call"),
-            F.count("*").alias("call_count"),
-            F.sum("val_euro").alias("val_euro"),
-        )
-        .where(F.col("call_count") > more_than)
-        .drop("session_window")
+        timed_rows_where(with_clock(calls, delay=delay), F.isnotnull(CALLER))
+        .groupBy(CALLER, F.session_window(CLOCK, duration_text(gap)))
+        .agg(F.min(call_time).alias("first"), F.max(call_time).alias("last"), F.count("*").alias("n"))
+        .where(F.col("n") > more_than)
+        .select(CALLER, "first", "last")
     )
 
     def log_dials(rows: DataFrame, batch: Batch) -> None:
-        # A repeated batch logs its dials twice, which a distinct count does not notice.
-        dials = having_values(rows, CALLED).select(*_DIAL.names, utc_day(CALL_TIME).alias("day"))
-        dials.write.mode("append").partitionBy("day").parquet(log)
+        dials = (
+            having_values(rows, "time")
+            .groupBy(lane.alias("lane"), CALLER, CALLED, "time")
+            .agg(F.count("*").alias("calls"), F.sum("val_euro").alias("val_euro"))
+        )
+        log.append(dials, _bucket("time", LOG_SLOT), batch)
 
     def alert(rows: DataFrame, batch: Batch) -> None:
-        spark = rows.sparkSession
-        closed = having_values(rows, "first_call").select(*sessions.columns)
-        first, last = closed.agg(utc_day(F.min("first_call")), utc_day(F.max("last_call"))).first()
-        folders = [
-            folder
-            for folder in files.matching(spark, f"{log}/day=*")
-            if first and str(first) <= folder.rsplit("=", 1)[1] <= str(last)
-        ]
-        if folders:
-            counted = _count_numbers(closed, spark.read.schema(_DIAL).parquet(*folders), gap)
-            sink(counted.where(F.col("distinct_called_count") > more_than), batch)
-
-    dials = having_values(calls, *_DIAL.names).select(*_DIAL.names)
+        closed = having_values(rows, "first").select(*sessions.columns)
+        slots, lanes, first, last = (
+            closed.withColumn("slot", _spanned_buckets(LOG_SLOT))
+            .agg(F.collect_set("slot"), F.collect_set(lane), F.min("first"), F.max("last"))
+            .first()
+        )
+        if slots:
+            dials = log.read(rows.sparkSession, set(slots).__contains__).where(
+                f"lane IN ({', '.join(map(str, lanes))}) AND time BETWEEN {first} AND {last}"
+            )
+            summed = _sum_up(closed, dials, gap)
+            sink(summed.where(F.col("distinct_called_count") > more_than), batch)
+
+    timed = having_values(calls, CALLER, CALL_TIME)
+    dials = timed.select(CALLER, CALLED, F.unix_micros(CALL_TIME).alias("time"), "val_euro")
     both = sessions.unionByName(dials, allowMissingColumns=True)
     return start(both, fan_out(log_dials, alert), checkpoint, every)
 
 
-def _count_numbers(sessions: DataFrame, dials: DataFrame, gap: timedelta) -> DataFrame:
+def _bucket(instant: str, width: timedelta) -> Column:
+    return F.expr(f"({instant} - pmod({instant}, {micros(width)})) DIV {micros(width)}")
+
+
+def _spanned_buckets(width: timedelta) -> Column:
+    return F.explode(F.sequence(_bucket("first", width), _bucket("last", width)))
+
+
+def _sum_up(sessions: DataFrame, dials: DataFrame, gap: timedelta) -> DataFrame:
     """Two sessions of a caller never share a bucket as wide as the gap, so an equi-join does."""
-    first, last, own = (
-        F.unix_micros(floor_time(time, gap)) for time in ("first_call", "last_call", CALL_TIME)
-    )
-    spans = sessions.withColumn("bucket", F.explode(F.sequence(first, last, F.lit(micros(gap)))))
+    spans = sessions.withColumn("bucket", _spanned_buckets(gap))
     return (
-        join_groups(dials.withColumn("bucket", own), spans, [CALLER, "bucket"])
-        .where(F.col(CALL_TIME).between(F.col("first_call"), F.col("last_call")))
-        .groupBy(*sessions.columns)
-        .agg(F.count_distinct(CALLED).alias("distinct_called_count"))
-        .select(*SESSION.names)
+        join_groups(dials.withColumn("bucket", _bucket("time", gap)), spans, [CALLER, "bucket"])
+        .where("time BETWEEN first AND last")
+        .dropDuplicates([*sessions.columns, CALLED, "time", "batch_no"])
+        .groupBy(CALLER, F.timestamp_micros("first"), F.timestamp_micros("last"))
+        .agg(F.sum("calls"), F.count_distinct(CALLED), F.sum("val_euro"))
+        .toDF(*SESSION.names)
     )

@@ -1,15 +1,15 @@
 """Callers who keep calling after an alert."""
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollwatch.functions.times import DAY, micros, shift
 from tollwatch.operators.filters import having_values
-from tollwatch.operators.joins import prefilter
+from tollwatch.operators.joins import semi_join
 from tollwatch.operators.ordered import running
 from tollwatch.schemas import CALL_TIME, CALLER, DOUBLE, LONG, TEXT, TIME, no_rows, record
 from tollwatch.streaming.runner import REFRESH, Every, Sink, start, through
@@ -38,7 +38,7 @@ def calls_after_alerts(calls: DataFrame, alerts: DataFrame, within: timedelta =
         .where(F.col("event_time").between(*reach))
         .select(CALLER, F.col("event_time").alias(CALL_TIME), alert)
     )
-    timeline = prefilter(timed, recent.select(CALLER)).unionByName(recent, allowMissingColumns=True)
+    timeline = semi_join(timed, recent.select(CALLER)).unionByName(recent, allowMissingColumns=True)
     # At equal times the call comes first: an alert covers only what follows it.
     marked = timeline.withColumn("is_alert", F.isnotnull("raised"))
     return (
@@ -51,13 +51,19 @@ def calls_after_alerts(calls: DataFrame, alerts: DataFrame, within: timedelta =
 
 def start_watchlist(
     calls: DataFrame,
-    alerts: DataFrame,
+    alerts: Callable[[SparkSession], DataFrame],
     sink: Sink,
     checkpoint: str,
     *,
     within: timedelta = DAY,
     every: Every = REFRESH,
 ) -> StreamingQuery:
-    """Give ``sink`` the ``calls_after_alerts`` as they arrive, late ones included."""
-    match = partial(calls_after_alerts, alerts=alerts, within=within)
+    """Give ``sink`` the ``calls_after_alerts`` as they arrive, late ones included.
+
+    ``alerts`` reads the alert table. It is asked for every batch, so new alerts take effect.
+    """
+
+    def match(arrived: DataFrame) -> DataFrame:
+        return calls_after_alerts(arrived, alerts(arrived.sparkSession), within)
+
     return start(calls.select(*_CALL.names), through(match, sink), checkpoint, every)
