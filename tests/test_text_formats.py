@@ -155,6 +155,7 @@ def test_json_fields_read_as_written(read, reader):
         '{"corrupt":"x"}': {"a": None, "b": None},
     }
     malformed = ["", "null", "[]", '[{"a":1}]', "{}{}", "{},{}", "{} x", "{}]", "{'a':1}", None]
+    malformed += ['{}],"x":[1', '{}],"envelope_end":true} junk', '{},{"a":"end"}]} junk']
     cases |= dict.fromkeys([*malformed, '{"a":NaN}', '{"a":01.5}', '{"a":1e}', '{"z":"\\q"}'])
     assert read(reader, cases) == cases
 
