@@ -187,7 +187,8 @@ def test_documents_are_addressed_by_day_and_id(spark, stand_in):
     calls = [call(0, xdrid="a"), call(1, xdrid="a", tenant="latest"), call(2, xdrid=None)]
     store = open_call_store("opensearch://search.invalid/calls")
     store.upsert(frame(spark, calls))
-    assert values(store.search(spark, at(0), at(9)), "tenant", "ingest_timestamp") == [("latest", at(2))]
+    found = store.search(spark, at(0), at(9))
+    assert values(found, "tenant", "ingest_timestamp") == [("latest", at(2))]
     [(options, document)] = written()
     assert options["path"].format(**document) == "calls-2025.03.27"
     assert (document[options["opensearch.mapping.id"]], document["tenant"]) == ("a", "latest")

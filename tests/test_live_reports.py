@@ -90,7 +90,8 @@ def test_a_small_batch_shuffles_no_more_in_a_larger_store(spark, tmp_path, kind)
             refresh = refresh_alerts_dashboard(store, report, until=at(DAY))
         else:
             store, schema = CallStore(f"{tmp_path}/{size}"), LANDED_CALL
-            refresh = refresh_call_summary(store, SnapshotTable(f"{tmp_path}/report{size}", SUMMARY))
+            report = SnapshotTable(f"{tmp_path}/report{size}", SUMMARY)
+            refresh = refresh_call_summary(store, report)
         store.upsert(many(spark, size, schema))
         refresh(many(spark, 0, schema), Batch("job", 0))
         return shuffled_rows(spark, lambda: refresh(many(spark, 50, schema, 1), Batch("job", 1)))
@@ -102,7 +103,8 @@ def test_reading_a_compacted_table_resolves_only_what_has_changed(spark, tmp_pat
     table = AlertTable(str(tmp_path))
     table.seed(many(spark, 36_000, STORED_ALERT))
     table.maintain(spark)
-    table.upsert(frame(spark, [{"xdrid": "0", "event_time": at(-1), "msg_offset": 1}], ARRIVED_ALERT))
+    moved = {"xdrid": "0", "event_time": at(-1), "msg_offset": 1}
+    table.upsert(frame(spark, [moved], ARRIVED_ALERT))
     shown = in_range(table.read(spark), "event_time", at(0), at(59))
     assert "GreaterThanOrEqual(event_time" in physical_plan(shown)
     assert shuffled_rows(spark, shown.toArrow) < 100

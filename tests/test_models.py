@@ -128,7 +128,8 @@ def test_scoring_writes_only_touched_profiles_and_merges_a_repeated_batch_once(s
 
     def run(*arriving: dict) -> None:
         calls.add(arriving)
-        start_scoring(calls.stream, f"{tmp_path}/none", print, str(work), every=None).awaitTermination()
+        job = start_scoring(calls.stream, f"{tmp_path}/no_models", print, str(work), every=None)
+        job.awaitTermination()
 
     def upsert_and_crash(table):
         def sink(rows, batch):

@@ -201,7 +201,8 @@ def test_calls_from_a_reset_clock_are_not_late(feed, restarted, pattern):
         "callbacks": (partial(start, pairs), pairs.schema),
     }[pattern]
     midnight_in_rome = (EPOCH - at(0)).total_seconds() - 3600
-    calls = [*burst(midnight_in_rome, range(12), duration=1), call(midnight_in_rome + 30, "3", "100")]
+    calls = burst(midnight_in_rome, range(12), duration=1)
+    calls.append(call(midnight_in_rome + 30, "3", "100"))
     assert restarted(job, schema)(*calls, tick(midnight_in_rome + 700)).count() == 1
 
 
@@ -213,7 +214,8 @@ def test_plain_sql_with_a_distinct_count_equals_the_built_in_rule(spark, feed, r
     with pytest.raises(Exception, match="lost before the commit"):
         run(*later, tick(605), crash=True)
     streamed = run(*burst(0, range(11), "too late")).toArrow()
-    assert_same_rows(streamed, presets.high_frequency_caller().alerts(frame(spark, early + later)).toArrow())
+    built_in = presets.high_frequency_caller().alerts(frame(spark, early + later))
+    assert_same_rows(streamed, built_in.toArrow())
     assert streamed.num_rows == 2
 
 
@@ -239,7 +241,7 @@ def test_durations_beyond_64_bits_do_not_stop_the_job(spark, tmp_path):
     assert found == [("cancels", 2**62 - 2), ("overflows", None)]
 
 
-def test_the_calls_of_one_busy_pair_of_numbers_are_spread_over_tasks(spark, feed, restarted, tmp_path):
+def test_one_busy_pair_of_numbers_is_spread_over_tasks(spark, feed, restarted, tmp_path):
     pairs = one_ring_callbacks(feed.stream)
     calls = [call(0, "suspect", "victim", duration=1), *burst(1, ["suspect"] * 200, "victim")]
     assert restarted(partial(start, pairs), pairs.schema)(*calls).count() == 200
@@ -291,7 +293,8 @@ def test_a_new_alert_reaches_a_running_watchlist(spark, feed, tmp_path):
     )
     try:
         for caller in ("first", "second"):
-            table.seed(frame(spark, [{"xdrid": caller, CALLER: caller, "event_time": at(0)}], STORED_ALERT))
+            alert = {"xdrid": caller, CALLER: caller, "event_time": at(0)}
+            table.seed(frame(spark, [alert], STORED_ALERT))
             feed.add([call(60, "first"), call(60, "second")])
             query.processAllAvailable()
     finally:
@@ -299,7 +302,7 @@ def test_a_new_alert_reaches_a_running_watchlist(spark, feed, tmp_path):
     assert values(watched.read(spark), CALLER) == ["first", "first", "second"]
 
 
-def test_scheduled_versions_judge_overlapping_windows_across_a_crash(spark, feed, restarted, tmp_path):
+def test_scheduled_versions_take_turns_across_a_crash(spark, feed, restarted, tmp_path):
     first = saved_rule("rule", slide_seconds=20)
     second = saved_rule("rule", rule_version=2, metric="calls", slide_seconds=20)
     invalid = [saved_rule(str(n), metric=None) for n in range(150)]

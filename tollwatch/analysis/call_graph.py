@@ -68,7 +68,7 @@ class CallGraph:
         """
         spark = self.numbers.sparkSession
         folder = new_folder(spark, "hops")
-        found = self.numbers.where("is_source").select(NUMBER, F.col(NUMBER).alias("nearest_source"))
+        found = self.numbers.where("is_source").selectExpr(NUMBER, f"{NUMBER} AS nearest_source")
         schema, recent = found.schema, deque(maxlen=2)
         for hops in count():
             written = Observation()

@@ -89,7 +89,7 @@ def runnable_rules(catalog: DataFrame) -> DataFrame:
 
 
 def valid_versions(checked: DataFrame) -> DataFrame:
-    """The versions that ``with_reason`` has passed. One without a slide gets its window's length."""
+    """The versions that pass ``with_reason``. One without a slide gets its window's length."""
     valid = checked.where(F.isnull("reason")).drop("reason")
     return valid.withColumn("slide_seconds", F.coalesce("slide_seconds", "window_seconds"))
 

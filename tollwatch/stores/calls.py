@@ -39,7 +39,9 @@ class CallStore:
     def __init__(self, path: str, time_col: str = INGEST_TIME):
         self.time_col = time_col
         schema, key = record(STORED_CALL, legacy_line=LONG), (*_KEY, "legacy_line")
-        self.table = KeyedTable(path, schema, key, _VERSION, day_col="store_day", sort_by=(time_col,))
+        self.table = KeyedTable(
+            path, schema, key, _VERSION, day_col="store_day", sort_by=(time_col,)
+        )
 
     def upsert(self, calls: DataFrame) -> None:
         """Store those of ``calls`` that have a time, and an id or a ``legacy_line``."""
@@ -51,7 +53,7 @@ class CallStore:
         return calls.withColumns({self.time_col: time, "legacy_line": F.col("line_id")})
 
     def changes(self, calls: DataFrame) -> DataFrame:
-        """What ``upsert`` would do: the rows that go, with a ``sign`` of -1, and those that come."""
+        """What ``upsert`` would do: rows that go have a ``sign`` of -1, and those that come 1."""
         pending = self._versions_of(calls)
         old = materialize(self.table.lookup(pending))
         new = self.table.resolve(old.union(pending))

@@ -76,7 +76,7 @@ class KeyedTable:
         spark, wanted = keys.sparkSession, ScratchTable(keys.select(*self.key).distinct())
         days = {None}
         if self.day_col:
-            days = set(wanted.rows.agg(F.collect_set(F.col(self.day_col).cast("string"))).first()[0])
+            days = set(wanted.rows.selectExpr(f"collect_set(string({self.day_col}))").first()[0])
         versions = self._scan(spark, self._current_folders(spark, days.__contains__))
         return self.resolve(join_groups(versions, wanted, self.key, "semi"))
 

@@ -39,7 +39,8 @@ def traffic_by_tier(spark: SparkSession, store: CallStore, summary: str) -> Data
 
 
 def _each_call(calls: DataFrame) -> DataFrame:
-    return calls.select(*_ROUTE_DAY.names, F.lit(1), "val_euro", "duration").toDF(*DAILY_TRAFFIC.names)
+    traffic = calls.select(*_ROUTE_DAY.names, F.lit(1), "val_euro", "duration")
+    return traffic.toDF(*DAILY_TRAFFIC.names)
 
 
 def _daily_traffic(parts: DataFrame, *further_keys: str) -> DataFrame:

@@ -126,14 +126,12 @@ class CatalogJob:
         def is_spent(slot: int) -> bool:
             return slot * SLOT_SECONDS <= before
 
-        closing = {
-            "first": F.greatest("first", first_open),
-            "last": F.least("last", _last_closed(after)),
-        }
+        first, last = F.greatest("first", first_open), F.least("last", _last_closed(after))
         waiting = self._open_panes.read(spark, lambda slot: not is_spent(slot))
-        due = waiting.where((F.col("batch_no") < batch.number) & (closing["first"] <= closing["last"]))
-        panes = due.distinct().drop("batch_no").unionByName(fresh).withColumns(closing)
-        self._sink(exceeded_windows(panes, rules), batch)
+        due = waiting.where((F.col("batch_no") < batch.number) & (first <= last))
+        panes = due.distinct().drop("batch_no").unionByName(fresh)
+        closing = panes.withColumns({"first": first, "last": last})
+        self._sink(exceeded_windows(closing, rules), batch)
 
         slot = F.ceil((F.col("last") + F.col("window_seconds")) / SLOT_SECONDS)
         self._open_panes.append(fresh.where(F.col("last") > _last_closed(after)), slot, batch)

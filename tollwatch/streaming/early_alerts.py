@@ -77,8 +77,12 @@ def start_early_alerts(
         log.append(leading.where(window_end > mark.after), window_end, batch)
         log.forget(spark, lambda end: end <= mark.before)
 
-    dial = F.struct(arrival(calls).alias("arrival"), "xdrid", F.col(BROKER_TIME).alias("detected_at"))
+    detected_at = F.col(BROKER_TIME).alias("detected_at")
     dials = having_values(calls, CALLER, CALLED, CALL_TIME).select(
-        CALLER, floor_time(CALL_TIME, size).alias("window_start"), CALLED, CALL_TIME, dial.alias("dial")
+        CALLER,
+        floor_time(CALL_TIME, size).alias("window_start"),
+        CALLED,
+        CALL_TIME,
+        F.struct(arrival(calls).alias("arrival"), "xdrid", detected_at).alias("dial"),
     )
     return start(dials, fan_out(detect), checkpoint, every)

@@ -95,7 +95,9 @@ def refresh_alerts_dashboard(
     return refresh
 
 
-def _state(report: SnapshotTable, batch: Batch, schema: StructType, subject: object) -> SnapshotTable:
+def _state(
+    report: SnapshotTable, batch: Batch, schema: StructType, subject: object
+) -> SnapshotTable:
     """A table with one version per batch. Another job, or other settings, get a new one."""
     name = hashlib.sha256(repr((batch.job, subject)).encode()).hexdigest()[:16]
     return report.companion(name, schema)

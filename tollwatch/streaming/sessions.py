@@ -61,8 +61,12 @@ def start_session_alerts(
     sessions = (
         timed_rows_where(with_clock(calls, delay=delay), F.isnotnull(CALLER))
         .groupBy(CALLER, F.session_window(CLOCK, duration_text(gap)))
-        .agg(F.min(call_time).alias("first"), F.max(call_time).alias("last"), F.count("*").alias("n"))
-        .where(F.col("n") > more_than)
+        .agg(
+            F.min(call_time).alias("first"),
+            F.max(call_time).alias("last"),
+            F.count("*").alias("on_time"),
+        )
+        .where(F.col("on_time") > more_than)
         .select(CALLER, "first", "last")
     )
 
