@@ -3,9 +3,9 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage takes
-``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before has kept and ``sf_dir`` is the
-data folder. All stages but the last return the columns they were given, and an empty table passes
-through all of them.
+``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before has kept and ``sf_dir`` is
+the data folder. All stages but the last return the columns they were given, and an empty table
+passes through all of them.
 """
 
 import sys
