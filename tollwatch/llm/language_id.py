@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.llm.buffers import SPACE, Ragged, cut_chunks, portions, text_bytes
 from tollwatch.llm.columns import uniform_draw
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.suffix_automaton import PADDING, build_automaton, count_phrases
 from tollwatch.operators.joins import join_groups
 from tollwatch.scratch import ScratchTable
@@ -45,7 +45,7 @@ def learn_languages(
     a label or without a letter are ignored, and copies count once. More than ``max_languages``
     labels are refused, as every executor holds all automata.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), _valid_text().alias("text")).where(
         F.isnotnull("lang") & _has_letter()
     )
@@ -122,7 +122,7 @@ def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not languages:
         return unknown
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(languages)
 
     @F.arrow_udf("lang string, score double")

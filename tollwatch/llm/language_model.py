@@ -19,7 +19,7 @@ from tollwatch.llm import context_mixing
 from tollwatch.llm.buffers import matrix_from_arrow, portions, tally
 from tollwatch.llm.columns import each_below
 from tollwatch.llm.context_mixing import CodeLengthCache, ContextMixer, ContextTable, read_grams
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.scratch import ScratchTable
 
 GRAMS_PER_LEARNER = 250_000
@@ -34,7 +34,7 @@ def learn_language_model(documents: DataFrame, buckets: int = 2**18) -> ContextM
     than four contexts meet in a bucket the most frequent stay, and shorter contexts predict for
     the others. Without any text, every byte costs eight bits.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     grams = ScratchTable(_count_grams(documents))
     model = _learn_weights(grams, _context_table(grams.rows, buckets))
     grams.drop()
@@ -47,19 +47,21 @@ def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
     The bytes that are scored are the words with A-Z lower-cased, a space after each, and an end
     mark; a null or blank text is the end mark alone. Repeated rows are all returned.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Every task gets its own copy of this list, and fills it on its first batch.
+    caches: list[CodeLengthCache] = []
 
     @F.arrow_udf("bits double, size long")
-    def code_length(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = CodeLengthCache(shared.value)
-        for texts in columns:
-            bits, sizes = np.empty(len(texts)), np.empty(len(texts), np.int64)
-            for part in portions(texts, 2**19):
-                grams = read_grams(texts[part])
-                bits[part] = grams.sums(cache.code_lengths(grams.values), np.float64)
-                sizes[part] = grams.lengths
-            yield pc.make_struct(bits, sizes, field_names=["bits", "size"])
+    def code_length(texts: pa.Array) -> pa.Array:
+        if not caches:
+            caches.append(CodeLengthCache(shared.value))
+        bits, sizes = np.empty(len(texts)), np.empty(len(texts), np.int64)
+        for part in portions(texts, 2**19):
+            grams = read_grams(texts[part])
+            bits[part] = grams.sums(caches[0].code_lengths(grams.values), np.float64)
+            sizes[part] = grams.lengths
+        return pc.make_struct(bits, sizes, field_names=["bits", "size"])
 
     code = code_length("text")
     return documents.withColumns(

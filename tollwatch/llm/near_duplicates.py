@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tollwatch.llm import superminhash
 from tollwatch.llm.buffers import matrix_to_arrow, portions
 from tollwatch.llm.columns import DOCUMENT_KEY, each_below, keyed_rows, keyed_texts, lowest_id_first
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets
 from tollwatch.operators.components import connected_components
 from tollwatch.operators.joins import join_groups
@@ -97,7 +97,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _group_documents(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ScratchTable]:
     """The sketch of each row, and the ``keeper`` for each ``fingerprint`` that is in a group."""
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = keyed_texts(documents)
     sketches = materialize(_sketch(texts, similarity))
     nodes = materialize(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.llm.best_fit import OpenBins
 from tollwatch.llm.buffers import offsets_of, portions, ranges
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.tokenizing import TextEncoder
 from tollwatch.operators.joins import join_groups
 from tollwatch.scratch import ScratchTable
@@ -31,7 +31,7 @@ def cut_pieces(
     library, which only the submitting machine needs.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

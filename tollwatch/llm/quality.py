@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollwatch.llm.buffers import portions
 from tollwatch.llm.byte_network import ByteNetwork, read_symbols, train
 from tollwatch.llm.columns import keyed_texts
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.scratch import materialize
 
 
@@ -60,7 +60,7 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
 
     A null or empty text scores 0. Repeated rows are all returned.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:

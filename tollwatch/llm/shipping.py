@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python workers."""
+"""Getting the library, and batches of a modest size, to the executors' Python workers."""
 
 import io
 import zipfile
@@ -10,15 +10,20 @@ from pyspark.sql import SparkSession
 from tollwatch import files
 from tollwatch.scratch import new_folder
 
+BATCH_SIZE = ("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
 _LIBRARY = Path(__file__).parents[1]
 _served_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Send the source to the executors, once per application, so they need not have it installed.
 
-    A library that was itself submitted as an archive has reached them already.
+    A library that was itself submitted as an archive has reached them already. Unless the session's
+    owner has chosen a size for Arrow batches, they are kept small: Spark's default holds thousands
+    of documents at once, on both sides of every worker.
     """
+    if spark.conf.get(BATCH_SIZE[0], None) is None:
+        spark.conf.set(*BATCH_SIZE)
     context = spark.sparkContext
     if context in _served_contexts or not _LIBRARY.is_dir():
         return

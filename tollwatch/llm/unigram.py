@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.llm.buffers import Ragged, look_up, portions, tally, word_hashes
 from tollwatch.llm.context_mixing import END
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.scratch import materialize
 
 SMOOTHING = 0.1
@@ -28,7 +28,7 @@ def score_unigrams(documents: DataFrame, training: Column, common_words: int = 2
     are looked up in the tasks. All others go through a join, in which no key can then be hot.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     words = materialize(_count_words(documents, training))
     everywhere, total, kinds = words.agg(
         F.zeroifnull(F.sum("everywhere")), F.zeroifnull(F.sum("count")), F.expr("count_if(count > 0)")
@@ -109,8 +109,7 @@ def _common_word_scorer(common: DataFrame):
         )
 
     @F.arrow_udf("tokens long, known long, gain double, others array<long>")
-    def score_common(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            yield pa.concat_arrays([score(texts[part]) for part in portions(texts)])
+    def score_common(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score(texts[part]) for part in portions(texts)])
 
     return score_common

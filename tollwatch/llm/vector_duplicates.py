@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tollwatch.llm.buffers import Ragged, look_up, matrix_from_arrow, offsets_of, ranges
 from tollwatch.llm.columns import each_below, let
 from tollwatch.llm.proximity_graph import BLOCK, ProximityGraph
-from tollwatch.llm.shipping import ship_library
+from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets
 from tollwatch.llm.vector_cells import nearest_cells
 from tollwatch.operators.components import connected_components
@@ -75,7 +75,7 @@ def find_duplicate_vectors(embeddings: DataFrame, search: VectorSearch = VectorS
     is not of the table's most common length. Rows that share an id are still compared by their own
     vectors, and repeated rows link with each other. A null id is the lowest only among null ids.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = _usable_vectors(embeddings)
     nodes = ScratchTable(
         rows.where("draw IS NOT NULL")
