@@ -52,7 +52,8 @@ def test_parts_of_items_of_every_size_match_brute_force(spark, as_if_large):
         texts.append(words(300, len(texts) + 1000) + item[start : start + length] + ["end"])
     rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
     benchmark = [(number, " ".join(item)) for number, item in enumerate(items)]
-    found = tuples(find_contamination(corpus(spark, rows), corpus(spark, benchmark, ITEM)), *COLUMNS)
+    leaks = find_contamination(corpus(spark, rows), corpus(spark, benchmark, ITEM))
+    found = tuples(leaks, *COLUMNS)
     assert found == brute_force(rows, benchmark)
     assert {row[3] for row in found} > {0.0, 0.8, 1.0}
 

@@ -42,7 +42,8 @@ def test_odd_rows(spark, languages):
     rows = 2 * [(None, text, "wrong") for text in texts]
     found = records(identify_languages(with_clashing_columns(corpus(spark, rows)), languages))
     assert [row["lang_pred"] for row in found] == 2 * list(texts.values())
-    assert all(row["score"] == 0 if row["lang_pred"] == "und" else 0.5 < row["score"] <= 1 for row in found)
+    for row in found:
+        assert row["score"] == 0 if row["lang_pred"] == "und" else 0.5 < row["score"] <= 1
 
 
 def test_only_texts_in_known_languages_are_kept(spark, languages):

@@ -37,7 +37,8 @@ def test_ranks_and_common_prefixes_are_those_of_sorted_suffixes(spark):
     ordered = sorted(suffixes.values())
     ranks = {position: ordered.index(suffix) for position, suffix in suffixes.items()}
 
-    array = build_suffix_array(spark.createDataFrame(rows, "sequence long, position long, symbol long"))
+    symbols = spark.createDataFrame(rows, "sequence long, position long, symbol long")
+    array = build_suffix_array(symbols)
     assert tuples(array.suffixes, "position", "rank") == sorted(ranks.items())
     assert tuples(array.prefixes, "rank", "lcp") == [
         (rank, len(os.path.commonprefix(ordered[rank - 1 : rank + 1])))

@@ -7,7 +7,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import corpus, prose, sample_rows, tuples, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    corpus,
+    prose,
+    sample_rows,
+    tuples,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import records, sample_dir
 from tollwatch.llm import plans
 from tollwatch.llm.tables import default_tokenizer_file
@@ -64,11 +71,12 @@ def test_most_sample_documents_reach_tightly_packed_sequences(spark):
 
 def test_plans_report_sizes_and_checksums(spark, tmp_path):
     data_dir = write_corpus(tmp_path, documents=[(1, "é"), (2, None)])
-    assert tuples(plans.shuffled_shards(spark, data_dir), "doc_id", "size", "text_crc32", "slot") == [
+    shards, pieces = plans.shuffled_shards(spark, data_dir), plans.packed_pieces(spark, data_dir)
+    assert tuples(shards, "doc_id", "size", "text_crc32", "slot") == [
         (1, 10, zlib.crc32("é".encode()), 0),
         (2, 8, 0, 0),
     ]
-    last = tuples(plans.packed_pieces(spark, data_dir), "doc_id", "length", "ids_crc32", "offset")[1]
+    last = tuples(pieces, "doc_id", "length", "ids_crc32", "offset")[1]
     assert last == (2, 1, zlib.crc32(bytes(4)), 2)
 
 

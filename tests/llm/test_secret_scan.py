@@ -3,13 +3,20 @@
 import hashlib
 import random
 import re
-import string
+from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import corpus, prose, runs_python, tuples, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    corpus,
+    prose,
+    runs_python,
+    tuples,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import records
 from tollwatch.llm import plans
 from tollwatch.llm.secret_scan import (
@@ -28,11 +35,16 @@ FRAGMENTS = (
 @pytest.fixture(scope="module")
 def log_ratios(spark) -> np.ndarray:
     rows = [(None, None), *((seed, prose(200, seed)) for seed in range(20))]
-    return learn_log_ratios(bootstrap_samples(with_clashing_columns(corpus(spark, rows)), size=2000))
+    documents = with_clashing_columns(corpus(spark, rows))
+    return learn_log_ratios(bootstrap_samples(documents, size=2000))
 
 
 def pattern_spans(text: str) -> list[str]:
-    rules = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+    rules = {
+        "assign": (ASSIGNMENT, 2, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 18),
+        "hex": ("[0-9a-f]+", 0, 16),
+    }
     found = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(rules.items())
@@ -46,7 +58,8 @@ def test_the_plan_finds_what_plain_regular_expressions_find(spark, tmp_path):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=150)) for _ in range(300)]
     texts += [None, "", "token:token:abcdefghijklmn", "0123456789abcdef, " * 20_000]
-    found = records(plans.secret_findings(spark, write_corpus(tmp_path, documents=enumerate(texts))))
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts))
+    found = records(plans.secret_findings(spark, data_dir))
     assert len(found) == len(texts)
     for row in found:
         wanted = pattern_spans(texts[row["doc_id"]] or "")
@@ -71,12 +84,13 @@ def test_the_ratio_is_that_of_two_smoothed_chains(spark):
 
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, log_ratios):
     draw = random.Random(1)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+    alphabets = [ascii_letters + digits, ascii_uppercase + "234567", digits + "ABCDEF"]
     keys = ["".join(draw.choices(alphabet, k=28)) for alphabet in alphabets for _ in range(100)]
     names = [prose(5, seed).replace(" ", joint) for joint in "_/-" for seed in range(100, 170)]
     names += [prose(4, seed).title().replace(" ", "") + "2" for seed in range(200, 270)]
     names += [str(draw.randrange(10**19)) for _ in range(20)]
-    scanned = scan_secrets(corpus(spark, [(0, n) for n in names] + [(1, k) for k in keys]), log_ratios)
+    rows = [(0, name) for name in names] + [(1, key) for key in keys]
+    scanned = scan_secrets(corpus(spark, rows), log_ratios)
     flagged = F.array_contains("secrets.kind", "random").cast("int")
     shares = dict(scanned.groupBy("doc_id").agg(F.avg(flagged)).collect())
     assert shares[0] < 0.01 and shares[1] > 0.98

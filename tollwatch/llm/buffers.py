@@ -77,6 +77,13 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def portioned(
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into the ``portions`` of their column ``text``."""
+    return (batch[part] for batch in batches for part in portions(batch["text"], size))
+
+
 def text_bytes(texts: pa.Array, prefix: bytes = b"", suffix: bytes = b"") -> Ragged:
     """The UTF-8 bytes of each text between ``prefix`` and ``suffix``; null reads as empty."""
     joined = pc.binary_join_element_wise(prefix, texts.cast("binary").fill_null(b""), suffix, b"")

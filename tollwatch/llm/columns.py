@@ -24,6 +24,14 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(*_document_key(), F.struct("*").alias("row"))
 
 
+def unwrap_rows(wrapped: DataFrame, **results: Column) -> DataFrame:
+    """The columns inside ``row``, with ``results`` added or put in place of their namesakes."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return wrapped.select(row.alias("row")).select("row.*")
+
+
 def _document_key() -> list[Column]:
     return [F.col("doc_id").cast("long"), digest("text").alias("digest")]
 

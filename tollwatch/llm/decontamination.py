@@ -48,14 +48,14 @@ class Containment:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     def signature_length(self, largest: int) -> int:
-        """How many minima the items of a partition keep, if they have up to ``largest`` shingles."""
+        """How many minima are kept in a partition of items with up to ``largest`` shingles."""
         certain = largest - math.ceil(self.exact_threshold * largest) + MIN_HITS
         likely = next(length for length in count(MIN_HITS) if self._miss(length) <= self.miss_rate)
         return min(certain, likely)
 
     def _miss(self, length: int) -> float:
-        hit = self.threshold
-        return sum(math.comb(length, n) * hit**n * (1 - hit) ** (length - n) for n in range(MIN_HITS))
+        hit, miss = self.threshold, 1 - self.threshold
+        return sum(math.comb(length, n) * hit**n * miss ** (length - n) for n in range(MIN_HITS))
 
 
 def find_contamination(
@@ -117,7 +117,7 @@ def _spelled(*words: Column) -> Column:
 
 
 def _index_items(items: DataFrame, containment: Containment) -> DataFrame:
-    """Items with their ``shingles`` and ``minima``. Partition p has sizes from 2^p to below 2^(p+1)."""
+    """Items with their ``shingles`` and ``minima``. Sizes double from partition to partition."""
     width, threshold = containment.shingle_words, containment.exact_threshold
     lengths = F.array(*(F.lit(containment.signature_length(2 ** (p + 1) - 1)) for p in range(31)))
     partition = F.length(F.bin("size")) - 1
@@ -169,10 +169,11 @@ def _count_shared(
         indexed.select(F.explode("shingles").alias("shingle")).distinct(),
         ["shingle"],
     )
+    pair = ["digest", "item", "item_id", "size", "required"]
     return (
         candidates.join(indexed, "item")
-        .select("digest", "item", "item_id", "size", "required", F.explode("shingles").alias("shingle"))
+        .select(*pair, F.explode("shingles").alias("shingle"))
         .join(present.distinct(), ["digest", "shingle"], "semi")
-        .groupBy("digest", "item", "item_id", "size", "required")
+        .groupBy(*pair)
         .agg(F.count("*").alias("shared"))
     )

@@ -6,7 +6,6 @@ cross entropy, and the cheapest language wins. See Ziv and Merhav, "A Measure of
 Between Individual Sequences with Application to Universal Classification" (1993).
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +48,8 @@ def learn_languages(
     labelled = documents.select(F.col("lang").cast("string"), _valid_text().alias("text")).where(
         F.isnotnull("lang") & _has_letter()
     )
-    sizes = ScratchTable(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    distinct_texts = F.approx_count_distinct("text").alias("texts")
+    sizes = ScratchTable(labelled.groupBy("lang").agg(distinct_texts))
     if sizes.count > max_languages:
         raise ValueError(f"lang has {sizes.count} values, more than max_languages")
 
@@ -63,7 +63,9 @@ def learn_languages(
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= sample_passages)
     )
-    learned = sample.groupBy("lang").applyInArrow(_learn, "lang string, automaton binary, size long")
+    learned = sample.groupBy("lang").applyInArrow(
+        _learn, "lang string, automaton binary, size long"
+    )
     return [
         Language(row.lang, np.frombuffer(row.automaton, np.int32), np.log2(row.size + 1))
         for row in sorted(learned.collect())
@@ -126,17 +128,16 @@ def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
     shared = spark.sparkContext.broadcast(languages)
 
     @F.arrow_udf("lang string, score double")
-    def judge(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def judge(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         names = pa.array([language.name for language in shared.value])
-        for texts, lettered in columns:
-            found = [_cheapest_language(texts[part], shared.value) for part in portions(texts, 2**21)]
-            winners, scores = map(np.concatenate, zip(*found))
-            lettered = lettered.fill_null(False)
-            yield pc.make_struct(
-                pc.if_else(lettered, names.take(winners), UNDETERMINED),
-                pc.if_else(lettered, scores, 0.0),
-                field_names=["lang", "score"],
-            )
+        found = [_cheapest_language(texts[part], shared.value) for part in portions(texts, 2**21)]
+        winners, scores = map(np.concatenate, zip(*found))
+        lettered = has_letter.fill_null(False)
+        return pc.make_struct(
+            pc.if_else(lettered, names.take(winners), UNDETERMINED),
+            pc.if_else(lettered, scores, 0.0),
+            field_names=["lang", "score"],
+        )
 
     return judge(_valid_text(), _has_letter())
 

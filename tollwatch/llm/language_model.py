@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwatch.llm import context_mixing
-from tollwatch.llm.buffers import matrix_from_arrow, portions, tally
+from tollwatch.llm.buffers import matrix_from_arrow, portioned, portions, tally
 from tollwatch.llm.columns import each_below
 from tollwatch.llm.context_mixing import CodeLengthCache, ContextMixer, ContextTable, read_grams
 from tollwatch.llm.shipping import prepare_workers
@@ -71,8 +71,8 @@ def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
 
 def _count_grams(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (rows["text"][part] for rows in batches for part in portions(rows["text"], 2**21))
-        for grams, counts in tally(read_grams(texts).values for texts in parts):
+        found = (read_grams(rows["text"]).values for rows in portioned(batches, 2**21))
+        for grams, counts in tally(found):
             yield pa.record_batch({"gram": grams, "count": counts})
 
     partial = documents.select("text").mapInArrow(count, "gram long, count long")

@@ -8,7 +8,14 @@ suffix array. The copies of a run are an interval of that array with a long enou
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollwatch.llm.columns import DOCUMENT_KEY, digest, keyed_rows, keyed_texts, let, lowest_id_first
+from tollwatch.llm.columns import (
+    DOCUMENT_KEY,
+    digest,
+    keyed_rows,
+    keyed_texts,
+    let,
+    lowest_id_first,
+)
 from tollwatch.llm.suffix_array import build_suffix_array
 from tollwatch.operators.joins import join_groups
 from tollwatch.operators.ordered import running
@@ -47,9 +54,8 @@ def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int
         .selectExpr("place.*", "CAST(place.start + depth AS int) AS end", "first")
         .withColumn("covered", F.max("end").over(in_document))
         .where("covered IS NULL OR end > covered")
-        .selectExpr(
-            *DOCUMENT_KEY, "start", "end", "first.doc_id AS source_id", "first.start AS source_start"
-        )
+        .select(*DOCUMENT_KEY, "start", "end", "first.doc_id", "first.start")
+        .toDF(*DOCUMENT_KEY, "start", "end", "source_id", "source_start")
     )
 
 
@@ -115,7 +121,8 @@ def _repeated_lines(documents: DataFrame, min_lines: int, min_chars: int) -> Dat
         .select(*DOCUMENT_KEY, F.transform(trimmed, describe).alias("lines"))
         .dropDuplicates(DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, F.posexplode("lines").alias("start", "about"))
-        .select(*DOCUMENT_KEY, "start", "about.*", F.monotonically_increasing_id().alias("position"))
+        .select(*DOCUMENT_KEY, "start", "about.*")
+        .withColumn("position", F.monotonically_increasing_id())
     )
     lines = every_line.rows.where("chars > 0")
     symbols = ScratchTable(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.llm import superminhash
-from tollwatch.llm.buffers import matrix_to_arrow, portions
+from tollwatch.llm.buffers import matrix_to_arrow, portioned
 from tollwatch.llm.columns import DOCUMENT_KEY, each_below, keyed_rows, keyed_texts, lowest_id_first
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets
@@ -70,7 +70,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     linked with nothing. Rows that share an id are still compared by their own texts, and repeated
     rows get the same answer. A null id is the lowest only in a group without other ids.
     """
-    sketches, groups = _group_documents(documents, similarity)
+    sketches, groups = _find_groups(documents, similarity)
     component = F.when(F.isnull("keeper"), F.col("doc_id")).otherwise(F.col("keeper.doc_id"))
     return join_groups(sketches.drop("buckets"), groups, ["fingerprint"], "left").select(
         "doc_id",
@@ -86,16 +86,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     It is the row with the lowest id. Among rows that share it, a digest of the text decides, and
     of repeats any one stays. Null and blank texts form no group, so they all stay.
     """
-    sketches, groups = _group_documents(documents, similarity)
-    grouped_texts = sketches.select("digest", "fingerprint").distinct().join(groups.rows, "fingerprint")
+    sketches, groups = _find_groups(documents, similarity)
+    grouped = sketches.select("digest", "fingerprint").distinct().join(groups.rows, "fingerprint")
     rows = keyed_rows(documents)
-    alone = join_groups(rows, grouped_texts.select("digest", "keeper"), ["digest"], "left")
+    alone = join_groups(rows, grouped.select("digest", "keeper"), ["digest"], "left")
     keepers = groups.rows.select("keeper.doc_id", "keeper.digest").distinct()
     chosen = join_groups(rows, keepers, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
     return alone.where("keeper IS NULL").select("row.*").union(chosen.select("row.*"))
 
 
-def _group_documents(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ScratchTable]:
+def _find_groups(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ScratchTable]:
     """The sketch of each row, and the ``keeper`` for each ``fingerprint`` that is in a group."""
     prepare_workers(documents.sparkSession)
     texts = keyed_texts(documents)
@@ -112,9 +112,8 @@ def _group_documents(documents: DataFrame, similarity: Similarity) -> tuple[Data
     )
     members = _neighbourhoods(nodes, similarity)
     wanted = nodes.select("node", "first.digest").join(members.rows, "node", "semi")
-    node_texts = ScratchTable(
-        join_groups(texts.drop("doc_id"), wanted, ["digest"]).drop("digest").dropDuplicates(["node"])
-    )
+    fetched = join_groups(texts, wanted, ["digest"]).select("node", "text")
+    node_texts = ScratchTable(fetched.dropDuplicates(["node"]))
 
     # Every node joins two tiles of its neighbourhood, which ties their forests together.
     two_tiles = F.array_distinct(F.array(_tile_of_node("tiles", 0), _tile_of_node("tiles", 1)))
@@ -134,7 +133,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bands = similarity.bands
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in portions(batch["text"], 2**19)):
+        for rows in portioned(batches, 2**19):
             sets = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
             signatures = superminhash.signatures(sets, bands * similarity.band_rows)
             yield pa.record_batch(
@@ -161,21 +160,20 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> ScratchTable:
     Nodes that share a bucket share a pivot. The pivot is at most two buckets away from each of
     its nodes, so weak resemblances do not chain the corpus into one neighbourhood.
     """
-    weight = F.greatest("first.size", F.lit(LEAST_WEIGHT))
+    # However long two texts are, they fit into one tile.
+    heaviest = F.lit(similarity.tile_bytes // 2)
+    weight = F.least(F.greatest("first.size", F.lit(LEAST_WEIGHT)), heaviest)
     entries = nodes.select("node", weight.alias("weight"), F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
     shared = join_groups(entries, buckets.where("n > 1").drop("n"), ["bucket"])
     near = materialize(shared.select("lowest", "node", "weight").distinct())
     pivots = near.groupBy("node").agg(F.min("lowest")).toDF("lowest", "pivot")
     members = join_groups(near, pivots, ["lowest"]).select("pivot", "node", "weight").distinct()
-    sizes = members.groupBy("pivot").agg(_tile_count(F.col("weight"), similarity).alias("tiles"))
+    tiles = F.ceil(F.sum("weight") / similarity.tile_bytes)
+    sizes = members.groupBy("pivot").agg(tiles.alias("tiles"))
     return ScratchTable(join_groups(members, sizes, ["pivot"]), counting=F.col("tiles") > 1)
 
 
-def _tile_count(weight: Column, similarity: Similarity) -> Column:
-    return F.least(F.ceil(F.sum(weight) / similarity.tile_bytes), F.count(weight))
-
-
 def _tile_of_node(tiles: str, salt: int) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(salt)), tiles)
 
@@ -223,7 +221,9 @@ def _uncompared_tiles(
     outsiders = placed.where("component != largest").withColumns(
         {"row": _tile_of_node("rows", 2), "column": each_below("columns")}
     )
-    everybody = placed.withColumns({"row": each_below("rows"), "column": _tile_of_node("columns", 3)})
+    everybody = placed.withColumns(
+        {"row": each_below("rows"), "column": _tile_of_node("columns", 3)}
+    )
     return outsiders.union(everybody).withColumn("tile", F.expr("`row` * columns + `column`"))
 
 
@@ -234,7 +234,7 @@ def _linkable_nodes(node_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
+        for rows in portioned(batches):
             sets = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
             owners = sets.owners()
             yield pa.record_batch(
@@ -249,7 +249,7 @@ def _linkable_nodes(node_texts: DataFrame, similarity: Similarity) -> DataFrame:
     hopeless = (
         node_texts.mapInArrow(shingles, "shingle long, node long, size long")
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
         .where("holders = 1")
         .groupBy("node", "size")
         .agg((F.col("size") - F.count("*")).alias("shared"))

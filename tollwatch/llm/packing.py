@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.llm.best_fit import OpenBins
-from tollwatch.llm.buffers import offsets_of, portions, ranges
+from tollwatch.llm.buffers import offsets_of, portioned, ranges
+from tollwatch.llm.columns import unwrap_rows
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.tokenizing import TextEncoder
 from tollwatch.operators.joins import join_groups
@@ -36,7 +37,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
-        for rows in (batch[part] for batch in batches for part in portions(batch["text"], 3 * 2**20)):
+        for rows in portioned(batches, 2**22):
             tokens = encoder.encode(rows["text"])
             ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4", copy=False)
             full_pieces, rest = np.divmod(tokens.lengths, capacity)
@@ -67,9 +68,9 @@ def pack_pieces(
     """Add to each of ``cut_pieces`` its ``sequence_id`` and its gapless ``offset`` in there.
 
     Pieces are dealt by hash into streams of about ``stream_pieces``, and each stream is packed by
-    online best fit with ``open_bins`` open sequences. It arrives in waves of as many pieces, longest
-    first, so that short pieces find the gaps that long ones have left. Repeated pieces are all
-    packed, and a mass of them is dealt over all streams. Sequence numbers have gaps.
+    online best fit with ``open_bins`` open sequences. It arrives in waves of as many pieces,
+    longest first, so that short pieces find the gaps that long ones have left. Repeated pieces are
+    all packed, and a mass of them is dealt over all streams. Sequence numbers have gaps.
     """
     table = ScratchTable(
         pieces.select(
@@ -99,9 +100,8 @@ def pack_pieces(
         .groupBy(F.pmod("draw", F.lit(streams)))
         .applyInArrow(pack, "key long, sequence_id long, offset long")
     )
-    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    row = row.withField("offset", F.col("offset"))
-    return join_groups(table.rows, places, ["key"]).select(row.alias("row")).select("row.*")
+    placed = join_groups(table.rows, places, ["key"], "left")
+    return unwrap_rows(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

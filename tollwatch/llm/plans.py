@@ -30,7 +30,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is by single words and by context mixing, learned from nine in ten."""
+    """Each document's probability by words and by context mixing, learned from nine in ten."""
     documents = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", held_out(10).alias("held_out"), "text"
     )

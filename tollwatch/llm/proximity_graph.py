@@ -82,7 +82,8 @@ class ProximityGraph:
             scores = (self._vectors.take(offered, axis=0) @ queries[walking, :, None])[..., 0]
             scores[seen[rows, offered]] = -np.inf
             seen[rows, offered] = True
-            scores, pool = np.hstack([cosines[walking], scores]), np.hstack([nearest[walking], offered])
+            scores = np.hstack([cosines[walking], scores])
+            pool = np.hstack([nearest[walking], offered])
             best = np.argsort(-scores, axis=1)[:, :beam]
             best += np.arange(0, pool.size, pool.shape[1])[:, None]
             cosines[walking], nearest[walking] = scores.take(best), pool.take(best)

@@ -23,6 +23,7 @@ MIN_ASSIGNED_CHARS = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = "[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
+FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -47,7 +48,9 @@ def learn_log_ratios(samples: DataFrame) -> np.ndarray:
     return np.log2(random / ordinary)
 
 
-def bootstrap_samples(documents: DataFrame, sample_texts: int = 2000, size: int = 8000) -> DataFrame:
+def bootstrap_samples(
+    documents: DataFrame, sample_texts: int = 2000, size: int = 8000
+) -> DataFrame:
     """Labelled samples for a corpus that has none: seven ordinary and seven random per ``size``.
 
     Ordinary samples are pairs of neighbouring words from about ``sample_texts`` documents, spelled
@@ -123,13 +126,8 @@ def scan_secrets(
     )
     ordered = F.sort_array(F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found))))
     kinds = F.array(*map(F.lit, KINDS))
-    named = F.transform(
-        ordered,
-        lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
-    )
-    return documents.withColumn("secrets", named)
+    named = F.transform(ordered, lambda span: F.struct(kinds[span.rank], span.start, span.end))
+    return documents.withColumn("secrets", named.cast(FINDINGS))
 
 
 def _transitions(token: Column) -> Column:

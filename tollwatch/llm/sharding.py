@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm.columns import each_below
+from tollwatch.llm.columns import each_below, unwrap_rows
 from tollwatch.operators.joins import join_groups
 from tollwatch.operators.ordered import running
 from tollwatch.scratch import ScratchTable, materialize
@@ -34,14 +34,15 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    count, text_size = documents.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    buckets = max(shards, math.ceil((text_size + RECORD_BYTES * count) / bucket_bytes))
+    count, size = documents.selectExpr("count(*)", "zeroifnull(sum(octet_length(text)))").first()
+    buckets = max(shards, math.ceil((size + RECORD_BYTES * count) / bucket_bytes))
     records = _draw(documents, seed).select(
         F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket"),
         F.struct("draw", "row").alias("record"),
     )
     sizes = materialize(records.groupBy("bucket").count())
-    starts = running(sizes, [], ["bucket"], {"start": (F.sum, F.col("count"))}, include_current=False)
+    rows_before = {"start": (F.sum, F.col("count"))}
+    starts = running(sizes, [], ["bucket"], rows_before, include_current=False)
 
     # Spark's shuffle function is Fisher-Yates, seeded with the sum of a number and the partition.
     # Each bucket is the partition of its own number and is sorted first, so this is repeatable.
@@ -57,8 +58,7 @@ def shuffle_into_shards(
     )
     shard = f"(position * {shards} DIV {max(count, 1)})"
     slot = f"position - ({shard} * {count} + {shards - 1}) DIV {shards}"
-    row = F.col("row").withField("shard", F.expr(shard).cast("int")).withField("slot", F.expr(slot))
-    return shuffled.select(row.alias("row")).select("row.*")
+    return unwrap_rows(shuffled, shard=F.expr(shard).cast("int"), slot=F.expr(slot))
 
 
 def write_shards(documents: DataFrame, path: str, shards: int, **options: int) -> DataFrame:
@@ -72,7 +72,7 @@ def write_shards(documents: DataFrame, path: str, shards: int, **options: int) -
 
 
 def _by_draw(left: Column, right: Column) -> Column:
-    return F.when(left["draw"] < right["draw"], -1).when(left["draw"] > right["draw"], 1).otherwise(0)
+    return F.when(left.draw < right.draw, -1).when(left.draw > right.draw, 1).otherwise(0)
 
 
 def _draw(documents: DataFrame, seed: int) -> DataFrame:

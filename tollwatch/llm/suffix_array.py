@@ -75,7 +75,7 @@ def _rank_pairs(suffixes: DataFrame, block: int) -> DataFrame:
             F.max("tail").over(earlier).alias(f"tail_by_{order}"),
         ]
 
-    pairs = suffixes.groupBy("head", "tail").count().withColumn("block", F.expr(f"tail DIV {block}"))
+    pairs = suffixes.groupBy("head", "tail").count().selectExpr("*", f"tail DIV {block} AS block")
     blocks = (
         pairs.groupBy("head", "block")
         .agg(F.sum("count").alias("count"), F.max("tail").alias("tail"))

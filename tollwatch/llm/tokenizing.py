@@ -70,7 +70,8 @@ class TextEncoder:
             np.array(encode([text], add_special_tokens=False)[0].ids, np.uint32)
             for text in texts.to_pylist()
         ]
-        return Ragged(np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids))))
+        lengths = [len(part) for part in ids]
+        return Ragged(np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(lengths))
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -81,7 +82,7 @@ def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the spaces that follow visible ASCII or precede an ASCII letter: a token starts there.
 
-    Other spaces may lie inside a run of white space. There is one more mark than bytes, for the end.
+    Other spaces may lie inside a run of white space. The last mark stands for the end.
     """
     after_visible = data[:-2] - np.uint8(ord("!")) < 94
     before_letter = (data[2:] | 32) - np.uint8(ord("a")) < 26

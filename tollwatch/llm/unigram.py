@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm.buffers import Ragged, look_up, portions, tally, word_hashes
+from tollwatch.llm.buffers import Ragged, look_up, portioned, portions, tally, word_hashes
+from tollwatch.llm.columns import unwrap_rows
 from tollwatch.llm.context_mixing import END
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.scratch import materialize
@@ -30,8 +31,8 @@ def score_unigrams(documents: DataFrame, training: Column, common_words: int = 2
     spark = documents.sparkSession
     prepare_workers(spark)
     words = materialize(_count_words(documents, training))
-    everywhere, total, kinds = words.agg(
-        F.zeroifnull(F.sum("everywhere")), F.zeroifnull(F.sum("count")), F.expr("count_if(count > 0)")
+    everywhere, total, kinds = words.selectExpr(
+        "zeroifnull(sum(everywhere))", "zeroifnull(sum(count))", "count_if(count > 0)"
     ).first()
     is_common = F.col("everywhere") >= everywhere / common_words
     look_up_common = _common_word_scorer(words.where(is_common))
@@ -56,10 +57,7 @@ def score_unigrams(documents: DataFrame, training: Column, common_words: int = 2
         "train_tokens": F.lit(total).cast("long"),
         "base_score": F.col("common.tokens") * unseen + F.col("common.gain") + F.zeroifnull("gain"),
     }
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return scored.join(rare, "row_key", "left").select(row.alias("row")).select("row.*").drop("text")
+    return unwrap_rows(scored.join(rare, "row_key", "left"), **results).drop("text")
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -76,8 +74,7 @@ def _count_words(documents: DataFrame, training: Column) -> DataFrame:
         return tokens.values + np.repeat(np.asarray(rows["training"]), tokens.lengths)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in portions(batch["text"], 2**21))
-        for keys, counts in tally(map(marked_tokens, parts)):
+        for keys, counts in tally(map(marked_tokens, portioned(batches, 2**21))):
             yield pa.record_batch({"word": keys & -2, "count": counts * (keys & 1), "all": counts})
 
     return (

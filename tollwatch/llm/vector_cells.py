@@ -53,9 +53,8 @@ def _descend(visits: DataFrame, branches: int, probes: int, crowd_cosine: float)
     def choose(rows: pa.Table) -> pa.Table:
         is_child = np.asarray(rows["is_child"])
         children, visitors = rows.filter(is_child).sort_by("node"), rows.filter(~is_child)
-        cosines = np.zeros((0, len(children)))
-        if len(visitors):
-            cosines = matrix_from_arrow(visitors["vector"]) @ matrix_from_arrow(children["vector"]).T
+        vectors = matrix_from_arrow(rows["vector"])
+        cosines = vectors[~is_child] @ matrix_from_arrow(children["vector"]).T
         best = np.argsort(-cosines, axis=1)[:, :probes]
         return pa.table(
             {

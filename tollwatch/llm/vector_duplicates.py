@@ -64,12 +64,14 @@ class VectorSearch:
         return self.threshold - (1 - self.threshold) / 2 - 1e-4
 
 
-def find_duplicate_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearch()) -> DataFrame:
+def find_duplicate_vectors(
+    embeddings: DataFrame, search: VectorSearch = VectorSearch()
+) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``recall``.
 
     ``embeddings`` has ``vec_id`` and ``embedding``. ``n_links`` counts the other rows that were
     found and have the threshold's cosine in double precision. ``component_id`` is the lowest id
-    that links lead to, and ``kept`` says that it is the row's own. ``recall`` is the audit's result.
+    that links lead to, and ``kept`` says that it is the row's own. ``recall`` is the audit's.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     is not of the table's most common length. Rows that share an id are still compared by their own
@@ -170,7 +172,9 @@ def _search_graphs(nodes: ScratchTable, search: VectorSearch) -> DataFrame:
         .agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list("edges")))).alias("edges"))
     )
     graphs = members.join(neighbours, "node").withColumn("block", each_below("blocks"))
-    visitors = visits.withColumns({"shard": each_below("shards"), "block": F.pmod("draw", "blocks")})
+    visitors = visits.withColumns(
+        {"shard": each_below("shards"), "block": F.pmod("draw", "blocks")}
+    )
     return (
         graphs.unionByName(visitors, allowMissingColumns=True)
         .groupBy("cell", "shard", "block")
@@ -180,8 +184,8 @@ def _search_graphs(nodes: ScratchTable, search: VectorSearch) -> DataFrame:
 
 def _build_shard(shard: pa.Table, search: VectorSearch) -> pa.Table:
     shard = shard.sort_by("draw")
-    nodes = shard["node"].to_numpy()
-    edges = ProximityGraph.build(matrix_from_arrow(shard["vector"]), search.degree, search.beam).edges
+    nodes, vectors = shard["node"].to_numpy(), matrix_from_arrow(shard["vector"])
+    edges = ProximityGraph.build(vectors, search.degree, search.beam).edges
     real = edges < len(nodes)
     lists = Ragged(nodes[edges[real]], offsets_of(real.sum(axis=1)))
     return pa.table({"node": nodes, "edges": lists.to_arrow()})
@@ -198,8 +202,9 @@ def _search_shard(rows: pa.Table, search: VectorSearch) -> pa.Table:
         # Items that are no members, and neighbours in other shards, get the number for "none".
         number = np.full(len(nodes) + 1, len(members))
         number[members] = np.arange(len(members))
-        graph = ProximityGraph(vectors[members], number[_edge_items(rows["edges"].drop_null(), nodes)])
-        results = graph.search_range(vectors[visitors], number[visitors], search.radius, search.beam)
+        edges = number[_edge_items(rows["edges"].drop_null(), nodes)]
+        graph, queries = ProximityGraph(vectors[members], edges), vectors[visitors]
+        results = graph.search_range(queries, number[visitors], search.radius, search.beam)
         for row, reached in results:
             visitor, others = visitors[row], members[reached]
             others = others[others != visitor]
@@ -209,7 +214,8 @@ def _search_shard(rows: pa.Table, search: VectorSearch) -> pa.Table:
                 links[visitor] += copies[others].sum()
                 links[others] += copies[visitor]
                 groups.unite(visitor, others)
-    return pa.table({"node": nodes, "links": links, "root": nodes[groups.roots()]}).filter(links > 0)
+    forest = pa.table({"node": nodes, "links": links, "root": nodes[groups.roots()]})
+    return forest.filter(links > 0)
 
 
 def _edge_items(lists: pa.ChunkedArray, nodes: np.ndarray) -> np.ndarray:
@@ -245,7 +251,8 @@ def _count_by_brute_force(nodes: DataFrame, search: VectorSearch) -> DataFrame:
         for batch in batches:
             queries = matrix_from_arrow(shared.value["vector"])
             for rows in (batch[first : first + BLOCK] for first in range(0, len(batch), BLOCK)):
-                query, row = np.nonzero(queries @ matrix_from_arrow(rows["vector"]).T >= search.threshold)
+                cosines = queries @ matrix_from_arrow(rows["vector"]).T
+                query, row = np.nonzero(cosines >= search.threshold)
                 is_other = ids[query] != rows["node"].to_numpy()[row]
                 np.add.at(totals, query, rows["copies"].to_numpy()[row] * is_other)
         yield pa.record_batch({"node": ids[totals > 0], "expected": totals[totals > 0]})
