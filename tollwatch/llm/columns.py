@@ -1,10 +1,13 @@
-"""Column expressions that several corpus operators share."""
+"""Keys of documents, and column expressions that several corpus operators share."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollwatch.operators.joins import KeyFilter
+from tollwatch.scratch import ScratchTable
+
 # Tells documents apart even where ids are null or reused. Rows that agree in both are repeats.
 DOCUMENT_KEY = ("doc_id", "digest")
 
@@ -19,6 +22,16 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*_document_key(), "text")
 
 
+def fetch_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each wanted ``digest`` its ``text`` out of ``keyed_texts``, in one scan.
+
+    A Bloom filter keeps most other texts out of the shuffle, and copies collapse before it.
+    """
+    table = ScratchTable(wanted)
+    likely = KeyFilter(table.rows.select("digest"), table.count).possible(texts)
+    return likely.select("digest", "text").dropDuplicates(["digest"]).join(table.rows, "digest")
+
+
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """``DOCUMENT_KEY``, and all input columns inside ``row``, where no name can clash."""
     return documents.select(*_document_key(), F.struct("*").alias("row"))

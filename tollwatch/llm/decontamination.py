@@ -16,12 +16,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm.columns import keyed_rows, keyed_texts, let
-from tollwatch.operators.joins import join_groups
+from tollwatch.llm.columns import fetch_texts, keyed_rows, keyed_texts, let
+from tollwatch.operators.joins import KeyFilter, join_groups
 from tollwatch.scratch import ScratchTable, materialize
 
 # One common phrase should not make a candidate.
 MIN_HITS = 2
+# A filter this much larger than usual passes a few stray hashes in 100,000.
+FILTER_SLACK = 16
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -150,10 +152,12 @@ def _search(texts: DataFrame, indexed: DataFrame, containment: Containment) -> D
         .select("digest", F.explode_outer("hashes").alias("hash"))
         .where(F.col("hash") <= F.lit(highest))
     )
+    # Nearly all hashes end at the filter, so texts are shingled once however large the index is.
+    likely = KeyFilter(index.rows.select("hash"), FILTER_SLACK * index.count).possible(signatures)
     return (
-        join_groups(signatures, index, ["hash"])
+        join_groups(materialize(likely.distinct()), index, ["hash"])
         .groupBy("digest", "item", "hits_needed")
-        .agg(F.count_distinct("hash").alias("hits"))
+        .agg(F.count("*").alias("hits"))
         .where("hits >= hits_needed")
         .select("digest", "item")
     )
@@ -163,11 +167,10 @@ def _count_shared(
     candidates: DataFrame, texts: DataFrame, indexed: DataFrame, width: int
 ) -> DataFrame:
     """For each candidate, how many of the item's shingles are ``shared``, compared as strings."""
-    suspects = join_groups(texts.drop("doc_id"), candidates.select("digest").distinct(), ["digest"])
-    present = join_groups(
-        suspects.select("digest", F.explode(_shingles(width, _spelled)).alias("shingle")),
-        indexed.select(F.explode("shingles").alias("shingle")).distinct(),
-        ["shingle"],
+    suspects = fetch_texts(candidates.select("digest").distinct(), texts)
+    sought = indexed.select(F.explode("shingles").alias("shingle"))
+    present = KeyFilter(sought, sought.count()).possible(
+        suspects.select("digest", F.explode(_shingles(width, _spelled)).alias("shingle"))
     )
     pair = ["digest", "item", "item_id", "size", "required"]
     return (

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from tollwatch.llm import superminhash
 from tollwatch.llm.buffers import matrix_to_arrow, portioned
-from tollwatch.llm.columns import DOCUMENT_KEY, each_below, keyed_rows, keyed_texts, lowest_id_first
+from tollwatch.llm.columns import (
+    DOCUMENT_KEY,
+    each_below,
+    fetch_texts,
+    keyed_rows,
+    keyed_texts,
+    lowest_id_first,
+)
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets
 from tollwatch.operators.components import connected_components
@@ -87,12 +94,21 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     of repeats any one stays. Null and blank texts form no group, so they all stay.
     """
     sketches, groups = _find_groups(documents, similarity)
-    grouped = sketches.select("digest", "fingerprint").distinct().join(groups.rows, "fingerprint")
+    is_keeper = F.expr("doc_id <=> keeper.doc_id AND digest = keeper.digest")
+    distinct = sketches.groupBy(*DOCUMENT_KEY, "fingerprint").count()
+    surplus = ScratchTable(
+        join_groups(distinct, groups, ["fingerprint"])
+        .where(~is_keeper | (F.col("count") > 1))
+        .select(*DOCUMENT_KEY, is_keeper.alias("is_keeper")),
+        counting=F.col("is_keeper"),
+    )
     rows = keyed_rows(documents)
-    alone = join_groups(rows, grouped.select("digest", "keeper"), ["digest"], "left")
-    keepers = groups.rows.select("keeper.doc_id", "keeper.digest").distinct()
-    chosen = join_groups(rows, keepers, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
-    return alone.where("keeper IS NULL").select("row.*").union(chosen.select("row.*"))
+    kept = join_groups(rows, surplus, DOCUMENT_KEY, "anti")
+    if surplus.count:
+        # Only where a keeper's row is repeated does it take another scan, to bring one back.
+        repeats = join_groups(rows, surplus.rows.where("is_keeper"), DOCUMENT_KEY, "semi")
+        kept = kept.union(repeats.dropDuplicates(DOCUMENT_KEY))
+    return kept.select("row.*")
 
 
 def _find_groups(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ScratchTable]:
@@ -112,8 +128,7 @@ def _find_groups(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     )
     members = _neighbourhoods(nodes, similarity)
     wanted = nodes.select("node", "first.digest").join(members.rows, "node", "semi")
-    fetched = join_groups(texts, wanted, ["digest"]).select("node", "text")
-    node_texts = ScratchTable(fetched.dropDuplicates(["node"]))
+    node_texts = ScratchTable(fetch_texts(wanted, texts).drop("digest"))
 
     # Every node joins two tiles of its neighbourhood, which ties their forests together.
     two_tiles = F.array_distinct(F.array(_tile_of_node("tiles", 0), _tile_of_node("tiles", 1)))
