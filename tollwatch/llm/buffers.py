@@ -69,6 +69,14 @@ def matrix_from_arrow(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(column)).reshape(len(column), -1)
 
 
+def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of non-zero vectors in double precision and at length one."""
+    vectors = matrix_from_arrow(column).astype(np.float64)
+    # Scaled by the largest component first, no square overflows or vanishes.
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole rows of about ``size`` bytes, which bound the working memory of a task."""
     row_overhead = 256

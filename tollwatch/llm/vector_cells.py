@@ -1,4 +1,4 @@
-"""Dividing unit vectors into cells with a tree of k-means clusterings.
+"""Dividing vectors into cells by direction, with a tree of k-means clusterings.
 
 Each cell is clustered in a task of its own from a bounded sample, so no machine holds all
 centroids, and placing a vector costs the logarithm of the number of cells.
@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm.buffers import matrix_from_arrow, matrix_to_arrow
+from tollwatch.llm.buffers import matrix_to_arrow, unit_vectors
 from tollwatch.llm.columns import each_below, uniform_draw
 from tollwatch.operators.joins import join_groups
-from tollwatch.scratch import ScratchTable
+from tollwatch.scratch import ScratchTable, materialize
 
 MAX_BRANCHES = 256
 SAMPLE_VECTORS = 8192
@@ -25,7 +25,7 @@ LLOYD_STEPS = 8
 def nearest_cells(nodes: DataFrame, cells: int, probes: int, crowd_cosine: float) -> DataFrame:
     """Add ``cells``: the up to ``probes`` cells nearest to ``vector``, nearest first.
 
-    ``nodes`` has a unique ``node``, a random ``draw`` and a unit ``vector``. There are about
+    ``nodes`` has a unique ``node``, a random ``draw`` and a non-zero ``vector``. There are about
     ``cells`` cells. Clusters whose vectors have a mean cosine of ``crowd_cosine`` with each other's
     are not told apart, because a crowd of near copies cut into many cells would lose links.
     """
@@ -36,7 +36,7 @@ def nearest_cells(nodes: DataFrame, cells: int, probes: int, crowd_cosine: float
         offers = _descend(visits, math.ceil(cells ** (1 / levels)), probes, crowd_cosine)
         ranked = F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False)
         chosen = offers.groupBy("node").agg(F.slice(ranked["cell"], 1, probes).alias("cells"))
-        placed = ScratchTable(nodes.join(chosen, "node")).rows
+        placed = materialize(nodes.join(chosen, "node"))
     return placed
 
 
@@ -44,7 +44,7 @@ def _descend(visits: DataFrame, branches: int, probes: int, crowd_cosine: float)
     """Split every cell, and give each visitor the ``cosine`` of its nearest children there."""
 
     def cluster(sample: pa.Table) -> pa.Table:
-        vectors = matrix_from_arrow(sample.sort_by("draw")["vector"])
+        vectors = unit_vectors(sample.sort_by("draw")["vector"])
         centroids = _k_means(vectors, branches, crowd_cosine)
         parent = np.full(len(centroids), sample["cell"][0].as_py())
         child = parent * (MAX_BRANCHES + 1) + np.arange(len(centroids))
@@ -53,8 +53,8 @@ def _descend(visits: DataFrame, branches: int, probes: int, crowd_cosine: float)
     def choose(rows: pa.Table) -> pa.Table:
         is_child = np.asarray(rows["is_child"])
         children, visitors = rows.filter(is_child).sort_by("node"), rows.filter(~is_child)
-        vectors = matrix_from_arrow(rows["vector"])
-        cosines = vectors[~is_child] @ matrix_from_arrow(children["vector"]).T
+        vectors = unit_vectors(rows["vector"])
+        cosines = vectors[~is_child] @ unit_vectors(children["vector"]).T
         best = np.argsort(-cosines, axis=1)[:, :probes]
         return pa.table(
             {

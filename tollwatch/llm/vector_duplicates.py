@@ -17,11 +17,18 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm.buffers import Ragged, look_up, matrix_from_arrow, offsets_of, ranges
-from tollwatch.llm.columns import each_below, let
+from tollwatch.llm.buffers import (
+    Ragged,
+    look_up,
+    matrix_from_arrow,
+    offsets_of,
+    ranges,
+    unit_vectors,
+)
+from tollwatch.llm.columns import each_below
 from tollwatch.llm.proximity_graph import BLOCK, ProximityGraph
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets
@@ -83,7 +90,7 @@ def find_duplicate_vectors(
         rows.where("draw IS NOT NULL")
         .groupBy(*_IDENTITY)
         .agg(
-            _unit(F.first("vector")).alias("vector"),
+            F.first("vector").alias("vector"),
             F.count("*").alias("copies"),
             F.min("vec_id").alias("lowest_id"),
         )
@@ -122,28 +129,14 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     """Each row with two hashes that identify its vector; they are null if it links with nothing."""
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     sound = finite & F.exists("vector", lambda x: x != 0)
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    # Vectors keep their own type on the way to the tasks, which widen them to double precision.
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     length = rows.where(sound).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     usable = sound & (F.size("vector") == F.lit(length))
     hashes = {name: F.when(usable, F.xxhash64(F.lit(name), "vector")) for name in _IDENTITY}
     return rows.withColumns(hashes)
 
 
-def _unit(vector: Column) -> Column:
-    """Scaled by the largest component first, so that no square overflows or vanishes."""
-
-    def divided(values: Column, divisor: Column) -> Column:
-        return let(divisor, lambda by: F.transform(values, lambda x: x / by))
-
-    def length(values: Column) -> Column:
-        return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-
-    tamed = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
-    return let(tamed, lambda values: divided(values, length(values)))
-
-
 def _search_graphs(nodes: ScratchTable, search: VectorSearch) -> DataFrame:
     """Per task and linked ``node``, its number of ``links`` there and the ``root`` of its tree."""
     cells = max(math.ceil(2 * HOME_CELLS * nodes.count / search.shard_vectors), 1)
@@ -184,7 +177,7 @@ def _search_graphs(nodes: ScratchTable, search: VectorSearch) -> DataFrame:
 
 def _build_shard(shard: pa.Table, search: VectorSearch) -> pa.Table:
     shard = shard.sort_by("draw")
-    nodes, vectors = shard["node"].to_numpy(), matrix_from_arrow(shard["vector"])
+    nodes, vectors = shard["node"].to_numpy(), unit_vectors(shard["vector"])
     edges = ProximityGraph.build(vectors, search.degree, search.beam).edges
     real = edges < len(nodes)
     lists = Ragged(nodes[edges[real]], offsets_of(real.sum(axis=1)))
@@ -195,7 +188,8 @@ def _search_shard(rows: pa.Table, search: VectorSearch) -> pa.Table:
     nodes, first_row, item = np.unique(rows["node"], return_index=True, return_inverse=True)
     is_member = np.asarray(pc.is_valid(rows["edges"]))
     members, visitors = item[is_member], item[~is_member]
-    vectors, routes = (matrix_from_arrow(rows[name])[first_row] for name in ("vector", "route"))
+    vectors = unit_vectors(rows["vector"].take(first_row))
+    routes = matrix_from_arrow(rows["route"].take(first_row))
     copies, cell = rows["copies"].to_numpy()[first_row], rows["cell"][0].as_py()
     links, groups = np.zeros(len(nodes), np.int64), DisjointSets(len(nodes))
     if len(members):
@@ -249,9 +243,9 @@ def _count_by_brute_force(nodes: DataFrame, search: VectorSearch) -> DataFrame:
         ids = shared.value["node"].to_numpy()
         totals = np.zeros(len(ids), np.int64)
         for batch in batches:
-            queries = matrix_from_arrow(shared.value["vector"])
+            queries = unit_vectors(shared.value["vector"])
             for rows in (batch[first : first + BLOCK] for first in range(0, len(batch), BLOCK)):
-                cosines = queries @ matrix_from_arrow(rows["vector"]).T
+                cosines = queries @ unit_vectors(rows["vector"]).T
                 query, row = np.nonzero(cosines >= search.threshold)
                 is_other = ids[query] != rows["node"].to_numpy()[row]
                 np.add.at(totals, query, rows["copies"].to_numpy()[row] * is_other)
