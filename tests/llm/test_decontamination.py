@@ -38,8 +38,9 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 
 
 def test_signatures_grow_with_the_partition_up_to_a_bound():
-    lengths = [Containment().signature_length(size) for size in (1, 7, 15, 31, 63, 127, 10**6)]
-    assert lengths == [2, 3, 5, 8, 14, 16, 16]
+    sizes = (1, 7, 15, 31, 63, 127, 10**6)
+    assert [Containment().signature_length(size, 2) for size in sizes] == [2, 3, 5, 8, 14, 16, 16]
+    assert [Containment().signature_length(63, hits) for hits in (1, 2, 3, 4)] == [13, 14, 15, 16]
 
 
 def test_parts_of_items_of_every_size_match_brute_force(spark, as_if_large):
@@ -49,7 +50,8 @@ def test_parts_of_items_of_every_size_match_brute_force(spark, as_if_large):
     for item in 12 * items:
         length = 4 + round((len(item) - 4) * draw.choice([0.7, 0.79, 0.8, 0.81, 1]))
         start = draw.randint(0, len(item) - length)
-        texts.append(words(300, len(texts) + 1000) + item[start : start + length] + ["end"])
+        around = words(draw.choice([0, 100, 300, 300, 5000]), len(texts) + 1000)
+        texts.append(around + item[start : start + length] + ["end"])
     rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
     benchmark = [(number, " ".join(item)) for number, item in enumerate(items)]
     leaks = find_contamination(corpus(spark, rows), corpus(spark, benchmark, ITEM))

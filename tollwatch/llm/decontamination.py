@@ -1,10 +1,14 @@
 """Finding benchmark items inside documents by MinHash containment, without Python on executors.
 
 A short item inside a long document has a Jaccard index near zero, so signatures of one fixed
-length cannot find it. Here the items are partitioned by size, and each partition keeps as many of
-an item's lowest shingle hashes as that size calls for. A document's signature is all its hashes
-that are as low, and so grows with it. The share of an item's minima in that signature estimates
-containment whatever the document's length. Candidates are then verified on the shingles themselves.
+length cannot find it. An item's signature is therefore its lowest shingle hashes, and a document's
+is all its hashes that are as low, which grows with it. The share of an item's minima found there
+estimates containment, whatever the document's length.
+
+Items and documents are partitioned by size, and each pair of partitions is searched with settings
+of its own, as in Zhu et al., "LSH Ensemble: Internet-Scale Domain Search" (2016). A longer document
+meets more minima by chance and has to hit more of them. A larger item can lack more shingles, so
+more of its minima are probed. Candidates are then verified on the shingles themselves.
 """
 
 import math
@@ -17,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.llm.columns import fetch_texts, keyed_rows, keyed_texts, let
+from tollwatch.operators.columns import with_column_once
 from tollwatch.operators.joins import KeyFilter, join_groups
 from tollwatch.scratch import ScratchTable, materialize
 
-# One common phrase should not make a candidate.
-MIN_HITS = 2
+# The numbers of shingles at which partitions of documents begin. The nth needs n hits.
+DOCUMENT_SIZES = (1, 256, 4096, 65_536)
 # A filter this much larger than usual passes a few stray hashes in 100,000.
 FILTER_SLACK = 16
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -49,15 +54,15 @@ class Containment:
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def signature_length(self, largest: int) -> int:
-        """How many minima are kept in a partition of items with up to ``largest`` shingles."""
-        certain = largest - math.ceil(self.exact_threshold * largest) + MIN_HITS
-        likely = next(length for length in count(MIN_HITS) if self._miss(length) <= self.miss_rate)
+    def signature_length(self, largest: int, hits: int) -> int:
+        """How many minima to probe for ``hits`` hits, in items of up to ``largest`` shingles."""
+        certain = largest - math.ceil(self.exact_threshold * largest) + hits
+        likely = next(size for size in count(hits) if self._miss(size, hits) <= self.miss_rate)
         return min(certain, likely)
 
-    def _miss(self, length: int) -> float:
+    def _miss(self, length: int, hits: int) -> float:
         hit, miss = self.threshold, 1 - self.threshold
-        return sum(math.comb(length, n) * hit**n * miss ** (length - n) for n in range(MIN_HITS))
+        return sum(math.comb(length, n) * hit**n * miss ** (length - n) for n in range(hits))
 
 
 def find_contamination(
@@ -90,10 +95,10 @@ def drop_contaminated(
 
 
 def _leaks(texts: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
-    indexed = _index_items(items, containment)
-    candidates = materialize(_search(texts, indexed, containment))
+    described = _describe_items(items, containment)
+    candidates = materialize(_search(texts, described, containment))
     return (
-        _count_shared(candidates, texts, indexed, containment.shingle_words)
+        _count_shared(candidates, texts, described, containment.shingle_words)
         .where("shared >= required")
         .groupBy("digest")
         .agg(
@@ -118,12 +123,9 @@ def _spelled(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def _index_items(items: DataFrame, containment: Containment) -> DataFrame:
-    """Items with their ``shingles`` and ``minima``. Sizes double from partition to partition."""
+def _describe_items(items: DataFrame, containment: Containment) -> DataFrame:
+    """Items with their ``shingles``, how many are ``required``, and their ``hashes`` in order."""
     width, threshold = containment.shingle_words, containment.exact_threshold
-    lengths = F.array(*(F.lit(containment.signature_length(2 ** (p + 1) - 1)) for p in range(31)))
-    partition = F.length(F.bin("size")) - 1
-    hashes = F.sort_array(F.array_distinct(_shingles(width, F.xxhash64)))
     required = f"(size * {threshold.numerator}L - 1) DIV {threshold.denominator} + 1"
     return materialize(
         items.select("item_id", "text")
@@ -137,44 +139,67 @@ def _index_items(items: DataFrame, containment: Containment) -> DataFrame:
             "size",
             F.expr(required).alias("required"),
             "shingles",
-            F.slice(hashes, 1, lengths[partition]).alias("minima"),
+            F.sort_array(F.array_distinct(_shingles(width, F.xxhash64))).alias("hashes"),
         )
     )
 
 
-def _search(texts: DataFrame, indexed: DataFrame, containment: Containment) -> DataFrame:
+def _index(described: DataFrame, containment: Containment) -> DataFrame:
+    """Each minimum ``hash`` of each item, with the first partition of documents that probes it.
+
+    The partitions of items double in size, and are tuned for their upper bounds.
+    """
+    partitions = range(1, len(DOCUMENT_SIZES) + 1)
+    tuning = [
+        [containment.signature_length(2**bits - 1, hits) for hits in partitions]
+        for bits in range(1, 32)
+    ]
+    lengths = F.element_at(F.lit(tuning), F.length(F.bin("size")))
+    minima = F.posexplode(F.slice("hashes", 1, F.array_max("lengths"))).alias("place", "hash")
+    too_short = F.filter("lengths", lambda length: length <= F.col("place"))
+    return (
+        described.withColumn("lengths", lengths)
+        .select("item", "required", "lengths", minima)
+        .select("item", "required", "hash", (F.size(too_short) + 1).alias("from_partition"))
+    )
+
+
+def _search(texts: DataFrame, described: DataFrame, containment: Containment) -> DataFrame:
     """The pairs of ``digest`` and ``item`` in which the text has enough of the item's minima."""
-    hits_needed = F.least("required", F.lit(MIN_HITS)).alias("hits_needed")
-    index = ScratchTable(indexed.select("item", hits_needed, F.explode("minima").alias("hash")))
+    index = ScratchTable(_index(described, containment))
     highest = index.rows.agg(F.max("hash")).first()[0]
+    hashed = with_column_once(texts, "hashes", _shingles(containment.shingle_words, F.xxhash64))
     signatures = (
-        texts.select("digest", _shingles(containment.shingle_words, F.xxhash64).alias("hashes"))
-        .select("digest", F.explode_outer("hashes").alias("hash"))
+        hashed.select("digest", F.size("hashes").alias("size"), "hashes")
+        .select("digest", "size", F.explode_outer("hashes").alias("hash"))
         .where(F.col("hash") <= F.lit(highest))
     )
     # Nearly all hashes end at the filter, so texts are shingled once however large the index is.
     likely = KeyFilter(index.rows.select("hash"), FILTER_SLACK * index.count).possible(signatures)
+    partition = sum((F.col("size") >= least).cast("int") for least in DOCUMENT_SIZES)
     return (
         join_groups(materialize(likely.distinct()), index, ["hash"])
-        .groupBy("digest", "item", "hits_needed")
-        .agg(F.count("*").alias("hits"))
-        .where("hits >= hits_needed")
+        .withColumn("partition", partition)
+        .where("size >= required AND partition >= from_partition")
+        .groupBy("digest", "item", F.least("partition", "required").alias("hits_needed"))
+        .count()
+        .where("count >= hits_needed")
         .select("digest", "item")
     )
 
 
 def _count_shared(
-    candidates: DataFrame, texts: DataFrame, indexed: DataFrame, width: int
+    candidates: DataFrame, texts: DataFrame, described: DataFrame, width: int
 ) -> DataFrame:
     """For each candidate, how many of the item's shingles are ``shared``, compared as strings."""
     suspects = fetch_texts(candidates.select("digest").distinct(), texts)
-    sought = indexed.select(F.explode("shingles").alias("shingle"))
+    sought = described.select(F.explode("shingles").alias("shingle"))
     present = KeyFilter(sought, sought.count()).possible(
         suspects.select("digest", F.explode(_shingles(width, _spelled)).alias("shingle"))
     )
     pair = ["digest", "item", "item_id", "size", "required"]
     return (
-        candidates.join(indexed, "item")
+        candidates.join(described, "item")
         .select(*pair, F.explode("shingles").alias("shingle"))
         .join(present.distinct(), ["digest", "shingle"], "semi")
         .groupBy(*pair)
