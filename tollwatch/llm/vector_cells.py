@@ -73,10 +73,12 @@ def _descend(visits: DataFrame, branches: int, probes: int, crowd_cosine: float)
     )
     blocks = F.ceil(F.col("count") / VECTORS_PER_TASK)
     columns = ("cell", "node", "vector")
-    children = centroids.join(sizes.rows, "cell").select(*columns, each_below(blocks), F.lit(True))
+    # Every block of a cell needs all its centroids. Many tasks share the work of copying them.
+    spread = centroids.repartition(visits.sparkSession.sparkContext.defaultParallelism, "node")
+    children = join_groups(spread, sizes, ["cell"])
     return (
         counted.select(*columns, F.pmod("draw", blocks), F.lit(False))
-        .union(children)
+        .union(children.select(*columns, each_below(blocks), F.lit(True)))
         .toDF(*columns, "block", "is_child")
         .groupBy("cell", "block")
         .applyInArrow(choose, "node long, cell long, cosine double")
