@@ -116,12 +116,16 @@ class Feed:
     def __init__(self, spark: SparkSession, folder: Path, schema: StructType = LANDED_CALL):
         folder.mkdir(parents=True, exist_ok=True)
         self.folder, self._schema, self._files = folder, schema, count()
+        self._created = folder.stat().st_mtime
         self.stream = stream_parquet(spark, str(folder), schema)
 
     def add(self, rows: Iterable[Mapping]) -> None:
         hidden = self.folder / "_incomplete"
         pq.write_table(as_arrow(rows, self._schema), hidden)
-        hidden.rename(self.folder / f"{next(self._files)}.parquet")
+        # Spark orders files by their time, which must therefore differ.
+        number = next(self._files)
+        os.utime(hidden, (0, self._created + number))
+        hidden.rename(self.folder / f"{number}.parquet")
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -1,10 +1,13 @@
 import json
+import shutil
 from datetime import date
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import alert_message, at, call, frame, records, values
+from tollwatch.cli import main
 from tollwatch.formats.alert_messages import (
     check_alerts,
     decode_alerts,
@@ -188,6 +191,21 @@ def test_appends_are_exactly_once_and_failed_or_empty_ones_leave_no_trace(spark,
     assert len(list((tmp_path / "table").iterdir())) == 2
 
 
+def test_merged_batches_are_read_once_and_not_taken_again(spark, tmp_path, capsys):
+    table = AppendTable(str(tmp_path), IDS)
+    for number, job in enumerate("aaba"):
+        table.append(spark.range(number, number + 1), Batch(job, number))
+    main(["compact", "--table", table.path])
+    spent = capsys.readouterr().out.split()
+    assert len(spent) == 3 and values(table.read(spark), "id") == [0, 1, 2, 3]
+    for folder in spent:
+        shutil.rmtree(urlparse(folder).path)
+    for number in (3, 4, 5):
+        table.append(spark.range(number, number + 1), Batch("a", number))
+    table.compact(spark)
+    assert values(table.read(spark), "id") == list(range(6))
+
+
 def test_snapshots_remove_only_their_own_old_versions(spark, tmp_path):
     SnapshotTable(str(tmp_path), IDS).write(spark.range(1))
     table = SnapshotTable(str(tmp_path), IDS, keep=2)

@@ -1,6 +1,7 @@
 """Rule jobs fed one delivery at a time, with a stop and a restart around each."""
 
 import json
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -22,7 +23,7 @@ from tests.support import (
 from tollwatch.formats.payloads import SQL_TIMES
 from tollwatch.functions.times import EPOCH, MINUTE, SECOND
 from tollwatch.rules import presets
-from tollwatch.rules.catalog import CATALOG_ALERT, INVALID_RULE
+from tollwatch.rules.catalog import CATALOG_ALERT, INVALID_RULE, run_catalog
 from tollwatch.rules.rule_set import run_rules
 from tollwatch.rules.sql_rule import SqlRule
 from tollwatch.schemas import (
@@ -223,6 +224,9 @@ def test_a_faulty_window_rule_is_refused_before_the_job_starts(spark, feed, tmp_
     rule = SqlRule("faulty", "SELECT max(xdrid) AS xdrid FROM calls", window=MINUTE)
     with pytest.raises(ValueError, match="tenant is missing"):
         start_rules(feed.stream, [rule], print, str(tmp_path))
+    undeclared = replace(presets.shared_target(), window=None)
+    with pytest.raises(ValueError, match="declare its window"):
+        start_rules(feed.stream, [undeclared], print, str(tmp_path))
     assert not spark.streams.active
 
 
@@ -331,6 +335,24 @@ def test_scheduled_versions_take_turns_across_a_crash(spark, feed, restarted, tm
     assert values(report.read(spark), "reason") == ["unknown_metric"] * 150
 
 
+def test_saved_rules_give_the_same_alerts_however_the_calls_are_batched(spark, feed, tmp_path):
+    rules = [
+        saved_rule(f"{metric} {slide}", metric=metric, slide_seconds=slide, threshold=2)
+        for metric in ("calls", "distinct_called")
+        for slide in (None, 15)
+    ]
+    chance, catalog = random.Random(0), frame(spark, rules, SAVED_RULE)
+    calls = [call(5 * n, chance.choice("ab"), chance.choice("1234")) for n in range(40)]
+    for part in (calls[:7], calls[7:16], [*calls[16:], tick(999)]):
+        feed.add(part)
+    one_by_one = stream_parquet(spark, str(feed.folder), LANDED_CALL, max_files=1)
+    alerts = AppendTable(f"{tmp_path}/alerts", CATALOG_ALERT)
+    job = CatalogJob(one_by_one, alerts.append, f"{tmp_path}/checkpoint", every=None)
+    job.deploy(catalog, EPOCH).awaitTermination()
+    at_once = run_catalog(frame(spark, calls), catalog)
+    assert_same_rows(alerts.read(spark).toArrow(), at_once.toArrow())
+
+
 def test_redeploying_leaves_the_other_rules_undisturbed(spark, feed, tmp_path):
     steady, retired, changed = saved_rule("steady"), saved_rule("retired"), saved_rule("changed")
     later = [

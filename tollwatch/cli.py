@@ -211,6 +211,14 @@ def expire(spark: SparkSession, options: Namespace) -> None:
     expire_calls(spark, CallStore(options.store), options.summary, today, options.keep_days)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the batches of an output, quarantine or folder topic, and list the spent folders."""
+    schema = spark.read.parquet(options.table).drop("batch").schema
+    table = AppendTable(options.table, schema)
+    table.compact(spark)
+    print(*table.superseded_folders(spark), sep="\n")
+
+
 def detection_path(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, rules and the alert loader together."""
     source, table = _files(options), open_alert_table(options.table)
@@ -409,6 +417,7 @@ def _parser() -> ArgumentParser:
     served = on_alerts(on_calls(with_range(command(serve_dashboards, "output"))))
     served.add_argument("--table", help="the alert table")
     served.add_argument("--store", help="the call store")
+    command(compact, "table")
     retention = command(expire, "store", "summary")
     retention.add_argument("--keep-days", type=int, default=30)
     retention.add_argument("--today", type=date.fromisoformat, help="by default the date in UTC")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollwatch.formats.alert_messages import REJECTED_ALERT, list_violations
 from tollwatch.functions.times import MINUTE
+from tollwatch.operators.filters import in_range
 from tollwatch.plans.dashboards import ALERT_RANGE, CALL_RANGE
-from tollwatch.reports.alerts import PANELS
+from tollwatch.reports.alerts import PANELS, top_alert_panels
 from tollwatch.reports.calls import SUMMARY, TimeAxis
 from tollwatch.reports.dashboards import (
     ALERTS_DASHBOARD,
@@ -128,8 +129,9 @@ def alert_topic_to_live_dashboard(spark: SparkSession, data_dir: str) -> DataFra
     """Keep the three top-five panels current while the alert topic is loaded; returns them."""
     work = new_folder(spark, "alert-dashboard")
     table, panels = AlertTable(f"{work}/table"), SnapshotTable(f"{work}/panels", PANELS)
-    start, end = ALERT_RANGE
+    stored, (start, end) = read_table(spark, data_dir, "call_alerts"), ALERT_RANGE
     refresh = refresh_alert_panels(table, panels, span=end - start, until=end)
+    panels.write(top_alert_panels(in_range(stored, "event_time", start, end)))
     _load_alert_topic(spark, data_dir, table, work, refresh)
     return panels.read(spark)
 

@@ -124,15 +124,21 @@ def rule_panes(calls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def merge_panes(panes: DataFrame) -> DataFrame:
+    """Add up the panes that differ only in ``amount``, so that a value counts once."""
+    keys = [name for name in PANE.names if name != "amount"]
+    return panes.where("first <= last").groupBy(*keys).agg(F.sum("amount").alias("amount"))
+
+
 def last_start_until(second: Column) -> Column:
     """The latest second, up to the given one, at which a window of the row's rule starts."""
     return second - F.pmod(second, "slide_seconds")
 
 
 def exceeded_windows(panes: DataFrame, rules: DataFrame) -> DataFrame:
-    """One alert per rule, group and window in which the panes add up to more than the threshold."""
+    """One alert per rule, group and window whose merged panes exceed the threshold."""
     weight = F.col("amount") + F.isnotnull("counted_value").cast("int")
-    weighted = materialize(panes.where("first <= last").withColumn("weight", weight))
+    weighted = materialize(panes.withColumn("weight", weight))
     tumbling = (
         weighted.where("slide_seconds = window_seconds")
         .groupBy("rule_id", "group_value", "first", "last")

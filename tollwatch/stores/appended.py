@@ -1,7 +1,9 @@
 """Append-only Parquet tables that take each batch exactly once."""
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +47,59 @@ class AppendTable:
                 files.rename(spark, staged, self._folder(batch))
 
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
-        return files.exists(spark, self._folder(batch))
+        merged = _batches(spark, self._merged)
+        return _is_merged(batch, merged) or files.exists(spark, self._folder(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if merged := _batches(spark, self._merged):
+            newer = self._scan(spark, self.path, self._unmerged(spark, merged))
+            return self._scan(spark, self._merged, merged).union(newer)
         if not files.exists(spark, self.path):
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def _folder(self, batch: Batch) -> str:
-        return f"{self.path}/batch={batch.job}-{batch.number:010d}"
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the batches that each job has added since the last time into one folder.
+
+        Readers then skip the small folders, and ``superseded_folders`` lists them. Streams do not
+        see merged folders, so of a topic remove only what its consumers have passed.
+        """
+        unmerged = self._unmerged(spark, _batches(spark, self._merged))
+        for _, batches in groupby(unmerged, key=lambda batch: batch.job):
+            if len(run := list(batches)) > 1:
+                rows = self._scan(spark, self.path, run).hint("rebalance", *self.partition_by)
+                writer = rows.write.partitionBy(*self.partition_by)
+                files.create_whole(spark, self._folder(run[-1], self._merged), writer.parquet)
+
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """The batches that have been merged, for a retention job to remove."""
+        merged = _batches(spark, self._merged)
+        return [self._folder(b) for b in _batches(spark, self.path) if _is_merged(b, merged)]
+
+    @property
+    def _merged(self) -> str:
+        return f"{self.path}/_merged"
+
+    def _unmerged(self, spark: SparkSession, merged: list[Batch]) -> list[Batch]:
+        return [batch for batch in _batches(spark, self.path) if not _is_merged(batch, merged)]
+
+    def _scan(self, spark: SparkSession, root: str, batches: list[Batch]) -> DataFrame:
+        if not batches:
+            return no_rows(spark, self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*(self._folder(b, root) for b in batches)).select(*self.schema.names)
+
+    def _folder(self, batch: Batch, root: str | None = None) -> str:
+        return f"{root or self.path}/batch={batch.job}-{batch.number:010d}"
+
+
+def _batches(spark: SparkSession, root: str) -> list[Batch]:
+    """In order of job and number."""
+    names = (folder.rsplit("/batch=", 1)[1] for folder in files.matching(spark, f"{root}/batch=*"))
+    return sorted(Batch(job, int(number)) for job, number in (n.rsplit("-", 1) for n in names))
+
+
+def _is_merged(batch: Batch, merged: list[Batch]) -> bool:
+    """A merged folder is named after the last batch in it."""
+    place = bisect_left(merged, batch)
+    return place < len(merged) and merged[place].job == batch.job

@@ -15,6 +15,7 @@ from tollwatch.rules.catalog import (
     exceeded_windows,
     invalid_rules,
     last_start_until,
+    merge_panes,
     report_invalid_rules,
     rule_panes,
     runnable_rules,
@@ -119,8 +120,7 @@ class CatalogJob:
             .join(terms.select("rule_id", "earliest", "latest"), "rule_id")
             .withColumn("first", F.greatest("first", "earliest", first_open))
             .withColumn("last", F.least("last", "latest"))
-            .where("first <= last")
-            .select(*PANE.names)
+            .transform(merge_panes)
         )
 
         def is_spent(slot: int) -> bool:
@@ -130,7 +130,7 @@ class CatalogJob:
         waiting = self._open_panes.read(spark, lambda slot: not is_spent(slot))
         due = waiting.where((F.col("batch_no") < batch.number) & (first <= last))
         panes = due.distinct().drop("batch_no").unionByName(fresh)
-        closing = panes.withColumns({"first": first, "last": last})
+        closing = merge_panes(panes.withColumns({"first": first, "last": last}))
         self._sink(exceeded_windows(closing, rules), batch)
 
         slot = F.ceil((F.col("last") + F.col("window_seconds")) / SLOT_SECONDS)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +59,13 @@ def start_rules(
     if len(rules) == 1 and isinstance(rules[0], WindowRule):
         as_alerts = through(partial(conform, schema=ALERT), sink)
         return start_window_rule(calls, rules[0], as_alerts, checkpoint, every)
-    if holding := [rule for rule in rules if isinstance(rule, SqlRule) and rule.window]:
-        return _start_with_held_calls(calls, rules, holding, sink, checkpoint, every)
-    return start(run_rules(calls, rules), sink, checkpoint, every)
+    try:
+        if holding := [rule for rule in rules if isinstance(rule, SqlRule) and rule.window]:
+            return _start_with_held_calls(calls, rules, holding, sink, checkpoint, every)
+        return start(run_rules(calls, rules), sink, checkpoint, every)
+    except AnalysisException as error:
+        advice = "a rule cannot run on a stream; if it groups by time, declare its window"
+        raise ValueError(f"{advice}: {error}") from error
 
 
 def start_alert_job(
