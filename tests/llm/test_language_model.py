@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, plain_words, prose, sql_result, tuples, with_clashing_columns
 from tests.support import assert_same_rows, records, sample_dir
-from tollwatch.llm import buffers, expected, plans
-from tollwatch.llm.context_mixing import CodeLengthCache, ContextMixer, read_grams
-from tollwatch.llm.language_model import learn_language_model, score_texts
-from tollwatch.llm.unigram import score_unigrams
+from tollwatch.llm import buffers, expected, language_model, plans
+from tollwatch.llm.context_mixing import ContextMixer, Predictor, initial_weights, read_grams
+from tollwatch.llm.language_model import LanguageModel, learn_language_model, mixing_scorer
+from tollwatch.llm.text_scoring import score_texts
+from tollwatch.llm.unigram import unigram_scorer
 
 PHRASES = ["the ferry leaves at dawn", "a heron stands in reeds", "rain drums on tin roofs"]
 TRAINING = [" ".join(random.Random(seed).choices(PHRASES, k=12)) for seed in range(30)]
@@ -20,12 +21,19 @@ TRAINING += [prose(200, seed) for seed in range(30)]
 
 
 @pytest.fixture(scope="module")
-def model(spark) -> ContextMixer:
+def model(spark) -> LanguageModel:
     return learn_language_model(corpus(spark, enumerate([*TRAINING, None])))
 
 
-def bits_of(model: ContextMixer, text: str | None) -> float:
-    return model.code_lengths(read_grams(pa.array([text], pa.string())).values).sum(dtype=float)
+@pytest.fixture(scope="module")
+def mixer(model) -> ContextMixer:
+    """The same model in one piece, with counts taken without Spark."""
+    counted = np.unique(read_grams(pa.array([*TRAINING, None])).values, return_counts=True)
+    return ContextMixer([Predictor.count(order, *counted) for order in range(6)], model.weights)
+
+
+def bits_of(mixer: ContextMixer, text: str | None) -> float:
+    return mixer.code_lengths(read_grams(pa.array([text], pa.string())).values).sum(dtype=float)
 
 
 def test_grams_spell_out_the_words_and_the_end():
@@ -41,10 +49,10 @@ def test_a_full_tally_is_handed_on_without_losing_counts(monkeypatch):
     assert len(parts) > 1 and sum(parts, Counter()) == Counter(batches.ravel())
 
 
-def test_the_table_holds_the_counts_of_all_texts(model):
+def test_predictors_count_the_bits_after_each_context(mixer):
     grams = read_grams(pa.array([*TRAINING, None])).values
     spelled = [int(gram).to_bytes(6, "little") for gram in grams]
-    zeros, ones = model.table.bit_counts(grams[::5000])
+    zeros, ones = np.stack([each.bit_counts(grams[::5000]) for each in mixer.predictors], axis=1)
     for column, gram in enumerate(spelled[::5000]):
         for order, bit in [(0, 0), (1, 3), (2, 4), (4, 6), (5, 7)]:
             same = (other for other in spelled if other[5 - order : 5] == gram[5 - order : 5])
@@ -54,46 +62,41 @@ def test_the_table_holds_the_counts_of_all_texts(model):
             assert ones[order, bit, column] == leading[known + 1]
 
 
-def test_the_next_byte_has_a_proper_distribution(model):
+def test_the_next_byte_has_a_proper_distribution(mixer):
     for context in (b"ferry", b"     ", b"#?!~q"):
         grams = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]
-        total = np.exp2(-model.code_lengths(np.array(grams, np.uint64))).sum()
+        total = np.exp2(-mixer.code_lengths(np.array(grams))).sum()
         assert total == pytest.approx(1, abs=1e-4)
 
 
-def test_learned_weights_and_word_order_shorten_unseen_text(model):
+def test_learned_weights_and_word_order_shorten_unseen_text(mixer):
     unseen = " ".join([*PHRASES, prose(300, seed=99)])
-    assert bits_of(model, unseen) < 0.98 * bits_of(ContextMixer.untrained(model.table), unseen)
+    untrained = mixer._replace(weights=initial_weights())
+    assert bits_of(mixer, unseen) < 0.98 * bits_of(untrained, unseen)
     fluent = " ".join(PHRASES)
-    assert 3 * bits_of(model, fluent) < bits_of(model, " ".join(sorted(fluent.split())))
-
-
-def test_the_cache_changes_no_cost(model):
-    cache, grams = CodeLengthCache(model), read_grams(pa.array(TRAINING)).values
-    for _ in range(2):
-        assert np.array_equal(cache.code_lengths(grams), model.code_lengths(grams))
-
-
-def test_a_crowded_table_still_predicts(spark):
-    crowded = learn_language_model(corpus(spark, enumerate(TRAINING)), buckets=64)
-    assert bits_of(crowded, TRAINING[40]) < 4 * len(TRAINING[40])
+    assert 3 * bits_of(mixer, fluent) < bits_of(mixer, " ".join(sorted(fluent.split())))
 
 
-def test_odd_rows_are_scored_whole_and_independently(spark, model):
-    texts = [None, "", " \n", "Heron", "heron", prose(300_000, 1), "x" * 100_000, "Heron"]
-    scored = score_texts(with_clashing_columns(corpus(spark, [(None, t) for t in texts])), model)
-    found = records(scored.repartition(3))
+@pytest.mark.parametrize("common_keys", [500, 2**20])
+def test_odd_rows_score_as_with_an_undivided_model(spark, model, mixer, monkeypatch, common_keys):
+    monkeypatch.setattr(language_model, "GRAMS_PER_SHARD", 200)
+    texts = [None, "", " \n", "Heron", "heron", prose(100_000, 1), "x" * 100_000, "Heron"]
+    documents = with_clashing_columns(corpus(spark, [(None, text) for text in texts]))
+    documents = documents.withColumn("original", F.col("text"))
+    scorer = mixing_scorer(documents, model)
+    found = records(score_texts(documents, scorer, common_keys=common_keys))
     assert len(found) == len(texts)
     for row in found:
-        bits = bits_of(model, row["text"])
-        size = sum(len(word) + 1 for word in plain_words(row["text"])) + 1
+        bits = bits_of(mixer, row["original"])
+        size = sum(len(word) + 1 for word in plain_words(row["original"])) + 1
         assert row["score"] == pytest.approx(-bits * math.log10(2))
         assert row["bits_per_byte"] == pytest.approx(bits / size)
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    scored = score_texts(corpus(spark, [(1, "some text")]), learn_language_model(corpus(spark, [])))
-    assert tuples(scored, "bits_per_byte") == [(8.0,)]
+    documents = corpus(spark, [(1, "some text")]).select("text")
+    scorer = mixing_scorer(documents, learn_language_model(corpus(spark, [])))
+    assert tuples(score_texts(documents, scorer), "bits_per_byte") == [(8.0,)]
 
 
 @pytest.mark.parametrize("common_words", [1, 50, 2**22])
@@ -103,7 +106,8 @@ def test_unigram_scores_do_not_depend_on_which_words_are_joined(spark, common_wo
     counts = Counter(w for n, text in rows if n and n % 2 for w in [*plain_words(text), None])
     mass = counts.total() + 0.1 * (len(counts) + 1)
     documents = with_clashing_columns(corpus(spark, rows)).withColumn("original", F.col("text"))
-    found = records(score_unigrams(documents, F.col("doc_id") % 2 == 1, common_words))
+    scorer = unigram_scorer(documents, F.col("doc_id") % 2 == 1)
+    found = records(score_texts(documents, scorer, common_keys=common_words))
     assert len(found) == len(rows)
     for row in found:
         seen = [counts[word] for word in [*plain_words(row["original"]), None]]

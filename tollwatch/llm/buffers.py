@@ -41,6 +41,10 @@ class Ragged(NamedTuple):
         dropped_before = np.searchsorted(np.flatnonzero(~keep), self.offsets)
         return Ragged(self.values[keep], self.offsets - dropped_before)
 
+    def only(self, places: np.ndarray) -> "Ragged":
+        """Like ``where`` for the values at ascending ``places``, and faster if they are few."""
+        return Ragged(self.values[places], np.searchsorted(places, self.offsets))
+
     def take(self, rows: np.ndarray) -> "Ragged":
         starts = self.offsets[rows]
         places = ranges(starts, self.offsets[rows + 1] - starts)

@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 
 from tollwatch.llm import buffers
-from tollwatch.llm.buffers import GOLDEN, Ragged, mix
+from tollwatch.llm.buffers import Ragged, look_up, mix
 
 CONTEXT_BYTES = 5
 # Closes every text. It is no byte of valid UTF-8.
 END = b"\xff"
-WAYS = 4
+SYMBOL_MASK = 0xFF << 8 * CONTEXT_BYTES
 
 _ORDERS = CONTEXT_BYTES + 1
 _GATES = (_ORDERS + 1) * 8 * 4
@@ -29,22 +29,9 @@ _MAP_POINTS = 2 * _MAP_REACH + 2
 _SHIFTS = np.arange(7, -1, -1)[:, None]
 
 
-class Context(NamedTuple):
-    """``gram & mask | tag`` is the context in which the nibble ``gram >> shift & 15`` occurs."""
-
-    mask: int
-    tag: int
-    shift: int
-
-
-def _context(half: int, order: int) -> Context:
-    top = 8 * CONTEXT_BYTES
-    earlier_bytes = (256**order - 1) << top - 8 * order
-    tag = (half * _ORDERS + order) << top + 8
-    return Context(earlier_bytes | half * 0xF0 << top, tag, top + 4 * (1 - half))
-
-
-CONTEXTS = [_context(half, order) for half in (0, 1) for order in range(_ORDERS)]
+def context_mask(order: int) -> int:
+    """The bits of a gram that hold the ``order`` bytes before its last."""
+    return (256**order - 1) << 8 * (CONTEXT_BYTES - order)
 
 
 def read_grams(texts: pa.Array) -> Ragged:
@@ -58,59 +45,58 @@ def read_grams(texts: pa.Array) -> Ragged:
     data, offsets = Ragged(spaced, offsets).where(keep)
     whole = np.ones(len(data), bool)
     whole[buffers.ranges(offsets[1:] - CONTEXT_BYTES, margin).values] = False
-    return Ragged(buffers.eight_byte_windows(data) & 256**_ORDERS - 1, offsets).where(whole)
+    grams = buffers.eight_byte_windows(data) & 256**_ORDERS - 1
+    return Ragged(grams.view(np.int64), offsets).where(whole)
 
 
-def hash_contexts(contexts: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each context, and a non-zero check that tells it from others there."""
-    hashes = mix(contexts)
-    return ((hashes >> 32) * buckets >> 32).view(np.int64), hashes.astype(np.uint16) | 1
+class Predictor(NamedTuple):
+    """What followed each context of ``order`` bytes.
 
+    A byte is predicted as two nibbles, and the first is part of the second's context. ``hashes``
+    lists the contexts in order, and ``sums`` has for each the running sums of the 16 nibbles'
+    counts, from which those of any bit follow. Its last row is empty, for unknown contexts.
+    """
 
-def cumulate(counts: np.ndarray) -> np.ndarray:
-    """Running sums from 0 of each row of 16 counts, scaled into 16 bits without losing a nibble."""
-    scale = np.minimum(1, 65_000 / counts.sum(axis=1, keepdims=True))
-    return np.pad(np.ceil(counts * scale).cumsum(axis=1), ((0, 0), (1, 0))).astype(np.uint16)
-
-
-class ContextTable(NamedTuple):
-    """Nibble counts by context: way ``w`` of bucket ``b`` is row ``firsts[b] + w`` of ``sums``."""
-
-    checks: np.ndarray
-    firsts: np.ndarray
+    order: int
+    hashes: np.ndarray
     sums: np.ndarray
 
     @classmethod
-    def of(cls, size: int, buckets: np.ndarray, checks: np.ndarray, sums: np.ndarray):
-        """From entries in order of bucket. Row 0 is added, empty, for unknown contexts."""
-        firsts = np.searchsorted(buckets, np.arange(size))
-        ways = np.zeros((size, WAYS), np.uint16)
-        ways[buckets, np.arange(len(buckets)) - firsts[buckets]] = checks
-        return cls(ways, (firsts + 1).astype(np.int32), np.pad(sums, ((1, 0), (0, 0))))
-
-    def bit_counts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often a 0 and how often a 1 followed, by order, bit of the last byte, and gram."""
-        zeros, ones = np.empty((2, _ORDERS, 8, len(grams)), np.float32)
-        for half, contexts in enumerate((CONTEXTS[:_ORDERS], CONTEXTS[_ORDERS:])):
-            rows = self._rows(np.stack([grams & mask | tag for mask, tag, _ in contexts]))
-            nibbles = (grams >> contexts[0].shift & 15).view(np.int64)
-            places, low = rows * 17, np.zeros(rows.shape, np.uint16)
-            high = self.sums.take(places + 16)
-            for bit, step in enumerate((8, 4, 2, 1), start=4 * half):
-                middle, is_one = self.sums.take(places + step), nibbles & step > 0
-                zeros[:, bit], ones[:, bit] = middle - low, high - middle
-                low += (middle - low) * is_one
-                high -= (high - middle) * ~is_one
-                places += nibbles & step
-        return zeros, ones
-
-    def _rows(self, contexts: np.ndarray) -> np.ndarray:
-        buckets, checks = hash_contexts(contexts, len(self.firsts))
-        stored = self.checks.take(buckets, axis=0)
-        way = np.zeros(contexts.shape, np.int8)
-        for number in range(WAYS):
-            way += (stored[..., number] == checks) * (way == 0) * np.int8(number + 1)
-        return (self.firsts.take(buckets) + way - 1) * (way > 0).astype(np.int64)
+    def count(cls, order: int, grams: np.ndarray, counts: np.ndarray) -> "Predictor":
+        contexts, nibbles = _nibbles_in_context(grams, order)
+        hashes, rows = np.unique(contexts.ravel(), return_inverse=True)
+        cells = np.bincount(16 * rows + nibbles.ravel(), np.tile(counts, 2), 16 * len(hashes))
+        followers = cells.reshape(-1, 16)
+        # Large counts are scaled into 16 bits, upwards so that no nibble is forgotten.
+        scale = np.minimum(1, 65_000 / followers.sum(axis=1, keepdims=True))
+        sums = np.ceil(followers * scale).astype(np.uint16).cumsum(axis=1, dtype=np.uint16)
+        return cls(order, hashes, np.pad(sums, ((0, 1), (1, 0))))
+
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        """How often a 0 and how often a 1 followed, by bit of the last byte and by gram."""
+        contexts, nibbles = _nibbles_in_context(grams, self.order)
+        rows, known = look_up(self.hashes, contexts.ravel())
+        places = 17 * np.where(known, rows, len(self.hashes)).reshape(contexts.shape)
+        counts = np.empty((2, 2, 4, len(grams)), np.float32)
+        for bit, step in enumerate((8, 4, 2, 1)):
+            low, middle, high = (self.sums.take(places + step * n) for n in range(3))
+            counts[:, :, bit] = middle - low, high - middle
+            places += nibbles & step
+        return counts.reshape(2, 8, len(grams))
+
+
+def _nibbles_in_context(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    high, low = np.divmod(grams >> 8 * CONTEXT_BYTES, 16)
+    earlier = (grams & context_mask(order)) << 5
+    contexts = np.stack([earlier, earlier | 16 | high])
+    return mix(contexts.view(np.uint64)), np.stack([high, low])
+
+
+def initial_weights() -> np.ndarray:
+    """All predictors count alike, and the map corrects nothing."""
+    weights = np.zeros(_MIXER_SIZE + 256 * _MAP_POINTS, np.float32)
+    weights[: _ORDERS * _GATES] = 0.25
+    return weights
 
 
 class _Prediction(NamedTuple):
@@ -124,17 +110,11 @@ class _Prediction(NamedTuple):
 
 
 class ContextMixer(NamedTuple):
-    """The model. ``weights`` holds the mixer's sets of weights and then the map's corrections."""
+    """A predictor per order, and ``weights``: the mixer's sets, then the map's corrections."""
 
-    table: ContextTable
+    predictors: list[Predictor]
     weights: np.ndarray
 
-    @classmethod
-    def untrained(cls, table: ContextTable) -> "ContextMixer":
-        weights = np.zeros(_MIXER_SIZE + 256 * _MAP_POINTS, np.float32)
-        weights[: _ORDERS * _GATES] = 0.25
-        return cls(table, weights)
-
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The number of bits that the last byte of each gram costs."""
         lengths = np.empty(len(grams), np.float32)
@@ -147,8 +127,8 @@ class ContextMixer(NamedTuple):
     def learn(self, grams: np.ndarray, importance: np.ndarray) -> np.ndarray:
         """One online pass: predict the next grams, then correct the weights by their errors.
 
-        The table has counted these grams, so each is taken out of its own counts; otherwise the
-        longest context would always look right. Returns how much each weight was exercised.
+        The predictors have counted these grams, so each is taken out of its own counts; otherwise
+        the longest context would always look right. Returns how much each weight was exercised.
         """
         weights, squares = self.weights, np.zeros(len(self.weights))
         step = min(max(len(grams) // 1000, 16), 256)
@@ -164,9 +144,9 @@ class ContextMixer(NamedTuple):
         return squares
 
     def _predict(self, grams: np.ndarray, leave_out: bool) -> _Prediction:
-        symbols = (grams >> 8 * CONTEXT_BYTES).view(np.int64)
+        symbols = grams >> 8 * CONTEXT_BYTES
         bits = (symbols >> _SHIFTS & 1).astype(np.float32)
-        zeros, ones = self.table.bit_counts(grams)
+        zeros, ones = np.stack([each.bit_counts(grams) for each in self.predictors], axis=1)
         if leave_out:
             zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         inputs = np.ones((_ORDERS + 1, *bits.shape), np.float32)
@@ -195,28 +175,3 @@ def _gate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
-class CodeLengthCache:
-    """Remembers the cost of recent grams. Text repeats its grams, so few have to be mixed."""
-
-    _BITS = 21
-
-    def __init__(self, model: ContextMixer):
-        self._model = model
-        self._grams = np.full(2**self._BITS, np.iinfo(np.uint64).max)
-        self._lengths = np.zeros(2**self._BITS, np.float32)
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        slots = self._slots(grams)
-        lengths = self._lengths.take(slots)
-        missed = np.flatnonzero(self._grams.take(slots) != grams)
-        new, inverse = np.unique(grams[missed], return_inverse=True)
-        computed = self._model.code_lengths(new)
-        lengths[missed] = computed[inverse]
-        slots, first = np.unique(self._slots(new), return_index=True)
-        self._grams[slots], self._lengths[slots] = new[first], computed[first]
-        return lengths
-
-    def _slots(self, grams: np.ndarray) -> np.ndarray:
-        return (grams * GOLDEN >> 64 - self._BITS).view(np.int64)

@@ -1,153 +1,128 @@
 """How predictable each document is, in bits per byte, under a context-mixing model.
 
 A compressor would learn its counts and weights in one sequential pass. Counts do not depend on
-order, so here they are a plain aggregation over the corpus. The weights are then learned online
-from all of it, by several learners side by side whose results are averaged. Scoring changes
-nothing in the model, so a document's score does not depend on what else is in its partition.
+order, so here they are a plain aggregation over the corpus, and stay a table that grows with it.
+It is hashed into shards by the last three bytes of context. A task that holds a shard can build the
+predictors for all its long contexts, and those for shorter ones are few enough to broadcast.
+
+Each shard learns the mixer's weights online, and the results are averaged. Scoring changes nothing
+in the model, so every distinct gram is mixed once, and no score depends on other documents.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm import context_mixing
-from tollwatch.llm.buffers import matrix_from_arrow, portioned, portions, tally
-from tollwatch.llm.columns import each_below
-from tollwatch.llm.context_mixing import CodeLengthCache, ContextMixer, ContextTable, read_grams
+from tollwatch.llm.buffers import portioned, tally
+from tollwatch.llm.context_mixing import (
+    CONTEXT_BYTES,
+    SYMBOL_MASK,
+    ContextMixer,
+    Predictor,
+    context_mask,
+    initial_weights,
+    read_grams,
+)
 from tollwatch.llm.shipping import prepare_workers
-from tollwatch.scratch import ScratchTable
+from tollwatch.llm.text_scoring import Scorer
+from tollwatch.scratch import materialize
+
+SHARDED_BYTES = 3
+GRAMS_PER_SHARD = 100_000
+# A frequent gram is shown to the mixer up to this many times, each with a share of its weight.
+MAX_SHOWINGS = 256
+
+
+class LanguageModel(NamedTuple):
+    """The ``count`` of each ``gram``, the predictors for short contexts, and the weights."""
 
-GRAMS_PER_LEARNER = 250_000
-# A frequent gram is shown to the learners up to this many times, each with a share of its weight.
-MAX_SHOWINGS = 4096
+    grams: DataFrame
+    short_predictors: list[Predictor]
+    weights: np.ndarray
 
 
-def learn_language_model(documents: DataFrame, buckets: int = 2**18) -> ContextMixer:
+def learn_language_model(documents: DataFrame) -> LanguageModel:
     """Learn from every byte of every ``text``. Null reads as empty, and repeats count each time.
 
-    The hash table has ``buckets`` buckets of 148 bytes, and every executor holds it. Where more
-    than four contexts meet in a bucket the most frequent stay, and shorter contexts predict for
-    the others. Without any text, every byte costs eight bits.
+    Without any text, every byte costs eight bits.
     """
     prepare_workers(documents.sparkSession)
-    grams = ScratchTable(_count_grams(documents))
-    model = _learn_weights(grams, _context_table(grams.rows, buckets))
-    grams.drop()
+    grams = _count_grams(documents, "count")
+    # However large the corpus, UTF-8 has fewer than three million sequences of three bytes.
+    ending = F.col("gram").bitwiseAND(SYMBOL_MASK | context_mask(SHARDED_BYTES - 1))
+    endings = [column.to_numpy() for column in grams.groupBy(ending).sum("count").toArrow().columns]
+    short = [Predictor.count(order, *endings) for order in range(SHARDED_BYTES)]
+    model = LanguageModel(grams, short, initial_weights())
+    averaged = (
+        _on_shards(model, grams, _learn, "place long, weight float, use double")
+        .where("use > 0")
+        .groupBy("place")
+        .agg(F.expr("sum(weight * use) / sum(use)").alias("weight"))
+        .toArrow()
+    )
+    model.weights[averaged["place"].to_numpy()] = averaged["weight"].to_numpy()
     return model
 
 
-def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
-    """Add ``score``, the log10 probability of the whole text, and its ``bits_per_byte``.
+def mixing_scorer(documents: DataFrame, model: LanguageModel) -> Scorer:
+    """For ``score_texts``: ``score``, the log10 probability of a whole text, and ``bits_per_byte``.
 
     The bytes that are scored are the words with A-Z lower-cased, a space after each, and an end
-    mark; a null or blank text is the end mark alone. Repeated rows are all returned.
+    mark; a null or blank text is the end mark alone.
     """
-    prepare_workers(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    # Every task gets its own copy of this list, and fills it on its first batch.
-    caches: list[CodeLengthCache] = []
-
-    @F.arrow_udf("bits double, size long")
-    def code_length(texts: pa.Array) -> pa.Array:
-        if not caches:
-            caches.append(CodeLengthCache(shared.value))
-        bits, sizes = np.empty(len(texts)), np.empty(len(texts), np.int64)
-        for part in portions(texts, 2**19):
-            grams = read_grams(texts[part])
-            bits[part] = grams.sums(caches[0].code_lengths(grams.values), np.float64)
-            sizes[part] = grams.lengths
-        return pc.make_struct(bits, sizes, field_names=["bits", "size"])
-
-    code = code_length("text")
-    return documents.withColumns(
-        {"score": code["bits"] * -math.log10(2), "bits_per_byte": code["bits"] / code["size"]}
-    )
+    both = model.grams.unionByName(_count_grams(documents, "uses"), allowMissingColumns=True)
+    code_lengths = _on_shards(model, both, _price, "key long, uses long, weight float")
+
+    def results(size: Column, _: Column, bits: Column) -> dict[str, Column]:
+        return {"score": bits * -math.log10(2), "bits_per_byte": bits / size}
+
+    return Scorer(read_grams, materialize(code_lengths), results)
 
 
-def _count_grams(documents: DataFrame) -> DataFrame:
+def _count_grams(documents: DataFrame, name: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (read_grams(rows["text"]).values for rows in portioned(batches, 2**21))
         for grams, counts in tally(found):
             yield pa.record_batch({"gram": grams, "count": counts})
 
     partial = documents.select("text").mapInArrow(count, "gram long, count long")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def _context_table(grams: DataFrame, buckets: int) -> ContextTable:
-    nibbles = [
-        F.struct(
-            F.col("gram").bitwiseAND(mask).bitwiseOR(tag).alias("context"),
-            F.shiftright("gram", shift).bitwiseAND(15).alias("nibble"),
-        )
-        for mask, tag, shift in context_mixing.CONTEXTS
-    ]
-    followers = [F.sum(F.expr(f"IF(nibble = {nibble}, count, 0)")) for nibble in range(16)]
-    contexts = (
-        grams.select(F.inline(F.array(*nibbles)), "count")
-        .groupBy("context")
-        .agg(F.array(*followers).alias("counts"))
-    )
+    return materialize(partial.groupBy("gram").agg(F.sum("count").alias(name)))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            counts, keys = matrix_from_arrow(rows["counts"]), rows["context"].to_numpy()
-            bucket, check = context_mixing.hash_contexts(keys.view(np.uint64), buckets)
-            yield pa.record_batch(
-                {
-                    "bucket": bucket.astype(np.int32),
-                    "check": check.view(np.int16),
-                    "total": counts.sum(axis=1),
-                    "sums": [row.tobytes() for row in context_mixing.cumulate(counts)],
-                }
-            )
-
-    by_frequency = Window.partitionBy("bucket").orderBy(F.desc("total"), "check", "sums")
-    held = (
-        contexts.mapInArrow(entries, "bucket int, check short, total long, sums binary")
-        .select("bucket", F.row_number().over(by_frequency).alias("way"), "check", "sums")
-        .where(F.col("way") <= context_mixing.WAYS)
-        .toArrow()
-        .sort_by([("bucket", "ascending"), ("way", "ascending")])
-    )
-    sums = held["sums"].combine_chunks().cast(pa.binary(34)).buffers()[1]
-    return ContextTable.of(
-        buckets,
-        held["bucket"].to_numpy(),
-        held["check"].to_numpy().view(np.uint16),
-        np.frombuffer(sums or b"", np.uint16, 17 * len(held)).reshape(-1, 17),
-    )
 
+def _on_shards(
+    model: LanguageModel,
+    rows: DataFrame,
+    work: Callable[[ContextMixer, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each shard of ``rows``, with a mixer that knows the shard's counts."""
+    shared = rows.sparkSession.sparkContext.broadcast((model.short_predictors, model.weights))
 
-def _learn_weights(grams: ScratchTable, table: ContextTable) -> ContextMixer:
-    model = ContextMixer.untrained(table)
-    if not grams.count:
-        return model
-    shared = grams.rows.sparkSession.sparkContext.broadcast(table)
+    def run(shard: pa.Table) -> pa.Table:
+        short, weights = shared.value
+        training = shard.select(["gram", "count"]).drop_null()
+        counted = [column.to_numpy() for column in training.columns]
+        long = (Predictor.count(order, *counted) for order in range(len(short), CONTEXT_BYTES + 1))
+        return work(ContextMixer([*short, *long], weights.copy()), shard)
 
-    def learn(stream: pa.Table) -> pa.Table:
-        stream, learner = stream.sort_by("draw"), ContextMixer.untrained(shared.value)
-        shown = stream["gram"].to_numpy().view(np.uint64)
-        use = learner.learn(shown, stream["importance"].to_numpy())
-        return pa.table({"place": np.arange(len(use)), "weight": learner.weights, "use": use})
+    context = F.xxhash64(F.col("gram").bitwiseAND(context_mask(SHARDED_BYTES)))
+    shards = rows.count() // GRAMS_PER_SHARD + 1
+    return rows.groupBy(F.pmod(context, F.lit(shards))).applyInArrow(run, schema)
 
-    importance = F.col("count") / grams.rows.agg(F.avg("count")).first()[0]
-    showings = F.least(F.ceil(importance), F.lit(MAX_SHOWINGS))
-    averaged = (
-        grams.rows.select("gram", (importance / showings).alias("importance"), each_below(showings))
-        .select("gram", "importance", F.xxhash64("gram", "col").alias("draw"))
-        .groupBy(F.pmod("draw", F.lit(math.ceil(grams.count / GRAMS_PER_LEARNER))))
-        .applyInArrow(learn, "place long, weight float, use double")
-        .where("use > 0")
-        .groupBy("place")
-        .agg(F.expr("sum(weight * use) / sum(use)").alias("weight"))
-        .toArrow()
-    )
-    shared.destroy()
-    model.weights[averaged["place"].to_numpy()] = averaged["weight"].to_numpy()
-    return model
+
+def _learn(mixer: ContextMixer, shard: pa.Table) -> pa.Table:
+    grams, counts = (column.to_numpy() for column in shard.sort_by("gram").columns)
+    showings = np.minimum(np.ceil(counts / counts.mean()), MAX_SHOWINGS).astype(np.int64)
+    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(grams)), showings))
+    use = mixer.learn(grams[stream], (counts / counts.mean() / showings)[stream]) * counts.mean()
+    return pa.table({"place": np.arange(len(use)), "weight": mixer.weights, "use": use})
+
+
+def _price(mixer: ContextMixer, shard: pa.Table) -> pa.Table:
+    grams, uses = shard.select(["gram", "uses"]).drop_null().columns
+    return pa.table({"key": grams, "uses": uses, "weight": mixer.code_lengths(grams.to_numpy())})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tollwatch.llm.columns import held_out
 from tollwatch.llm.decontamination import find_contamination
 from tollwatch.llm.language_id import identify_languages, learn_languages
-from tollwatch.llm.language_model import learn_language_model, score_texts
+from tollwatch.llm.language_model import learn_language_model, mixing_scorer
 from tollwatch.llm.line_runs import delete_repeated_runs
 from tollwatch.llm.near_duplicates import Similarity, find_near_duplicates
 from tollwatch.llm.packing import cut_pieces, pack_pieces
@@ -18,7 +18,8 @@ from tollwatch.llm.quality import learn_quality, score_quality
 from tollwatch.llm.secret_scan import bootstrap_samples, learn_log_ratios, scan_secrets
 from tollwatch.llm.sharding import write_shards
 from tollwatch.llm.tables import default_tokenizer_file, read_corpus_table
-from tollwatch.llm.unigram import score_unigrams
+from tollwatch.llm.text_scoring import score_texts
+from tollwatch.llm.unigram import unigram_scorer
 from tollwatch.llm.vector_duplicates import find_duplicate_vectors
 from tollwatch.scratch import new_folder
 
@@ -35,17 +36,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(10).alias("held_out"), "text"
     )
     training = ~F.col("held_out")
-    scored = score_texts(documents, learn_language_model(documents.where(training)))
-    return score_unigrams(scored, training).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        "train_tokens",
-        "base_score",
-        "score",
-        "bits_per_byte",
-    )
+    model = learn_language_model(documents.where(training))
+    by_words, by_mixing = unigram_scorer(documents, training), mixing_scorer(documents, model)
+    return score_texts(documents, by_words, by_mixing)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

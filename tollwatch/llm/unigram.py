@@ -5,59 +5,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.llm.buffers import Ragged, look_up, portioned, portions, tally, word_hashes
-from tollwatch.llm.columns import unwrap_rows
+from tollwatch.llm.buffers import Ragged, portioned, tally, word_hashes
 from tollwatch.llm.context_mixing import END
 from tollwatch.llm.shipping import prepare_workers
+from tollwatch.llm.text_scoring import Scorer
 from tollwatch.scratch import materialize
 
 SMOOTHING = 0.1
 
 
-def score_unigrams(documents: DataFrame, training: Column, common_words: int = 2**22) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+def unigram_scorer(documents: DataFrame, training: Column) -> Scorer:
+    """For ``score_texts``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The tokens are the words, with A-Z lower-cased, and one end mark; null reads as empty. They are
     counted by 63-bit hash over all rows for which ``training`` is true, repeats included. With N
     tokens of V kinds there, a token seen c times adds log10((c + 0.1) / (N + 0.1 * (V + 1))).
-
-    Words that make up at least one in ``common_words`` tokens cannot be more than that many, and
-    are looked up in the tasks. All others go through a join, in which no key can then be hot.
     """
-    spark = documents.sparkSession
-    prepare_workers(spark)
+    prepare_workers(documents.sparkSession)
     words = materialize(_count_words(documents, training))
-    everywhere, total, kinds = words.selectExpr(
-        "zeroifnull(sum(everywhere))", "zeroifnull(sum(count))", "count_if(count > 0)"
-    ).first()
-    is_common = F.col("everywhere") >= everywhere / common_words
-    look_up_common = _common_word_scorer(words.where(is_common))
-
-    # A struct needs a field, so the text is blanked here and dropped at the end.
-    row = F.struct("*").withField("text", F.lit(""))
-    keyed = documents.select(row.alias("row"), look_up_common("text").alias("common"))
-    scored = materialize(keyed.withColumn("row_key", F.monotonically_increasing_id()))
-    rare = (
-        scored.select("row_key", F.explode("common.others").alias("word"))
-        .join(words.where(~is_common & (F.col("count") > 0)), "word")
-        .groupBy("row_key")
-        .agg(
-            F.count("*").alias("known"),
-            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"),
-        )
-    )
+    total, kinds = words.selectExpr("zeroifnull(sum(count))", "count_if(count > 0)").first()
     unseen = math.log10(SMOOTHING / (total + SMOOTHING * (kinds + 1)))
-    results = {
-        "n_tokens": F.col("common.tokens"),
-        "n_known": F.col("common.known") + F.zeroifnull("known"),
-        "train_tokens": F.lit(total).cast("long"),
-        "base_score": F.col("common.tokens") * unseen + F.col("common.gain") + F.zeroifnull("gain"),
-    }
-    return unwrap_rows(scored.join(rare, "row_key", "left"), **results).drop("text")
+
+    def results(tokens: Column, known: Column, gain: Column) -> dict[str, Column]:
+        return {
+            "n_tokens": tokens,
+            "n_known": known,
+            "train_tokens": F.lit(total).cast("long"),
+            "base_score": tokens * unseen + gain,
+        }
+
+    gain_over_unseen = F.log10(F.col("count") / SMOOTHING + 1)
+    return Scorer(_tokens, words.withColumn("weight", gain_over_unseen), results)
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -67,7 +48,7 @@ def _tokens(texts: pa.Array) -> Ragged:
 
 
 def _count_words(documents: DataFrame, training: Column) -> DataFrame:
-    """Per ``word`` its ``count`` in training rows, and its count ``everywhere``."""
+    """Per ``key`` its ``count`` in training rows, and its ``uses`` in all rows."""
 
     def marked_tokens(rows: pa.RecordBatch) -> np.ndarray:
         tokens = _tokens(rows["text"])
@@ -75,38 +56,11 @@ def _count_words(documents: DataFrame, training: Column) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in tally(map(marked_tokens, portioned(batches, 2**21))):
-            yield pa.record_batch({"word": keys & -2, "count": counts * (keys & 1), "all": counts})
+            yield pa.record_batch({"key": keys & -2, "count": counts * (keys & 1), "uses": counts})
 
     return (
         documents.select("text", F.coalesce(training, F.lit(False)).alias("training"))
-        .mapInArrow(count, "word long, count long, all long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"), F.sum("all").alias("everywhere"))
+        .mapInArrow(count, "key long, count long, uses long")
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
     )
-
-
-def _common_word_scorer(common: DataFrame):
-    """A function of a text: its ``tokens``, how many common ones are ``known``, their ``gain`` in
-    log10 probability over unseen tokens, and the ``others`` that are not common."""
-    table = common.select("word", "count").toArrow().sort_by("word")
-    gains = np.log10(np.append(table["count"].to_numpy(), 0) / SMOOTHING + 1)
-    shared = common.sparkSession.sparkContext.broadcast((table["word"].to_numpy(), gains))
-
-    def score(texts: pa.Array) -> pa.Array:
-        words, gains = shared.value
-        tokens = _tokens(texts)
-        places, is_common = look_up(words, tokens.values)
-        gain = gains[places] * is_common
-        return pc.make_struct(
-            tokens.lengths,
-            tokens.sums(gain > 0, np.int64),
-            tokens.sums(gain, np.float64),
-            tokens.where(~is_common).to_arrow(),
-            field_names=["tokens", "known", "gain", "others"],
-        )
-
-    @F.arrow_udf("tokens long, known long, gain double, others array<long>")
-    def score_common(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score(texts[part]) for part in portions(texts)])
-
-    return score_common
