@@ -31,8 +31,8 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 500)
-    definition = Path(default_tokenizer_file()).with_name(name).read_text(encoding="utf-8")
-    encoder, plain = tokenizing.TextEncoder(definition), Tokenizer.from_str(definition)
+    file = tokenizing.TokenizerFile.read(Path(default_tokenizer_file()).with_name(name))
+    encoder, plain = tokenizing.TextEncoder(file), Tokenizer.from_str(file.definition)
     draw = random.Random(0)
     batches = [[None], ["", " "]] + [
         ["".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(150)]

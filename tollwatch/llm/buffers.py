@@ -118,7 +118,7 @@ def word_hashes(texts: pa.Array, suffix: bytes = b"") -> Ragged:
     data, offsets = text_bytes(texts, b" ", suffix + b" ")
     gaps = is_space(data)
     starts, ends = (np.flatnonzero(gaps[1:] != gaps[:-1]) + 1).reshape(-1, 2).T.copy()
-    return Ragged(_hash_spans(lower_ascii(data), starts, ends), np.searchsorted(starts, offsets))
+    return Ragged(hash_spans(lower_ascii(data), starts, ends), np.searchsorted(starts, offsets))
 
 
 def eight_byte_windows(data: np.ndarray) -> np.ndarray:
@@ -127,7 +127,7 @@ def eight_byte_windows(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum the hashes of a span's eight-byte blocks, each salted with its distance from the end."""
     windows = eight_byte_windows(data)
 

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from tollwatch.llm.best_fit import OpenBins
 from tollwatch.llm.buffers import offsets_of, portioned, ranges
 from tollwatch.llm.columns import unwrap_rows
 from tollwatch.llm.shipping import prepare_workers
-from tollwatch.llm.tokenizing import TextEncoder
+from tollwatch.llm.tokenizing import TextEncoder, TokenizerFile
 from tollwatch.operators.joins import join_groups
 from tollwatch.scratch import ScratchTable
 
@@ -33,11 +32,11 @@ def cut_pieces(
     """
     spark = documents.sparkSession
     prepare_workers(spark)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast(TokenizerFile.read(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value)
-        for rows in portioned(batches, 2**22):
+        encoder = TextEncoder(shared.value)
+        for rows in portioned(batches, 2**19):
             tokens = encoder.encode(rows["text"])
             ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4", copy=False)
             full_pieces, rest = np.divmod(tokens.lengths, capacity)

@@ -2,18 +2,33 @@
 
 import json
 import os
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tollwatch.llm.buffers import SPACE, Ragged, offsets_of, text_bytes
+from tollwatch.llm.buffers import SPACE, Ragged, hash_spans, offsets_of, text_bytes
 
 REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 128
 
 
+class TokenizerFile(NamedTuple):
+    """A tokenizer's JSON text, and the length of each token if texts can be cut into words."""
+
+    definition: str
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def read(cls, path: str | Path) -> "TokenizerFile":
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(definition, _bytes_per_token(json.loads(definition)))
+
+
 class TextEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, but faster.
 
@@ -21,15 +36,17 @@ class TextEncoder:
     its ids put together from those of its words. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, file: TokenizerFile):
         # A task has one core, so the library should start no threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_str(file.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _bytes_per_token(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        self._token_bytes = file.token_bytes
+        # The memory: words, their ids, and by hash where to look. Word 0 is the empty one.
+        self._words = pa.array([""])
+        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(2, np.int64))
+        self._by_hash = np.zeros(4 * REMEMBERED_WORDS, np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; null reads as empty."""
@@ -45,16 +62,26 @@ class TextEncoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode the new ones among ``words``, and return the place of each in the memory."""
-        # A full memory keeps the words that it met first, as those are the frequent ones.
-        known = len(self._words) if len(self._words) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        new, used = self._encode_words(coded.dictionary[known:]), self._ids.offsets[known]
-        self._words = coded.dictionary
+        known = len(self._words)
+        if known > REMEMBERED_WORDS:
+            # A full memory keeps the words that it met first, as those are the frequent ones.
+            known = REMEMBERED_WORDS // 2
+            self._by_hash[self._by_hash >= known] = 0
+        coded = words.dictionary_encode()
+        data, offsets = text_bytes(coded.dictionary)
+        slots = hash_spans(data, offsets[:-1], offsets[1:]) % len(self._by_hash)
+        places = self._by_hash[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(places), coded.dictionary))
+        new_words = coded.dictionary.filter(is_new)
+        places[is_new] = self._by_hash[slots[is_new]] = known + np.arange(len(new_words))
+
+        new_ids, used = self._encode_words(new_words), self._ids.offsets[known]
+        self._words = pa.concat_arrays([self._words[:known], new_words])
         self._ids = Ragged(
-            np.concatenate([self._ids.values[:used], new.values]),
-            np.concatenate([self._ids.offsets[:known], used + new.offsets]),
+            np.concatenate([self._ids.values[:used], new_ids.values]),
+            np.concatenate([self._ids.offsets[:known], used + new_ids.offsets]),
         )
-        return coded.indices.to_numpy()[known:]
+        return places[coded.indices.to_numpy()]
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Encode many words per call, and divide the ids by the bytes that they stand for."""
