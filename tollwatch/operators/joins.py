@@ -1,7 +1,8 @@
 """Joins that measure their small side, and split hot keys when it cannot be broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,14 @@ FILTER_WORDS = 2**21
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null; the keys appear once."""
+    return _join(left, right, keys, how, F.equal_null)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equal: Callable[..., Column]
+) -> DataFrame:
     renamed = {key: f"right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -72,10 +79,13 @@ def join_groups(
     dropped before the shuffle. Null matches null.
     """
     table = groups if isinstance(groups, ScratchTable) else ScratchTable(groups)
+    wanted = table.rows.select(*keys)
     if is_small(table):
-        return join_null_safe(rows, F.broadcast(table.rows), keys, how)
+        # Matched by plain equality, one integer key gets a hash table of a fraction of the size.
+        plain = [kind for _, kind in wanted.dtypes] == ["bigint"]
+        plain = plain and wanted.where(F.isnull(keys[0])).isEmpty()
+        return _join(rows, F.broadcast(table.rows), keys, how, eq if plain else F.equal_null)
 
-    wanted = table.rows.select(*keys)
     if how in ("inner", "semi") and rows.select(*keys).dtypes == wanted.dtypes:
         rows = KeyFilter(wanted, table.count).possible(rows)
     hot_keys = materialize(
