@@ -7,6 +7,7 @@ from operator import eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollwatch.operators.columns import with_column_once
 from tollwatch.scratch import ScratchTable, materialize
 
 BROADCAST_ROWS = 500_000
@@ -50,22 +51,26 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, expected: int):
-        hashed = F.xxhash64(*keys.columns)
+        self._hash, hashed = F.xxhash64(*keys.columns), F.col("filter_hash")
         word = F.pmod(hashed, F.lit(min(expected // 4 + 1, FILTER_WORDS)))
         places = (F.shiftrightunsigned(hashed, shift).cast("int") for shift in (40, 48, 56))
         masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
         bits = reduce(lambda mask, other: mask.bitwiseOR(other), masks)
-        words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-        self._words = F.broadcast(words)
+        by_word = keys.select(self._hash.alias("filter_hash")).groupBy(word.alias("filter_word"))
+        self._words = F.broadcast(by_word.agg(F.bit_or(bits).alias("filter_bits")))
         self._match = [word == F.col("filter_word"), F.col("filter_bits").bitwiseAND(bits) == bits]
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and about 1% of the others."""
-        return rows.join(self._words, self._match, "semi")
+        return self._probe(rows, "semi")
 
     def excluded(self, rows: DataFrame) -> DataFrame:
         """The rows that ``possible`` leaves out."""
-        return rows.join(self._words, self._match, "anti")
+        return self._probe(rows, "anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = with_column_once(rows, "filter_hash", self._hash)
+        return hashed.join(self._words, self._match, how).drop("filter_hash")
 
 
 def join_groups(
