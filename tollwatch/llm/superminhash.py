@@ -47,30 +47,34 @@ def signatures(sets: Ragged, length: int) -> np.ndarray:
     at a time, and a set stops once its slots are filled, because higher ranks cannot win.
     """
     result = np.full((len(sets.lengths), length), _UNSET)
-    elements, owners = sets.values, sets.owners()
-    unfinished = sets.lengths > 0
-    for rank, salt in enumerate(_salts(length)):
-        draws = mix(elements + salt)
-        picks = rank + ((draws >> 32) * (length - rank) >> 32).view(np.int64)
-        if rank == 0:
-            slots = picks
-        else:
-            slots = permutations[bases + picks]
-            permutations[bases + picks] = permutations[bases + rank]
-        np.minimum.at(result.ravel(), owners * length + slots, draws & 0xFFFFFFFF | rank << 32)
+    salts, unfinished = _salts(length), sets.lengths > 0
 
+    def draw(elements: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """The place that each element swaps into ``rank``, and its offer."""
+        draws = mix(elements + salts[rank])
+        places = rank + ((draws >> 32) * (length - rank) >> 32).view(np.int64)
+        return places, draws & 0xFFFFFFFF | rank << 32
+
+    def offer(owners: np.ndarray, slots: np.ndarray, offers: np.ndarray) -> np.ndarray:
+        """Returns which elements belong to a set that still has an empty slot."""
+        np.minimum.at(result.ravel(), owners * length + slots, offers)
         unfinished[unfinished] = result[unfinished].max(axis=1) == _UNSET
-        if not unfinished.any():
+        return unfinished[owners]
+
+    # Large sets are done after the first rank, so only elements of small ones get a permutation.
+    owners, (places, offers) = sets.owners(), draw(sets.values, 0)
+    going_on = offer(owners, places, offers)
+    elements, owners = sets.values[going_on], owners[going_on]
+    permutations = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), len(owners))
+    bases = np.arange(len(owners)) * length
+    permutations[bases + places[going_on]] = 0
+    for rank in range(1, length):
+        if not len(elements):
             break
-        going_on = unfinished[owners]
-        elements, owners = elements[going_on], owners[going_on]
-        if rank == 0:
-            # Large sets are done by now, so only elements of small ones need a permutation.
-            permutations = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), len(owners))
-            bases = np.arange(len(owners)) * length
-            permutations[bases + picks[going_on]] = 0
-        else:
-            bases = bases[going_on]
+        places, offers = draw(elements, rank)
+        going_on = offer(owners, permutations[bases + places], offers)
+        permutations[bases + places] = permutations[bases + rank]
+        elements, owners, bases = elements[going_on], owners[going_on], bases[going_on]
     return result
 
 
