@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     corpus,
@@ -19,7 +20,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support import assert_same_rows, sample_dir
-from tollwatch.llm import expected, plans, superminhash
+from tollwatch.llm import expected, near_duplicates, plans, superminhash
 from tollwatch.llm.buffers import GOLDEN, Ragged, mix, offsets_of
 from tollwatch.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 
@@ -123,6 +124,22 @@ def test_groups_of_many_tiles_lose_no_link(spark, as_if_large):
     assert tuples(found, *COLUMNS) == brute_force(rows)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_verified_in_one_pass(spark, monkeypatch):
+    passage, verify, passes = words(90, seed=7), near_duplicates._verify, []
+    texts = [" ".join(passage + words(40, seed)) for seed in range(100, 200)]
+    rows = list(enumerate(texts + [f"{text} twin" for text in texts]))
+
+    def counting(tiles, *arguments):
+        passes.append(tiles.groupBy("pivot").agg(F.count_distinct("node")).toArrow()[1].to_pylist())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    found = find_near_duplicates(corpus(spark, rows), Similarity(tile_bytes=16_384))
+    assert tuples(found, *COLUMNS) == brute_force(rows)
+    # All that is left for the second pass are twins that did not meet in a tile.
+    assert max(passes[0]) > 100 and set(passes[1]) <= {2}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     documents = with_clashing_columns(corpus(spark, [*ODD_ROWS, (2, "")]))
     kept = drop_near_duplicates(documents)

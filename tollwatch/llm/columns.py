@@ -64,6 +64,15 @@ def uniform_draw(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def most_used(keys: DataFrame, limit: int) -> Column:
+    """A lower bound on the column ``uses`` that at most ``limit`` rows reach."""
+    magnitude = F.length(F.bin("uses"))
+    for digits, count in sorted(keys.groupBy(magnitude).count().collect(), reverse=True):
+        if (limit := limit - count) < 0:
+            return magnitude > digits
+    return F.lit(True)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if an array function's lambda uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

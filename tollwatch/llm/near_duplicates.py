@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.llm import superminhash
-from tollwatch.llm.buffers import matrix_to_arrow, portioned
+from tollwatch.llm.buffers import look_up, matrix_to_arrow, portioned, ranges, tally
 from tollwatch.llm.columns import (
     DOCUMENT_KEY,
     each_below,
@@ -26,15 +26,18 @@ from tollwatch.llm.columns import (
     keyed_rows,
     keyed_texts,
     lowest_id_first,
+    most_used,
 )
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets
 from tollwatch.operators.components import connected_components
 from tollwatch.operators.joins import join_groups
+from tollwatch.schemas import LONG, record
 from tollwatch.scratch import ScratchTable, materialize
 
 # A text counts as at least this many bytes, which also bounds the number of texts in a tile.
 LEAST_WEIGHT = 1024
+FREQUENT_SHINGLES = 2**20
 
 
 @dataclass(frozen=True)
@@ -214,17 +217,31 @@ def _verify(tiles: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
 def _uncompared_tiles(
     members: DataFrame, components: DataFrame, node_texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Tiles for the pairs that a neighbourhood of several tiles has left open.
+    """Tiles for the pairs that neighbourhoods of several tiles have left open.
 
-    Pairs within its largest component need no link. Every node outside it meets every other
-    node, on a grid with the outsiders' tiles as rows and everybody's tiles as columns.
+    Their nodes are regrouped by ``_rare_shingles``, which loses no link and separates a crowd that
+    merely shares a passage. Pairs within a group's largest component need no link. Every node
+    outside it meets every other, on a grid with the outsiders as rows and everybody as columns.
     """
-    split = members.where("tiles > 1")
-    linkable = _linkable_nodes(node_texts.join(split, "node", "semi"), similarity)
-    labelled = materialize(
-        split.join(linkable, "node", "semi")
+    crowded = (
+        members.where("tiles > 1")
+        .select("node", "weight")
+        .distinct()
         .join(components, "node", "left")
-        .select("pivot", "node", "weight", F.coalesce("component", "node").alias("component"))
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    entries = materialize(_rare_shingles(node_texts.join(crowded, "node"), similarity))
+    shingles = entries.groupBy("shingle").agg(
+        F.min("component").alias("pivot"),
+        F.max("component").alias("highest"),
+        F.min("size").alias("smallest"),
+    )
+    top, bottom = similarity.exact_threshold.as_integer_ratio()
+    labelled = materialize(
+        join_groups(entries, shingles.where("pivot < highest"), ["shingle"])
+        .where(f"remaining * {bottom} >= (size + smallest - remaining) * {top}")
+        .select("pivot", "node", "weight", "component")
+        .distinct()
     )
     weights = labelled.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     grids = weights.groupBy("pivot").agg(
@@ -242,35 +259,46 @@ def _uncompared_tiles(
     return outsiders.union(everybody).withColumn("tile", F.expr("`row` * columns + `column`"))
 
 
-def _linkable_nodes(node_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that have enough shingles in common with all others taken together.
+def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each of the rarest shingles of each node's ``text``, with its other columns.
 
-    This exact test frees a crowd of documents that merely share a passage from being compared.
+    Taking one more than a linked text may lack, the first shingle that two linked texts have in
+    common is among the rows of both. They then share at most those ``remaining`` from there on.
+    Any common order gives the same links, so only the ``FREQUENT_SHINGLES`` that repeat most within
+    tasks are ranked, and all others come first in order of hash.
     """
+    width, threshold = similarity.shingle_words, similarity.exact_threshold
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = (superminhash.shingle_sets(rows["text"], width) for rows in portioned(batches))
+        for shingles, uses in tally(each.values for each in sets):
+            yield pa.record_batch({"shingle": shingles, "uses": uses}).filter(uses > 1)
+
+    tallies = nodes.select("text").mapInArrow(count, "shingle long, uses long")
+    counted = materialize(tallies.groupBy("shingle").agg(F.sum("uses").alias("uses")))
+    frequent = counted.where(most_used(counted, FREQUENT_SHINGLES)).toArrow().sort_by("shingle")
+    shared = nodes.sparkSession.sparkContext.broadcast([np.asarray(c) for c in frequent.columns])
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, uses = shared.value[0], np.append(shared.value[1], 0)
         for rows in portioned(batches):
-            sets = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
-            owners = sets.owners()
-            yield pa.record_batch(
-                {
-                    "shingle": sets.values.view(np.int64),
-                    "node": rows["node"].take(owners),
-                    "size": sets.lengths[owners],
-                }
+            sets = superminhash.shingle_sets(rows["text"], width)
+            shingles, sizes = sets.values.view(np.int64), sets.lengths
+            places, is_frequent = look_up(known, shingles)
+            rarest_first = np.lexsort((uses[places] * is_frequent, sets.owners()))
+            spare = sizes * (1 - threshold).numerator // (1 - threshold).denominator
+            chosen = ranges(sets.offsets[:-1], spare + 1)
+            owners = chosen.owners()
+            yield (
+                rows.drop_columns("text")
+                .take(owners)
+                .append_column("shingle", shingles[rarest_first[chosen.values]])
+                .append_column("size", sizes[owners])
+                .append_column("remaining", sets.offsets[owners + 1] - chosen.values)
             )
 
-    threshold = similarity.exact_threshold
-    hopeless = (
-        node_texts.mapInArrow(shingles, "shingle long, node long, size long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
-        .where("holders = 1")
-        .groupBy("node", "size")
-        .agg((F.col("size") - F.count("*")).alias("shared"))
-        .where(F.col("shared") * threshold.denominator < F.col("size") * threshold.numerator)
-    )
-    return node_texts.select("node").join(hopeless, "node", "anti")
+    schema = record(nodes.drop("text").schema, shingle=LONG, size=LONG, remaining=LONG)
+    return nodes.mapInArrow(choose, schema)
 
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwatch.llm.buffers import Ragged, portions
-from tollwatch.llm.columns import unwrap_rows
+from tollwatch.llm.columns import most_used, unwrap_rows
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.scratch import materialize
 
@@ -36,7 +36,7 @@ def score_texts(documents: DataFrame, *scorers: Scorer, common_keys: int = 2**20
     All others go through a join, in which no key can then be hot. The results are the same.
     """
     prepare_workers(documents.sparkSession)
-    is_common = [_most_used(scorer.weights, common_keys) for scorer in scorers]
+    is_common = [most_used(scorer.weights, common_keys) for scorer in scorers]
     sums = (_sum_common(*pair).alias(f"sums_{n}") for n, pair in enumerate(zip(scorers, is_common)))
     # A struct needs a field, so the text is blanked here and dropped at the end.
     row = F.struct("*").withField("text", F.lit("")).alias("row")
@@ -58,15 +58,6 @@ def score_texts(documents: DataFrame, *scorers: Scorer, common_keys: int = 2**20
     return unwrap_rows(joined, **results).drop("text")
 
 
-def _most_used(weights: DataFrame, limit: int) -> Column:
-    """A condition on ``uses`` that at most ``limit`` keys meet."""
-    magnitude = F.length(F.bin("uses"))
-    for digits, count in sorted(weights.groupBy(magnitude).count().collect(), reverse=True):
-        if (limit := limit - count) < 0:
-            return magnitude > digits
-    return F.lit(True)
-
-
 def _sum_common(scorer: Scorer, is_common: Column) -> Column:
     table, keys_of = scorer.weights.where(is_common).select("key", "weight"), scorer.keys_of
     keys, weights = (column.to_numpy() for column in table.toArrow().columns)
