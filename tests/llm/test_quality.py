@@ -59,8 +59,9 @@ def test_the_gradient_agrees_with_finite_differences():
 
 
 def test_odd_rows_and_labels(spark):
-    documents = with_clashing_columns(corpus(spark, [*ROWS, ROWS[1], (None, "x"), (200, None)]))
-    odd_labels = [(None, 0), (1, None), (1, 1), (4, 0), (200, 1), (999, 0)]
+    odd_rows = [ROWS[1], (None, "x"), (200, None), (201, prose(150_000, 201))]
+    documents = with_clashing_columns(corpus(spark, ROWS + odd_rows))
+    odd_labels = [(None, 0), (1, None), (1, 1), (4, 0), (200, 1), (201, 1), (999, 0)]
     network = learn_quality(documents, corpus(spark, LABELS + odd_labels, LABEL), steps=150)
     good, long = prose(70, 500), prose(200_000, 501)
     texts = [None, "", good, good, junk(502), junk(503), long, long + 900 * junk(503)]

@@ -21,6 +21,7 @@ FILTERS = 32
 CHANNELS = 8
 # A byte is an echo if the four bytes from it on also start within this distance before it.
 ECHO_REACH = 24
+STEP_BYTES = 16_384
 _PADDING = 512
 _CHUNKS_AT_ONCE = 32
 
@@ -128,14 +129,23 @@ def read_symbols(texts: pa.Array) -> Ragged:
     return Ragged(data + echo * np.uint16(256), offsets).where(is_text)
 
 
-def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Fit by Adam with weight decay, on 32 whole texts a step and with a falling learning rate."""
+def train(texts: list[bytes], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
+    """Fit by Adam with weight decay, on 32 texts a step and with a falling learning rate.
+
+    A long text shows a new random part of itself each time, which bounds the memory of a step.
+    """
     random = np.random.default_rng(seed)
+
+    def shown(text: bytes) -> bytes:
+        start = random.integers(max(len(text) - STEP_BYTES, 0) + 1)
+        return text[start : start + STEP_BYTES]
+
     network = ByteNetwork.initial(random, prior=(labels.sum() + 1) / (len(labels) + 2))
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in network]
     for step in range(1, steps + 1) if len(labels) else ():
         batch = random.integers(len(labels), size=32)
-        gradient = network.gradient(read_symbols(texts.take(batch)), labels[batch])
+        symbols = read_symbols(pa.array([shown(texts[row]) for row in batch]))
+        gradient = network.gradient(symbols, labels[batch])
         rate = 0.02 * min(1, 2 * (1 - step / (steps + 1)))
         for part, slope, (mean, square) in zip(network, gradient, moments):
             mean += 0.1 * (slope - mean)

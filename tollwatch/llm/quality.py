@@ -22,7 +22,7 @@ def learn_quality(
 ) -> ByteNetwork:
     """Fit the network to ``labels``, which has ``doc_id`` and a ``quality`` of 1 (good) or 0.
 
-    It learns from at most ``sample_texts`` distinct whole texts of at most ``sample_bytes`` in all,
+    It learns from at most ``sample_texts`` distinct texts of at most ``sample_bytes`` in all,
     drawn by hash; a text that would take over a 32nd of that is not drawn. Labels that disagree
     about a text are averaged. Null ids, null labels and empty texts are ignored. With nothing to
     learn from, the network gives 0.5 for every text.
@@ -52,7 +52,8 @@ def learn_quality(
         .toArrow()
         .sort_by("digest")
     )
-    return train(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps, seed)
+    contents = sample["text"].cast("binary").to_pylist()
+    return train(contents, sample["quality"].to_numpy(), steps, seed)
 
 
 def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
