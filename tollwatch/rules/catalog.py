@@ -19,6 +19,7 @@ GROUP_FIELDS = (CALLER, CALLED, "carrier_in", "carrier_out", "selling_dest")
 FILTER_FIELDS = ("tenant", "carrier_in", "paese_destinazione", "service_type__desc")
 DISTINCT_METRICS = {"distinct_called": CALLED, "distinct_callers": CALLER}
 SUMMED_METRICS = {"calls": "1", "total_duration": "coalesce(duration, 0)"}
+RULE_COLUMNS = sorted({CALL_TIME, "duration", *GROUP_FIELDS, *FILTER_FIELDS})
 
 CATALOG_ALERT = record(
     rule_name=TEXT,

@@ -12,6 +12,7 @@ from tollwatch.operators.filters import having_values
 from tollwatch.operators.joins import broadcast_if_small
 from tollwatch.rules.catalog import (
     PANE,
+    RULE_COLUMNS,
     exceeded_windows,
     invalid_rules,
     last_start_until,
@@ -44,7 +45,7 @@ class CatalogJob:
     """
 
     def __init__(self, calls: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH):
-        self._calls = calls
+        self._calls = calls.select(*RULE_COLUMNS)
         self._sink = sink
         self._checkpoint = checkpoint
         self._every = every
