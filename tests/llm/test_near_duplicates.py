@@ -20,7 +20,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support import assert_same_rows, sample_dir
-from tollwatch.llm import expected, near_duplicates, plans, superminhash
+from tollwatch.llm import expected, near_duplicates, plans, superminhash, union_find
 from tollwatch.llm.buffers import GOLDEN, Ragged, mix, offsets_of
 from tollwatch.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 
@@ -100,6 +100,14 @@ def test_estimates_are_unbiased_and_steadier_than_independent_hashes():
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 128
 
 
+def test_forests_of_several_tasks_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 100)
+    links = np.random.default_rng(0).integers(500, size=(350, 2)).tolist()
+    found = union_find.join_forests(spark.createDataFrame(links, "a long, b long"))
+    lowest = enumerate(lowest_reachable(list(range(500)), links))
+    assert tuples(found, "node", "component") == [(own, low) for own, low in lowest if own != low]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     base = [f"w{number}" for number in range(104)]
     on_the_edge = [(20, " ".join(base)), (21, " ".join(base[:84])), (22, " ".join(base[21:]))]

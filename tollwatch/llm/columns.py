@@ -67,7 +67,8 @@ def uniform_draw(*values: Column | str) -> Column:
 def most_used(keys: DataFrame, limit: int) -> Column:
     """A lower bound on the column ``uses`` that at most ``limit`` rows reach."""
     magnitude = F.length(F.bin("uses"))
-    for digits, count in sorted(keys.groupBy(magnitude).count().collect(), reverse=True):
+    histogram = keys.groupBy(magnitude).count().collect() if keys.count() > limit else []
+    for digits, count in sorted(histogram, reverse=True):
         if (limit := limit - count) < 0:
             return magnitude > digits
     return F.lit(True)

@@ -29,8 +29,7 @@ from tollwatch.llm.columns import (
     most_used,
 )
 from tollwatch.llm.shipping import prepare_workers
-from tollwatch.llm.union_find import DisjointSets
-from tollwatch.operators.components import connected_components
+from tollwatch.llm.union_find import DisjointSets, join_forests
 from tollwatch.operators.joins import join_groups
 from tollwatch.schemas import LONG, record
 from tollwatch.scratch import ScratchTable, materialize
@@ -138,11 +137,11 @@ def _find_groups(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     tiles = members.rows.select(
         "pivot", "node", F.col("node").alias("component"), F.explode(two_tiles).alias("tile")
     )
-    components = connected_components(_verify(tiles, node_texts.rows, similarity))
+    components = join_forests(_verify(tiles, node_texts.rows, similarity))
     if members.count:
         tiles = _uncompared_tiles(members.rows, components, node_texts.rows, similarity)
         links = _verify(tiles, node_texts.rows, similarity)
-        components = connected_components(components.union(links))
+        components = join_forests(components.union(links))
     node_texts.drop()
     return sketches, ScratchTable(_keepers(nodes, components))
 
@@ -230,7 +229,7 @@ def _uncompared_tiles(
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    entries = materialize(_rare_shingles(node_texts.join(crowded, "node"), similarity))
+    entries = materialize(_rare_shingles(materialize(node_texts.join(crowded, "node")), similarity))
     shingles = entries.groupBy("shingle").agg(
         F.min("component").alias("pivot"),
         F.max("component").alias("highest"),

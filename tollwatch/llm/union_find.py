@@ -1,6 +1,16 @@
-"""Union-find inside a task, which reduces any number of links to one per item."""
+"""Union-find within tasks, which reduces any number of links to one per item."""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tollwatch.llm.shipping import prepare_workers
+from tollwatch.operators.components import connected_components
+from tollwatch.scratch import ScratchTable
+
+LINKS_PER_TASK = 500_000
 
 
 class DisjointSets:
@@ -23,5 +33,31 @@ class DisjointSets:
         roots = self.find(np.append(others, item))
         self._parent[roots] = roots.min()
 
+    def unite_pairs(self, left: np.ndarray, right: np.ndarray) -> None:
+        while len(left):
+            left, right = np.sort([self.find(left), self.find(right)], axis=0)
+            np.minimum.at(self._parent, right, left)
+            left, right = left[left != right], right[left != right]
+
     def roots(self) -> np.ndarray:
         return self.find(np.arange(len(self._parent)))
+
+
+def join_forests(links: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for two columns of integers, but in fewer steps.
+
+    Each task first reduces about ``LINKS_PER_TASK`` links to stars, so that only components which
+    span tasks are left for the steps that shuffle.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(b.columns) for b in batches)])
+        nodes, items = np.unique(ends.ravel(), return_inverse=True)
+        groups = DisjointSets(len(nodes))
+        groups.unite_pairs(*items.reshape(ends.shape))
+        yield pa.record_batch({"node": nodes, "root": nodes[groups.roots()]})
+
+    prepare_workers(links.sparkSession)
+    table = ScratchTable(links)
+    shares = table.rows.repartition(table.count // LINKS_PER_TASK + 1)
+    return connected_components(shares.mapInArrow(stars, "node long, root long"))

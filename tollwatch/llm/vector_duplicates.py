@@ -31,9 +31,8 @@ from tollwatch.llm.buffers import (
 from tollwatch.llm.columns import each_below
 from tollwatch.llm.proximity_graph import BLOCK, ProximityGraph
 from tollwatch.llm.shipping import prepare_workers
-from tollwatch.llm.union_find import DisjointSets
+from tollwatch.llm.union_find import DisjointSets, join_forests
 from tollwatch.llm.vector_cells import nearest_cells
-from tollwatch.operators.components import connected_components
 from tollwatch.operators.joins import join_groups
 from tollwatch.scratch import ScratchTable, materialize
 
@@ -110,7 +109,7 @@ def find_duplicate_vectors(
         nodes.rows.drop("vector")
         .join(counts, "node", "left")
         .where("links > 0 OR copies > 1")
-        .join(connected_components(found.select("node", "root")), "node", "left")
+        .join(join_forests(found.select("node", "root")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     lowest = labelled.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
