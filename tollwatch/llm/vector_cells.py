@@ -1,7 +1,8 @@
 """Dividing vectors into cells by direction, with a tree of k-means clusterings.
 
-Each cell is clustered in a task of its own from a bounded sample, so no machine holds all
-centroids, and placing a vector costs the logarithm of the number of cells.
+Each cell is clustered in a task of its own from about ``SAMPLE_VECTORS`` of its vectors, so no
+machine holds all centroids. Every vector is then placed, at a cost that grows with the logarithm of
+the number of cells.
 """
 
 import math
