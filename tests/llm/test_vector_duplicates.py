@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.support import (
     EMBEDDING,
@@ -10,7 +11,7 @@ from tests.llm.support import (
     tuples,
     with_clashing_columns,
 )
-from tollwatch.llm import vector_cells
+from tollwatch.llm import vector_cells, vector_duplicates
 from tollwatch.llm.proximity_graph import ProximityGraph
 from tollwatch.llm.vector_duplicates import VectorSearch, find_duplicate_vectors
 
@@ -84,3 +85,58 @@ def test_a_poor_audit_widens_the_search(spark, monkeypatch, caplog):
     wanted = np.array([row[1] for row in brute_force(vectors)])
     assert "recall is only" in caplog.text and (links <= wanted).all()
     assert math.isclose(recall[0], links.sum() / wanted.sum()) and recall[0] >= 0.9
+
+
+def test_pairs_at_the_threshold_still_meet_among_many_cells(spark, monkeypatch):
+    generator = np.random.default_rng(1)
+    centres, noise = unit(generator.normal(size=(1500, 64))), generator.normal(size=(1500, 64))
+    aside = unit(noise - centres * (noise * centres).sum(axis=1, keepdims=True))
+    partners = 0.901 * centres + math.sqrt(1 - 0.901**2) * aside
+    vectors = np.vstack([centres, partners, generator.normal(size=(21_000, 64))])
+    routes = {}
+
+    def stop_once_placed(*arguments):
+        routes.update(tuples(vector_cells.nearest_cells(*arguments), "lowest_id", "cells"))
+        raise InterruptedError
+
+    monkeypatch.setattr(vector_duplicates, "nearest_cells", stop_once_placed)
+    embeddings = corpus(spark, enumerate(vectors.tolist()), EMBEDDING)
+    with pytest.raises(InterruptedError):
+        find_duplicate_vectors(embeddings, VectorSearch(shard_vectors=96))
+
+    def visits(guest: int, host: int) -> bool:
+        return bool(set(routes[guest]) & set(routes[host][: vector_duplicates.HOME_CELLS]))
+
+    assert np.mean([visits(n, n + 1500) or visits(n + 1500, n) for n in range(1500)]) > 0.98
+
+
+def test_the_audit_grows_with_the_table_and_is_exact_across_blocks(spark, monkeypatch):
+    audits, recall = [], vector_duplicates._recall
+
+    def watched(truth, *others, **named):
+        audits.append(tuples(truth, "expected"))
+        return recall(truth, *others, **named)
+
+    monkeypatch.setattr(vector_duplicates, "_recall", watched)
+    monkeypatch.setattr(vector_duplicates, "AUDIT_BLOCK_COMPONENTS", 500, raising=False)
+    centres = np.random.default_rng(2).normal(size=(1000, 32))
+    vectors = np.vstack([centres, centres + 0.01])
+    embeddings = corpus(spark, enumerate(vectors.tolist()), EMBEDDING)
+    find_duplicate_vectors(embeddings, VectorSearch(audit_vectors=4))
+    assert 20 < len(audits[0]) < 60 and set(audits[0]) == {(1,)}
+
+
+def test_a_crowd_does_not_hide_lost_pairs(spark):
+    vectors = planted(pairs=100, crowd=600, alone=500)
+    narrow = VectorSearch(shard_vectors=200, probes=2, attempts=1)
+    found = find_duplicate_vectors(corpus(spark, enumerate(vectors.tolist()), EMBEDDING), narrow)
+    _, links, recall = np.array(tuples(found, "vec_id", "n_links", "recall")).T
+    in_pair = np.array([row[1] == 1 for row in brute_force(vectors)])
+    assert recall[0] <= links[in_pair].mean() < 1
+
+
+def test_an_audit_without_links_measures_recall_only_if_it_covers_every_vector(spark):
+    embeddings = corpus(spark, enumerate(planted(0, 0, alone=200).tolist()), EMBEDDING)
+    for audit_vectors, recall in ((20, None), (201, 1.0)):
+        found = find_duplicate_vectors(embeddings, VectorSearch(audit_vectors=audit_vectors))
+        assert set(tuples(found, "recall")) == {(recall,)} and ("recall", "double") in found.dtypes

@@ -13,10 +13,12 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from tollwatch.llm.buffers import (
     ranges,
     unit_vectors,
 )
-from tollwatch.llm.columns import each_below
+from tollwatch.llm.columns import each_below, uniform_draw
 from tollwatch.llm.proximity_graph import BLOCK, ProximityGraph
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.union_find import DisjointSets, join_forests
@@ -37,6 +39,9 @@ from tollwatch.operators.joins import join_groups
 from tollwatch.scratch import ScratchTable, materialize
 
 HOME_CELLS = 2
+FEW_CELLS = 64
+# The audited vectors are broadcast in blocks of about so many components.
+AUDIT_BLOCK_COMPONENTS = 2**21
 _IDENTITY = ("draw", "check")
 log = logging.getLogger(__name__)
 
@@ -46,9 +51,10 @@ class VectorSearch:
     """Vectors are linked from a cosine of ``threshold``; the rest tunes the index.
 
     A graph has about ``shard_vectors`` nodes at most, with ``degree`` edges each. A vector searches
-    ``probes`` cells with a list of ``beam`` candidates. The links of ``audit_vectors`` vectors are
-    then counted by brute force against all others. While recall is below ``min_recall`` the search
-    is repeated with three times the probes and twice the beam, up to ``attempts`` times in all.
+    ``probes`` cells, or more if there are over ``FEW_CELLS``, with a list of ``beam`` candidates.
+    The links of ``audit_share`` of the vectors, and of about ``audit_vectors`` at least, are then
+    counted by brute force against all others. While recall is below ``min_recall`` the search is
+    repeated with three times the probes and twice the beam, up to ``attempts`` times in all.
     """
 
     threshold: float = 0.9
@@ -59,6 +65,7 @@ class VectorSearch:
     audit_vectors: int = 4096
     min_recall: float = 0.95
     attempts: int = 3
+    audit_share: float = 0.02
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.probes < HOME_CELLS:
@@ -69,6 +76,11 @@ class VectorSearch:
         """The search also passes through vectors that just miss the threshold."""
         return self.threshold - (1 - self.threshold) / 2 - 1e-4
 
+    def probes_among(self, cells: int) -> int:
+        """The finer the cells, the more borders run between two near vectors. Growing with the
+        cube root of their number keeps the chance that a pair meets about level."""
+        return math.ceil(self.probes * max(math.cbrt(cells / FEW_CELLS), 1))
+
 
 def find_duplicate_vectors(
     embeddings: DataFrame, search: VectorSearch = VectorSearch()
@@ -77,7 +89,8 @@ def find_duplicate_vectors(
 
     ``embeddings`` has ``vec_id`` and ``embedding``. ``n_links`` counts the other rows that were
     found and have the threshold's cosine in double precision. ``component_id`` is the lowest id
-    that links lead to, and ``kept`` says that it is the row's own. ``recall`` is the audit's.
+    that links lead to, and ``kept`` says that it is the row's own. ``recall`` is the audit's; it
+    is null if the audit covered only part of the vectors and met no link to judge the search by.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     is not of the table's most common length. Rows that share an id are still compared by their own
@@ -95,11 +108,15 @@ def find_duplicate_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    truth = materialize(_count_by_brute_force(nodes.rows, search))
+    share = min(max(search.audit_share, search.audit_vectors / max(nodes.count, 1)), 1)
+    truth = _audit(nodes.rows, share, search.threshold)
     for _ in range(search.attempts):
         found = materialize(_search_graphs(nodes, search))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = _recall(truth, counts)
+        recall = _recall(truth, counts, all_audited=share == 1)
+        if recall is None:
+            log.warning("recall is unmeasured: no audited vector has a link")
+            break
         if recall >= search.min_recall:
             break
         log.warning("recall is only %.3f with %s", recall, search)
@@ -120,7 +137,7 @@ def find_duplicate_vectors(
         F.expr("zeroifnull(links) + zeroifnull(copies - 1)").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -139,14 +156,15 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 def _search_graphs(nodes: ScratchTable, search: VectorSearch) -> DataFrame:
     """Per task and linked ``node``, its number of ``links`` there and the ``root`` of its tree."""
     cells = max(math.ceil(2 * HOME_CELLS * nodes.count / search.shard_vectors), 1)
-    placed = nearest_cells(nodes.rows, cells, search.probes, search.radius)
-    padded = F.concat("cells", F.array_repeat(F.lit(-1).cast("long"), search.probes))
+    probes = search.probes_among(cells)
+    placed = nearest_cells(nodes.rows, cells, probes, search.radius)
+    padded = F.concat("cells", F.array_repeat(F.lit(-1).cast("long"), probes))
     visits = placed.select(
         "node",
         "draw",
         "vector",
         "copies",
-        F.slice(padded, 1, search.probes).alias("route"),
+        F.slice(padded, 1, probes).alias("route"),
         F.posexplode("cells").alias("choice", "cell"),
     )
     is_home = F.col("choice") < HOME_CELLS
@@ -233,29 +251,65 @@ def _belongs_here(visitor: int, others: np.ndarray, routes: np.ndarray, cell: in
     return sooner & (routes[visitor, outward] == cell)
 
 
-def _count_by_brute_force(nodes: DataFrame, search: VectorSearch) -> DataFrame:
-    """The ``expected`` number of links of each audited node that has any."""
-    audited = nodes.orderBy("draw").limit(search.audit_vectors).select("node", "vector").toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(audited)
+def _audit(nodes: DataFrame, share: float, threshold: float) -> DataFrame:
+    """``_count_by_brute_force`` for ``share`` of the nodes, with one scan per block of them."""
+    audited = nodes.where(uniform_draw("draw") < share)
+    components = audited.agg(F.sum(F.size("vector"))).first()[0] or 1
+    blocks, counted = math.ceil(components / AUDIT_BLOCK_COMPONENTS), []
+    for block in range(blocks):
+        queries = audited.where(F.pmod("draw", F.lit(blocks)) == block).select("node", "vector")
+        shared = nodes.sparkSession.sparkContext.broadcast(queries.toArrow())
+        counted.append(materialize(_count_by_brute_force(nodes, shared, threshold)))
+        shared.destroy()
+    return reduce(lambda rows, more: rows.union(more), counted)
+
+
+def _count_by_brute_force(nodes: DataFrame, audited: Broadcast, threshold: float) -> DataFrame:
+    """Per audited node that has any, its ``expected`` links and the ``neighbours`` they lead to."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = shared.value["node"].to_numpy()
-        totals = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            queries = unit_vectors(shared.value["vector"])
-            for rows in (batch[first : first + BLOCK] for first in range(0, len(batch), BLOCK)):
-                cosines = queries @ unit_vectors(rows["vector"]).T
-                query, row = np.nonzero(cosines >= search.threshold)
-                is_other = ids[query] != rows["node"].to_numpy()[row]
-                np.add.at(totals, query, rows["copies"].to_numpy()[row] * is_other)
-        yield pa.record_batch({"node": ids[totals > 0], "expected": totals[totals > 0]})
-
-    partial = nodes.select("node", "vector", "copies").mapInArrow(count, "node long, expected long")
-    return partial.groupBy("node").agg(F.sum("expected").alias("expected"))
-
-
-def _recall(truth: DataFrame, counts: DataFrame) -> float:
-    """The share of links found, or the mean share per vector if that is lower, as it is when
-    large groups hide the loss of pairs. Found links are verified, so counts are enough."""
+        ids = audited.value["node"].to_numpy()
+        if not len(ids):
+            return
+        queries = unit_vectors(audited.value["vector"])
+        expected, neighbours = np.zeros((2, len(ids)), np.int64)
+        for rows in filter(len, batches):
+            others, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+            for query, row in _close_pairs(queries, unit_vectors(rows["vector"]), threshold):
+                is_other = (ids[query] != others[row]).astype(np.int64)
+                np.add.at(expected, query, copies[row] * is_other)
+                np.add.at(neighbours, query, is_other)
+        totals = pa.record_batch({"node": ids, "expected": expected, "neighbours": neighbours})
+        yield totals.filter(expected > 0)
+
+    return (
+        nodes.select("node", "vector", "copies")
+        .mapInArrow(count, "node long, expected long, neighbours long")
+        .groupBy("node")
+        .agg(F.sum("expected").alias("expected"), F.sum("neighbours").alias("neighbours"))
+    )
+
+
+def _close_pairs(
+    queries: np.ndarray, vectors: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all pairs that reach ``threshold``, from one bounded tile at a time."""
+    for top in range(0, len(queries), BLOCK):
+        for left in range(0, len(vectors), BLOCK):
+            close = queries[top : top + BLOCK] @ vectors[left : left + BLOCK].T >= threshold
+            if close.any():
+                query, row = np.nonzero(close)
+                yield top + query, left + row
+
+
+def _recall(truth: DataFrame, counts: DataFrame, all_audited: bool) -> float | None:
+    """The share of links found, or the mean share per vector if that is lower, in the worst class.
+
+    Vectors with 1, 2 to 3, 4 to 7 neighbours and so on are judged apart, or crowds would hide the
+    loss of pairs. Found links are verified, so counts are enough. An audit without links proves
+    that nothing was missed only if it covered every vector.
+    """
     shares = "sum(zeroifnull(links)) / sum(expected), avg(zeroifnull(links) / expected)"
-    return truth.join(counts, "node", "left").selectExpr(f"least({shares}, 1D)").first()[0]
+    classes = truth.join(counts, "node", "left").groupBy(F.length(F.bin("neighbours")))
+    worst = classes.agg(F.expr(f"least({shares}, 1D) AS recall")).agg(F.min("recall")).first()[0]
+    return 1.0 if worst is None and all_audited else worst
