@@ -52,7 +52,7 @@ def test_odd_rows(spark):
     def at_cosine(cosine: float) -> list[float]:
         return [cosine, 0.0, math.sqrt(1 - cosine**2)]
 
-    unusable = [None, [], [0.0] * 3, [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf] * 3, [1.0]]
+    unusable = [None, [], [0.0] * 3, [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf] * 3]
     cases = [(20 + n, vector, 0, 20 + n) for n, vector in enumerate(2 * unusable)] + [
         (3, [1.0, 0.0, 0.0], 4, 1),
         (3, [1.0, 0.0, 0.0], 4, 1),
@@ -62,6 +62,9 @@ def test_odd_rows(spark):
         (6, at_cosine(0.9 - 1e-12), 1, 1),
         (3, [-1.0, 0.0, 0.0], 0, 3),
         (None, [0.0, 1.0, 0.0], 0, None),
+        (7, [1.0], 1, 7),
+        (8, [1.0], 1, 7),
+        (9, [1.0, 0.0], 0, 9),
     ]
     embeddings = with_clashing_columns(corpus(spark, [case[:2] for case in cases], EMBEDDING))
     assert tuples(find_duplicate_vectors(embeddings), *COLUMNS, "recall") == in_order(
@@ -118,7 +121,7 @@ def test_the_audit_grows_with_the_table_and_is_exact_across_blocks(spark, monkey
         return recall(truth, *others, **named)
 
     monkeypatch.setattr(vector_duplicates, "_recall", watched)
-    monkeypatch.setattr(vector_duplicates, "AUDIT_BLOCK_COMPONENTS", 500, raising=False)
+    monkeypatch.setattr(vector_duplicates, "AUDIT_BLOCK_COMPONENTS", 1000, raising=False)
     centres = np.random.default_rng(2).normal(size=(1000, 32))
     vectors = np.vstack([centres, centres + 0.01])
     embeddings = corpus(spark, enumerate(vectors.tolist()), EMBEDDING)
@@ -140,3 +143,15 @@ def test_an_audit_without_links_measures_recall_only_if_it_covers_every_vector(s
     for audit_vectors, recall in ((20, None), (201, 1.0)):
         found = find_duplicate_vectors(embeddings, VectorSearch(audit_vectors=audit_vectors))
         assert set(tuples(found, "recall")) == {(recall,)} and ("recall", "double") in found.dtypes
+
+
+def test_vectors_of_each_length_are_linked_among_themselves(spark):
+    common, rare = planted(pairs=60, crowd=0, alone=80), planted(pairs=20, crowd=10, alone=5)
+    rows, wanted = [], []
+    for vectors in (common, unit(rare[:, :24]), unit(np.ones((2, 5)))):
+        first = len(rows)
+        rows += enumerate(vectors.tolist(), first)
+        for own, links, low, kept in brute_force(vectors):
+            wanted.append((first + own, links, first + low, kept))
+    found = find_duplicate_vectors(corpus(spark, rows, EMBEDDING), VectorSearch(shard_vectors=200))
+    assert tuples(found, *COLUMNS, "recall") == [(*row, 1.0) for row in wanted]

@@ -23,30 +23,36 @@ VECTORS_PER_TASK = 8192
 LLOYD_STEPS = 8
 
 
-def nearest_cells(nodes: DataFrame, cells: int, probes: int, crowd_cosine: float) -> DataFrame:
+def nearest_cells(
+    nodes: DataFrame, cells: dict[int, int], probes: int, crowd_cosine: float
+) -> DataFrame:
     """Add ``cells``: the up to ``probes`` cells nearest to ``vector``, nearest first.
 
-    ``nodes`` has a unique ``node``, a random ``draw`` and a non-zero ``vector``. There are about
-    ``cells`` cells. Clusters whose vectors have a mean cosine of ``crowd_cosine`` with each other's
-    are not told apart, because a crowd of near copies cut into many cells would lose links.
+    ``nodes`` has a unique ``node``, a random ``draw`` and a non-zero ``vector``. Vectors of each
+    length get a tree of their own, with about ``cells[length]`` cells. Clusters whose vectors have
+    a mean cosine of ``crowd_cosine`` with each other's are not told apart, because a crowd of near
+    copies cut into many cells would lose links.
     """
-    levels = max(math.ceil(math.log(cells, MAX_BRANCHES)), 1)
-    placed = nodes.withColumn("cells", F.array(F.lit(0).cast("long")))
+    levels = max(math.ceil(math.log(max(cells.values(), default=1), MAX_BRANCHES)), 1)
+    branches = {length: math.ceil(count ** (1 / levels)) for length, count in cells.items()}
+    placed = nodes.withColumn("cells", F.array(F.size("vector").cast("long")))
     for _ in range(levels):
         visits = placed.select("node", "draw", "vector", F.explode("cells").alias("cell"))
-        offers = _descend(visits, math.ceil(cells ** (1 / levels)), probes, crowd_cosine)
+        offers = _descend(visits, branches, probes, crowd_cosine)
         ranked = F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False)
         chosen = offers.groupBy("node").agg(F.slice(ranked["cell"], 1, probes).alias("cells"))
         placed = materialize(nodes.join(chosen, "node"))
     return placed
 
 
-def _descend(visits: DataFrame, branches: int, probes: int, crowd_cosine: float) -> DataFrame:
+def _descend(
+    visits: DataFrame, branches: dict[int, int], probes: int, crowd_cosine: float
+) -> DataFrame:
     """Split every cell, and give each visitor the ``cosine`` of its nearest children there."""
 
     def cluster(sample: pa.Table) -> pa.Table:
         vectors = unit_vectors(sample.sort_by("draw")["vector"])
-        centroids = _k_means(vectors, branches, crowd_cosine)
+        centroids = _k_means(vectors, branches[vectors.shape[1]], crowd_cosine)
         parent = np.full(len(centroids), sample["cell"][0].as_py())
         child = parent * (MAX_BRANCHES + 1) + np.arange(len(centroids))
         return pa.table({"cell": parent, "node": child, "vector": matrix_to_arrow(centroids)})

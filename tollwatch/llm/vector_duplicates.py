@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ FEW_CELLS = 64
 # The audited vectors are broadcast in blocks of about so many components.
 AUDIT_BLOCK_COMPONENTS = 2**21
 _IDENTITY = ("draw", "check")
+_ByLength = dict[int, tuple[np.ndarray, np.ndarray]]
 log = logging.getLogger(__name__)
 
 
@@ -92,9 +94,10 @@ def find_duplicate_vectors(
     that links lead to, and ``kept`` says that it is the row's own. ``recall`` is the audit's; it
     is null if the audit covered only part of the vectors and met no link to judge the search by.
 
-    A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
-    is not of the table's most common length. Rows that share an id are still compared by their own
-    vectors, and repeated rows link with each other. A null id is the lowest only among null ids.
+    A vector links with nothing if it is null, empty or zero, or has a null or non-finite component.
+    Vectors of each length are searched and audited among themselves. Rows that share an id are
+    still compared by their own vectors, and repeated rows link with each other. A null id is the
+    lowest only among null ids.
     """
     prepare_workers(embeddings.sparkSession)
     rows = _usable_vectors(embeddings)
@@ -108,12 +111,15 @@ def find_duplicate_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    share = min(max(search.audit_share, search.audit_vectors / max(nodes.count, 1)), 1)
-    truth = _audit(nodes.rows, share, search.threshold)
+    lengths = ScratchTable(nodes.rows.groupBy(F.size("vector").alias("length")).count())
+    per_length = dict(lengths.rows.collect())
+    largest = max(per_length.values(), default=0)
+    all_audited = search.audit_share >= 1 or largest <= search.audit_vectors
+    truth = _audit(nodes.rows, lengths, search)
     for _ in range(search.attempts):
-        found = materialize(_search_graphs(nodes, search))
+        found = materialize(_search_graphs(nodes.rows, per_length, search))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = _recall(truth, counts, all_audited=share == 1)
+        recall = _recall(truth, counts, all_audited)
         if recall is None:
             log.warning("recall is unmeasured: no audited vector has a link")
             break
@@ -147,17 +153,18 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     sound = finite & F.exists("vector", lambda x: x != 0)
     # Vectors keep their own type on the way to the tasks, which widen them to double precision.
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    length = rows.where(sound).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    usable = sound & (F.size("vector") == F.lit(length))
-    hashes = {name: F.when(usable, F.xxhash64(F.lit(name), "vector")) for name in _IDENTITY}
+    hashes = {name: F.when(sound, F.xxhash64(F.lit(name), "vector")) for name in _IDENTITY}
     return rows.withColumns(hashes)
 
 
-def _search_graphs(nodes: ScratchTable, search: VectorSearch) -> DataFrame:
+def _search_graphs(nodes: DataFrame, per_length: dict[int, int], search: VectorSearch) -> DataFrame:
     """Per task and linked ``node``, its number of ``links`` there and the ``root`` of its tree."""
-    cells = max(math.ceil(2 * HOME_CELLS * nodes.count / search.shard_vectors), 1)
-    probes = search.probes_among(cells)
-    placed = nearest_cells(nodes.rows, cells, probes, search.radius)
+    cells = {
+        length: math.ceil(2 * HOME_CELLS * count / search.shard_vectors)
+        for length, count in per_length.items()
+    }
+    probes = search.probes_among(max(cells.values(), default=1))
+    placed = nearest_cells(nodes, cells, probes, search.radius)
     padded = F.concat("cells", F.array_repeat(F.lit(-1).cast("long"), probes))
     visits = placed.select(
         "node",
@@ -251,15 +258,17 @@ def _belongs_here(visitor: int, others: np.ndarray, routes: np.ndarray, cell: in
     return sooner & (routes[visitor, outward] == cell)
 
 
-def _audit(nodes: DataFrame, share: float, threshold: float) -> DataFrame:
-    """``_count_by_brute_force`` for ``share`` of the nodes, with one scan per block of them."""
-    audited = nodes.where(uniform_draw("draw") < share)
-    components = audited.agg(F.sum(F.size("vector"))).first()[0] or 1
+def _audit(nodes: DataFrame, lengths: ScratchTable, search: VectorSearch) -> DataFrame:
+    """``_count_by_brute_force`` for a share of each length's nodes, with one scan per block."""
+    share = F.greatest(F.lit(search.audit_share), search.audit_vectors / F.col("count"))
+    sized = join_groups(nodes.withColumn("length", F.size("vector")), lengths, ["length"])
+    audited = sized.where(uniform_draw("draw") < share)
+    components = audited.agg(F.sum("length")).first()[0] or 1
     blocks, counted = math.ceil(components / AUDIT_BLOCK_COMPONENTS), []
     for block in range(blocks):
         queries = audited.where(F.pmod("draw", F.lit(blocks)) == block).select("node", "vector")
         shared = nodes.sparkSession.sparkContext.broadcast(queries.toArrow())
-        counted.append(materialize(_count_by_brute_force(nodes, shared, threshold)))
+        counted.append(materialize(_count_by_brute_force(nodes, shared, search.threshold)))
         shared.destroy()
     return reduce(lambda rows, more: rows.union(more), counted)
 
@@ -269,47 +278,54 @@ def _count_by_brute_force(nodes: DataFrame, audited: Broadcast, threshold: float
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = audited.value["node"].to_numpy()
-        if not len(ids):
-            return
-        queries = unit_vectors(audited.value["vector"])
+        asked = _by_length(audited.value["vector"])
         expected, neighbours = np.zeros((2, len(ids)), np.int64)
-        for rows in filter(len, batches):
+        for rows in batches:
             others, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-            for query, row in _close_pairs(queries, unit_vectors(rows["vector"]), threshold):
+            for query, row in _close_pairs(asked, _by_length(rows["vector"]), threshold):
                 is_other = (ids[query] != others[row]).astype(np.int64)
                 np.add.at(expected, query, copies[row] * is_other)
                 np.add.at(neighbours, query, is_other)
-        totals = pa.record_batch({"node": ids, "expected": expected, "neighbours": neighbours})
-        yield totals.filter(expected > 0)
+        lengths = np.asarray(pc.list_value_length(audited.value["vector"]), np.int64)
+        totals = {"node": ids, "length": lengths, "expected": expected, "neighbours": neighbours}
+        yield pa.record_batch(totals).filter(expected > 0)
 
     return (
         nodes.select("node", "vector", "copies")
-        .mapInArrow(count, "node long, expected long, neighbours long")
-        .groupBy("node")
+        .mapInArrow(count, "node long, length long, expected long, neighbours long")
+        .groupBy("node", "length")
         .agg(F.sum("expected").alias("expected"), F.sum("neighbours").alias("neighbours"))
     )
 
 
+def _by_length(vectors: pa.Array | pa.ChunkedArray) -> _ByLength:
+    """For each length, the places of the vectors that have it, and their unit vectors."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    places = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
+    return {length: (rows, unit_vectors(vectors.take(rows))) for length, rows in places.items()}
+
+
 def _close_pairs(
-    queries: np.ndarray, vectors: np.ndarray, threshold: float
+    asked: _ByLength, offered: _ByLength, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of all pairs that reach ``threshold``, from one bounded tile at a time."""
-    for top in range(0, len(queries), BLOCK):
-        for left in range(0, len(vectors), BLOCK):
+    for length in asked.keys() & offered.keys():
+        (query_places, queries), (places, vectors) = asked[length], offered[length]
+        for top, left in product(range(0, len(queries), BLOCK), range(0, len(vectors), BLOCK)):
             close = queries[top : top + BLOCK] @ vectors[left : left + BLOCK].T >= threshold
             if close.any():
                 query, row = np.nonzero(close)
-                yield top + query, left + row
+                yield query_places[top + query], places[left + row]
 
 
 def _recall(truth: DataFrame, counts: DataFrame, all_audited: bool) -> float | None:
     """The share of links found, or the mean share per vector if that is lower, in the worst class.
 
     Vectors with 1, 2 to 3, 4 to 7 neighbours and so on are judged apart, or crowds would hide the
-    loss of pairs. Found links are verified, so counts are enough. An audit without links proves
-    that nothing was missed only if it covered every vector.
+    loss of pairs; so is each length. Found links are verified, so counts are enough. An audit
+    without links proves that nothing was missed only if it covered every vector.
     """
     shares = "sum(zeroifnull(links)) / sum(expected), avg(zeroifnull(links) / expected)"
-    classes = truth.join(counts, "node", "left").groupBy(F.length(F.bin("neighbours")))
+    classes = truth.join(counts, "node", "left").groupBy("length", F.length(F.bin("neighbours")))
     worst = classes.agg(F.expr(f"least({shares}, 1D) AS recall")).agg(F.min("recall")).first()[0]
     return 1.0 if worst is None and all_audited else worst
