@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.llm.decontamination import drop_contaminated
 from tollwatch.llm.language_id import keep_identified, learn_languages
-from tollwatch.llm.line_runs import delete_repeated_runs
+from tollwatch.llm.line_runs import BOILERPLATE_COPIES, delete_repeated_runs
 from tollwatch.llm.near_duplicates import drop_near_duplicates
 from tollwatch.llm.packing import cut_pieces, pack_pieces
 from tollwatch.llm.tables import default_tokenizer_file, read_corpus_table
@@ -32,11 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop documents that are left without text.
+    """Delete later copies of long or frequent runs of lines, and drop documents left without text.
 
     ``n_chars``, if there is such a column, is brought up to date.
     """
-    kept = delete_repeated_runs(docs).where(F.col("text").rlike(r"\S"))
+    cleaned = delete_repeated_runs(docs, min_copies=BOILERPLATE_COPIES)
+    kept = cleaned.where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

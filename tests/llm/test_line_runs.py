@@ -3,7 +3,16 @@ import random
 
 import pytest
 
-from tests.llm.support import corpus, in_order, runs_python, tuples, with_clashing_columns
+import corpus_pipeline
+from tests.llm.support import (
+    corpus,
+    in_order,
+    runs_python,
+    tuples,
+    with_clashing_columns,
+    write_corpus,
+)
+from tollwatch.llm import plans
 from tollwatch.llm.line_runs import delete_repeated_runs, find_repeated_runs
 from tollwatch.llm.suffix_array import build_suffix_array
 
@@ -87,3 +96,16 @@ def test_runs_are_maximal_and_name_their_source(spark):
     rows = [(1, "x\na\nb\nc\nd\ne"), (2, "y\nz\na\nb\nc\nd\ne\nw")]
     runs = find_repeated_runs(corpus(spark, rows))
     assert tuples(runs, "doc_id", "start", "end", "source_id", "source_start") == [(2, 2, 7, 1, 1)]
+
+
+@pytest.mark.parametrize("as_stage", [False, True])
+def test_short_runs_with_many_copies_are_deleted(spark, tmp_path, as_stage):
+    rows = [(n, f"Home\nMenu\nown {n}\nYes.\nend {n}\nShare") for n in range(9)]
+    rows += [(9, "Share\nown 9\nMenu\nHome")]
+    wanted = [rows[0], *((n, f"own {n}\nYes.\nend {n}") for n in range(1, 9)), (9, "own 9")]
+    data_dir = write_corpus(tmp_path, documents=rows[::-1])
+    if as_stage:
+        cleaned = corpus_pipeline.delete_repeated_lines(spark, corpus(spark, rows), data_dir)
+    else:
+        cleaned = plans.texts_without_repeated_lines(spark, data_dir)
+    assert tuples(cleaned, "doc_id", "text") == wanted

@@ -21,14 +21,20 @@ from tollwatch.operators.joins import join_groups
 from tollwatch.operators.ordered import running
 from tollwatch.scratch import ScratchTable, materialize
 
+# From so many copies on, even a short line is taken for boilerplate rather than coincidence.
+BOILERPLATE_COPIES = 10
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Blank lines belong to the line above them.
 _LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+\S)"
 
 
-def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def find_repeated_runs(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 50, min_copies: int | None = None
+) -> DataFrame:
     """The later copies of runs that have ``min_lines`` lines or ``min_chars`` characters.
 
+    With ``min_copies``, a run of any length counts if it occurs that often, the first included.
+
     Returns ``doc_id``, the ``digest`` of its text, the lines from ``start`` to before ``end``, and
     the ``source_id`` and ``source_start`` of the first copy. Runs inside a longer one are left out.
     Copies are ordered by id, with null last, then by digest and place; one may overlap the next.
@@ -36,7 +42,7 @@ def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    lines = _repeated_lines(documents, min_lines, min_chars)
+    lines = _repeated_lines(documents, min_lines, min_chars, min_copies)
     array = build_suffix_array(lines)
     suffixes = materialize(
         lines.join(array.suffixes, "position").select(
@@ -60,18 +66,22 @@ def find_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int
 
 
 def delete_repeated_runs(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 50, count_as: str | None = None
+    documents: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 50,
+    count_as: str | None = None,
+    min_copies: int | None = None,
 ) -> DataFrame:
     """Every row, with the runs of ``find_repeated_runs`` taken out of its ``text``.
 
-    A line is deleted exactly if it lies in a long enough run that also starts earlier, in the same
-    document or another. It takes the blank lines below it along. ``count_as`` names a column for
-    the number of deleted lines.
+    A line is deleted exactly if it lies in a long or frequent enough run that also starts earlier,
+    in the same document or another. It takes the blank lines below it along. ``count_as`` names a
+    column for the number of deleted lines.
 
     A text that loses every line becomes empty. Null and blank texts stay as they are. Repeated rows
     are one document, so they do not erase each other and all get the same result.
     """
-    runs = find_repeated_runs(documents, min_lines, min_chars)
+    runs = find_repeated_runs(documents, min_lines, min_chars, min_copies)
     cuts = runs.groupBy(*DOCUMENT_KEY).agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),
@@ -105,7 +115,9 @@ def _deleted_count() -> Column:
     return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
 
-def _repeated_lines(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _repeated_lines(
+    documents: DataFrame, min_lines: int, min_chars: int, min_copies: int | None
+) -> DataFrame:
     """The lines that occur more than once, as input for the suffix array.
 
     ``remaining`` counts the lines from this one to the end of its sequence, and ``needed`` how many
@@ -135,6 +147,8 @@ def _repeated_lines(documents: DataFrame, min_lines: int, min_chars: int) -> Dat
     for count in range(min_lines - 1, 0, -1):
         chars = F.sum("chars").over(downwards.rowsBetween(0, count - 1))
         needed = F.when(chars >= min_chars, count).otherwise(needed)
+    if min_copies is not None:
+        needed = F.when(F.col("copies") >= min_copies, 1).otherwise(needed)
     # Positions run on within a document, so this is constant just where no line is left out.
     sequence = F.col("position") - F.row_number().over(downwards)
     last = F.max("position").over(Window.partitionBy(*DOCUMENT_KEY, "sequence"))

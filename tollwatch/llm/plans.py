@@ -11,7 +11,7 @@ from tollwatch.llm.columns import held_out
 from tollwatch.llm.decontamination import find_contamination
 from tollwatch.llm.language_id import identify_languages, learn_languages
 from tollwatch.llm.language_model import learn_language_model, mixing_scorer
-from tollwatch.llm.line_runs import delete_repeated_runs
+from tollwatch.llm.line_runs import BOILERPLATE_COPIES, delete_repeated_runs
 from tollwatch.llm.near_duplicates import Similarity, find_near_duplicates
 from tollwatch.llm.packing import cut_pieces, pack_pieces
 from tollwatch.llm.quality import learn_quality, score_quality
@@ -63,9 +63,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of lines that came earlier in the corpus."""
+    """Each text without the long or frequent runs of lines that came earlier in the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return delete_repeated_runs(documents.select("doc_id", "text"), count_as="n_deleted_lines")
+    return delete_repeated_runs(
+        documents.select("doc_id", "text"),
+        count_as="n_deleted_lines",
+        min_copies=BOILERPLATE_COPIES,
+    )
 
 
 def duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
