@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -55,6 +58,21 @@ def test_only_texts_in_known_languages_are_kept(spark, languages):
     assert set(tuples(identify_languages(documents, []), "lang_pred", "score")) == {("und", 0.0)}
 
 
+def test_unknown_languages_in_a_known_script_are_dropped(spark, languages):
+    draw = random.Random(0)
+
+    def babble(parts) -> str:
+        return " ".join("".join(draw.choices(parts, k=draw.randint(2, 5))) for _ in range(200))
+
+    # Both foreign texts are made up for the test.
+    foreign = [babble(string.ascii_lowercase), babble("ka su lo ti en aa mi ss uo".split())]
+    known = [prose(count, 70, lang) for lang in SYLLABLES for count in (2, 10, 200, 5000)]
+    known.append(f"{prose(200, 71)} {prose(200, 72, 'south')}")
+    documents = corpus(spark, enumerate(known + foreign))
+    assert min(tuples(identify_languages(documents, languages), "score")) > (0.2,)
+    assert tuples(keep_identified(documents, languages), "text") == sorted(zip(known))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = learn_languages(corpus(spark, [(1, prose(99, 1), "b"), (2, prose(99, 1), "a")]))
     (row,) = records(identify_languages(corpus(spark, [(3, prose(20, 2))]), twins))

@@ -6,6 +6,7 @@ cross entropy, and the cheapest language wins. See Ziv and Merhav, "A Measure of
 Between Individual Sequences with Application to Universal Classification" (1993).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollwatch.llm.buffers import SPACE, Ragged, cut_chunks, portions, text_bytes
+from tollwatch.llm.buffers import SPACE, Chunks, Ragged, cut_chunks, portions, text_bytes
 from tollwatch.llm.columns import uniform_draw
 from tollwatch.llm.shipping import prepare_workers
 from tollwatch.llm.suffix_automaton import PADDING, build_automaton, count_phrases
@@ -29,9 +30,12 @@ LANES = 8192
 
 
 class Language(NamedTuple):
+    """In a text of this language, over ``min_continued`` of the bytes should continue a phrase."""
+
     name: str
     automaton: np.ndarray
     bits_per_phrase: float
+    min_continued: float = 0.0
 
 
 def learn_languages(
@@ -64,10 +68,12 @@ def learn_languages(
         .where(F.col("place") <= sample_passages)
     )
     learned = sample.groupBy("lang").applyInArrow(
-        _learn, "lang string, automaton binary, size long"
+        _learn, "lang string, automaton binary, size long, cutoff double"
     )
     return [
-        Language(row.lang, np.frombuffer(row.automaton, np.int32), np.log2(row.size + 1))
+        Language(
+            row.lang, np.frombuffer(row.automaton, np.int32), np.log2(row.size + 1), row.cutoff
+        )
         for row in sorted(learned.collect())
     ]
 
@@ -89,12 +95,25 @@ def keep_identified(
 ) -> DataFrame:
     """The unchanged rows whose text is in one of ``languages`` with at least ``min_score``.
 
+    Chance matches give any text in a known script a fair score, so it must also reach the
+    ``min_continued`` learned from held-out passages, less an allowance that shrinks with its
+    length. Each block is held against the language nearest to it, so mixed texts can stay. A text
+    of a few words, or in a close relative of a known language, may still pass.
+
     Without any language there is nothing to judge by, and all texts with a letter stay.
     """
     lettered = documents.where(_has_letter())
     if not languages:
         return lettered
-    return lettered.where(_verdict(documents.sparkSession, languages)["score"] >= min_score)
+    prepare_workers(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(languages)
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        _, scores, familiar = _judge(texts, shared.value)
+        return pa.array(familiar & (scores >= min_score))
+
+    return lettered.where(is_identified(_valid_text()))
 
 
 def _valid_text() -> Column:
@@ -106,9 +125,30 @@ def _has_letter() -> Column:
 
 
 def _learn(sample: pa.Table) -> pa.Table:
-    text = _letters(sample.sort_by("place")["passage"].combine_chunks()).values.tobytes()
-    automaton = build_automaton(text).tobytes()
-    return pa.table({"lang": sample["lang"][:1], "automaton": [automaton], "size": [len(text)]})
+    passages = sample.sort_by("place")["passage"].combine_chunks()
+    text = _letters(passages).values.tobytes()
+    return pa.table(
+        {
+            "lang": sample["lang"][:1],
+            "automaton": [build_automaton(text).tobytes()],
+            "size": [len(text)],
+            "cutoff": [_cutoff(passages)],
+        }
+    )
+
+
+def _cutoff(passages: pa.Array) -> float:
+    """Halfway between how well a held-out quarter of the passages parses forwards and backwards.
+
+    Read backwards, they stand for a foreign language with the same letters and lengths of words.
+    Fewer than four passages leave none to hold out, and set no cut-off.
+    """
+    held = len(passages) // 4
+    if not held:
+        return 0.0
+    trial = [Language("", build_automaton(_letters(passages[held:]).values.tobytes()), 1.0)]
+    own, foreign = passages[:held], pc.utf8_reverse(passages[:held])
+    return float(np.mean([np.median(_judge(texts, trial)[1]) for texts in (own, foreign)]))
 
 
 def _letters(texts: pa.Array) -> Ragged:
@@ -130,8 +170,7 @@ def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
     @F.arrow_udf("lang string, score double")
     def judge(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         names = pa.array([language.name for language in shared.value])
-        found = [_cheapest_language(texts[part], shared.value) for part in portions(texts, 2**21)]
-        winners, scores = map(np.concatenate, zip(*found))
+        winners, scores, _ = _judge(texts, shared.value)
         lettered = has_letter.fill_null(False)
         return pc.make_struct(
             pc.if_else(lettered, names.take(winners), UNDETERMINED),
@@ -142,16 +181,31 @@ def _verdict(spark: SparkSession, languages: list[Language]) -> Column:
     return judge(_valid_text(), _has_letter())
 
 
-def _cheapest_language(texts: pa.Array, languages: list[Language]) -> tuple[np.ndarray, np.ndarray]:
+def _judge(texts: pa.Array, languages: list[Language]) -> tuple[np.ndarray, ...]:
+    """Per text, the cheapest language, its score, and whether the text reaches the cut-offs."""
+    found = [_judge_portion(texts[part], languages) for part in portions(texts, 2**21)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _judge_portion(texts: pa.Array, languages: list[Language]) -> tuple[np.ndarray, ...]:
     letters = _letters(texts)
-    phrases = np.zeros((len(languages), len(texts)))
-    for blocks in cut_chunks(letters, BLOCK_BYTES, 0, PADDING, LANES):
-        lanes = np.ascontiguousarray(blocks.content.T)
-        for total, language in zip(phrases, languages):
-            real = count_phrases(language.automaton, lanes) - (BLOCK_BYTES - blocks.lengths)
-            total += np.bincount(blocks.owners, real, len(texts))
+    cutoffs = np.array([language.min_continued for language in languages])
+    phrases, excess = np.zeros((len(languages), len(texts))), np.zeros(len(texts))
+    for blocks, counts in _parse(letters, languages):
+        phrases += [np.bincount(blocks.owners, count, len(texts)) for count in counts]
+        allowed = (1 - cutoffs[counts.argmin(axis=0)]) * blocks.lengths
+        excess += np.bincount(blocks.owners, counts.min(axis=0) - allowed, len(texts))
     bits = phrases * [[language.bits_per_phrase] for language in languages]
     winners = bits.argmin(axis=0)
     likelihood = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
     continued = 1 - phrases[winners, np.arange(len(texts))] / letters.lengths
-    return winners, likelihood * continued
+    # The root of the length is at least two standard deviations of a count over so many bytes.
+    return winners, likelihood * continued, excess <= np.sqrt(letters.lengths)
+
+
+def _parse(letters: Ragged, languages: list[Language]) -> Iterator[tuple[Chunks, np.ndarray]]:
+    """Blocks of the texts, with the number of phrases per language and block."""
+    for blocks in cut_chunks(letters, BLOCK_BYTES, 0, PADDING, LANES):
+        lanes = np.ascontiguousarray(blocks.content.T)
+        counts = np.array([count_phrases(language.automaton, lanes) for language in languages])
+        yield blocks, counts - (BLOCK_BYTES - blocks.lengths)
