@@ -104,7 +104,7 @@ class FraudModel:
     @classmethod
     def fit(cls, profiles: DataFrame, penalty: float = 0.02) -> "FraudModel":
         """Learn from profiles with ``is_fraud``. Without both verdicts, all callers score alike."""
-        signals = F.array(*map(F.expr, SIGNALS.values())).alias("signals")
+        signals = F.array(*map(_signal, SIGNALS)).alias("signals")
         examples = materialize(profiles.select(signals, "is_fraud"))
         fraud, honest = examples.agg(F.count_if("is_fraud"), F.count_if(~F.col("is_fraud"))).first()
         if not fraud or not honest:
@@ -134,7 +134,7 @@ class FraudModel:
 
     def score(self) -> Column:
         """The probability of fraud for a profile. A missing profile counts as no activity."""
-        terms = (self.weights[name] * F.zeroifnull(F.expr(SIGNALS[name])) for name in SIGNALS)
+        terms = (self.weights[name] * _signal(name) for name in SIGNALS)
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
@@ -207,3 +207,8 @@ def train_and_score(
     _log.info("on held-out callers: %s", held_out)
     SnapshotTable(f"{models}/quality", QUALITY).write(single_row(spark, **held_out._asdict()))
     return scored
+
+
+def _signal(name: str) -> Column:
+    """A caller none of whose calls has a time has no profile, and shows no activity."""
+    return F.zeroifnull(F.expr(SIGNALS[name]))
