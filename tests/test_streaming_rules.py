@@ -6,8 +6,10 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Feed,
@@ -43,13 +45,14 @@ from tollwatch.sources.topics import FolderTopic
 from tollwatch.stores.alerts import AlertTable, WindowAlertStore
 from tollwatch.stores.appended import AppendTable, Batch
 from tollwatch.stores.snapshots import SnapshotTable
-from tollwatch.streaming.callbacks import one_ring_callbacks
+from tollwatch.streaming.callbacks import CALLBACK, one_ring_callbacks, start_callbacks
 from tollwatch.streaming.catalog_job import CatalogJob
 from tollwatch.streaming.deliveries import DeliveryJob
 from tollwatch.streaming.detection import start_alert_job, start_rules, start_window_alert_job
 from tollwatch.streaming.early_alerts import EARLY_ALERT, start_early_alerts
 from tollwatch.streaming.runner import start
 from tollwatch.streaming.sessions import SESSION, start_session_alerts
+from tollwatch.streaming.state import HeldCalls
 from tollwatch.streaming.watchlist import WATCHED_CALL, start_watchlist
 
 
@@ -58,6 +61,13 @@ def tick(seconds: float) -> dict:
     return call(seconds, None, None, duration=None)
 
 
+def held_times(spark, checkpoint: Path) -> list:
+    """The times of the calls that a job has saved. It must keep nothing in Spark's state."""
+    assert not (checkpoint / "state").exists()
+    held = spark.read.option("recursiveFileLookup", True).parquet(f"{checkpoint}/held")
+    return values(held, "event_timestamp")
+
+
 @pytest.fixture
 def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "feed")
@@ -427,3 +437,33 @@ def test_two_jobs_share_an_alert_topic_and_survive_malformed_messages(spark, tmp
         ("2025-03-27 10:00:01.000", "200"),
         ("2025-03-27T10:00:00.000Z", "200"),
     ]
+
+
+def test_of_a_backlog_only_calls_that_can_still_pair_are_saved(spark, feed, restarted, tmp_path):
+    run = restarted(partial(start_callbacks, feed.stream), CALLBACK)
+    spent = [*burst(-9000, range(50), "suspect", duration=1), call(-8000, "7", "suspect")]
+    waiting = [call(-100, "suspect", "a", duration=2), call(3, "a", "suspect")]
+    with pytest.raises(Exception, match="lost before the commit"):
+        run(*spent, call(-50), *waiting, *waiting, call(4, "b", "suspect"), crash=True)
+    assert held_times(spark, tmp_path / "checkpoint") == [at(s) for s in (-100, -100, 3, 3, 4)]
+    found = run(
+        *waiting,
+        call(1, "suspect", "b", duration=0),
+        call(1700, "a", "suspect"),
+        call(1700.001, "a", "suspect"),
+    )
+    assert values(found, "victim_number", "callback_time") == [
+        ("7", at(-8000)),
+        ("a", at(3)),
+        ("a", at(1700)),
+        ("b", at(4)),
+    ]
+    assert run.query.late_groups() == 1
+
+
+def test_a_running_job_removes_the_calls_that_it_held_once_they_are_spent(spark, tmp_path):
+    time = F.unix_micros("event_timestamp")
+    held = HeldCalls(f"{tmp_path}/held", lambda mark: time > mark, MINUTE)
+    for number, seconds in enumerate((0, 1000, 1001)):
+        held.advance(frame(spark, [call(seconds)]), Batch("job", number))
+    assert held_times(spark, tmp_path) == [at(1000), at(1001)]

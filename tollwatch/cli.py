@@ -39,7 +39,7 @@ from tollwatch.stores.calls import CallStore, legacy_store
 from tollwatch.stores.retention import expire_calls
 from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming import detection, ingest, live_reports, loaders, paths, runner
-from tollwatch.streaming.callbacks import one_ring_callbacks
+from tollwatch.streaming.callbacks import CALLBACK, start_callbacks
 from tollwatch.streaming.catalog_job import CatalogJob
 from tollwatch.streaming.early_alerts import EARLY_ALERT, start_early_alerts
 from tollwatch.streaming.scoring import start_scoring
@@ -124,8 +124,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     """Append early alerts, dialling sessions or one-ring callbacks to a table."""
     calls = _calls(spark, options)
     if options.pattern == "callbacks":
-        pairs = one_ring_callbacks(calls)
-        job, schema = partial(runner.start, pairs), pairs.schema
+        job, schema = partial(start_callbacks, calls), CALLBACK
     elif options.pattern == "sessions":
         job, schema = partial(start_session_alerts, calls), SESSION
     else:

@@ -9,7 +9,7 @@ from tollwatch.formats.alert_messages import decode_alerts
 from tollwatch.formats.payloads import ISO_TIMES, SQL_TIMES
 from tollwatch.functions.times import EPOCH, MINUTE, utc_midnight
 from tollwatch.operators.metrics import greatest, total, total_or_zero
-from tollwatch.plans.outputs import drained, output_of
+from tollwatch.plans.outputs import output_of
 from tollwatch.rules import presets
 from tollwatch.rules.catalog import CATALOG_ALERT
 from tollwatch.rules.rule_set import Rule
@@ -21,7 +21,7 @@ from tollwatch.sources.tables import read_table, stream_table, table_path
 from tollwatch.sources.topics import FolderTopic
 from tollwatch.stores.alerts import WindowAlertStore
 from tollwatch.stores.appended import AppendTable
-from tollwatch.streaming.callbacks import one_ring_callbacks
+from tollwatch.streaming.callbacks import CALLBACK, start_callbacks
 from tollwatch.streaming.catalog_job import CatalogJob
 from tollwatch.streaming.deliveries import DeliveryJob
 from tollwatch.streaming.detection import (
@@ -164,7 +164,8 @@ def stream_calls_of_alerted_callers(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_one_ring_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Very short calls paired with the calls back that they provoke within half an hour."""
-    return drained(one_ring_callbacks(stream_table(spark, data_dir, "call_records")), "callbacks")
+    job = partial(start_callbacks, stream_table(spark, data_dir, "call_records"))
+    return output_of(spark, job, CALLBACK, "callbacks")
 
 
 def stream_rule_redeploy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """One-ring fraud: very short calls that lure their victims into calling back."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.functions.times import MINUTE, floor_time, shift
+from tollwatch.functions.times import MINUTE, floor_time, micros, shift
 from tollwatch.operators.event_time import (
     CLOCK,
     WATERMARK_DELAY,
@@ -13,9 +15,56 @@ from tollwatch.operators.event_time import (
     timed_rows_where,
     with_clock,
 )
-from tollwatch.schemas import CALLED, CALLER, PARTITION
+from tollwatch.operators.joins import KeyFilter
+from tollwatch.operators.latest import position_columns
+from tollwatch.schemas import CALL_TIME, CALLED, CALLER, DOUBLE, LONG, PARTITION, TEXT, TIME, record
+from tollwatch.scratch import ScratchTable, materialize
+from tollwatch.stores.appended import Batch
+from tollwatch.streaming.runner import REFRESH, Every, Job, Sink, note_late_calls, start
+from tollwatch.streaming.state import HeldCalls
 
 COPY_LANES = 256
+CALLBACK = record(
+    ring_offset=LONG,
+    callback_offset=LONG,
+    suspect_number=TEXT,
+    victim_number=TEXT,
+    ring_time=TIME,
+    callback_time=TIME,
+    callback_value=DOUBLE,
+)
+
+
+def start_callbacks(
+    calls: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    every: Every = REFRESH,
+    within: timedelta = 30 * MINUTE,
+    ring_seconds: int = 2,
+    delay: timedelta = WATERMARK_DELAY,
+) -> Job:
+    """Give ``sink`` each pair of ``one_ring_callbacks`` once, when its second call arrives.
+
+    Only the calls that can still be paired are saved, however long a history a batch spans.
+    """
+    time = F.unix_micros(CALL_TIME)
+    pairs = partial(one_ring_callbacks, within=within, ring_seconds=ring_seconds)
+    open_until = time + F.when(_is_ring(ring_seconds), micros(within)).otherwise(0)
+    held = HeldCalls(
+        f"{checkpoint}/held", lambda mark: _between_two() & (open_until > mark), within, delay=delay
+    )
+
+    def pair_up(rows: DataFrame, batch: Batch) -> None:
+        arrived = materialize(rows)
+        earlier, (before, _) = held.advance(arrived, batch)
+        note_late_calls(arrived.where(_between_two() & (time <= before)), checkpoint, batch)
+        found = pairs(earlier.union(arrived.where(time > before)))
+        # Pairs of two held calls have been reported, also if a copy of one has now come again.
+        sink(found if earlier.isEmpty() else found.exceptAll(pairs(earlier)), batch)
+
+    columns = [*position_columns(calls), CALLER, CALLED, CALL_TIME, "duration", "val_euro"]
+    return start(calls.select(*columns), pair_up, checkpoint, every)
 
 
 def one_ring_callbacks(
@@ -30,29 +79,32 @@ def one_ring_callbacks(
     A stream forgets a call as soon as the watermark rules out further partners. Time buckets are
     part of the join key, so two numbers that talk all day do not compare all their calls. Their
     calls back are also dealt into ``splits`` keys, and the rings, which are rare, go to each.
+
+    On a stream, Spark first saves every call of a micro-batch; ``start_callbacks`` does not.
     """
     timed = with_clock(calls, delay=delay)
-    between_two = F.col(CALLER) != F.col(CALLED)
     parties = ["suspect_number", "victim_number"]
     partition = F.col(PARTITION) if PARTITION in calls.columns else F.lit(0)
     ring_time, callback_time = F.col("ring_time"), F.col("callback_time")
     ring_bucket = floor_time(ring_time, within)
     rings = (
-        timed_rows_where(timed, between_two & F.col("duration").between(0, ring_seconds))
+        timed_rows_where(timed, _between_two() & _is_ring(ring_seconds))
         .select(partition, "msg_offset", CALLER, CALLED, CLOCK)
         .toDF("ring_partition", "ring_offset", *parties, "ring_time")
         .transform(_thin_copies)
         .withColumn("bucket", F.explode(F.array(ring_bucket, shift(ring_bucket, within))))
-        .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
     )
     callbacks = (
-        timed_rows_where(timed, between_two)
+        timed_rows_where(timed, _between_two())
         .select(partition, "msg_offset", CALLED, CALLER, CLOCK, "val_euro")
         .toDF("callback_partition", "callback_offset", *parties, "callback_time", "callback_value")
         .transform(_thin_copies)
         .withColumn("bucket", floor_time(callback_time, within))
-        .withColumn("split", F.pmod(F.hash("callback_offset"), F.lit(splits)))
     )
+    if not calls.isStreaming:
+        rings, callbacks = _likely_partners(rings, callbacks, [*parties, "bucket"])
+    rings = rings.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+    callbacks = callbacks.withColumn("split", F.pmod(F.hash("callback_offset"), F.lit(splits)))
     keys = (*parties, "bucket", "split")
     same_key = [F.col(f"ring.{key}") == F.col(f"back.{key}") for key in keys]
     soon_after = [callback_time > ring_time, callback_time <= ring_time + F.lit(within)]
@@ -76,7 +128,30 @@ def one_ring_callbacks(
     )
 
 
+def _between_two() -> Column:
+    return F.col(CALLER) != F.col(CALLED)
+
+
+def _is_ring(ring_seconds: int) -> Column:
+    return F.col("duration").between(0, ring_seconds)
+
+
+def _likely_partners(
+    rings: DataFrame, callbacks: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides without copies, and without most rows whose key the other side lacks."""
+
+    def meeting(other: ScratchTable, rows: DataFrame) -> DataFrame:
+        return KeyFilter(other.rows.select(*keys), other.count).possible(rows).distinct()
+
+    all_rings = ScratchTable(rings)
+    answers = ScratchTable(meeting(all_rings, callbacks))
+    return meeting(answers, all_rings.rows), answers.rows
+
+
 def _thin_copies(calls: DataFrame) -> DataFrame:
     """Keep a few copies of a call at most. A stream's ``distinct`` would send all to one task."""
+    if not calls.isStreaming:
+        return calls
     lane = F.pmod(F.spark_partition_id(), F.lit(COPY_LANES))
     return calls.withColumn("lane", lane).distinct().drop("lane")

@@ -53,10 +53,10 @@ class Job(StreamingQuery):
 
     def __init__(self, query: StreamingQuery, spark: SparkSession, checkpoint: str):
         super().__init__(query._jsq)
-        self._spark, self._ledger = spark, f"{checkpoint}/late"
+        self._spark, self._ledger = spark, _late_ledger(checkpoint)
 
     def late_groups(self) -> int:
-        """The partial aggregates dropped in all batches of all runs; each is one call or more."""
+        """The calls or partial aggregates dropped in all runs; each is one call or more."""
         self.note_late_groups()
         notes = files.matching(self._spark, f"{self._ledger}/*")
         return sum(int(note.rsplit("=", 1)[1]) for note in notes)
@@ -82,6 +82,17 @@ class Job(StreamingQuery):
         self.note_late_groups()
 
 
+def note_late_calls(late: DataFrame, checkpoint: str, batch: Batch) -> None:
+    """Let ``Job.late_groups`` count the calls that a job drops by a watermark of its own."""
+    if count := late.count():
+        note = f"{_late_ledger(checkpoint)}/batch={batch.number},calls={count}"
+        files.ensure_exists(late.sparkSession, note)
+
+
+def _late_ledger(checkpoint: str) -> str:
+    return f"{checkpoint}/late"
+
+
 def start(stream: DataFrame, sink: Sink, checkpoint: str, every: Every = REFRESH) -> Job:
     """Hand each micro-batch of ``stream`` to ``sink``.
 

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from tollwatch import files
 from tollwatch.functions.times import micros
+from tollwatch.operators.event_time import WATERMARK_DELAY
 from tollwatch.schemas import CALL_TIME, LONG, conform, no_rows, record, single_row
 from tollwatch.stores.appended import Batch
 from tollwatch.stores.snapshots import SnapshotTable
 
-_BEFORE_ANY_CALL = -(2**62)
+BEFORE_ANY_CALL = -(2**62)
 
 
 class Advance(NamedTuple):
@@ -37,7 +38,7 @@ class Watermark:
     def advance(self, calls: DataFrame, batch: Batch) -> Advance:
         spark = calls.sparkSession
         saved = self._marks.read(spark, as_of=batch.number - 1).first()
-        before = saved.mark if saved else _BEFORE_ANY_CALL
+        before = saved.mark if saved else BEFORE_ANY_CALL
         latest = F.max(F.unix_micros(CALL_TIME))
         after = calls.agg(F.greatest(latest - self._delay, F.lit(before))).first()[0]
         if after > before:
@@ -45,6 +46,65 @@ class Watermark:
         return Advance(before, after)
 
 
+class HeldCalls:
+    """A job's watermark, and the calls that the job still needs at that watermark.
+
+    Spark moves its own watermark only after a batch, so a backlog goes into its state whole. This
+    one moves with the batch, and only the calls that satisfy ``needed(watermark)`` are saved. None
+    of those may lie more than ``span`` behind the watermark, which is in epoch microseconds.
+    A batch adds one folder, named after its number and the watermark that it leaves.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        needed: Callable[[int], Column],
+        span: timedelta,
+        time_col: str = CALL_TIME,
+        delay: timedelta = WATERMARK_DELAY,
+    ):
+        self._path, self._needed, self._time_col = path, needed, time_col
+        self._span, self._delay = micros(span), micros(delay)
+        self._own_batches: set[int] = set()
+
+    def watermark(self, spark: SparkSession, batch_no: int) -> int:
+        """The watermark that the given batch meets."""
+        return max(self._marks(spark, batch_no).values(), default=BEFORE_ANY_CALL)
+
+    def advance(self, calls: DataFrame, batch: Batch) -> tuple[DataFrame, Advance]:
+        """Hold what later batches need of ``calls``, and return what earlier ones left for this."""
+        spark = calls.sparkSession
+        marks = self._marks(spark, batch.number)
+        before = max(marks.values(), default=BEFORE_ANY_CALL)
+        latest = calls.agg(F.max(F.unix_micros(self._time_col))).first()[0]
+        after = before if latest is None else max(before, latest - self._delay)
+        folder = self._folder(batch.number, after)
+        if latest is not None and latest >= after - self._span and not files.exists(spark, folder):
+            files.create_whole(spark, folder, calls.where(self._needed(after)).write.parquet)
+            self._own_batches.add(batch.number)
+
+        waiting = []
+        for number, mark in marks.items():
+            if mark + self._delay >= before - self._span:
+                waiting.append(self._folder(number, mark))
+            elif number in self._own_batches:
+                # Spent folders of earlier runs are left alone.
+                system, spent = files.locate(spark, self._folder(number, mark))
+                system.delete(spent, True)
+                self._own_batches.remove(number)
+        reader = spark.read.schema(calls.schema)
+        held = reader.parquet(*waiting) if waiting else no_rows(spark, calls.schema)
+        return held.where(self._needed(before)), Advance(before, after)
+
+    def _folder(self, batch_no: int, mark: int) -> str:
+        return f"{self._path}/batch_{batch_no:010d}_{mark}"
+
+    def _marks(self, spark: SparkSession, batch_no: int) -> dict[int, int]:
+        """The watermarks left by the batches before the given one."""
+        names = (path.rsplit("_", 2) for path in files.matching(spark, f"{self._path}/batch_*"))
+        return {int(number): int(mark) for _, number, mark in names if int(number) < batch_no}
+
+
 class SlotLog:
     """Rows filed under numbered slots of time, each with the ``batch_no`` that wrote it.
 
