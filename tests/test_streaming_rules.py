@@ -467,3 +467,10 @@ def test_a_running_job_removes_the_calls_that_it_held_once_they_are_spent(spark,
     for number, seconds in enumerate((0, 1000, 1001)):
         held.advance(frame(spark, [call(seconds)]), Batch("job", number))
     assert held_times(spark, tmp_path) == [at(1000), at(1001)]
+
+
+def test_sql_rules_save_only_the_calls_of_their_open_windows(spark, feed, restarted, tmp_path):
+    run = restarted(partial(start_rules, feed.stream, presets.sql_burst_rules()), ALERT)
+    alerts = run(*burst(0, range(11)), call(700), call(730), call(None))
+    assert values(alerts, "rule_name") == ["high_frequency_caller", "top_callers"]
+    assert held_times(spark, tmp_path / "checkpoint") == [at(700), at(730), at(730)]

@@ -17,7 +17,12 @@ class Rule(Protocol):
 
 def run_rules(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The alerts of all ``rules``, told apart by ``rule_name``."""
+    check_names(rules)
+    return reduce(DataFrame.unionByName, (rule.alerts(calls) for rule in rules))
+
+
+def check_names(rules: Sequence[Rule]) -> None:
+    """Raise ``ValueError`` unless there are rules, and their alerts can be told apart."""
     names = [rule.name for rule in rules]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"expected one or more rules with different names, not {names}")
-    return reduce(DataFrame.unionByName, (rule.alerts(calls) for rule in rules))

@@ -82,10 +82,10 @@ class Job(StreamingQuery):
         self.note_late_groups()
 
 
-def note_late_calls(late: DataFrame, checkpoint: str, batch: Batch) -> None:
+def note_late_calls(late: DataFrame, checkpoint: str, batch: Batch, label: str = "calls") -> None:
     """Let ``Job.late_groups`` count the calls that a job drops by a watermark of its own."""
     if count := late.count():
-        note = f"{_late_ledger(checkpoint)}/batch={batch.number},calls={count}"
+        note = f"{_late_ledger(checkpoint)}/batch={batch.number},{label}={count}"
         files.ensure_exists(late.sparkSession, note)
 
 
