@@ -20,6 +20,7 @@ from tests.support import (
     call_message,
     frame,
     saved_rule,
+    shuffled_rows,
     values,
 )
 from tollwatch.formats.payloads import SQL_TIMES
@@ -48,7 +49,12 @@ from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming.callbacks import CALLBACK, one_ring_callbacks, start_callbacks
 from tollwatch.streaming.catalog_job import CatalogJob
 from tollwatch.streaming.deliveries import DeliveryJob
-from tollwatch.streaming.detection import start_alert_job, start_rules, start_window_alert_job
+from tollwatch.streaming.detection import (
+    start_alert_job,
+    start_rules,
+    start_window_alert_job,
+    start_window_rule,
+)
 from tollwatch.streaming.early_alerts import EARLY_ALERT, start_early_alerts
 from tollwatch.streaming.runner import start
 from tollwatch.streaming.sessions import SESSION, start_session_alerts
@@ -474,3 +480,24 @@ def test_sql_rules_save_only_the_calls_of_their_open_windows(spark, feed, restar
     alerts = run(*burst(0, range(11)), call(700), call(730), call(None))
     assert values(alerts, "rule_name") == ["high_frequency_caller", "top_callers"]
     assert held_times(spark, tmp_path / "checkpoint") == [at(700), at(730), at(730)]
+
+
+def test_overlapping_windows_close_one_by_one_and_share_calls(spark, feed, restarted, tmp_path):
+    rule = presets.distinct_number_rule(size=3 * MINUTE, slide=MINUTE, more_than=1)
+    run = restarted(partial(start_window_rule, feed.stream, rule), rule.windows(feed.stream).schema)
+    run(call(-900), *burst(0, range(2)), tick(65))
+    assert held_times(spark, tmp_path / "checkpoint") == [at(0), at(1), at(65)]
+    # This call is too late for the first window, and in time for the others.
+    found = run(call(2, called="2"), tick(185))
+    counts = values(found, "window_start", "distinct_called_count")
+    assert counts == [(at(-120), 2), (at(-60), 3), (at(0), 3)]
+
+
+def test_quiet_callers_are_not_copied_to_overlapping_windows(spark):
+    rule = presets.distinct_number_rule(slide=7 * SECOND)
+    quiet = [row for caller in range(200) for row in burst(0, range(10), f"quiet{caller}")]
+    calls, found = frame(spark, [*quiet, *burst(595, range(11), None)]), []
+    assert shuffled_rows(spark, lambda: found.append(rule.windows(calls).toArrow())) < 5000
+    unscreened = replace(rule, having="distinct_called_count > 10")
+    assert found[0].num_rows > 80
+    assert_same_rows(found[0], unscreened.windows(calls).toArrow())

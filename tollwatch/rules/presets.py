@@ -19,7 +19,7 @@ from tollwatch.operators.metrics import (
 )
 from tollwatch.rules.row_rule import RowRule
 from tollwatch.rules.sql_rule import SqlRule
-from tollwatch.rules.window_rule import WindowRule
+from tollwatch.rules.window_rule import Above, WindowRule
 from tollwatch.schemas import BROKER_TIME, CALL, CALL_TIME, CALLED, CALLER, TEXT, WINDOW_ALERT
 
 # The main fraud signal: more than this many distinct numbers dialled within one such window.
@@ -43,7 +43,7 @@ def distinct_number_rule(
         keys=(CALLER,),
         size=size,
         measures={"distinct_called_count": distinct_count(CALLED), **(measures or {})},
-        having=F.col("distinct_called_count") > more_than,
+        having=Above("distinct_called_count", more_than),
         **options,
     )
 

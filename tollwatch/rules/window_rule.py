@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollwatch.functions.times import duration_text, shift
+from tollwatch.functions.times import duration_text, floor_time, shift
 from tollwatch.operators.event_time import (
     CLOCK,
     WATERMARK_DELAY,
@@ -17,11 +17,27 @@ from tollwatch.operators.event_time import (
 )
 from tollwatch.operators.joins import KeyFilter, is_small, join_groups
 from tollwatch.operators.latest import arrival
-from tollwatch.operators.metrics import Metric, aggregate, as_column, merge_metrics, partial_metrics
+from tollwatch.operators.metrics import (
+    DistinctCount,
+    Metric,
+    aggregate,
+    as_column,
+    merge_metrics,
+    partial_metrics,
+)
+from tollwatch.operators.screening import in_heavy_groups
 from tollwatch.schemas import ALERT, CALL_TIME, conform
 from tollwatch.scratch import ScratchTable
 
 
+@dataclass(frozen=True)
+class Above:
+    """The condition ``measure > threshold``, in a form that lets a rule skip hopeless groups."""
+
+    measure: str
+    threshold: int
+
+
 @dataclass(frozen=True, eq=False)
 class WindowRule:
     """Flags each group of calls, by ``keys`` and window, whose ``measures`` satisfy ``having``.
@@ -31,7 +47,7 @@ class WindowRule:
         keys: Columns to group by. Null is a group like any other.
         size: Length of the windows, which are epoch-aligned and exclude their end.
         measures: The aggregates that ``having`` can refer to.
-        having: The condition, as a column or a SQL expression.
+        having: The condition, as a column, a SQL expression or ``Above``.
         details: Aggregates that only describe a flagged group.
         labels: Constant columns of the result.
         where: Which calls the rule looks at.
@@ -45,7 +61,7 @@ class WindowRule:
     keys: tuple[str, ...]
     size: timedelta
     measures: Mapping[str, Metric]
-    having: Column | str
+    having: Column | str | Above
     details: Mapping[str, Metric] = field(default_factory=dict)
     labels: Mapping[str, str] = field(default_factory=dict)
     where: Column | str = "true"
@@ -68,10 +84,12 @@ class WindowRule:
         """One row per flagged group: its keys, window bounds, measures, details and labels.
 
         A stream yields each row once, when the watermark reaches the end of its window. On a
-        batch, a rule with ``details`` makes its first pass over the calls right away.
+        batch, a rule with ``details`` or overlapping windows may make its first pass right away.
         """
         if calls.isStreaming:
             return self.conclude(self.accumulate(calls))
+        if self._can_screen:
+            return self._report(aggregate(self._busy_windows(calls), self._group, self._metrics))
         # Few groups are flagged, so a batch first finds them from the columns that the measures
         # need, and takes the wide details for those groups alone.
         windowed, group = self._windowed(calls), self._group
@@ -110,6 +128,29 @@ class WindowRule:
     def _metrics(self) -> dict[str, Metric]:
         return {**self.measures, **self.details}
 
+    @property
+    def _can_screen(self) -> bool:
+        return (
+            self.step < self.size
+            and not self.skip_replays
+            and isinstance(self.having, Above)
+            and isinstance(self.measures.get(self.having.measure), DistinctCount)
+        )
+
+    def _busy_windows(self, calls: DataFrame) -> DataFrame:
+        """``_windowed`` without most groups that have too few calls to reach the threshold.
+
+        Window starts are taken in blocks as long as a window. A call counts for two blocks,
+        however many windows overlap, and is copied only to the windows of the busy ones.
+        """
+        own = floor_time(self.time_col, self.size)
+        timed = timed_rows_where(calls, as_column(self.where), self.time_col)
+        in_blocks = timed.withColumn("block", F.explode(F.array(shift(own, -self.size), own)))
+        threshold = F.lit(self.having.threshold)
+        busy = in_heavy_groups(in_blocks, [*self.keys, "block"], F.lit(1), threshold)
+        start = shift("window.start", -clock_lead(self.step))
+        return self._windowed(busy).where(floor_time(start, self.size) == F.col("block"))
+
     def _windowed(self, calls: DataFrame) -> DataFrame:
         window = F.window(CLOCK, duration_text(self.size), duration_text(self.step))
         windowed = with_clock(calls, self.time_col, self.delay, self.step).select("*", window)
@@ -120,7 +161,10 @@ class WindowRule:
     def _flagged(self, groups: DataFrame) -> DataFrame:
         lead = clock_lead(self.step)
         bounds = {f"window_{edge}": shift(f"window.{edge}", -lead) for edge in ("start", "end")}
-        return groups.withColumns(bounds).where(self.having)
+        having = self.having
+        if isinstance(having, Above):
+            having = F.col(having.measure) > having.threshold
+        return groups.withColumns(bounds).where(having)
 
     def _report(self, groups: DataFrame) -> DataFrame:
         labels = {**self.labels, "rule_name": self.name}

@@ -37,7 +37,7 @@ class DeliveryJob:
         query = start_window_rule(self._calls, rule, dated, self._checkpoint, every=None)
         query.awaitTermination()
 
-        watermark = starting_watermark(query, rule)
+        watermark = starting_watermark(delivered.sparkSession, query, rule, self._checkpoint)
         last_window_end = shift(floor_time(rule.time_col, rule.step), rule.size)
         counts = delivered.agg(
             F.lit(day).alias("delivery"),

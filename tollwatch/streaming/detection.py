@@ -21,6 +21,7 @@ from tollwatch.sources.topics import Start, Topic
 from tollwatch.stores.appended import Batch
 from tollwatch.streaming.open_windows import OpenWindows
 from tollwatch.streaming.runner import REFRESH, Every, Job, Sink, Store, start, through, upsert_into
+from tollwatch.streaming.state import BEFORE_ANY_CALL
 
 
 def publish_alerts(topic: Topic, time_format: str = ISO_TIMES, keyed: bool = False) -> Sink:
@@ -36,8 +37,20 @@ def store_window_alerts(store: Store) -> Sink:
 def start_window_rule(
     calls: DataFrame, rule: WindowRule, sink: Sink, checkpoint: str, every: Every = REFRESH
 ) -> Job:
-    """Give ``sink`` each flagged window once, when it closes; see ``WindowRule.windows``."""
-    return start(rule.accumulate(calls), through(rule.conclude, sink), checkpoint, every)
+    """Give ``sink`` each flagged window once, when it closes; see ``WindowRule.windows``.
+
+    Only the calls of open windows are saved, unless the rule skips replays: it then keeps its
+    windows in Spark's state, beside the ids that it has seen.
+    """
+    if rule.skip_replays:
+        return start(rule.accumulate(calls), through(rule.conclude, sink), checkpoint, every)
+    windows, schema = OpenWindows(rule, checkpoint), rule.windows(calls).schema
+
+    def judge(rows: DataFrame, batch: Batch) -> None:
+        flagged = windows.close(materialize(rows), batch)
+        sink(no_rows(rows.sparkSession, schema) if flagged is None else flagged, batch)
+
+    return start(calls, judge, checkpoint, every)
 
 
 def start_rules(
@@ -93,8 +106,12 @@ def start_window_alert_job(
     return start_window_rule(calls, rule, store_window_alerts(store), checkpoint, every)
 
 
-def starting_watermark(job: Job, rule: WindowRule) -> Column:
+def starting_watermark(spark: SparkSession, job: Job, rule: WindowRule, checkpoint: str) -> Column:
     """The watermark with which the earliest of the job's recent batches began; null if none."""
+    if not rule.skip_replays:
+        first = min((progress.batchId for progress in job.recentProgress), default=0)
+        mark = OpenWindows(rule, checkpoint).held.watermark(spark, first)
+        return F.timestamp_micros(F.nullif(F.lit(mark), F.lit(BEFORE_ANY_CALL)))
     marks = (progress.eventTime.get("watermark") for progress in job.recentProgress)
     on_the_clock = F.lit(next(filter(None, marks), None)).cast(TIME)
     return shift(F.nullif(on_the_clock, F.lit(EPOCH)), -clock_lead(rule.step))

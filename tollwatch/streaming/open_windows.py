@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollwatch.functions.times import micros
 from tollwatch.operators.event_time import WATERMARK_DELAY
 from tollwatch.rules.sql_rule import SqlRule
+from tollwatch.rules.window_rule import WindowRule
 from tollwatch.stores.appended import Batch
 from tollwatch.streaming.runner import note_late_calls
 from tollwatch.streaming.state import BEFORE_ANY_CALL, HeldCalls
@@ -16,8 +17,11 @@ from tollwatch.streaming.state import BEFORE_ANY_CALL, HeldCalls
 class OpenWindows:
     """The windows of one rule in the job that keeps ``checkpoint``."""
 
-    def __init__(self, rule: SqlRule, checkpoint: str):
-        size, step, delay, self._where = rule.window, rule.window, WATERMARK_DELAY, "true"
+    def __init__(self, rule: SqlRule | WindowRule, checkpoint: str):
+        if isinstance(rule, WindowRule):
+            size, step, delay, self._where = rule.size, rule.step, rule.delay, rule.where
+        else:
+            size, step, delay, self._where = rule.window, rule.window, WATERMARK_DELAY, "true"
         self._rule, self._checkpoint = rule, checkpoint
         self._size, self._step = micros(size), micros(step)
         self._time = F.unix_micros(rule.time_col)
@@ -39,7 +43,11 @@ class OpenWindows:
             return None
         waiting = earlier.union(calls.where(self._in_open_window(before)))
         closing = waiting.where(self._in_closed_window(after))
-        return self._rule.alerts(closing)
+        if isinstance(self._rule, SqlRule):
+            return self._rule.alerts(closing)
+        # Where windows overlap, these calls also lie in some that closed before or are still open.
+        newly_closed = F.unix_micros("window_end").between(before + 1, after)
+        return self._rule.windows(closing).where(newly_closed)
 
     def _last_closed(self, watermark: int) -> int:
         """The start of the latest window that has ended by then."""
