@@ -501,3 +501,23 @@ def test_quiet_callers_are_not_copied_to_overlapping_windows(spark):
     unscreened = replace(rule, having="distinct_called_count > 10")
     assert found[0].num_rows > 80
     assert_same_rows(found[0], unscreened.windows(calls).toArrow())
+
+
+def test_each_rule_of_a_set_closes_and_forgets_its_windows(spark, feed, restarted, tmp_path):
+    short = presets.high_frequency_caller(2 * MINUTE, more_than=3, name="short")
+    rules = [presets.copy_rule(), presets.high_frequency_caller(name="long"), short]
+    run = restarted(partial(start_rules, feed.stream, rules), ALERT)
+    with pytest.raises(Exception, match="lost before the commit"):
+        run(*burst(0, range(11)), *burst(603, range(3)), call(None), crash=True)
+    assert Counter(values(run(), "rule_name")) == {"simple_copy_rule": 15, "long": 1, "short": 1}
+    assert held_times(spark, tmp_path / "checkpoint") == sorted([at(603), at(604), at(605)] * 2)
+    alerts = run(call(610, called="3"), tick(725))
+    assert Counter(values(alerts, "rule_name")) == {"simple_copy_rule": 17, "long": 1, "short": 2}
+
+
+def test_a_rule_that_skips_replays_runs_beside_one_that_counts_them(feed, restarted):
+    counting = presets.high_frequency_caller(more_than=2, name="counting")
+    rules = [counting, replace(counting, name="skipping", skip_replays=True)]
+    run = restarted(partial(start_rules, feed.stream, rules), ALERT)
+    alerts = run(*burst(0, range(3)) * 2, tick(605))
+    assert values(alerts, "rule_name", "val_euro") == [("counting", 6.0), ("skipping", 3.0)]

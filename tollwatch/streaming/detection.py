@@ -12,6 +12,7 @@ from tollwatch.formats.call_messages import decode_calls
 from tollwatch.formats.payloads import ISO_TIMES
 from tollwatch.functions.times import EPOCH, shift
 from tollwatch.operators.event_time import clock_lead
+from tollwatch.rules.row_rule import RowRule
 from tollwatch.rules.rule_set import Rule, check_names, run_rules
 from tollwatch.rules.sql_rule import SqlRule
 from tollwatch.rules.window_rule import WindowRule
@@ -65,7 +66,7 @@ def start_rules(
         as_alerts = through(partial(conform, schema=ALERT), sink)
         return start_window_rule(calls, rules[0], as_alerts, checkpoint, every)
     try:
-        if holding := [rule for rule in rules if isinstance(rule, SqlRule) and rule.window]:
+        if holding := list(filter(_holds_calls, rules)):
             return _start_with_held_calls(calls, rules, holding, sink, checkpoint, every)
         return start(run_rules(calls, rules), sink, checkpoint, every)
     except AnalysisException as error:
@@ -117,23 +118,30 @@ def starting_watermark(spark: SparkSession, job: Job, rule: WindowRule, checkpoi
     return shift(F.nullif(on_the_clock, F.lit(EPOCH)), -clock_lead(rule.step))
 
 
+def _holds_calls(rule: Rule) -> bool:
+    if isinstance(rule, WindowRule):
+        return not rule.skip_replays
+    return isinstance(rule, SqlRule) and rule.window is not None
+
+
 def _start_with_held_calls(
     calls: DataFrame,
     rules: Sequence[Rule],
-    holding: Sequence[SqlRule],
+    holding: Sequence[SqlRule | WindowRule],
     sink: Sink,
     checkpoint: str,
     every: Every,
 ) -> Job:
-    """One query yields the calls for the rules in ``holding``, and the alerts of the others."""
+    """One query yields the calls for ``holding`` and the row rules, and the others' alerts."""
     spark = calls.sparkSession
-    # The texts first run when a window closes, so they are tried here to refuse a faulty one now.
+    # These rules first run when a window closes, so they are tried now to refuse a faulty one.
     check_names(rules)
     for rule in holding:
-        rule.alerts(no_rows(spark, calls.schema))
+        rule.alerts(no_rows(spark, calls.schema) if isinstance(rule, SqlRule) else calls)
     windows = [OpenWindows(rule, checkpoint) for rule in holding]
+    row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
     stream = calls
-    if streamed := [rule for rule in rules if rule not in holding]:
+    if streamed := [rule for rule in rules if rule not in (*holding, *row_rules)]:
         raised = run_rules(calls, streamed).select(F.struct(*ALERT.names).alias("alert"))
         stream = stream.unionByName(raised, allowMissingColumns=True)
 
@@ -142,6 +150,7 @@ def _start_with_held_calls(
         if streamed:
             found.append(arrived.where(F.isnotnull("alert")).select("alert.*"))
             arrived = arrived.where(F.isnull("alert")).drop("alert")
+        found += [rule.alerts(arrived) for rule in row_rules]
         closed = (each.close(arrived, batch) for each in windows)
         found += [conform(flagged, ALERT) for flagged in closed if flagged is not None]
         sink(reduce(DataFrame.union, found or [no_rows(rows.sparkSession, ALERT)]), batch)
