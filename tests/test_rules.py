@@ -248,3 +248,24 @@ def test_many_flagged_groups_take_one_more_scan_and_no_join_of_calls(spark, requ
     assert plan.count("call_records.parquet") == 1
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert_same_rows(many.toArrow(), few)
+
+
+def test_saved_rules_shuffle_little_of_the_groups_that_stay_below_their_threshold(spark):
+    rules = [saved_rule("fixed", threshold=20), saved_rule("hops", threshold=20, slide_seconds=20)]
+    quiet = [row for caller in range(100) for row in burst(0, range(20), f"quiet{caller}")]
+    calls = frame(spark, [*quiet, *burst(0, range(21), "loud")])
+    found = []
+
+    def run():
+        alerts = run_catalog(calls, frame(spark, rules, SAVED_RULE))
+        found.extend(values(alerts, "rule_name", "window_start", "metric_value"))
+
+    assert shuffled_rows(spark, run) < len(quiet) / 2
+    assert found == [("fixed", at(0), 21), ("hops", at(-20), 21), ("hops", at(0), 21)]
+
+
+def test_a_negative_duration_hides_no_window_that_lacks_it(spark):
+    talk = saved_rule("talk", metric="total_duration", threshold=100, slide_seconds=20)
+    calls = frame(spark, [call(45, duration=101), call(65, duration=-500)])
+    alerts = run_catalog(calls, frame(spark, [talk], SAVED_RULE))
+    assert values(alerts, "window_start", "metric_value") == [(at(0), 101)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tollwatch.operators.joins import broadcast_if_small
 from tollwatch.operators.latest import latest_per_key
+from tollwatch.operators.screening import in_heavy_groups
 from tollwatch.schemas import CALL_TIME, CALLED, CALLER, INT, LONG, SAVED_RULE, TEXT, TIME, record
 from tollwatch.scratch import materialize
 from tollwatch.stores.snapshots import SnapshotTable
@@ -42,6 +43,8 @@ PANE = record(
     first=LONG,
 )
 
+_FAR_SECOND = 2**62
+
 _log = logging.getLogger(__name__)
 
 
@@ -95,8 +98,13 @@ def valid_versions(checked: DataFrame) -> DataFrame:
     return valid.withColumn("slide_seconds", F.coalesce("slide_seconds", "window_seconds"))
 
 
-def rule_panes(calls: DataFrame, rules: DataFrame) -> DataFrame:
-    """One ``PANE`` per runnable rule, group and slide, and per value if the rule counts those."""
+def rule_panes(
+    calls: DataFrame, rules: DataFrame, earliest: Column | None = None, latest: Column | None = None
+) -> DataFrame:
+    """Each call as a ``PANE`` of each runnable rule that sees it; see ``merge_panes``.
+
+    ``earliest`` and ``latest`` are expressions over a rule that bound the starts of its windows.
+    """
 
     def pick(selector: str, choices: dict[str, str]) -> Column:
         chosen = (F.when(F.col(selector) == name, F.expr(value)) for name, value in choices.items())
@@ -109,19 +117,30 @@ def rule_panes(calls: DataFrame, rules: DataFrame) -> DataFrame:
     wanted = F.when(F.isnull("filter_field"), "").otherwise(
         F.concat("filter_field", F.lit("="), "filter_value")
     )
+    per_rule = {
+        "filter": wanted,
+        "group_no": F.array_position(F.lit(list(GROUP_FIELDS)), F.col("group_field")).cast(INT),
+        "earliest": F.coalesce(F.lit(earliest), F.lit(-_FAR_SECOND)),
+        "latest": F.coalesce(F.lit(latest), F.lit(_FAR_SECOND)),
+    }
+    second, size = F.unix_seconds(CALL_TIME), F.col("window_seconds")
+    last = last_start_until(second)
+    pane = F.struct(
+        "rule_id",
+        "window_seconds",
+        "slide_seconds",
+        F.elt("group_no", *GROUP_FIELDS).alias("group_value"),
+        pick("metric", DISTINCT_METRICS).alias("counted_value"),
+        F.least(last, "latest").alias("last"),
+        F.coalesce(pick("metric", SUMMED_METRICS), F.lit(0)).cast(LONG).alias("amount"),
+        F.greatest(last - size + F.col("slide_seconds"), "earliest").alias("first"),
+    )
     return (
-        offers.join(rules.withColumn("filter", wanted), "filter")
-        .groupBy(
-            "rule_id",
-            "window_seconds",
-            "slide_seconds",
-            pick("group_field", {name: name for name in GROUP_FIELDS}).alias("group_value"),
-            pick("metric", DISTINCT_METRICS).alias("counted_value"),
-            last_start_until(F.unix_seconds(CALL_TIME)).alias("last"),
-        )
-        .agg(F.zeroifnull(F.sum(pick("metric", SUMMED_METRICS))).alias("amount"))
+        offers.join(rules.withColumns(per_rule).where("earliest <= latest"), "filter")
+        .where((second >= F.col("earliest")) & (second < F.col("latest") + size))
+        # As a generator's output, these expressions are not copied into every later filter.
+        .select(F.inline(F.array(pane)))
         .where(F.isnotnull("group_value"))
-        .withColumn("first", F.expr("last - window_seconds + slide_seconds"))
     )
 
 
@@ -137,9 +156,10 @@ def last_start_until(second: Column) -> Column:
 
 
 def exceeded_windows(panes: DataFrame, rules: DataFrame) -> DataFrame:
-    """One alert per rule, group and window whose merged panes exceed the threshold."""
+    """One alert per rule, group and window whose panes, once merged, exceed the threshold."""
     weight = F.col("amount") + F.isnotnull("counted_value").cast("int")
-    weighted = materialize(panes.withColumn("weight", weight))
+    suspects = merge_panes(_suspect_panes(panes, rules, weight))
+    weighted = materialize(suspects.withColumn("weight", weight))
     tumbling = (
         weighted.where("slide_seconds = window_seconds")
         .groupBy("rule_id", "group_value", "first", "last")
@@ -167,6 +187,26 @@ def run_catalog(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     return exceeded_windows(rule_panes(calls, rules), rules)
 
 
+def _suspect_panes(panes: DataFrame, rules: DataFrame, weight: Column) -> DataFrame:
+    """The panes, cut to the windows that may exceed their threshold; most windows cannot.
+
+    Window starts are taken in blocks as long as a window, so a pane adds to two at most. No window
+    of a block can outweigh all panes that add to the block, repeats included.
+    """
+    size = F.col("window_seconds")
+    border = F.col("last") - F.pmod("last", size)
+    crossing = F.col("first") < border
+    blocks = F.when(crossing, F.array(border - size, border)).otherwise(F.array(border))
+    thresholds = rules.select("rule_id", "threshold")
+    in_blocks = panes.join(thresholds, "rule_id").withColumn("block", F.explode(blocks))
+    within_block = {
+        "first": F.greatest("first", "block"),
+        "last": F.least("last", F.col("block") + size - F.col("slide_seconds")),
+    }
+    group = ["rule_id", "group_value", "block"]
+    return in_heavy_groups(in_blocks, group, weight, F.col("threshold")).withColumns(within_block)
+
+
 def _level_spans(panes: DataFrame) -> DataFrame:
     """The spans of non-empty overlapping windows over which a group's metric stays level.
 

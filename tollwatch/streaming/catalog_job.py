@@ -23,8 +23,7 @@ from tollwatch.rules.catalog import (
     valid_versions,
     with_reason,
 )
-from tollwatch.schemas import SAVED_RULE, TIME, record
-from tollwatch.scratch import materialize
+from tollwatch.schemas import CALL_TIME, SAVED_RULE, TIME, record
 from tollwatch.stores.appended import Batch
 from tollwatch.stores.snapshots import SnapshotTable
 from tollwatch.streaming.runner import REFRESH, Every, Sink, fan_out, start
@@ -116,13 +115,8 @@ class CatalogJob:
             .where(F.isnull("latest") | (F.col("latest") >= F.greatest("earliest", first_open)))
         )
         rules = broadcast_if_small(terms.select(*SAVED_RULE.names).distinct())
-        fresh = materialize(
-            rule_panes(calls, rules)
-            .join(terms.select("rule_id", "earliest", "latest"), "rule_id")
-            .withColumn("first", F.greatest("first", "earliest", first_open))
-            .withColumn("last", F.least("last", "latest"))
-            .transform(merge_panes)
-        )
+        closing = F.greatest("earliest", first_open), F.least("latest", _last_closed(after))
+        fresh = rule_panes(calls, terms, *closing)
 
         def is_spent(slot: int) -> bool:
             return slot * SLOT_SECONDS <= before
@@ -130,12 +124,14 @@ class CatalogJob:
         first, last = F.greatest("first", first_open), F.least("last", _last_closed(after))
         waiting = self._open_panes.read(spark, lambda slot: not is_spent(slot))
         due = waiting.where((F.col("batch_no") < batch.number) & (first <= last))
-        panes = due.distinct().drop("batch_no").unionByName(fresh)
-        closing = merge_panes(panes.withColumns({"first": first, "last": last}))
-        self._sink(exceeded_windows(closing, rules), batch)
+        earlier = due.distinct().drop("batch_no").withColumns({"first": first, "last": last})
+        self._sink(exceeded_windows(earlier.unionByName(fresh), rules), batch)
 
+        next_open = F.greatest("earliest", _last_closed(after) + F.col("slide_seconds"))
+        recent = calls.where(F.unix_seconds(CALL_TIME) >= terms.select(F.min(next_open)).scalar())
         slot = F.ceil((F.col("last") + F.col("window_seconds")) / SLOT_SECONDS)
-        self._open_panes.append(fresh.where(F.col("last") > _last_closed(after)), slot, batch)
+        still_open = merge_panes(rule_panes(recent, terms, next_open, F.col("latest")))
+        self._open_panes.append(still_open, slot, batch)
         self._open_panes.forget(spark, is_spent)
 
 
