@@ -521,3 +521,20 @@ def test_a_rule_that_skips_replays_runs_beside_one_that_counts_them(feed, restar
     run = restarted(partial(start_rules, feed.stream, rules), ALERT)
     alerts = run(*burst(0, range(3)) * 2, tick(605))
     assert values(alerts, "rule_name", "val_euro") == [("counting", 6.0), ("skipping", 3.0)]
+
+
+def test_redeployed_rules_write_out_only_groups_that_may_alert(spark, feed, tmp_path):
+    alerts, written = AppendTable(f"{tmp_path}/alerts", CATALOG_ALERT), []
+
+    def sink(rows, batch):
+        written.append(spark.read.parquet(*rows.inputFiles()).count())
+        alerts.append(rows, batch)
+
+    job = CatalogJob(feed.stream, sink, f"{tmp_path}/checkpoint", every=None)
+    for version, second in ((1, 0), (2, 120)):
+        quiet = [call(second, f"quiet{number}") for number in range(1000)]
+        feed.add([*quiet, *burst(second, range(2)), tick(second + 65)])
+        catalog = frame(spark, [saved_rule("rule", rule_version=version)], SAVED_RULE)
+        job.deploy(catalog, at(second)).awaitTermination()
+    assert values(alerts.read(spark), "window_start", "rule_version") == [(at(0), 1), (at(120), 2)]
+    assert max(written) < 100
