@@ -98,6 +98,17 @@ def test_a_reviewed_caller_whose_calls_have_no_time_is_learned_from(spark, popul
     assert 0 <= scored["timeless"]["fraud_score"] < 0.5 < scored["fraud15"]["fraud_score"] <= 1
 
 
+def test_a_spend_beyond_the_range_of_a_double_is_learned_from(spark, population, tmp_path):
+    reviews = [review(i, f"fraud{i}", True) for i in range(10)]
+    reviews += [review(10 + i, f"honest{i}", False) for i in range(10)]
+    # Corrupt charges, made up for the test: each is finite, but their sum is not.
+    calls = [*population, *burst(0, range(2), "fraud0", val_euro=1e308)]
+    data_dir = write_tables(tmp_path, call_records=calls, caller_reviews=reviews)
+    scores = dict(values(learning.fraud_caller_classifier(spark, data_dir), CALLER, "fraud_score"))
+    assert len(scores) == 40
+    assert all(0 <= scores[f"honest{i}"] < 0.5 < scores[f"fraud{i}"] <= 1 for i in range(20))
+
+
 def test_a_saved_model_scores_later_callers(spark, population, tmp_path):
     profiles = CallerActivity().profiles(frame(spark, population))
     model = FraudModel.fit(profiles.withColumn("is_fraud", F.col(CALLER).startswith("fraud")))

@@ -6,6 +6,7 @@ so a stream keeps up exactly the profile on which the model was trained.
 
 import logging
 import math
+import sys
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -52,6 +53,8 @@ SIGNALS = {
     "spend_per_call": "log1p(spend / calls)",
     "dearest_call": "log1p(dearest_call)",
 }
+# Finite charges can add up to infinity, on which training fails. No finite sum gives more.
+_LARGEST_SIGNAL = math.log1p(sys.float_info.max)
 
 _log = logging.getLogger(__name__)
 
@@ -211,4 +214,4 @@ def train_and_score(
 
 def _signal(name: str) -> Column:
     """A caller none of whose calls has a time has no profile, and shows no activity."""
-    return F.zeroifnull(F.expr(SIGNALS[name]))
+    return F.least(F.zeroifnull(F.expr(SIGNALS[name])), F.lit(_LARGEST_SIGNAL))
