@@ -141,6 +141,20 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def working_memory(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` hold in sorts and hash tables."""
+    return sum(stage.peakExecutionMemory() for stage in _stages(spark, action))
+
+
+def written_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` write to files."""
+    return sum(stage.outputBytes() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, f"measured-{next(_offsets)}"
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -151,7 +165,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -269,3 +269,16 @@ def test_a_negative_duration_hides_no_window_that_lacks_it(spark):
     calls = frame(spark, [call(45, duration=101), call(65, duration=-500)])
     alerts = run_catalog(calls, frame(spark, [talk], SAVED_RULE))
     assert values(alerts, "window_start", "metric_value") == [(at(0), 101)]
+
+
+@pytest.mark.parametrize("threshold", [0, -1])
+def test_groups_are_not_screened_one_by_one_when_any_call_alerts(spark, threshold):
+    rules = frame(spark, [saved_rule("any", metric="calls", threshold=threshold)], SAVED_RULE)
+    callers, found = [f"{number:04d}" for number in range(1000)], []
+    calls = frame(spark, [call(0, caller) for caller in callers])
+
+    def run():
+        found.extend(values(run_catalog(calls, rules), "group_value", "metric_value"))
+
+    assert shuffled_rows(spark, run) < 2.1 * len(callers)
+    assert found == [(caller, 1) for caller in callers]

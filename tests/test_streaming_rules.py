@@ -22,9 +22,13 @@ from tests.support import (
     saved_rule,
     shuffled_rows,
     values,
+    working_memory,
+    write_tables,
+    written_bytes,
 )
 from tollwatch.formats.payloads import SQL_TIMES
 from tollwatch.functions.times import EPOCH, MINUTE, SECOND
+from tollwatch.plans import live_rules
 from tollwatch.rules import presets
 from tollwatch.rules.catalog import CATALOG_ALERT, INVALID_RULE, run_catalog
 from tollwatch.rules.rule_set import run_rules
@@ -538,3 +542,33 @@ def test_redeployed_rules_write_out_only_groups_that_may_alert(spark, feed, tmp_
         job.deploy(catalog, at(second)).awaitTermination()
     assert values(alerts.read(spark), "window_start", "rule_version") == [(at(0), 1), (at(120), 2)]
     assert max(written) < 100
+
+
+def test_a_history_is_dealt_into_days_without_being_held_in_memory(spark):
+    calls = [call(number % 9 * 86400) for number in range(90)]
+    history, made = frame(spark, calls).coalesce(1), []
+    assert working_memory(spark, lambda: made.append(DailyDeliveries(history, BROKER_TIME))) == 0
+    delivered = [values(made[0].deliver(day), "xdrid") for day in made[0].days]
+    assert delivered == [[row["xdrid"] for row in calls[day::9]] for day in range(9)]
+
+
+def test_a_history_of_more_days_than_open_files_is_delivered_whole(spark):
+    calls = [call(number % 20 * 86400) for number in range(60)]
+    deliveries = DailyDeliveries(frame(spark, calls).coalesce(1), BROKER_TIME)
+    delivered = [values(deliveries.deliver(day), "xdrid") for day in deliveries.days]
+    assert delivered == [[row["xdrid"] for row in calls[day::20]] for day in range(20)]
+
+
+def test_a_replay_for_saved_rules_copies_no_column_that_they_cannot_read(spark, tmp_path):
+    # Notes of random digits, made up for the test: 800 KB that do not compress.
+    notes = (random.Random(number).randbytes(2000).hex() for number in range(200))
+    calls = [*(call(0, called=str(i), op35=note) for i, note in enumerate(notes)), tick(86400)]
+    data_dir = write_tables(tmp_path, call_records=calls, detection_rules=[saved_rule("rule")])
+    found = []
+
+    def run():
+        alerts = live_rules.stream_rule_redeploy(spark, data_dir)
+        found.extend(values(alerts, "window_start", "metric_value"))
+
+    assert 0 < written_bytes(spark, run) < 200_000
+    assert found == [(at(0), 200)]

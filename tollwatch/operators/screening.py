@@ -16,8 +16,10 @@ def in_heavy_groups(
 
     A group is kept or dropped whole. ``rows`` are read once right away, and only a hash of each
     key is shuffled. Groups that share a hash can only raise each other's sums, so none is lost.
+    Any weight exceeds a threshold of zero or less, so all such groups share one hash and take up
+    no room in the shuffle or the filter.
     """
-    hashed = rows.withColumn("group_hash", F.xxhash64(*keys))
+    hashed = rows.withColumn("group_hash", F.when(threshold > 0, F.xxhash64(*keys)).otherwise(0))
     heavy = ScratchTable(
         hashed.groupBy("group_hash", threshold.alias("threshold"))
         .agg(F.sum(F.greatest(weight, F.lit(0))).alias("weight"))

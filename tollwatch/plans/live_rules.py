@@ -11,18 +11,19 @@ from tollwatch.functions.times import EPOCH, MINUTE, utc_midnight
 from tollwatch.operators.metrics import greatest, total, total_or_zero
 from tollwatch.plans.outputs import output_of
 from tollwatch.rules import presets
-from tollwatch.rules.catalog import CATALOG_ALERT
+from tollwatch.rules.catalog import CATALOG_ALERT, RULE_COLUMNS
 from tollwatch.rules.rule_set import Rule
 from tollwatch.rules.window_rule import WindowRule
 from tollwatch.schemas import BROKER_TIME, CALLER
 from tollwatch.scratch import new_folder
+from tollwatch.session import default_settings
 from tollwatch.sources.replay import DailyDeliveries
 from tollwatch.sources.tables import read_table, stream_table, table_path
 from tollwatch.sources.topics import FolderTopic
 from tollwatch.stores.alerts import WindowAlertStore
 from tollwatch.stores.appended import AppendTable
 from tollwatch.streaming.callbacks import CALLBACK, start_callbacks
-from tollwatch.streaming.catalog_job import CatalogJob
+from tollwatch.streaming.catalog_job import BACKLOG_SETTINGS, CatalogJob
 from tollwatch.streaming.deliveries import DeliveryJob
 from tollwatch.streaming.detection import (
     publish_alerts,
@@ -176,18 +177,20 @@ def stream_rule_redeploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_folder(spark, "redeploy")
     catalog = read_table(spark, data_dir, "detection_rules")
-    deliveries = DailyDeliveries(read_table(spark, data_dir, "call_records"), BROKER_TIME)
+    calls = read_table(spark, data_dir, "call_records").select(BROKER_TIME, *RULE_COLUMNS)
+    deliveries = DailyDeliveries(calls, BROKER_TIME)
     alerts = AppendTable(f"{work}/alerts", CATALOG_ALERT)
     job = CatalogJob(deliveries.stream(), alerts.append, f"{work}/checkpoint", every=None)
 
     middle = len(deliveries.days) // 2
     for day in deliveries.days[:middle]:
         deliveries.deliver(day)
-    job.deploy(catalog.where("rule_version = 1"), effective=EPOCH).awaitTermination()
-    if later_days := deliveries.days[middle:]:
-        for day in later_days:
-            deliveries.deliver(day)
-        job.deploy(catalog, effective=utc_midnight(later_days[0])).awaitTermination()
+    with default_settings(spark, BACKLOG_SETTINGS):
+        job.deploy(catalog.where("rule_version = 1"), effective=EPOCH).awaitTermination()
+        if later_days := deliveries.days[middle:]:
+            for day in later_days:
+                deliveries.deliver(day)
+            job.deploy(catalog, effective=utc_midnight(later_days[0])).awaitTermination()
     return alerts.read(spark)
 
 
@@ -196,10 +199,11 @@ def stream_scheduled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_folder(spark, "scheduled-rules")
     alerts = AppendTable(f"{work}/alerts", CATALOG_ALERT)
     calls = stream_table(spark, data_dir, "call_records")
-    CatalogJob(calls, alerts.append, f"{work}/checkpoint", every=None).follow(
-        read_table(spark, data_dir, "detection_rules"),
-        read_table(spark, data_dir, "rule_deployments"),
-    ).awaitTermination()
+    with default_settings(spark, BACKLOG_SETTINGS):
+        CatalogJob(calls, alerts.append, f"{work}/checkpoint", every=None).follow(
+            read_table(spark, data_dir, "detection_rules"),
+            read_table(spark, data_dir, "rule_deployments"),
+        ).awaitTermination()
     return alerts.read(spark)
 
 

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from tollwatch import files
 from tollwatch.functions.times import utc_day
 from tollwatch.scratch import new_folder
+from tollwatch.session import default_settings
 from tollwatch.sources.tables import stream_parquet
 
+# A task keeps a file open for each of this many days. Otherwise it sorts its rows, and spills them.
+_OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Bounds what each open file buffers, and lets readers split the files finely.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def offset_batches(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """All rows, cut into ``count`` successive ranges of ``msg_offset`` that scans can skip to."""
@@ -32,7 +38,9 @@ class DailyDeliveries:
         folder = new_folder(self._spark, "deliveries")
         self._waiting, self.folder = f"{folder}/waiting", f"{folder}/delivered"
         dated = history.withColumn("delivery", utc_day(arrival_col))
-        dated.write.partitionBy("delivery").parquet(self._waiting)
+        writer = dated.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with default_settings(self._spark, _OPEN_DAYS):
+            writer.partitionBy("delivery").parquet(self._waiting)
         files.ensure_exists(self._spark, self.folder)
         self.days = [
             date.fromisoformat(path.rsplit("=", 1)[1])

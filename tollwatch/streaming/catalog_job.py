@@ -31,6 +31,9 @@ from tollwatch.streaming.state import SlotLog, Watermark
 
 DEPLOYMENT = record(SAVED_RULE, in_force_from=TIME, in_force_until=TIME)
 SLOT_SECONDS = 600
+# For a session that works off a backlog of files. A call becomes a pane of every rule, so the sums
+# of a split of the usual size outgrow a task's memory and are spilled.
+BACKLOG_SETTINGS = {"spark.sql.files.maxPartitionBytes": "8m"}
 
 
 class CatalogJob:
